@@ -4,8 +4,9 @@ import numpy as np
 
 MAX_SWEEPS = 30
 
-# A problem is solved when no coordinate has a slope steeper than this.
-TOLERANCE = 1e-9
+# A problem is solved well enough when its steepest slope has shrunk to this share, or to nothing.
+SLOPE_SHARE = 1e-3
+NO_SLOPE = 1e-9
 
 
 def solve(systems: np.ndarray, right_sides: np.ndarray) -> np.ndarray:
@@ -37,16 +38,20 @@ def _jump(curvature: np.ndarray, linear: np.ndarray, lasso: np.ndarray, point: n
     return point + reach.min(axis=1, keepdims=True) * (target - point)
 
 
+def _steepest_slope(curvature: np.ndarray, linear: np.ndarray, lasso: np.ndarray, point: np.ndarray) -> np.ndarray:
+    pull = linear - np.matvec(curvature, point)
+    return np.where(point == 0, np.abs(pull) - lasso, np.abs(pull - lasso * np.sign(point))).max(axis=1)
+
+
 def minimise_with_lasso(curvature: np.ndarray, linear: np.ndarray, lasso: np.ndarray, start: np.ndarray) -> np.ndarray:
     """For a stack of problems, the ``b`` that minimises ``b' curvature b / 2 - linear' b + lasso' |b|``."""
     if not lasso.any():
         return solve(curvature, linear[:, :, None])[:, :, 0]
     points, live = start.copy(), np.arange(len(start))
+    tolerance = np.maximum(SLOPE_SHARE * _steepest_slope(curvature, linear, lasso, start), NO_SLOPE)
     for _ in range(MAX_SWEEPS):
         point = points[live] = _jump(curvature, linear, lasso, _sweep(curvature, linear, lasso, points[live]))
-        pull = linear - np.matvec(curvature, point)
-        slope = np.where(point == 0, np.abs(pull) - lasso, np.abs(pull - lasso * np.sign(point)))
-        unsolved = slope.max(axis=1) > TOLERANCE
+        unsolved = _steepest_slope(curvature, linear, lasso, point) > tolerance[live]
         if not unsolved.any():
             break
         live, curvature, linear, lasso = live[unsolved], curvature[unsolved], linear[unsolved], lasso[unsolved]

@@ -6,7 +6,7 @@ in Gini impurity; with curvatures and gradients it is the gain of Newton boostin
 complex number, weight + target * i, so that it takes one addition.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
@@ -26,13 +26,13 @@ def _errors(sums: np.ndarray) -> np.ndarray:
 
 
 class Splits(NamedTuple):
-    """The best split of some nodes. Bins up to ``threshold`` go left, unless ``subsets`` marks those that do."""
+    """The best split of some nodes. ``threshold`` and ``subsets`` are as in ``Nodes``."""
 
     node: np.ndarray
     predictor: np.ndarray
     threshold: np.ndarray
     left_sum: np.ndarray
-    subsets: dict[int, np.ndarray] | None = None
+    subsets: np.ndarray | None = None
 
 
 @dataclass(frozen=True)
@@ -57,12 +57,15 @@ class GrowthRule:
 
 @dataclass
 class Nodes:
-    """What routing a row needs. A right child follows its ``left`` sibling, and a leaf is its own left child."""
+    """What routing a row needs. A right child follows its ``left`` sibling, and a leaf is its own left child.
+
+    Bins up to ``threshold`` go left. A negative threshold ``~i`` means that row ``i`` of ``subsets`` marks them.
+    """
 
     predictor: np.ndarray
     threshold: np.ndarray
     left: np.ndarray
-    subsets: dict[int, np.ndarray] = field(default_factory=dict, kw_only=True)
+    subsets: np.ndarray | None = field(default=None, kw_only=True)
 
     @property
     def is_leaf(self) -> np.ndarray:
@@ -70,27 +73,20 @@ class Nodes:
         return self.left == np.arange(len(self.left))
 
     def step(self, codes: np.ndarray, starts: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """Move rows one level down by thresholds. ``starts`` are their offsets in the flattened ``codes``."""
-        return self.left.take(nodes) + (codes.take(starts + self.predictor.take(nodes)) > self.threshold.take(nodes))
-
-    def _stepper(self) -> Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]:
-        """``step`` or, if some nodes split on subsets, a lookup of the side by node and bin."""
-        if not self.subsets:
-            return self.step
-        subsets = np.array(list(self.subsets.values()))
-        goes_right = np.arange(subsets.shape[1]) > self.threshold[:, None]
-        goes_right[list(self.subsets)] = ~subsets
-        return lambda codes, starts, nodes: (
-            self.left[nodes] + goes_right[nodes, codes.take(starts + self.predictor[nodes])]
-        )
+        """Move rows one level down. ``starts`` are their offsets in the flattened ``codes``."""
+        code, threshold = codes.take(starts + self.predictor.take(nodes)), self.threshold.take(nodes)
+        goes_right = code > threshold
+        if self.subsets is not None:
+            goes_right[threshold < 0] = ~self.subsets[~threshold[threshold < 0], code[threshold < 0]]
+        return self.left.take(nodes) + goes_right
 
     def leaves(self, codes: np.ndarray, rows: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
         """The leaves that the given rows of ``codes`` reach from the given nodes."""
-        reached, step = np.broadcast_to(nodes, rows.shape).astype(np.intp), self._stepper()
+        reached = np.broadcast_to(nodes, rows.shape).astype(np.intp)
         moving, starts, nodes, is_inner = np.arange(len(rows)), rows * codes.shape[1], reached, ~self.is_leaf
         while moving.size:
             for _ in range(3):
-                nodes = step(codes, starts, nodes)
+                nodes = self.step(codes, starts, nodes)
             reached[moving] = nodes
             going = np.flatnonzero(is_inner.take(nodes))
             moving, starts, nodes = moving.take(going), starts.take(going), nodes.take(going)
@@ -104,9 +100,9 @@ class Nodes:
             if is_leaf[node]:
                 yield node, " AND ".join(conditions) or "TRUE"
                 continue
-            predictor, left = self.predictor[node], int(self.left[node])
+            predictor, threshold, left = self.predictor[node], self.threshold[node], int(self.left[node])
             width = widths[predictor]
-            goes_left = self.subsets.get(node, np.arange(width) <= self.threshold[node])[:width]
+            goes_left = self.subsets[~threshold, :width] if threshold < 0 else np.arange(width) <= threshold
             pending.append((left + 1, [*conditions, bins.condition(predictor, ~goes_left)]))
             pending.append((left, [*conditions, bins.condition(predictor, goes_left)]))
 
@@ -124,7 +120,7 @@ class Trees(Nodes):
     @classmethod
     def _of_leaves(cls, tree: np.ndarray, depth: np.ndarray, key: np.ndarray, sums: np.ndarray) -> "Trees":
         count = len(sums)
-        never = np.full(count, _NEVER_RIGHT, np.int16)
+        never = np.full(count, _NEVER_RIGHT, np.int32)
         return cls(np.zeros(count, np.intp), never, np.arange(count), np.zeros(count), tree, depth, key, sums)
 
     @classmethod
@@ -167,8 +163,10 @@ class Trees(Nodes):
         nodes, first = splits.node[made], len(self.left)
         self.predictor[nodes], self.threshold[nodes] = splits.predictor[made], splits.threshold[made]
         self.left[nodes], self.gain[nodes] = first + 2 * np.arange(len(nodes)), gain[made]
-        if splits.subsets:
-            self.subsets |= {node: splits.subsets[node] for node in nodes.tolist() if node in splits.subsets}
+        if splits.subsets is not None:
+            earlier = splits.subsets[:0] if self.subsets is None else self.subsets
+            self.threshold[nodes] -= len(earlier) * (self.threshold[nodes] < 0)
+            self.subsets = np.concatenate([earlier, splits.subsets])
 
         parents = np.repeat(nodes, 2)
         key = mix(self.key[parents], np.arange(len(parents)) % 2) if rule.draw_per_node else self.key[parents]

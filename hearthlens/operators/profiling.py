@@ -17,11 +17,14 @@ WHISKER_REACH = 1.5
 # A value this many bin widths from an edge counts as lying on it.
 EDGE_TOLERANCE = 1e-7
 
+# A sketch is exact up to 2^14 values, and has a standard error of 0.8% beyond.
+SKETCH_BITS = 14
+
 
 def summarise_columns(df: DataFrame, columns: Sequence[str], figures: Mapping[str, str]) -> DataFrame:
     """One row per column (``variable``), with aggregates in which ``{}`` stands for the column.
 
-    All columns are aggregated side by side and only the resulting row is reshaped.
+    The columns, which should be few, are aggregated side by side, and only the resulting row is reshaped.
     """
     summaries = [
         f"struct({literal(column)} AS variable, {', '.join(named(figures)).replace('{}', f'`{column}`')})"
@@ -30,18 +33,26 @@ def summarise_columns(df: DataFrame, columns: Sequence[str], figures: Mapping[st
     return df.agg(F.expr(f"array({', '.join(summaries)}) AS summaries")).selectExpr("inline(summaries)")
 
 
+def for_every_column(summary: DataFrame, columns: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Give a summary by ``variable`` a row for each column that had nothing to summarise, its ``counts`` being 0."""
+    names = small_frame(summary.sparkSession, [(column,) for column in columns], "variable string")
+    return names.join(summary, "variable", "left").fillna(0, list(counts))
+
+
 def numeric_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: rows ``n``, ``na_count``, ``na_percent``, ``min``, ``mean`` and ``max``. Works on streams too."""
+    """Per column: rows ``n``, ``na_count``, ``na_percent``, ``min``, ``mean`` and ``max``. Works on streams too.
+
+    Hundreds of aggregates side by side would outgrow generated code, so the values are stacked first.
+    """
     figures = {
         "n": "count(*)",
-        "na_count": "count(*) - count({})",
-        "min": "double(min({}))",
-        "mean": "try_divide(sum({}), count({}))",
-        "max": "double(max({}))",
+        "na_count": "count(*) - count(value)",
+        "na_percent": "100 * (count(*) - count(value)) / count(*)",
+        "min": "min(value)",
+        "mean": "sum(value) / count(value)",
+        "max": "max(value)",
     }
-    return summarise_columns(df, columns, figures).selectExpr(
-        "variable", "n", "na_count", "try_divide(100 * na_count, n) AS na_percent", "min", "mean", "max"
-    )
+    return name_variables(unpivot_by_index(df, columns).groupBy("variable").agg(*as_columns(figures)), columns)
 
 
 def quantile_summary(
@@ -88,23 +99,20 @@ def category_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         "min_length": "min(length(value))",
         "max_length": "max(length(value))",
     }
-    # Rows that count for nothing give every column its summary, even in an empty table.
-    blanks = [(column, None, 0) for column in columns]
-    counts = level_frequencies(df, columns, kind="string").unionByName(
-        small_frame(df.sparkSession, blanks, "variable string, value string, n bigint")
-    )
-    return counts.groupBy("variable").agg(*as_columns(figures))
+    summary = level_frequencies(df, columns, kind="string").groupBy("variable").agg(*as_columns(figures))
+    return for_every_column(summary, columns, ["missing", "n_unique"])
 
 
-def column_cardinalities(df: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def column_cardinalities(df: DataFrame) -> DataFrame:
     """Per column: the rows that ``answered`` and a ``distinct_estimate`` that repeated rows do not change.
 
-    Values are hashed so that columns of every type share one HyperLogLog aggregate.
+    Values are hashed so that columns of every type share one theta-sketch aggregate.
     """
     hashes = [f"IF(`{column}` IS NULL, NULL, xxhash64(`{column}`))" for column in df.columns]
-    figures = {"answered": "count(value)", "distinct_estimate": f"approx_count_distinct(value, {relative_error})"}
-    estimates = unpivot_by_index(df, hashes, kind="bigint").groupBy("variable").agg(*as_columns(figures))
-    return name_variables(estimates, df.columns)
+    estimate = f"theta_sketch_estimate(theta_sketch_agg(value, {SKETCH_BITS}))"
+    values = unpivot_by_index(df, hashes, kind="bigint").where("value IS NOT NULL")
+    estimates = values.groupBy("variable").agg(*as_columns({"answered": "count(*)", "distinct_estimate": estimate}))
+    return for_every_column(name_variables(estimates, df.columns), df.columns, ["answered", "distinct_estimate"])
 
 
 def equal_width_histograms(df: DataFrame, columns: Sequence[str], weight: str = "1") -> DataFrame:

@@ -11,7 +11,7 @@ from hearthlens.operators.levels import unlisted_values
 from hearthlens.operators.profiling import column_cardinalities, level_frequencies
 from hearthlens.sources.schemas import ANSWERS, HOUSEHOLD_KEYS
 from hearthlens.sources.tables import SPLITS, Survey, read_survey, read_table
-from hearthlens.workspace import concurrently, small_frame
+from hearthlens.workspace import concurrently, small_frame, widen
 
 _SURVEY_TABLES = ("train_households", "train_persons", "test_households", "test_persons")
 
@@ -86,7 +86,8 @@ def train_test_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per question: both splits' missing rates, their total variation ``distance``, and values new in test."""
     persons = {split: read_table(spark, data_dir, f"{split}_persons") for split in SPLITS}
     sizes = dict(zip(SPLITS, concurrently(spark, *(table.count for table in persons.values()))))
-    counts = stack_tables({split: level_frequencies(table, ANSWERS, kind="int") for split, table in persons.items()}, "split")
+    frequencies = {split: level_frequencies(table, ANSWERS, kind="int") for split, table in persons.items()}
+    counts = stack_tables(frequencies, "split")
     # Rows that count for nothing give every question its row, even if both tables are empty.
     questions = small_frame(spark, [(answer,) for answer in ANSWERS], "variable string")
     rows = {split: f"sum(IF(split = '{split}', n, 0))" for split in SPLITS}
@@ -103,4 +104,4 @@ def train_test_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the distinct values of every person column, to tell codes from measures."""
-    return column_cardinalities(nan_as_null(read_table(spark, data_dir, "train_persons")))
+    return column_cardinalities(nan_as_null(widen(read_table(spark, data_dir, "train_persons"))))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlens.operators.columns import derive, numeric_columns
-from hearthlens.operators.profiling import numeric_profile, with_total
+from hearthlens.operators.profiling import for_every_column, numeric_profile, with_total
 from hearthlens.plans.exploration import count_persons, for_both_splits
 from hearthlens.plans.rollups import joined_members
 from hearthlens.sources.sinks import write_report
@@ -32,7 +32,8 @@ def numeric_profile_report(spark: SparkSession, data_dir: str, output_dir: str |
 
     def report(split: str) -> DataFrame:
         joined = joined_members(spark, data_dir, split)
-        profile = numeric_profile(joined, numeric_columns(joined)).select(*_PROFILE_HEADERS)
+        columns = numeric_columns(joined)
+        profile = for_every_column(numeric_profile(joined, columns), columns, ["na_count"]).select(*_PROFILE_HEADERS)
         rounded = derive(profile, {name: f"bround({name}, 2)" for name in ("min", "mean", "max", "na_percent")})
         rounded = materialize(rounded)
         write_report(rounded, f"{folder}/{split}", ["variable"], _PROFILE_HEADERS)

@@ -16,7 +16,7 @@ def stream_numeric_profile(
 ) -> DataFrame:
     """Keep the range, mean and missing rate of every numeric column current while test persons arrive."""
     persons = nan_as_null(stream_table(spark, data_dir, "test_persons", files_per_batch))
-    profile = numeric_profile(persons, numeric_columns(persons)).where("n > 0")
+    profile = numeric_profile(persons, numeric_columns(persons))
     return keep_summary(profile, output_folder(spark, output_dir, "person_profile"))
 
 

@@ -80,6 +80,11 @@ def parallelism(df: DataFrame) -> int:
     return df.sparkSession.sparkContext.defaultParallelism
 
 
+def widen(table: DataFrame) -> DataFrame:
+    """Give a table of few or small files one partition per core, before costly work on each row."""
+    return table if table.rdd.getNumPartitions() >= parallelism(table) else table.repartition(parallelism(table))
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Materialize ``df`` in at least one partition per core, ready for compute-heavy passes."""
     stored = materialize(df)

@@ -42,3 +42,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """A job's result is what the SQL gives on the same tables."""
     assert_same_rows(result.toArrow(), run_sql(sql, data_dir))
+
+
+def csv_lines(folder: Path) -> list[str]:
+    """The header, once, and the data lines of a CSV folder that Spark wrote."""
+    parts = [path.read_text().splitlines() for path in sorted(folder.glob("*.csv"))]
+    return parts[0][:1] + [line for part in parts for line in part[1:]]
