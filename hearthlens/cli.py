@@ -54,11 +54,13 @@ JOBS = (
     exploration.housing_answers_by_tenure,
     exploration.mortgage_vs_imputed_rent,
     exploration.housing_cost_box_stats,
+    exploration.low_housing_cost_counts,
     exploration.derived_value_audit,
     exploration.feature_histograms,
     exploration.numeric_feature_summary,
     exploration.category_feature_summary,
     exploration.class_balance,
+    exploration.rural_tenure_counts,
     exploration.poverty_crosstabs,
     exploration.poverty_by_head_age,
     exploration.area_poverty_profile,

@@ -57,7 +57,7 @@ def choose(condition: str, if_true: str, if_false: str) -> str:
 
 def is_in(column: str, values: Sequence[Value]) -> str:
     """Set membership that is false, not unknown, for a missing value."""
-    return f"coalesce({column} IN ({literals(values)}), false)" if values else "false"
+    return f"(array_contains(array({literals(values)}), {column}) IS TRUE)" if values else "false"
 
 
 def band(column: str, edges: Sequence[float], labels: Sequence[str]) -> str:

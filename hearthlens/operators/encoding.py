@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -101,9 +102,11 @@ def ordinal_columns(df: DataFrame, design: Design, keep: Sequence[str]) -> DataF
     """
 
     def column(predictor: str) -> str:
-        levels = list(design.levels.get(predictor, ()))
-        fallback = levels.index("0") + 1 if "0" in levels else 0
-        return f"coalesce(nullif({design.code(predictor)}, 0), {fallback})"
+        if predictor not in design.levels:
+            return f"coalesce({design.code(predictor)}, 0)"
+        positions = {level: place for place, level in enumerate(design.levels[predictor], 1)}
+        lookup = f"CAST(map({literals(chain.from_iterable(positions.items()))}) AS map<string, double>)"
+        return f"coalesce({lookup}[{predictor}], {positions.get('0', 0)})"
 
     return df.selectExpr(*keep, *named({predictor: column(predictor) for predictor in design.predictors}))
 

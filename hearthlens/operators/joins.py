@@ -1,7 +1,7 @@
 """Relating members to their parent record. Keys match null to null, and parents are unique in them.
 
 One parent may hold a large share of all members, so no operator here brings a parent's members together:
-they are aggregated before the shuffle, or go through an inner join, whose hot keys Spark splits.
+they are aggregated before the shuffle, or their parent is brought to them.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,6 +16,11 @@ from hearthlens.workspace import materialize
 MAX_BROADCAST_ROWS = 200_000
 MAX_COUNTED_CODES = 16
 
+# A key is hot from about this many rows. The sample only picks the way of joining, never the rows joined.
+HOT_KEY_ROWS = 10_000
+HOT_KEY_SAMPLE = 0.002
+MAX_HOT_KEYS = 50_000
+
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in which null matches null, keeping the left copy of each key."""
@@ -58,13 +63,25 @@ def roll_up(
     )
 
 
+def _hot_keys(members: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys that a sample shows to have very many members, marked for broadcast; ``None`` if there are none."""
+    counts = members.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
+    hottest = counts.where(f"count >= {HOT_KEY_ROWS * HOT_KEY_SAMPLE}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    found = hottest.drop("count").toArrow()
+    return F.broadcast(members.sparkSession.createDataFrame(found)) if found.num_rows else None
+
+
 def join_members(parents: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join: one row per member of a parent, and one with null member columns for a parent without any.
 
-    Spark cannot split a hot key on the right of a left join, hence the two halves.
+    Spark cannot split a hot key on the right of a left join. The few hot parents are therefore broadcast to
+    their members, which stay where they are, and only the rest is shuffled.
     """
-    childless = roll_up(parents, members.select(*keys), keys).where("members = 0").drop("members", "joined_rows")
-    return join_on_keys(parents, members, keys).unionByName(childless, allowMissingColumns=True)
+    hot = _hot_keys(members, keys)
+    if hot is None:
+        return join_on_keys(parents, members, keys, "left")
+    ordinary = join_on_keys(*(join_on_keys(side, hot, keys, "left_anti") for side in (parents, members)), keys, "left")
+    return ordinary.union(join_on_keys(F.broadcast(join_on_keys(parents, hot, keys, "left_semi")), members, keys))
 
 
 def count_joined(parents: DataFrame, members: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hearthlens.functions.expressions import as_columns, is_in, literal, literals
-from hearthlens.operators.columns import derive, unpivot
+from hearthlens.operators.columns import derive, unpivot, unpivot_by_index
 from hearthlens.workspace import collect_bounded, small_frame
 
 # The most levels that are written into a plan as literals.
@@ -29,44 +29,44 @@ class Category:
     merged: Mapping[str, Sequence[int]] = field(default_factory=dict)
     declared: Sequence[str] = ()
 
-    @property
-    def level(self) -> str:
-        """Expression: the level of the column's value."""
-        level = f"string({self.name})"
+    def level(self, value: str) -> str:
+        """Expression: the level of a value."""
+        level = f"string({value})"
         for name, values in self.merged.items():
-            level = f"IF({is_in(self.name, values)}, {literal(name)}, {level})"
+            level = f"IF({is_in(value, values)}, {literal(name)}, {level})"
         return level
 
-    @property
-    def sort_number(self) -> str:
-        """Expression: what orders the levels before their text does."""
-        return f"bigint({self.name if self.numeric and not self.declared else 'NULL'})"
-
 
 def as_levels(df: DataFrame, categories: Sequence[Category]) -> DataFrame:
     """Turn the values of those categories that ``df`` has into levels."""
     present = set(df.columns)
-    return derive(df, {category.name: category.level for category in categories if category.name in present})
+    return derive(df, {each.name: each.level(each.name) for each in categories if each.name in present})
 
 
 def learn_levels(df: DataFrame, categories: Sequence[Category]) -> DataFrame:
     """The level table ``(feature, level, position, n)`` of rows that still hold the original values."""
-    cells = ", ".join(f"struct({c.level} AS level, {c.sort_number} AS sort_number)" for c in categories)
-    seen = df.selectExpr(f"posexplode(array({cells})) AS (index, cell)").selectExpr("index", "cell.*", "1L AS n")
+    numbers = [each.name if each.numeric else "NULL" for each in categories]
+    texts = "".join(f"WHEN {index} THEN {each.name} " for index, each in enumerate(categories) if not each.numeric)
+    counted = (
+        unpivot_by_index(df, numbers, keep=[each.name for each in categories if not each.numeric], kind="bigint")
+        .groupBy("variable", "value", F.expr(f"string(CASE variable {texts} WHEN -1 THEN NULL END) AS text"))
+        .agg(F.expr("count(*) AS n"))
+    )
+    level = f"array({', '.join(each.level('value' if each.numeric else 'text') for each in categories)})[variable]"
     declared = [
-        (index, level, place, 0)
-        for index, category in enumerate(categories)
-        for place, level in enumerate(category.declared)
+        (index, name, place, 0) for index, each in enumerate(categories) for place, name in enumerate(each.declared)
     ]
     return (
-        seen.where("level IS NOT NULL")
-        .unionByName(small_frame(df.sparkSession, declared, "index int, level string, sort_number bigint, n bigint"))
-        .groupBy("index", "level")
-        .agg(*as_columns({"sort_number": "min(sort_number)", "n": "sum(n)"}))
+        counted.selectExpr("variable", f"{level} AS level", "value", "n")
+        .where("value IS NOT NULL OR text IS NOT NULL")
+        .union(small_frame(df.sparkSession, declared, "variable int, level string, value bigint, n bigint"))
+        .repartition("variable")
+        .groupBy("variable", "level")
+        .agg(*as_columns({"value": "min(value)", "n": "sum(n)"}))
         .selectExpr(
-            f"array({literals(category.name for category in categories)})[index] AS feature",
+            f"array({literals(each.name for each in categories)})[variable] AS feature",
             "level",
-            "row_number() OVER (PARTITION BY index ORDER BY sort_number, level) AS position",
+            "row_number() OVER (PARTITION BY variable ORDER BY value, level) AS position",
             "n",
         )
     )

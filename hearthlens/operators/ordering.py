@@ -7,6 +7,7 @@ total is a window within its slice plus the sum of the earlier slices, which a s
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthlens.functions.expressions import as_columns, named
 from hearthlens.operators.columns import derive
@@ -14,6 +15,7 @@ from hearthlens.operators.joins import join_on_keys
 from hearthlens.workspace import materialize, parallelism
 
 SLICE = "_slice"
+SLICE_ROWS = 2**15
 
 
 def over(by: Sequence[str], order: Sequence[str] = ()) -> str:
@@ -24,11 +26,12 @@ def over(by: Sequence[str], order: Sequence[str] = ()) -> str:
 
 
 def slice_by_range(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``SLICE``: slices of about equal size that, within each group, rise with ``order``.
+    """Add ``SLICE``: slices of at most ``SLICE_ROWS`` rows that, within each group, rise with ``order``.
 
     The bounds are sampled when the plan runs, so materialize the result before using it twice.
     """
-    return derive(df.repartitionByRange(*by, *order), {SLICE: "spark_partition_id()"})
+    ordered = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    return derive(ordered, {SLICE: f"monotonically_increasing_id() DIV {SLICE_ROWS}"})
 
 
 def running_totals(
@@ -72,5 +75,9 @@ def with_random_position(df: DataFrame, by: Sequence[str], key: str, seed: int)
 
 
 def first_rows(df: DataFrame, order: Sequence[str], count: int) -> DataFrame:
-    """The first ``count`` rows in ``order``, numbered by ``position``."""
-    return df.orderBy(*order).limit(count).selectExpr(f"row_number() {over([], order)} AS position", "*")
+    """The first ``count`` rows by the expressions ``order``, such as ``-score``, numbered by ``position``.
+
+    Missing values come last.
+    """
+    first = df.orderBy(*(F.expr(key).asc_nulls_last() for key in order)).limit(count)
+    return first.selectExpr(f"row_number() {over([], [f'{key} NULLS LAST' for key in order])} AS position", "*")

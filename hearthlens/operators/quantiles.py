@@ -6,6 +6,7 @@ A row of weight ``w`` counts as ``w`` equal values. Missing values are skipped.
 
 import math
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
@@ -84,7 +85,7 @@ def exact_quantiles(
     """
     coarse = dict(zip(wanted, histograms(df, list(wanted), weight)))
     positions = {
-        column: [(int(coarse[column].weight.sum()) - 1) * p for p in shares]
+        column: [(int(coarse[column].weight.sum()) - 1) * Fraction(str(share)) for share in shares]
         for column, shares in wanted.items()
         if coarse[column].weight.sum() > 0
     }
@@ -97,9 +98,9 @@ def exact_quantiles(
     while wide := {key: bracket for key, bracket in brackets.items() if bracket.low < bracket.high}:
         brackets.update(zip(wide, _narrow(df, [column for column, _ in wide], list(wide.values()), weight)))
 
-    def interpolate(column: str, position: float) -> float:
+    def interpolate(column: str, position: Fraction) -> float:
         below, above = brackets[column, math.floor(position)].low, brackets[column, math.ceil(position)].low
-        return below if below == above else below + (position - math.floor(position)) * (above - below)
+        return below if below == above else below + float(position % 1) * (above - below)
 
     found = {column: [interpolate(column, position) for position in positions[column]] for column in positions}
     return {column: found.get(column, [None] * len(shares)) for column, shares in wanted.items()}

@@ -10,7 +10,8 @@ def bayes_scores(predictor_set: str, scored: str, fitted: str = "(SELECT *, 1 AS
     return f"""(
     WITH scored AS (FROM {scored}),
     fitting AS (
-        SELECT f.* REPLACE (s.fold AS fold) FROM {fitted} f JOIN (SELECT DISTINCT fold FROM scored) s ON f.fold <> s.fold),
+        SELECT f.* REPLACE (s.fold AS fold)
+        FROM {fitted} f JOIN (SELECT DISTINCT fold FROM scored) s ON f.fold <> s.fold),
     priors AS (SELECT fold, ln(nullif(sum(pobre), 0) / nullif(sum(1 - pobre), 0)) AS prior FROM fitting GROUP BY 1),
     normals AS (
         SELECT fold, variable, pobre, avg(value) AS mean, if(max(value) > min(value), stddev_samp(value), 0.001) AS sd

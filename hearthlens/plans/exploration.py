@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from hearthlens.functions import households as household
-from hearthlens.functions.expressions import as_columns, choose, group_total, literals, named
-from hearthlens.functions.members import AGE_GROUP, EDUCATION, EMPLOYMENT_STATUS
+from hearthlens.functions.expressions import as_columns, choose, group_total, literals, named, winsorize
+from hearthlens.functions.members import AGE_GROUP, EDUCATION, EMPLOYMENT_STATUS, IS_HEAD, MEMBER_FLAGS
 from hearthlens.operators import profiling
 from hearthlens.operators.columns import derive, find_columns, numeric_columns, stack_tables, unpivot
 from hearthlens.operators.joins import count_joined, join_members, join_on_keys, median_aggregate, roll_up
 from hearthlens.operators.ordering import first_rows, running_totals
-from hearthlens.operators.quantiles import grouped_quantiles
-from hearthlens.plans.features import NUMERIC_FEATURES, household_features
+from hearthlens.operators.quantiles import exact_quantiles, grouped_quantiles
+from hearthlens.plans.features import COST_QUANTILES, NUMERIC_FEATURES, household_features
 from hearthlens.plans.preparation import both_splits, feature_table
 from hearthlens.plans.rollups import joined_members, rolled_up
 from hearthlens.sources.schemas import HOUSEHOLD_KEYS
@@ -23,6 +23,7 @@ from hearthlens.sources.tables import SPLITS, read_survey, read_table
 from hearthlens.workspace import concurrently, materialize
 
 PREVIEW_ROWS = 6
+LEAST_REAL_AMOUNT = 100
 AREA_AMOUNTS = ("p5100", "p5130", "p5140", "fex_c", "fex_dpto")
 AREA_PERCENTS = (1, 25, 50, 75, 95, 99)
 AREA_QUANTILE_ACCURACY = 10_000
@@ -47,7 +48,9 @@ def for_both_splits(spark: SparkSession, summarise: Callable[[str], DataFrame])
 def first_joined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable preview of the joined data. Only the households that can be in it are joined."""
     households, persons = read_survey(spark, data_dir, "train")
-    joined = join_members(households.orderBy("id").limit(PREVIEW_ROWS), persons, HOUSEHOLD_KEYS)
+    first = households.orderBy("id").limit(PREVIEW_ROWS).select("id").collect()
+    is_first = F.col("id").isin([row.id for row in first])
+    joined = join_members(households.where(is_first), persons.where(is_first), HOUSEHOLD_KEYS)
     shown = joined.select("id", "orden", "dominio", "nper", "p6040", "p6050", "pobre")
     return first_rows(shown, ["id", "orden"], PREVIEW_ROWS)
 
@@ -102,14 +105,31 @@ def mortgage_vs_imputed_rent(spark: SparkSession, data_dir: str) -> DataFrame:
     return mortgaged.groupBy(F.expr(f"{larger} AS mayor_gasto")).agg(F.expr("sum(joined_rows) AS n"))
 
 
+def _raw_costs(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
+    households = rolled_up(spark, data_dir, split=split)
+    return materialize(households.selectExpr(f"{household.RAW_COST} AS cost", "joined_rows"))
+
+
 def housing_cost_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures and clipping limits of the raw housing cost, over the joined rows of each split."""
+    return for_both_splits(
+        spark, lambda split: profiling.box_stats(_raw_costs(spark, data_dir, split), "cost", weight="joined_rows")
+    )
+
 
-    def box(split: str) -> DataFrame:
-        costs = rolled_up(spark, data_dir, split=split).selectExpr(f"{household.RAW_COST} AS cost", "joined_rows")
-        return profiling.box_stats(materialize(costs), "cost", weight="joined_rows")
+def low_housing_cost_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joined rows of both splits by whether the clipped housing cost is too small to be a real amount.
 
-    return for_both_splits(spark, box)
+    That shows whether the "not known" codes survive clipping, and so whether the median will replace them.
+    """
+
+    def count(split: str) -> DataFrame:
+        costs = _raw_costs(spark, data_dir, split)
+        floor, _, ceiling = exact_quantiles(costs, {"cost": COST_QUANTILES}, weight="joined_rows")["cost"]
+        is_low = F.expr(f"{winsorize('cost', floor, ceiling)} < {LEAST_REAL_AMOUNT} AS is_low")
+        return costs.groupBy(is_low).agg(F.expr("sum(joined_rows) AS n"))
+
+    return for_both_splits(spark, count)
 
 
 def _values_before_imputation(spark: SparkSession, data_dir: str, features: Sequence[str]) -> DataFrame:
@@ -174,6 +194,18 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.with_total(counts, "n", "total").selectExpr("label", "n", "n / total AS share")
 
 
+def rural_tenure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heads of both splits by whether they are subsidised rural non-owners; null shows how often that is unknown."""
+
+    def count(split: str) -> DataFrame:
+        households, persons = read_survey(spark, data_dir, split)
+        heads = persons.where(IS_HEAD).groupBy(*HOUSEHOLD_KEYS, "p6100").count()
+        flagged = derive(join_on_keys(households, heads, HOUSEHOLD_KEYS), {"rural": MEMBER_FLAGS["rural"]})
+        return flagged.groupBy("rural").agg(F.expr("sum(count) AS n"))
+
+    return for_both_splits(spark, count)
+
+
 def poverty_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poverty against health vulnerability, informal work and highest education, with row proportions."""
     features = ["vulnerabilidad", "informal", "max_educ_hogar"]
@@ -201,7 +233,11 @@ def area_poverty_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         rolled_up(spark, data_dir).selectExpr("dominio", "pobre", "joined_rows", f"{household.RAW_COST} AS cost")
     )
     poor, labelled = (group_total(f"IF({which}, joined_rows, 0)") for which in ("pobre = 1", household.IS_LABELLED))
-    figures = {"households": "count(*)", "people": "sum(joined_rows)", "poverty_rate": f"try_divide({poor}, {labelled})"}
+    figures = {
+        "households": "count(*)",
+        "people": "sum(joined_rows)",
+        "poverty_rate": f"try_divide({poor}, {labelled})",
+    }
 
     def ranked_areas() -> DataFrame:
         areas = materialize(households.groupBy("dominio").agg(*as_columns(figures)))

@@ -65,6 +65,11 @@ SELECT split, n, q01, q25, median, q75, q99, min(value) FILTER (inside) AS whisk
        max(value) FILTER (inside) AS whisker_high, count(*) FILTER (NOT inside) AS outliers
 FROM fenced GROUP BY ALL"""
 
+LOW_HOUSING_COST_COUNTS = f"""WITH {BOTH_SPLITS}
+SELECT split, clipped < 100 AS is_low, count(*) AS n
+FROM (SELECT 'train' AS split, clipped FROM train_clipped UNION ALL SELECT 'test', clipped FROM test_clipped)
+GROUP BY ALL"""
+
 DERIVED_VALUE_AUDIT = f"""{_BEFORE_IMPUTATION}
 SELECT variable AS feature, count(*) - count(value) AS missing, min(value) AS min, avg(value) AS mean, {_QUARTILES},
        quantile_cont(value, 0.95) AS q95, max(value) AS max
@@ -103,6 +108,8 @@ CLASS_BALANCE = f"""{_JOINED}
 SELECT CASE pobre WHEN 1 THEN 'Pobre' WHEN 0 THEN 'No_pobre' END AS label, count(*) AS n, n / sum(n) OVER () AS share
 FROM train_joined WHERE p6050 = 1 GROUP BY 1"""
 
+RURAL_TENURE_COUNTS = f"WITH {BOTH_SPLITS} SELECT split, rural, count(*) AS n FROM both_tables GROUP BY ALL"
+
 POVERTY_CROSSTABS = f"""WITH {TRAIN}
 SELECT variable AS feature, label, value AS level, count(*) FILTER (pobre = code) AS n,
        n / nullif(sum(n) OVER (PARTITION BY variable, label), 0) AS proportion

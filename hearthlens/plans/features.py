@@ -47,7 +47,7 @@ _MERGED_LEVELS = {
 CATEGORIES = tuple(
     Category(
         name,
-        numeric=name not in ("dominio", "depto"),
+        numeric=name not in ("dominio", "depto", "edad_jefe"),
         merged=_MERGED_LEVELS.get(name, {}),
         declared=AGE_BANDS if name == "edad_jefe" else (),
     )
@@ -135,14 +135,31 @@ def _one_row_per_head(households: DataFrame, persons: DataFrame) -> DataFrame:
     return households.where("heads = 1").union(select_like(each_head, households.columns))
 
 
-def household_features(survey: Survey, columns: Sequence[str] = FEATURE_COLUMNS) -> HouseholdFeatures:
-    """Derive the given features; only the answers that they need are read."""
+def recode_members(survey: Survey, children_depend: bool = False, unknown_education: Sequence[int] = ()) -> Survey:
+    """Opt out of two conventions of the features.
+
+    With ``children_depend``, members below working age, whose ``pet`` is missing, count as dependants.
+    Codes in ``unknown_education`` become missing, so that 9 no longer ranks above university.
+    """
+    recoded = {"p6210": replace_sentinels("p6210", unknown_education, None)}
+    if children_depend:
+        recoded["pet"] = impute("pet", 0)
+    return survey._replace(persons=derive(survey.persons, recoded))
+
+
+def household_features(
+    survey: Survey, columns: Sequence[str] = FEATURE_COLUMNS, statistics: CleaningStatistics | None = None
+) -> HouseholdFeatures:
+    """Derive the given features, reading only the answers that they need.
+
+    The survey is cleaned with its own quantiles, unless the ``statistics`` of another are given.
+    """
     raw = with_raw_features(roll_up(*survey, HOUSEHOLD_KEYS, member_aggregates(survey.persons)))
     working = (*HOUSEHOLD_KEYS, "p5090", "heads", "joined_rows", "raw_cost", "raw_dependency")
     households = materialize(select_present(raw, [*working, *columns]))
     statistics, head_rows = concurrently(
         households.sparkSession,
-        lambda: _learn_statistics(households),
+        lambda: statistics or _learn_statistics(households),
         lambda: _one_row_per_head(households, survey.persons),
     )
     return HouseholdFeatures(

@@ -1,7 +1,6 @@
 """Checks to run on the survey tables before trusting features or models built from them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from hearthlens.functions.expressions import as_columns, is_in

@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets longer methods, so wide projections are better off in several smaller ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.checkpoint.compress": "true",
     # Iterative fits checkpoint once per step; Spark removes a step when nothing refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

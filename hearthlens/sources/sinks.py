@@ -1,26 +1,36 @@
-"""Writers of tables, reports and prediction files. Each replaces its earlier output, so reruns are safe."""
+"""Writers of tables, reports and prediction files. A rerun replaces its earlier output and nothing else."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from hearthlens.sources.tables import CSV_FORMAT
+from hearthlens.workspace import holds_other_files
+
+
+def _replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    if holds_other_files(df.sparkSession, path):
+        raise FileExistsError(f"{path} holds files that Spark did not write.")
+    return df.write.mode("overwrite")
 
 
 def _write_csv(df: DataFrame, path: str, quote_all: bool = False) -> None:
-    writer = df.write.options(**CSV_FORMAT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    writer.csv(path, mode="overwrite", quoteAll=quote_all)
+    writer = _replacing(df, path).options(**CSV_FORMAT)
+    writer.csv(path, quoteAll=quote_all, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` as Parquet and return the stored copy."""
-    df.write.parquet(path, mode="overwrite")
+    _replacing(df, path).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_report(df: DataFrame, path: str, order: Sequence[str] = (), headers: Mapping[str, str] | None = None) -> None:
-    """Write an aggregated table as sorted CSV for people to read, with missing values as ``NA``."""
-    ordered = df.orderBy(*order) if order else df
+    """Write an aggregated table as CSV for people to read, sorted by ``order`` or else by its first column.
+
+    Missing values are ``NA``. Spark merges the partitions of a small sort, so a short report is one file.
+    """
+    ordered = df.orderBy(*(order or df.columns[:1]))
     _write_csv(ordered.withColumnsRenamed(dict(headers or {})), path)
 
 

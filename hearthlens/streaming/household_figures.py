@@ -1,5 +1,8 @@
 """Household figures that stay current while persons, or corrections to them, arrive in any order."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlens.functions import households as household
@@ -19,6 +22,7 @@ _AGGREGATES = {
     **household.ANY_MEMBER_FLAGS,
 }
 _ARRIVAL_FIGURES = ("members", "heads", "num_ocupados", "num_informal", "median_education", "recibe_subsidios")
+_ARRIVAL_ANSWERS = (*MEMBER_KEYS, "oc", "p6050", "p6210", "p6430", "p6585s1", "p6585s2", "p6585s3", "p6585s4")
 _REVISED_FIGURES = ("members", "num_ocupados", "num_dependientes", "max_educ_hogar")
 _REVISED_ANSWERS = (*MEMBER_KEYS, "oc", "ina", "des", "pet", "p6210")
 
@@ -27,13 +31,23 @@ def _per_household(members: DataFrame, figures: tuple[str, ...]) -> DataFrame:
     return members.groupBy("id").agg(*as_columns({name: _AGGREGATES[name] for name in figures}))
 
 
+def _first_deliveries(persons: DataFrame) -> DataFrame:
+    """Each member once. Streaming deduplication has no map-side step, so copies are thinned out before it."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return persons.mapInArrow(thin_out, persons.schema).dropDuplicates(list(MEMBER_KEYS))
+
+
 def stream_household_rollup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Build household figures from training persons as they arrive; a redelivered person counts once."""
     folder = output_folder(spark, output_dir, "household_rollup")
-    members = stream_table(spark, data_dir, "train_persons", files_per_batch).dropDuplicates(list(MEMBER_KEYS))
-    figures = _per_household(members, _ARRIVAL_FIGURES)
+    persons = stream_table(spark, data_dir, "train_persons", files_per_batch).select(*_ARRIVAL_ANSWERS)
+    figures = _per_household(_first_deliveries(persons), _ARRIVAL_FIGURES)
     households = KeyedTable.like(figures, f"{folder}/households", ["id"])
     writer = figures.writeStream.outputMode("update")
     run_available(writer.foreachBatch(lambda changed, batch: households.update(batch, changed)), folder)

@@ -12,7 +12,7 @@ from hearthlens.operators.joins import join_on_keys
 from hearthlens.plans.bayes_models import classify_by_odds
 from hearthlens.plans.features import CleaningStatistics, member_aggregates, with_cleaned_features, with_raw_features
 from hearthlens.plans.model_data import PREDICTOR_SETS, encode_unlabelled, on_training_levels, prepare_model_data
-from hearthlens.sources.schemas import HOUSEHOLD_KEYS
+from hearthlens.sources.schemas import HOUSEHOLD_KEYS, ddl
 from hearthlens.sources.sinks import write_table
 from hearthlens.sources.tables import read_survey, stream_table
 from hearthlens.streaming.tables import FILES_PER_BATCH, run_available
@@ -35,7 +35,7 @@ def stored_model(spark: SparkSession, data_dir: str, folder: str) -> StoredModel
     if not is_committed(spark, preparation):
         data = prepare_model_data(spark, data_dir, [_PREDICTOR_SET])
         write_table(class_statistics(data.all_rows(_PREDICTOR_SET)), statistics)
-        schema = "".join(f"{name} double, " for name in CleaningStatistics._fields) + "levels map<string, array<string>>"
+        schema = ddl(dict.fromkeys(CleaningStatistics._fields, "double") | {"levels": "map<string, array<string>>"})
         write_table(small_frame(spark, [(*data.statistics, data.levels)], schema), preparation)
     *cleaning, levels = spark.read.parquet(preparation).first()
     design = Design.of(PREDICTOR_SETS[_PREDICTOR_SET].predictors, levels)

@@ -51,6 +51,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def holds_other_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, or a folder with anything in it but the parts and markers of a Spark write."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return False
+    _, written = _locate(spark, f"{path}/{{part-*,_*,.*.crc}}")
+    return len(file_system.listStatus(location)) > len(file_system.globStatus(written) or ())
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Text that changes when the file or folder is replaced or added to."""
     file_system, location = _locate(spark, path)

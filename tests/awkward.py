@@ -49,7 +49,9 @@ def _awkward_scores(rows: list[dict], random: np.random.Generator) -> list[dict]
     _blank_out(rows, ["score"], 0.1, [None, float("nan"), -0.1, 1.5, 0.5, 0.3, 33 / 99, 0.0, 1.0], random)
     _blank_out(rows, ["pobre"], 0.03, [None, 2], random)
     one_class = [
-        rows[0] | {"id": f"c{at}", "run_id": label, "pobre": label, "score": at / 9} for label in (0, 1) for at in range(9)
+        rows[0] | {"id": f"c{at}", "run_id": label, "pobre": label, "score": at / 9}
+        for label in (0, 1)
+        for at in range(9)
     ]
     return rows + rows[::10] + one_class
 

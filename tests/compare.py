@@ -18,11 +18,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def _in_order(table: pa.Table) -> pa.Table:
-    exact = {field.name: table[field.name] for field in table.schema if not pa.types.is_floating(field.type)}
-    rounded = {
-        name: pc.add(table[name], 0.0).cast(pa.float32(), safe=False) for name in table.column_names if name not in exact
-    }
-    keys = pa.table(exact | rounded)
+    """Sorted by the exact columns, and then by the doubles at a precision that hides rounding."""
+    doubles = [field.name for field in table.schema if pa.types.is_floating(field.type)]
+    keys = table.drop(doubles)
+    for name in doubles:
+        keys = keys.append_column(name, table[name].cast(pa.float32(), safe=False))
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 
 

@@ -3,7 +3,13 @@
 import pytest
 
 from hearthlens.operators.levels import learn_levels, list_levels
-from hearthlens.plans.features import CATEGORIES, FEATURE_COLUMNS, household_features
+from hearthlens.plans.features import (
+    CATEGORIES,
+    FEATURE_COLUMNS,
+    CleaningStatistics,
+    household_features,
+    recode_members,
+)
 from hearthlens.plans.preparation import feature_table
 from hearthlens.sources.feature_store import load_features, save_features
 from hearthlens.sources.schemas import HOUSEHOLDS, PERSONS
@@ -68,6 +74,14 @@ def test_feature_table_has_its_declared_columns(features):
     assert tuple(features) == FEATURE_COLUMNS
 
 
+def test_conventions_and_statistics_can_be_overridden(spark):
+    survey = recode_members(_survey(spark), children_depend=True, unknown_education=[9])
+    columns = ["id", "num_dependientes", "max_educ_hogar", "costo_vivienda", "tasa_dependencia"]
+    rows = household_features(survey, columns, CleaningStatistics(50.0, 300.0, 700.0, 8.0)).head_rows
+    expected = [("A", 2, 6, 400, 2), ("B", 1, _, 300, 8), ("C", 2, 5, 700, 8), ("D", 0, 5, 600, 0)]
+    assert sorted(rows.collect()) == expected
+
+
 def test_stored_table_reloads_unchanged_and_knows_each_first_head(spark, tmp_path):
     earlier_head, repeated_head = ("A", 1, 0, 1, 70), PERSON_ROWS[3]
     headless_c = [row for row in PERSON_ROWS if row[:4] != ("C", 2, 1, 1)]

@@ -53,7 +53,10 @@ def test_elastic_nets_that_share_passes_each_match_mllib(spark, sample):
 
 
 def test_separated_classes_and_missing_predictors_still_get_probabilities(sample):
-    changed = {"label": "IF(fold > 0, int(x[1] > 1), NULL)", "x": "IF(fold > 0, x, array(NULL, x[1], NULL, x[3], x[4]))"}
+    changed = {
+        "label": "IF(fold > 0, int(x[1] > 1), NULL)",
+        "x": "IF(fold > 0, x, array(NULL, x[1], NULL, x[3], x[4]))",
+    }
     data = replace(sample.data, rows=derive(sample.data.rows, changed))
     scores = score_matrix(fit_logistic(data).score(data.rows))[:, 0]
     np.testing.assert_allclose(scores, sample.x[:, 1] > 1, atol=1e-4)
@@ -110,7 +113,8 @@ def test_fold_results_equal_pairwise_counting_however_scores_are_sliced(sample,
     assert len(results) == 9
     for row in results:
         label, score = sample.label[sample.fold == row.fold], matrix[sample.fold == row.fold, row.candidate]
-        assert (row.n, row.auc, row.f1) == pytest.approx((len(label), pairwise_auc(label, score), f1_of(label, score > 0.5)))
+        assert row.n == len(label)
+        assert (row.auc, row.f1) == pytest.approx((pairwise_auc(label, score), f1_of(label, score > 0.5)))
 
 
 def test_best_candidate_puts_undefined_values_last_and_breaks_ties():

@@ -114,7 +114,8 @@ def test_boosting_stops_five_trees_after_its_best(spark, medium_dir):
 
 
 def test_slack_misses_few_true_neighbours(spark, medium_dir):
-    found, exact = (neighbour_models.knn_classify(spark, medium_dir, **options).toPandas() for options in ({}, {"slack": 1}))
+    found = neighbour_models.knn_classify(spark, medium_dir).toPandas()
+    exact = neighbour_models.knn_classify(spark, medium_dir, slack=1).toPandas()
     assert (found.groupby("id").neighbour_id.nunique() == 15).all()
     assert (found.distance <= found.id.map(exact.groupby("id").distance.max())).mean() > 0.97
 

@@ -3,6 +3,7 @@
 import pandas as pd
 import pyarrow.csv
 import pyarrow.parquet as pq
+import pytest
 
 from hearthlens.plans.deliveries import ingest_household_csv
 from hearthlens.sources.csv_lines import read_lines
@@ -59,7 +60,7 @@ def test_a_folder_is_ingested_quarantined_and_replaced_on_a_rerun(spark, tmp_pat
 def test_a_survey_reads_the_same_from_csv_as_from_parquet(spark, small_dir, tmp_path):
     for name in ("train_households", "train_persons"):
         pyarrow.csv.write_csv(pq.read_table(f"{small_dir}/{name}.parquet"), tmp_path / f"{name}.csv")
-    for from_csv, from_parquet in zip(read_survey(spark, str(tmp_path), "train"), read_survey(spark, small_dir, "train")):
+    for from_csv, from_parquet in zip(*(read_survey(spark, folder, "train") for folder in (str(tmp_path), small_dir))):
         assert_same_rows(from_csv.toArrow(), from_parquet.toArrow())
 
 
@@ -70,6 +71,15 @@ def test_reports_make_a_round_trip_with_inferred_types(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path)).toDF(*report.columns).toArrow(), report.toArrow())
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_report(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_predictions_can_be_quoted(spark, tmp_path):
-    write_predictions(small_frame(spark, [("007", 1)], "id string, prediction int"), str(tmp_path), "Pobre", quote_all=True)
+    predictions = small_frame(spark, [("007", 1)], "id string, prediction int")
+    write_predictions(predictions, str(tmp_path), "Pobre", quote_all=True)
     assert csv_lines(tmp_path) == ['"id","Pobre"', '"007","1"']
