@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 from hearthlens.models.dataset import Dataset, is_fitted
 from hearthlens.operators.arrays import Batch, sum_batches, to_matrix, to_vector
@@ -89,8 +90,8 @@ def with_constant(terms: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(terms)), terms])
 
 
-def fold_moments(data: Dataset) -> FoldMoments:
-    """Sum the products of the labelled rows' terms by fold and class."""
+def fold_moments(data: Dataset, rows: DataFrame | None = None) -> FoldMoments:
+    """Sum the products of the labelled rows' terms by fold and class. ``rows`` may be a packed copy of those."""
     design, folds = data.design, np.arange(-1 - data.folds, data.folds + 1)
     if len(design.terms) > MAX_TERMS:
         raise ValueError(f"The predictors make more than {MAX_TERMS} terms.")
@@ -99,8 +100,8 @@ def fold_moments(data: Dataset) -> FoldMoments:
         terms = with_constant(design.expand(to_matrix(batch, "x")))
         cell = 2 * (to_vector(batch, "fold") - folds[0]) + to_vector(batch, "label")
         for index in np.unique(cell):
-            rows = terms[cell == index]
-            products[divmod(index, 2)] += rows.T @ rows
+            own = terms[cell == index]
+            products[divmod(index, 2)] += own.T @ own
 
-    width = len(design.terms) + 1
-    return FoldMoments(folds, sum_batches(data.labelled.drop("id"), (len(folds), 2, width, width), add))
+    width, source = len(design.terms) + 1, data.labelled.drop("id") if rows is None else rows
+    return FoldMoments(folds, sum_batches(source, (len(folds), 2, width, width), add))

@@ -7,6 +7,7 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Row
 
 from hearthlens.functions.expressions import as_columns, is_in, literals
@@ -50,16 +51,17 @@ def _is_usable(classes: _Classes) -> bool:
     return min(map(_size, classes)) >= 2
 
 
-def _level_log_ratios(classes: _Classes, levels: int) -> list[float]:
+def _level_shares(cells: Sequence[Row], levels: int, smoothing: float) -> np.ndarray:
+    rows = np.bincount([cell.position for cell in cells], [cell.n for cell in cells], levels + 1) + smoothing
+    return np.where(rows > 0, rows / (_size(cells) + levels * smoothing), FLOOR)
+
+
+def _level_log_ratios(classes: _Classes, levels: int, smoothing: float) -> list[float]:
     """The log likelihood ratio at each position, from 0 for an unlisted level."""
     if not _is_usable(classes):
         return [0.0] * (levels + 1)
-    shares = [[0.0] * (levels + 1) for _ in classes]
-    for by_position, cells in zip(shares, classes):
-        size = _size(cells)
-        for cell in cells:
-            by_position[cell.position] += cell.n / size
-    return [math.log((positive or FLOOR) / (negative or FLOOR)) for negative, positive in zip(*shares)]
+    negative, positive = (_level_shares(cells, levels, smoothing) for cells in classes)
+    return np.log(positive / negative).tolist()
 
 
 def _normal(cells: Sequence[Row]) -> list[float]:
@@ -81,8 +83,11 @@ def _prior_log_odds(classes: _Classes) -> list[float | None]:
     return [math.log(positives / negatives) if positives and negatives else None]
 
 
-def log_odds_expression(statistics: DataFrame, design: Design, folds: int) -> str:
-    """Expression over ``x`` and ``fold``: the log-odds of the positive class, null if a class has no rows."""
+def log_odds_expression(statistics: DataFrame, design: Design, folds: int, smoothing: float = 0.0) -> str:
+    """Expression over ``x`` and ``fold``: the log-odds of the positive class, null if a class has no rows.
+
+    ``smoothing`` is added to the count of every level.
+    """
     cells_per_class = len(design.predictors) + 1 + sum(map(len, design.levels.values()))
     cells = defaultdict(list)
     for cell in collect_bounded(statistics, 2 * folds * cells_per_class, "naive Bayes statistics"):
@@ -101,7 +106,7 @@ def log_odds_expression(statistics: DataFrame, design: Design, folds: int) -> st
     parts = [of_fold([_prior_log_odds(classes) for classes in fits(len(design.predictors))], 0)]
     for index, name in enumerate(design.predictors):
         if name in design.levels:
-            ratios = [_level_log_ratios(classes, len(design.levels[name])) for classes in fits(index)]
+            ratios = [_level_log_ratios(classes, len(design.levels[name]), smoothing) for classes in fits(index)]
             part = of_fold(ratios, f"int(x[{index}])")
         else:
             normals = [_normals(classes) for classes in fits(index)]

@@ -1,4 +1,4 @@
-"""Cutting each predictor into at most a few hundred bins, between which trees look for splits."""
+"""Cutting each predictor into a limited number of bins, between which trees look for splits."""
 
 from dataclasses import dataclass
 from itertools import compress
@@ -12,7 +12,7 @@ from hearthlens.operators.encoding import Design
 from hearthlens.operators.quantiles import Histogram, histograms
 from hearthlens.workspace import materialize
 
-MAX_BINS = 256
+DEFAULT_BINS = 256
 
 
 @dataclass(frozen=True)
@@ -62,16 +62,16 @@ class BinnedData:
         return self.rows.where("fold > 0").select("label", "fold", "key", "codes")
 
 
-def _edges(histogram: Histogram) -> np.ndarray:
+def _edges(histogram: Histogram, max_bins: int) -> np.ndarray:
     """Midpoints between neighbouring values, thinned out to bins of about equal weight."""
     midpoints = (histogram.high[:-1] + histogram.low[1:]) / 2
-    if len(midpoints) < MAX_BINS:
+    if len(midpoints) < max_bins:
         return midpoints
     reached = np.cumsum(histogram.weight) / histogram.weight.sum()
-    return midpoints[np.unique(np.searchsorted(reached[:-2], np.arange(1, MAX_BINS) / MAX_BINS))]
+    return midpoints[np.unique(np.searchsorted(reached[:-2], np.arange(1, max_bins) / max_bins))]
 
 
-def bin_rows(data: Dataset) -> BinnedData:
+def bin_rows(data: Dataset, max_bins: int = DEFAULT_BINS) -> BinnedData:
     """Learn the bins from an exact count of the labelled rows, so that they do not depend on the layout."""
     design = data.design
     counts = histograms(data.labelled, [f"x[{index}]" for index in range(len(design.predictors))])
@@ -81,7 +81,7 @@ def bin_rows(data: Dataset) -> BinnedData:
             edges.append(np.arange(len(design.levels[name])) + 0.5)
             usual = histogram.weight == histogram.weight.max(initial=0)
         else:
-            edges.append(_edges(histogram))
+            edges.append(_edges(histogram, max_bins))
             usual = 2 * np.cumsum(histogram.weight) >= histogram.weight.sum()
         typical.append(int(np.searchsorted(edges[-1], histogram.low[usual].min(initial=np.inf))))
     bins = Bins(design, tuple(edges), tuple(typical))

@@ -14,8 +14,8 @@ from hearthlens.models.dataset import FINAL, ROW_COLUMNS, is_fitted
 from hearthlens.models.trees.bins import BinnedData
 from hearthlens.models.trees.growth import Growth, grow_trees
 from hearthlens.models.trees.nodes import GrowthRule, Trees
-from hearthlens.operators.arrays import Batch, to_matrix, to_vector, with_matrix
-from hearthlens.workspace import cached, small_frame
+from hearthlens.operators.arrays import Batch, packed, to_matrix, to_vector, with_matrix
+from hearthlens.workspace import small_frame
 
 MIN_NODE_ROWS = 20
 MIN_LEAF_ROWS = 7
@@ -102,6 +102,6 @@ def grow_classification_trees(
         min_node_weight=MIN_NODE_ROWS,
         error_share=complexity,
     )
-    with cached(data.labelled) as rows:
+    with packed(data.labelled) as rows:
         growth = Growth(rows, values, data.bins.widths, rule, data.bins.design.categories)
         return ClassificationTrees(data, folds, grow_trees(growth, np.zeros(len(folds), np.uint64)))

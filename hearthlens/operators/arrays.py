@@ -1,6 +1,7 @@
 """Matrix arithmetic inside Spark tasks, on Arrow batches of rows with array columns."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 # The most partial sums that one task, or the application itself, adds up.
 FAN_IN = 32
 
+_BLOCK = "_arrow_block"
+
 Batch = pa.RecordBatch | pa.Table
 Update = Callable[[Batch, np.ndarray], None]
 
@@ -47,6 +50,37 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+@contextmanager
+def packed(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``df`` as serialized Arrow batches for the length of an iterative fit.
+
+    A pass then hands tasks a few large values, instead of converting every row to Arrow again.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = pa.BufferOutputStream()
+            with pa.ipc.new_stream(block, batch.schema) as writer:
+                writer.write_batch(batch)
+            yield pa.record_batch({_BLOCK: [block.getvalue().to_pybytes()]})
+
+    blocks = df.mapInArrow(pack, f"{_BLOCK} binary").persist()
+    try:
+        yield blocks
+    finally:
+        blocks.unpersist()
+
+
+def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches of rows in a partition, whether or not its table was ``packed``."""
+    for batch in batches:
+        if batch.column_names != [_BLOCK]:
+            yield batch
+            continue
+        for block in batch[_BLOCK]:
+            yield from pa.ipc.open_stream(block.as_buffer())
+
+
 def with_matrix(
     df: DataFrame, keep: Sequence[str], name: str, compute: Callable[[Batch], np.ndarray], kind: str = "double"
 ) -> DataFrame:
@@ -72,7 +106,7 @@ def reduce_batches(
     def partial_results(frame: DataFrame, take_in: Update) -> DataFrame:
         def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.full(shape, identity)
-            for batch in batches:
+            for batch in unpacked(batches):
                 take_in(batch, total)
             yield pa.record_batch({"partial": [total.tobytes()]})
 

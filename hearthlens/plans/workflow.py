@@ -67,7 +67,7 @@ def survey_to_predictions(
     for table, columns in _NEEDED_COLUMNS.items():
         require_columns(spark, data_dir, table, columns)
     folder = output_dir or output_folder(spark, None, "survey")
-    inputs = "; ".join(fingerprint(spark, table_path(spark, data_dir, table)) for table in _NEEDED_COLUMNS)
+    inputs = fingerprint(spark, [table_path(spark, data_dir, table) for table in _NEEDED_COLUMNS])
 
     def run(job: Callable[[SparkSession, str, str], DataFrame]) -> None:
         _run_stage(spark, f"{folder}/_stages/{job.__name__}", inputs, lambda: job(spark, data_dir, folder))

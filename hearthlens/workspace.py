@@ -4,9 +4,8 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -60,11 +59,10 @@ def holds_other_files(spark: SparkSession, path: str) -> bool:
     return len(file_system.listStatus(location)) > len(file_system.globStatus(written) or ())
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """Text that changes when the file or folder is replaced or added to."""
-    file_system, location = _locate(spark, path)
-    size = file_system.getContentSummary(location).getLength()
-    return f"{path} {size} {file_system.getFileStatus(location).getModificationTime()}"
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """Text that changes when any file under the paths is added, removed or rewritten. No file is read."""
+    files = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:
@@ -102,16 +100,6 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     return materialize(stored.repartition(parallelism(df), key))
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` on the executors for the length of an iterative fit."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

@@ -10,7 +10,7 @@ from hearthlens.sources.csv_lines import read_lines
 from hearthlens.sources.schemas import HOUSEHOLDS
 from hearthlens.sources.sinks import write_predictions, write_report
 from hearthlens.sources.tables import read_csv, read_survey
-from hearthlens.workspace import small_frame
+from hearthlens.workspace import fingerprint, small_frame
 from tests.awkward import ODD_HOUSEHOLD_LINES
 from tests.compare import assert_same_rows, csv_lines
 
@@ -79,6 +79,15 @@ def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_fingerprint_changes_with_the_files(spark, tmp_path):
+    prints = []
+    for name, text in (("a", "1"), ("a", "12"), ("b", "1")):
+        (tmp_path / name).write_text(text)
+        prints.append(fingerprint(spark, [str(tmp_path)]))
+    assert len(set(prints)) == 3
+    assert fingerprint(spark, [str(tmp_path)]) == prints[-1]
+
+
 def test_predictions_can_be_quoted(spark, tmp_path):
     predictions = small_frame(spark, [("007", 1)], "id string, prediction int")
     write_predictions(predictions, str(tmp_path), "Pobre", quote_all=True)
