@@ -18,16 +18,12 @@ def stopping_point(curve: Curve, patience: int) -> int | None:
     return next(stalled, None)
 
 
-def validation_curves(
-    data: BinnedData, settings: Sequence[BoostingSetting], folds: Sequence[int], rounds: int, patience: int, seed: int
-) -> list[Curve]:
-    """For each setting, the mean held-out AUC after every tree up to the one at which it stops."""
-    run, curves = Boosting(data, settings, folds, seed), [[] for _ in settings]
-    for first in range(1, rounds + 1, TREES_PER_CHECK):
-        stages = range(first, min(first + TREES_PER_CHECK, rounds + 1))
-        areas = compare_candidates(run.grow_to(stages[-1]).score(stages), len(settings) * len(stages))["auc"]
-        for index, curve in enumerate(curves):
-            curve += areas[index * len(stages) : (index + 1) * len(stages)]
-        if all(stopping_point(curve, patience) for curve in curves):
-            break
-    return [curve[: stopping_point(curve, patience)] for curve in curves]
+def validation_curve(
+    data: BinnedData, setting: BoostingSetting, folds: Sequence[int], rounds: int, patience: int, seed: int
+) -> Curve:
+    """The mean held-out AUC after every tree, up to the one at which boosting stops."""
+    run, curve = Boosting(data, [setting], folds, seed), []
+    while len(curve) < rounds and not stopping_point(curve, patience):
+        stages = range(len(curve) + 1, min(len(curve) + TREES_PER_CHECK, rounds) + 1)
+        curve += compare_candidates(run.grow_to(stages[-1]).score(stages), len(stages))["auc"]
+    return curve[: stopping_point(curve, patience)]

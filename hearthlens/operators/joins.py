@@ -13,7 +13,9 @@ from hearthlens.functions.expressions import as_columns, group_median_of_codes
 from hearthlens.operators.columns import derive
 from hearthlens.workspace import materialize
 
-MAX_BROADCAST_ROWS = 200_000
+# The most rows of a few short columns that are broadcast.
+MAX_BROADCAST_ROWS = 1_000_000
+
 MAX_COUNTED_CODES = 16
 
 # A key is hot from about this many rows. The sample only picks the way of joining, never the rows joined.
@@ -30,7 +32,7 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
 
 
 def broadcast_if_small(df: DataFrame, row_cost: int = 1) -> DataFrame:
-    """Mark ``df`` for broadcast if a count shows it to be small. ``row_cost`` allows for unusually wide rows."""
+    """Mark ``df`` for broadcast if a count shows it to be small. A wide row counts as ``row_cost`` rows."""
     return F.broadcast(df) if df.count() * row_cost <= MAX_BROADCAST_ROWS else df
 
 

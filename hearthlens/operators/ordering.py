@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hearthlens.functions.expressions import as_columns, named
 from hearthlens.operators.columns import derive
-from hearthlens.operators.joins import join_on_keys
+from hearthlens.operators.joins import join_on_keys, lookup_table
 from hearthlens.workspace import materialize, parallelism
 
 SLICE = "_slice"
@@ -54,9 +54,9 @@ def running_totals(
         *named({f"_before_{name}": f"sum({name}) {over(by, [SLICE])} - {name}" for name in amounts}),
         *named({f"{name}_total": f"sum({name}) {over(by)}" for name in amounts}),
     )
-    within = derive(sliced, {name: f"sum({amount}) {over(keys, order)}" for name, amount in amounts.items()})
-    totals = derive(join_on_keys(within, offsets, keys), {name: f"{name} + _before_{name}" for name in amounts})
-    return totals.drop(SLICE, *(f"_before_{name}" for name in amounts))
+    totals = {name: f"_before_{name} + sum({amount}) {over(keys, order)}" for name, amount in amounts.items()}
+    placed = join_on_keys(sliced, lookup_table(offsets), keys)
+    return derive(placed, totals).drop(SLICE, *(f"_before_{name}" for name in amounts))
 
 
 def with_position(df: DataFrame, by: Sequence[str], order: Sequence[str], slices: str | None = None) -> DataFrame:

@@ -129,7 +129,7 @@ def _learn_statistics(households: DataFrame) -> CleaningStatistics:
 
 def _one_row_per_head(households: DataFrame, persons: DataFrame) -> DataFrame:
     """Households already carry their first head, so only those with several go back to the persons."""
-    several = broadcast_if_small(households.where("heads > 1"))
+    several = broadcast_if_small(households.where("heads > 1"), row_cost=5)
     heads = persons.where(IS_HEAD).selectExpr(*HOUSEHOLD_KEYS, *HEAD_ANSWERS)
     each_head = derive(join_on_keys(several, heads, HOUSEHOLD_KEYS), HEAD_FEATURES)
     return households.where("heads = 1").union(select_like(each_head, households.columns))

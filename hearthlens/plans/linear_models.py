@@ -31,6 +31,7 @@ from hearthlens.workspace import concurrently, materialize, small_frame
 ELASTIC_NET = "elastic_net"
 TUNED_PREDICTIONS = "tuned_predictions"
 
+# The elastic net that is used for predictions, and the grids that the searches cover.
 CHOSEN_ELASTIC_NET = LogisticSetting(alpha=0.45, penalty=1e-4)
 GRID_ALPHAS = tuple(0.25 + 0.05 * step for step in range(7))
 GRID_PENALTIES = tuple(10 ** (-6 + 2 * step / 19) for step in range(20))

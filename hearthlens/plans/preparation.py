@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthlens.operators.joins import lookup_table
 from hearthlens.operators.levels import align_levels, as_levels, learn_levels, unlisted_values
 from hearthlens.plans.features import CATEGORIES, LEARNED_CATEGORIES, HouseholdFeatures, household_features
 from hearthlens.sources.feature_store import FeatureTable, load_features, save_features
@@ -66,6 +67,6 @@ def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def unseen_level_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test values that become null because training never saw them."""
     train, test = both_splits(spark, data_dir)
-    seen = learn_levels(train.head_rows, CATEGORIES).selectExpr("feature AS variable", "level AS value")
+    seen = lookup_table(learn_levels(train.head_rows, CATEGORIES).selectExpr("feature AS variable", "level AS value"))
     unseen = unlisted_values(as_levels(test.head_rows, CATEGORIES), seen, LEARNED_CATEGORIES, "id", "string")
     return unseen.selectExpr("variable AS feature", "value AS level", "n", "keys AS households")

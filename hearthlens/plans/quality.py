@@ -6,6 +6,7 @@ from pyspark.sql.types import IntegerType
 from hearthlens.functions.expressions import as_columns, is_in
 from hearthlens.functions.members import IS_HEAD
 from hearthlens.operators.columns import derive, find_columns, nan_as_null, stack_tables
+from hearthlens.operators.joins import broadcast_if_small
 from hearthlens.operators.levels import unlisted_values
 from hearthlens.operators.profiling import column_cardinalities, level_frequencies
 from hearthlens.sources.schemas import ANSWERS, HOUSEHOLD_KEYS
@@ -66,11 +67,12 @@ def survey_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def codebook_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer codes that the codebook does not allow, with a household in which to look each one up."""
-    allowed = read_table(spark, data_dir, "codebook").selectExpr("question AS variable", "code AS value")
+    codebook = read_table(spark, data_dir, "codebook")
+    allowed = broadcast_if_small(codebook.selectExpr("question AS variable", "code AS value"))
     tables = {name: read_table(spark, data_dir, name) for name in _SURVEY_TABLES}
     coded = {name: find_columns(table, kind=IntegerType) for name, table in tables.items()}
     candidates = sorted({column for columns in coded.values() for column in columns})
-    questions = allowed.where(is_in("variable", candidates)).select("variable").distinct()
+    questions = codebook.where(is_in("question", candidates)).select("question").distinct()
     listed = {question for (question,) in questions.collect()}
     violations = {
         name: unlisted_values(table, allowed, [column for column in coded[name] if column in listed], "id", "int")
