@@ -6,8 +6,8 @@ from hearthlens.models.trees.bins import BinnedData
 from hearthlens.models.trees.boosting import Boosting, BoostingSetting
 from hearthlens.models.validation import best_candidate, compare_candidates
 
-# Trees are validated in lots, since validating costs several Spark jobs however many trees it covers.
-TREES_PER_CHECK = 25
+# On a small table, validating costs as much as growing dozens of trees, so trees are validated in lots.
+SMALL_TABLE_LOT = 50
 
 Curve = list[float | None]
 
@@ -23,7 +23,8 @@ def validation_curve(
 ) -> Curve:
     """The mean held-out AUC after every tree, up to the one at which boosting stops."""
     run, curve = Boosting(data, [setting], folds, seed), []
+    lot = SMALL_TABLE_LOT if run.fits_in_task else patience
     while len(curve) < rounds and not stopping_point(curve, patience):
-        stages = range(len(curve) + 1, min(len(curve) + TREES_PER_CHECK, rounds) + 1)
+        stages = range(len(curve) + 1, min(len(curve) + lot, rounds) + 1)
         curve += compare_candidates(run.grow_to(stages[-1]).score(stages), len(stages))["auc"]
     return curve[: stopping_point(curve, patience)]
