@@ -142,10 +142,11 @@ def test_boosting_is_the_same_when_its_rows_do_not_fit_in_a_task(crowded, monkey
 
     def scores():
         run = Boosting(crowded, settings, [FINAL, 1], seed=2, newton=newton, column_share=0.7)
-        return score_matrix(run.grow_to(3).score([1, 3]))
+        return score_matrix(run.grow_to(4).score([1, 4]))
 
     in_tasks = scores()
     monkeypatch.setattr(boosting, "TASK_CELLS", 0)
+    monkeypatch.setattr(boosting, "STEPS_PER_CHECKPOINT", 2)
     monkeypatch.setattr(ensembles, "NODES_PER_PASS", 60)
     np.testing.assert_allclose(scores(), in_tasks, rtol=1e-12)
 
