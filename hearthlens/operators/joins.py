@@ -31,9 +31,14 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
+def is_small(df: DataFrame, row_cost: int = 1) -> bool:
+    """Whether a count shows that ``df`` can be broadcast. A wide row counts as ``row_cost`` rows."""
+    return df.count() * row_cost <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(df: DataFrame, row_cost: int = 1) -> DataFrame:
-    """Mark ``df`` for broadcast if a count shows it to be small. A wide row counts as ``row_cost`` rows."""
-    return F.broadcast(df) if df.count() * row_cost <= MAX_BROADCAST_ROWS else df
+    """Mark ``df`` for broadcast if it ``is_small``."""
+    return F.broadcast(df) if is_small(df, row_cost) else df
 
 
 def lookup_table(aggregate: DataFrame, row_cost: int = 1) -> DataFrame:
@@ -73,16 +78,16 @@ def _hot_keys(members: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return F.broadcast(members.sparkSession.createDataFrame(found)) if found.num_rows else None
 
 
-def join_members(parents: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join: one row per member of a parent, and one with null member columns for a parent without any.
+def join_members(parents: DataFrame, members: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """One row per member of a parent and, unless ``how`` is ``inner``, one for each parent without members.
 
     Spark cannot split a hot key on the right of a left join. The few hot parents are therefore broadcast to
     their members, which stay where they are, and only the rest is shuffled.
     """
     hot = _hot_keys(members, keys)
     if hot is None:
-        return join_on_keys(parents, members, keys, "left")
-    ordinary = join_on_keys(*(join_on_keys(side, hot, keys, "left_anti") for side in (parents, members)), keys, "left")
+        return join_on_keys(parents, members, keys, how)
+    ordinary = join_on_keys(*(join_on_keys(side, hot, keys, "left_anti") for side in (parents, members)), keys, how)
     return ordinary.union(join_on_keys(F.broadcast(join_on_keys(parents, hot, keys, "left_semi")), members, keys))
 
 

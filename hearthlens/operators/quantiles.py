@@ -56,6 +56,7 @@ def histograms(
 
 
 def _locate(histogram: Histogram, rank: int) -> _Bracket:
+    """The bucket that holds the value of a rank."""
     ends = np.cumsum(histogram.weight)
     index = np.searchsorted(ends, rank, side="right")
     before = ends[index] - histogram.weight[index]

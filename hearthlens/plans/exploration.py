@@ -55,58 +55,59 @@ def first_joined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_rows(shown, ["id", "orden"], PREVIEW_ROWS)
 
 
-def unpivot_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+def unpivot_numeric(spark: SparkSession, data_dir: str, split: str = "test") -> DataFrame:
     """The joined test data as long ``variable`` and ``value`` pairs, missing answers included."""
-    joined = joined_members(spark, data_dir, "test")
+    joined = joined_members(spark, data_dir, split)
     return unpivot(joined, numeric_columns(joined), keep=["id", "orden"])
 
 
-def answer_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_frequencies(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
     """How many joined rows give each answer, or none, to every question."""
-    joined = joined_members(spark, data_dir)
+    joined = joined_members(spark, data_dir, split)
     return profiling.level_frequencies(joined, find_columns(joined, prefix="p"))
 
 
-def health_cover_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+def health_cover_by_age(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
     """The age mix within each combination of health cover and scheme."""
-    counts = count_persons(spark, data_dir, ["p6090", "p6100", "age_group"])
+    counts = count_persons(spark, data_dir, ["p6090", "p6100", "age_group"], split)
     totals = derive(counts, {"total": "sum(n) OVER (PARTITION BY p6090, p6100)"})
     return derive(totals, {"porcentaje": "n / total"})
 
 
-def missing_job_type_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_job_type_by_age(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
     """Each age band's missing job types, as a percentage of all missing ones."""
-    counts = count_persons(spark, data_dir, ["age_group", "p6430"])
+    counts = count_persons(spark, data_dir, ["age_group", "p6430"], split)
     missing = counts.groupBy("age_group").agg(F.expr("sum(IF(p6430 IS NULL, n, 0)) AS na_count"))
     totals = profiling.with_total(missing, "na_count", "total_na")
     return derive(totals, {"porcentaje": "bround(try_divide(100 * na_count, total_na), 2)"})
 
 
-def education_by_employment(spark: SparkSession, data_dir: str) -> DataFrame:
+def education_by_employment(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
     """The percentage of all persons at each education level and employment status."""
-    counts = read_table(spark, data_dir, "train_persons").groupBy("p6210", "oc").agg(F.expr("count(*) AS n"))
+    counts = read_table(spark, data_dir, f"{split}_persons").groupBy("p6210", "oc").agg(F.expr("count(*) AS n"))
     names = {"education": EDUCATION, "employment_status": EMPLOYMENT_STATUS}
     totals = profiling.with_total(counts, "n", "total")
     return totals.selectExpr("p6210", "oc", *named(names), "n", "100 * n / total AS percent")
 
 
-def housing_answers_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+def housing_answers_by_tenure(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
     """For each form of tenure, how many people live in homes that report each kind of housing cost."""
     amounts = {"pays_amortization": "p5100", "pays_rent": "p5140", "pays_imputed_rent": "p5130"}
     people = {name: f"sum(IF({amount} IS NULL, 0, joined_rows))" for name, amount in amounts.items()}
-    return rolled_up(spark, data_dir).groupBy("p5090").agg(*as_columns(people | {"total_people": "sum(joined_rows)"}))
+    people["total_people"] = "sum(joined_rows)"
+    return rolled_up(spark, data_dir, split).groupBy("p5090").agg(*as_columns(people))
 
 
-def mortgage_vs_imputed_rent(spark: SparkSession, data_dir: str) -> DataFrame:
+def mortgage_vs_imputed_rent(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
     """People in mortgaged homes by which is larger, the payment or the imputed rent."""
     larger = choose("p5100 > p5130", "'Amortización'", "'Imputed Rent'")
-    households, persons = read_survey(spark, data_dir, "train")
+    households, persons = read_survey(spark, data_dir, split)
     mortgaged = roll_up(households.where("p5090 = 2"), persons, HOUSEHOLD_KEYS)
     return mortgaged.groupBy(F.expr(f"{larger} AS mayor_gasto")).agg(F.expr("sum(joined_rows) AS n"))
 
 
 def _raw_costs(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
-    households = rolled_up(spark, data_dir, split=split)
+    households = rolled_up(spark, data_dir, split)
     return materialize(households.selectExpr(f"{household.RAW_COST} AS cost", "joined_rows"))
 
 
@@ -132,8 +133,8 @@ def low_housing_cost_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_both_splits(spark, count)
 
 
-def _values_before_imputation(spark: SparkSession, data_dir: str, features: Sequence[str]) -> DataFrame:
-    survey = read_survey(spark, data_dir, "train")
+def _values_before_imputation(spark: SparkSession, data_dir: str, split: str, features: Sequence[str]) -> DataFrame:
+    survey = read_survey(spark, data_dir, split)
     aggregates = {
         "median_education": median_aggregate(survey.persons, "p6210"),
         **household.WORK_COUNTS,
@@ -147,19 +148,19 @@ def _values_before_imputation(spark: SparkSession, data_dir: str, features: Sequ
     return materialize(derive(roll_up(*survey, HOUSEHOLD_KEYS, aggregates), ratios).select(*features, "joined_rows"))
 
 
-def derived_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def derived_value_audit(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
     """How often each derived value is missing, and its quantiles, to judge how it should be imputed."""
     features = ["raw_cost", "tasa_dependencia", "prop_informal", "median_education", "max_educ_hogar", "vulnerabilidad"]
-    values = _values_before_imputation(spark, data_dir, features)
+    values = _values_before_imputation(spark, data_dir, split, features)
     quantiles = profiling.QUARTILES | {"q95": 0.95}
     summary = profiling.quantile_summary(values, features, quantiles, weight="joined_rows")
     return summary.selectExpr("variable AS feature", "missing", "min", "mean", *quantiles, "max")
 
 
-def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_histograms(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
     """Histograms, over joined rows, of household education, health vulnerability and informal-work share."""
     features = ["median_education", "max_educ_hogar", "vulnerabilidad", "prop_informal"]
-    values = _values_before_imputation(spark, data_dir, features)
+    values = _values_before_imputation(spark, data_dir, split, features)
     return profiling.equal_width_histograms(values, features, "joined_rows").withColumnRenamed("variable", "feature")
 
 
@@ -189,7 +190,7 @@ def category_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The poor, non-poor and unlabelled rows of the feature table."""
-    headed = rolled_up(spark, data_dir, household.HEAD_TOTALS).where("heads > 0")
+    headed = rolled_up(spark, data_dir, "train", household.HEAD_TOTALS).where("heads > 0")
     counts = headed.groupBy(F.expr(f"{household.LABEL_NAME} AS label")).agg(F.expr("sum(heads) AS n"))
     return profiling.with_total(counts, "n", "total").selectExpr("label", "n", "n / total AS share")
 
@@ -229,9 +230,8 @@ def poverty_by_head_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_poverty_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas ranked by the share of people in poor households, with their exact median housing cost."""
-    households = materialize(
-        rolled_up(spark, data_dir).selectExpr("dominio", "pobre", "joined_rows", f"{household.RAW_COST} AS cost")
-    )
+    columns = ("dominio", "pobre", "joined_rows", f"{household.RAW_COST} AS cost")
+    households = materialize(rolled_up(spark, data_dir, "train").selectExpr(*columns))
     poor, labelled = (group_total(f"IF({which}, joined_rows, 0)") for which in ("pobre = 1", household.IS_LABELLED))
     figures = {
         "households": "count(*)",

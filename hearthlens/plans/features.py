@@ -4,12 +4,13 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthlens.functions import households as household
 from hearthlens.functions.expressions import impute, replace_sentinels, winsorize
 from hearthlens.functions.members import AGE_BANDS, HEAD_ANSWERS, HEAD_FEATURES, IS_HEAD
 from hearthlens.operators.columns import derive, select_like, select_present
-from hearthlens.operators.joins import broadcast_if_small, join_on_keys, median_aggregate, roll_up
+from hearthlens.operators.joins import is_small, join_members, join_on_keys, median_aggregate, roll_up
 from hearthlens.operators.levels import Category
 from hearthlens.operators.quantiles import exact_quantiles
 from hearthlens.sources.schemas import HOUSEHOLD_KEYS
@@ -122,6 +123,7 @@ def with_cleaned_features(raw: DataFrame, statistics: CleaningStatistics) -> Dat
 
 
 def _learn_statistics(households: DataFrame) -> CleaningStatistics:
+    """Households stand in for their persons by weight, so the persons are not read again."""
     wanted = {"raw_cost": COST_QUANTILES, "raw_dependency": [HIGH_DEPENDENCY_QUANTILE]}
     found = exact_quantiles(households, wanted, weight="joined_rows")
     return CleaningStatistics(*found["raw_cost"], *found["raw_dependency"])
@@ -129,10 +131,13 @@ def _learn_statistics(households: DataFrame) -> CleaningStatistics:
 
 def _one_row_per_head(households: DataFrame, persons: DataFrame) -> DataFrame:
     """Households already carry their first head, so only those with several go back to the persons."""
-    several = broadcast_if_small(households.where("heads > 1"), row_cost=5)
+    several = households.where("heads > 1")
     heads = persons.where(IS_HEAD).selectExpr(*HOUSEHOLD_KEYS, *HEAD_ANSWERS)
-    each_head = derive(join_on_keys(several, heads, HOUSEHOLD_KEYS), HEAD_FEATURES)
-    return households.where("heads = 1").union(select_like(each_head, households.columns))
+    if is_small(several, row_cost=5):
+        each_head = join_on_keys(F.broadcast(several), heads, HOUSEHOLD_KEYS)
+    else:
+        each_head = join_members(several, heads, HOUSEHOLD_KEYS, "inner")
+    return households.where("heads = 1").union(select_like(derive(each_head, HEAD_FEATURES), households.columns))
 
 
 def recode_members(survey: Survey, children_depend: bool = False, unknown_education: Sequence[int] = ()) -> Survey:

@@ -1,13 +1,13 @@
-"""The single steps of feature preparation on the training survey, each as a table of its own."""
+"""The single steps of feature preparation on either split, each as a table of its own."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlens.functions import households as household
-from hearthlens.functions.expressions import as_columns, impute, named, row_score
+from hearthlens.functions.expressions import impute, named
 from hearthlens.functions.members import AGE_GROUP, IS_HEAD, LABOUR_INDICATORS, MEMBER_FLAGS
-from hearthlens.operators.joins import join_members, join_on_keys, lookup_table, median_aggregate, roll_up
+from hearthlens.operators.joins import join_members, median_aggregate, roll_up
 from hearthlens.operators.quantiles import exact_quantiles
 from hearthlens.plans.features import COST_QUANTILES, HIGH_DEPENDENCY_QUANTILE, clean_cost
 from hearthlens.sources.schemas import HOUSEHOLD_KEYS
@@ -15,9 +15,7 @@ from hearthlens.sources.tables import read_survey
 from hearthlens.workspace import materialize
 
 
-def rolled_up(
-    spark: SparkSession, data_dir: str, aggregates: Mapping[str, str] | None = None, split: str = "train"
-) -> DataFrame:
+def rolled_up(spark: SparkSession, data_dir: str, split: str, aggregates: Mapping[str, str] | None = None) -> DataFrame:
     """A split's households with aggregates of their members and their weight ``joined_rows``."""
     return roll_up(*read_survey(spark, data_dir, split), HOUSEHOLD_KEYS, aggregates)
 
@@ -27,50 +25,51 @@ def joined_members(spark: SparkSession, data_dir: str, split: str = "train") ->
     return join_members(*read_survey(spark, data_dir, split), HOUSEHOLD_KEYS)
 
 
-def member_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_flags(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
     """Each person's age band and flags for subsidised health, informal work, precarious headship and rural tenure."""
-    return joined_members(spark, data_dir).selectExpr("id", "orden", *named({"age_group": AGE_GROUP, **MEMBER_FLAGS}))
+    flags = {"age_group": AGE_GROUP, **MEMBER_FLAGS}
+    return joined_members(spark, data_dir, split).selectExpr("id", "orden", *named(flags))
 
 
-def labour_vulnerability(spark: SparkSession, data_dir: str) -> DataFrame:
+def labour_vulnerability(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
     """Five signs of labour vulnerability for every head, and their sum over the household's heads."""
-    households, persons = read_survey(spark, data_dir, "train")
-    heads = join_on_keys(households, persons.where(IS_HEAD), HOUSEHOLD_KEYS)
-    signs = materialize(heads.selectExpr("id", "orden", *named(LABOUR_INDICATORS)))
-    scores = signs.groupBy("id").agg(*as_columns({"vulnerabilidad_laboral": f"sum({row_score(LABOUR_INDICATORS)})"}))
-    return signs.join(lookup_table(scores), "id")
+    households, persons = read_survey(spark, data_dir, split)
+    heads = persons.where(IS_HEAD)
+    scored = roll_up(households, heads, HOUSEHOLD_KEYS, household.HEAD_TOTALS)
+    signs = join_members(scored, heads, HOUSEHOLD_KEYS, "inner")
+    return signs.selectExpr("id", "orden", *named(LABOUR_INDICATORS), "vulnerabilidad_laboral")
 
 
-def housing_cost_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def housing_cost_clean(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
     """Each household's persons per bedroom and its housing cost, before and after cleaning."""
     derived = {"raw_cost": household.RAW_COST, "hacinamiento": household.OVERCROWDING}
-    costs = materialize(rolled_up(spark, data_dir).selectExpr("id", "joined_rows", *named(derived)))
+    costs = materialize(rolled_up(spark, data_dir, split).selectExpr("id", "joined_rows", *named(derived)))
     limits = exact_quantiles(costs, {"raw_cost": COST_QUANTILES}, weight="joined_rows")["raw_cost"]
     return costs.selectExpr("id", "raw_cost", f"{clean_cost(*limits)} AS costo_vivienda", "hacinamiento")
 
 
-def household_dependency(spark: SparkSession, data_dir: str) -> DataFrame:
+def household_dependency(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
     """Each household's workers, dependants and their ratio, which is ``imputed`` high where nobody works."""
     counts = ("id", "num_ocupados", "num_dependientes")
-    households = rolled_up(spark, data_dir, household.WORK_COUNTS)
+    households = rolled_up(spark, data_dir, split, household.WORK_COUNTS)
     ratios = materialize(households.selectExpr(*counts, "joined_rows", f"{household.RAW_DEPENDENCY} AS ratio"))
     (high,) = exact_quantiles(ratios, {"ratio": [HIGH_DEPENDENCY_QUANTILE]}, weight="joined_rows")["ratio"]
     return ratios.selectExpr(*counts, f"{impute('ratio', high)} AS tasa_dependencia", "ratio IS NULL AS imputed")
 
 
-def household_education_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def household_education_health(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
     """Each household's median and highest education, and whether nobody has contributory health cover."""
-    survey = read_survey(spark, data_dir, "train")
+    survey = read_survey(spark, data_dir, split)
     aggregates = {"median_education": median_aggregate(survey.persons, "p6210"), **household.EDUCATION_AND_HEALTH}
     return roll_up(*survey, HOUSEHOLD_KEYS, aggregates).select("id", *aggregates)
 
 
-def household_member_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def household_member_flags(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
     """Whether any member has bonuses, subsidies, pay in kind, remittances, lasting unemployment or a second job."""
-    return rolled_up(spark, data_dir, household.ANY_MEMBER_FLAGS).select("id", *household.ANY_MEMBER_FLAGS)
+    return rolled_up(spark, data_dir, split, household.ANY_MEMBER_FLAGS).select("id", *household.ANY_MEMBER_FLAGS)
 
 
-def household_work_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def household_work_shares(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
     """Each household's shares of informal and of underemployed workers."""
-    households = rolled_up(spark, data_dir, household.WORK_COUNTS)
+    households = rolled_up(spark, data_dir, split, household.WORK_COUNTS)
     return households.selectExpr("id", "num_ocupados", "num_informal", *named(household.WORK_SHARES))

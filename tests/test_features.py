@@ -2,6 +2,7 @@
 
 import pytest
 
+from hearthlens.operators import joins
 from hearthlens.operators.levels import learn_levels, list_levels
 from hearthlens.plans.features import (
     CATEGORIES,
@@ -10,12 +11,13 @@ from hearthlens.plans.features import (
     household_features,
     recode_members,
 )
-from hearthlens.plans.preparation import feature_table
+from hearthlens.plans.preparation import feature_table, prepare_train_features
+from hearthlens.plans.preparation_sql import TRAIN_FEATURES
 from hearthlens.sources.feature_store import load_features, save_features
 from hearthlens.sources.schemas import HOUSEHOLDS, PERSONS
 from hearthlens.sources.tables import Survey
 from tests.builders import table
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 
 _ = None
 HOUSEHOLD_COLUMNS = "id clase p5010 p5090 p5130 p5140 nper".split()
@@ -96,6 +98,12 @@ def test_stored_table_reloads_unchanged_and_knows_each_first_head(spark, tmp_pat
     assert sorted(chosen.collect()) == [("A", "65+"), ("B", "65+"), ("D", "18-24")]
 
 
+def test_features_are_the_same_when_households_are_too_many_to_broadcast(spark, awkward_dir, monkeypatch):
+    for setting, value in {"MAX_BROADCAST_ROWS": 0, "HOT_KEY_ROWS": 100, "HOT_KEY_SAMPLE": 0.5}.items():
+        monkeypatch.setattr(joins, setting, value)
+    assert_matches_sql(prepare_train_features(spark, awkward_dir), TRAIN_FEATURES, awkward_dir)
+
+
 def test_merged_level_stands_at_its_smallest_value_and_unlisted_values_stay(spark):
     sizes = table(spark, {"nper": "int"}, [{"nper": size} for size in (30, 28, 23, 10, 2, None)])
     levels = learn_levels(sizes, [category for category in CATEGORIES if category.name == "nper"])

@@ -53,3 +53,9 @@ def test_a_stopped_run_resumes_from_its_stored_feature_tables(spark, awkward_dir
 def test_command_line_runs_a_job_and_stores_its_result(spark, small_dir, tmp_path):
     cli.main(["stratified_folds", small_dir, "--seed", "5", "--result", str(tmp_path / "folds")])
     assert set(pq.read_table(tmp_path / "folds")["fold"].to_pylist()) == {1, 2, 3, 4, 5}
+
+
+def test_command_line_describes_the_other_split(spark, small_dir, tmp_path):
+    cli.main(["household_dependency", small_dir, "--split", "test", "--result", str(tmp_path / "result")])
+    households = pq.read_table(f"{small_dir}/test_households.parquet")
+    assert sorted(pq.read_table(tmp_path / "result")["id"].to_pylist()) == sorted(households["id"].to_pylist())
