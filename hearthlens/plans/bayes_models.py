@@ -38,7 +38,7 @@ def naive_bayes_predictions(spark: SparkSession, data_dir: str, output_dir: str
     prepared = prepare_model_data(spark, data_dir, BAYES_SETS, unlabelled=read_survey(spark, data_dir, "test"))
     scores = _score_both_sets(spark, prepared).where(f"fold = {FINAL}")
     result = materialize(scores.select("predictor_set", "id", "log_odds", "prediction"))
-    with JobOutputs(spark, output_dir, "naive_bayes") as outputs:
+    with JobOutputs(spark, data_dir, output_dir, "naive_bayes") as outputs:
         for name in BAYES_SETS:
             outputs.predictions(f"predictions_{name}", result.where(f"predictor_set = '{name}'"), "Pobre")
     return result

@@ -12,8 +12,8 @@ from hearthlens.workspace import concurrently, output_folder
 class JobOutputs:
     """Collects a job's files, each under its own name, and writes them side by side on leaving the ``with`` block."""
 
-    def __init__(self, spark: SparkSession, output_dir: str | None, job: str) -> None:
-        self._spark, self._folder = spark, output_folder(spark, output_dir, job)
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None, job: str) -> None:
+        self._spark, self._folder = spark, output_folder(spark, data_dir, output_dir, job)
         self._writes: list[Callable[[], object]] = []
 
     def __enter__(self) -> "JobOutputs":
@@ -31,6 +31,10 @@ class JobOutputs:
         """A Parquet table."""
         self._writes.append(partial(write_table, df, f"{self._folder}/{name}"))
 
+    def folder(self, name: str, save: Callable[[str], object]) -> None:
+        """Anything that can store itself in a folder."""
+        self._writes.append(partial(save, f"{self._folder}/{name}"))
+
     def predictions(self, name: str, df: DataFrame, header: str, column: str = "prediction") -> None:
         """A CSV file of ids and predicted classes."""
         self._writes.append(partial(write_predictions, df, f"{self._folder}/{name}", header, column))

@@ -28,7 +28,7 @@ _JOB_TYPE_CELL = ("age_group", "p6430")
 
 def numeric_profile_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the range, mean and missing rate of every numeric column of the joined data, one report per split."""
-    folder = output_folder(spark, output_dir, NUMERIC_PROFILE)
+    folder = output_folder(spark, data_dir, output_dir, NUMERIC_PROFILE)
 
     def report(split: str) -> DataFrame:
         joined = joined_members(spark, data_dir, split)
@@ -46,7 +46,7 @@ def job_type_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Save the percentage of the training survey's workers in each age band and job type."""
     workers = count_persons(spark, data_dir, _JOB_TYPE_CELL).where("p6430 IS NOT NULL")
     report = materialize(derive(with_total(workers, "n", "total"), {"porcentaje": "bround(100 * n / total, 2)"}))
-    write_report(report, output_folder(spark, output_dir, JOB_TYPES), _JOB_TYPE_CELL, _JOB_TYPE_HEADERS)
+    write_report(report, output_folder(spark, data_dir, output_dir, JOB_TYPES), _JOB_TYPE_CELL, _JOB_TYPE_HEADERS)
     return report
 
 
@@ -54,5 +54,6 @@ def missing_job_type_report(spark: SparkSession, data_dir: str, output_dir: str
     """Save the fraction of the test survey's missing job types in each cell of age band and job type."""
     missing = derive(count_persons(spark, data_dir, _JOB_TYPE_CELL, "test"), {"n": "IF(p6430 IS NULL, n, 0)"})
     report = materialize(derive(with_total(missing, "n", "total"), {"porcentaje": "bround(try_divide(n, total), 2)"}))
-    write_report(report, output_folder(spark, output_dir, MISSING_JOB_TYPES), _JOB_TYPE_CELL, _JOB_TYPE_HEADERS)
+    folder = output_folder(spark, data_dir, output_dir, MISSING_JOB_TYPES)
+    write_report(report, folder, _JOB_TYPE_CELL, _JOB_TYPE_HEADERS)
     return report

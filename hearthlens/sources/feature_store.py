@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthlens.sources.sinks import write_table
 from hearthlens.workspace import concurrently
 
+TRAIN_FEATURES = "train_features"
+TEST_FEATURES = "test_features"
+
 
 class FeatureTable(NamedTuple):
     """Household features together with what is needed to model them."""
@@ -18,6 +21,8 @@ class FeatureTable(NamedTuple):
     """The ordered training levels of the categories."""
     chosen_heads: DataFrame
     """For each household with several rows in ``features``, the one that models use."""
+    statistics: DataFrame
+    """One row with the quantiles that the features were cleaned with."""
 
     def one_per_household(self) -> DataFrame:
         """The features of every household's first head."""

@@ -8,8 +8,8 @@ from hearthlens.sources.tables import CSV_FORMAT
 from hearthlens.workspace import holds_other_files
 
 
-def _replacing(df: DataFrame, path: str) -> DataFrameWriter:
-    if holds_other_files(df.sparkSession, path):
+def _replacing(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+    if holds_other_files(df.sparkSession, path, partition_by):
         raise FileExistsError(f"{path} holds files that Spark did not write.")
     return df.write.mode("overwrite")
 
@@ -19,9 +19,9 @@ def _write_csv(df: DataFrame, path: str, quote_all: bool = False) -> None:
     writer.csv(path, quoteAll=quote_all, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``df`` as Parquet and return the stored copy."""
-    _replacing(df, path).parquet(path)
+    _replacing(df, path, partition_by).parquet(path, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

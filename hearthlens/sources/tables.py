@@ -1,6 +1,5 @@
 """Readers of the survey tables. A table is ``<name>.parquet`` or ``<name>.csv``, a file or a folder."""
 
-from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,9 @@ from hearthlens.workspace import path_exists
 
 SPLITS = ("train", "test")
 
+# Columns of the training tables that no feature is made from.
+_OPTIONAL = frozenset({"ingreso_hogar", "ingreso_persona", *FREE_TEXT})
+
 CSV_FORMAT = {"header": True, "nullValue": "NA", "escape": '"'}
 
 
@@ -45,16 +47,27 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return csv if path_exists(spark, csv) and not path_exists(spark, parquet) else parquet
 
 
+def _stored_schema(spark: SparkSession, path: str, name: str) -> Schema:
+    """The declared schema without its absent optional columns. Any other would read as all null, and is an error."""
+    stored = spark.read.options(**CSV_FORMAT).csv(path) if path.endswith(".csv") else spark.read.parquet(path)
+    present = {column.strip().lower() for column in stored.columns}
+    if absent := [column for column in TABLES[name] if column not in present | _OPTIONAL]:
+        raise ValueError(f"Table {name} lacks the columns {', '.join(absent)}.")
+    return {column: kind for column, kind in TABLES[name].items() if column in present}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
+    """Read a table with its declared types, and fail if it lacks a column."""
     path = table_path(spark, data_dir, name)
-    if path.endswith(".csv"):
-        return read_csv(spark, path, TABLES[name])
-    return spark.read.schema(ddl(TABLES[name])).parquet(path)
+    schema = _stored_schema(spark, path, name)
+    return read_csv(spark, path, schema) if path.endswith(".csv") else spark.read.schema(ddl(schema)).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """Read the Parquet files of a table as a stream, with its declared schema."""
+    """Read the Parquet files of a table as a stream, and fail if those that have arrived lack a column."""
+    path = f"{data_dir}/{name}.parquet"
+    if path_exists(spark, path) and spark.read.schema(ddl(TABLES[name])).parquet(path).inputFiles():
+        _stored_schema(spark, path, name)
     reader = spark.readStream.schema(ddl(TABLES[name])).option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a folder or a pattern; a pattern lets the table be a single file too.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
@@ -68,12 +81,3 @@ def read_survey(spark: SparkSession, data_dir: str, split: str) -> Survey:
         nan_as_null(select_like(households, HOUSEHOLDS, extra=[LABEL])),
         nan_as_null(select_like(persons, PERSONS)),
     )
-
-
-def require_columns(spark: SparkSession, data_dir: str, name: str, needed: Iterable[str]) -> None:
-    """Fail if the stored table lacks a needed column, which a declared schema would read as all null."""
-    path = table_path(spark, data_dir, name)
-    stored = spark.read.options(**CSV_FORMAT).csv(path) if path.endswith(".csv") else spark.read.parquet(path)
-    present = {column.strip().lower() for column in stored.columns}
-    if absent := [column for column in needed if column not in present]:
-        raise ValueError(f"Table {name} lacks the columns {', '.join(absent)}.")

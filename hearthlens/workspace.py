@@ -1,9 +1,11 @@
 """Where jobs keep intermediate results, and how they move small results to and from Python."""
 
+import hashlib
 import re
 import tempfile
 import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -15,7 +17,17 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_FOLDER_LOCK = threading.Lock()
+from hearthlens.settings import OUTPUT_DIR
+
+_LOCK = threading.Lock()
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# For each session, what each open ``short_lived_shuffles`` block found that setting to be.
+_CLEANUP_BEFORE: defaultdict[SparkSession, list[str]] = defaultdict(list)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,19 +36,28 @@ def shared_folder(spark: SparkSession) -> str:
     A local session without the setting gets a temporary folder. A cluster must name one.
     """
     context = spark.sparkContext
-    with _FOLDER_LOCK:
+    with _LOCK:
         if context.getCheckpointDir() is None:
             folder = spark.conf.get("spark.checkpoint.dir", None)
-            if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not folder and not _is_local(spark):
                 raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
             context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="hearthlens-"))
         return context.getCheckpointDir()
 
 
-def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
-    """The folder of ``job`` under ``output_dir``, or under a new shared folder if none is given."""
-    root = output_dir or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
-    return f"{root}/{job}"
+def output_folder(spark: SparkSession, data_dir: str, output_dir: str | None, job: str) -> str:
+    """The folder of ``job`` under ``output_dir``, or else under a default folder that belongs to ``data_dir``.
+
+    The default lies under ``spark.hearthlens.outputDir``, so a rerun replaces or resumes the run before it. Without
+    that setting a cluster uses its warehouse, and a local session a temporary folder of its own.
+    """
+    if output_dir:
+        return f"{output_dir}/{job}"
+    if _is_local(spark):
+        root = f"{tempfile.gettempdir()}/hearthlens-output-{spark.sparkContext.applicationId}"
+    else:
+        root = f"{spark.conf.get('spark.sql.warehouse.dir')}/hearthlens"
+    return f"{OUTPUT_DIR.of(spark) or root}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}/{job}"
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -68,12 +89,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def holds_other_files(spark: SparkSession, path: str) -> bool:
+def holds_other_files(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> bool:
     """Whether ``path`` is a file, or a folder with anything in it but the parts and markers of a Spark write."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return False
-    _, written = _locate(spark, f"{path}/{{part-*,_*,.*.crc}}")
+    patterns = ",".join(["part-*", "_*", ".*.crc", *(f"{column}=*" for column in partition_by)])
+    _, written = _locate(spark, f"{path}/{{{patterns}}}")
     return len(file_system.listStatus(location)) > len(file_system.globStatus(written) or ())
 
 
@@ -100,6 +122,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop each action's shuffle files when it ends. For actions whose plans are not run again."""
+    with _LOCK:
+        _CLEANUP_BEFORE[spark].append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _LOCK:
+            spark.conf.set(_SHUFFLE_CLEANUP, _CLEANUP_BEFORE[spark].pop())
+
+
 def parallelism(df: DataFrame) -> int:
     """How many tasks the cluster runs at once."""
     return df.sparkSession.sparkContext.defaultParallelism

@@ -1,15 +1,29 @@
 """Small tables that tests build. All of their rows are made up."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlens.models.dataset import Dataset
 from hearthlens.operators.arrays import to_matrix
 from hearthlens.operators.encoding import Design
+from hearthlens.settings import Setting
 from hearthlens.sources.schemas import Schema, ddl
 from hearthlens.workspace import materialize, small_frame
 
 
+@contextmanager
+def configured(spark: SparkSession, setting: Setting, value: object) -> Iterator[None]:
+    """Give one of the library's settings a value for the length of a block."""
+    spark.conf.set(setting.name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting.name)
+
+
 def table(spark: SparkSession, schema: Schema, rows: list[dict]) -> DataFrame:
     """A table from rows that name only their non-null values."""
     return small_frame(spark, [[row.get(name) for name in schema] for row in rows], ddl(schema))
