@@ -34,8 +34,8 @@ from hearthlens.llm.ngrams import (
     ngrams_of,
     summed,
 )
-from hearthlens.llm.shards import BLOCKS, Codec, Records, join_records, map_shards, short_lived_shuffles
-from hearthlens.workspace import materialize, new_folder, scratch_folder
+from hearthlens.llm.shards import BLOCKS, Codec, Records, join_records, map_shards
+from hearthlens.workspace import materialize, new_folder, scratch_folder, short_lived_shuffles
 
 # Training text for each shard, which bounds the n-grams that a task holds.
 SHARD_BYTES = 12 * 2**20
