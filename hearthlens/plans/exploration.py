@@ -13,7 +13,7 @@ from hearthlens.functions.members import AGE_GROUP, EDUCATION, EMPLOYMENT_STATUS
 from hearthlens.operators import profiling
 from hearthlens.operators.columns import derive, find_columns, numeric_columns, stack_tables, unpivot
 from hearthlens.operators.joins import count_joined, join_members, join_on_keys, median_aggregate, roll_up
-from hearthlens.operators.ordering import first_rows, running_totals
+from hearthlens.operators.ordering import first_rows
 from hearthlens.operators.quantiles import exact_quantiles, grouped_quantiles
 from hearthlens.plans.features import COST_QUANTILES, NUMERIC_FEATURES, household_features
 from hearthlens.plans.preparation import both_splits, feature_table
@@ -241,10 +241,8 @@ def area_poverty_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def ranked_areas() -> DataFrame:
         areas = materialize(households.groupBy("dominio").agg(*as_columns(figures)))
-        rates = areas.where("poverty_rate IS NOT NULL").groupBy("poverty_rate").count()
-        ranks = running_totals(rates, [], ["poverty_rate"], {"areas": "count"})
-        ranks = ranks.selectExpr("poverty_rate", "int(areas_total - areas + 1) AS poverty_rank")
-        return areas.join(ranks, "poverty_rate", "left")
+        rank = "IF(poverty_rate IS NULL, NULL, rank() OVER (ORDER BY poverty_rate DESC NULLS LAST))"
+        return derive(areas, {"poverty_rank": rank})
 
     areas, medians = concurrently(
         spark,

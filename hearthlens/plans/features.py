@@ -157,8 +157,11 @@ def household_features(
 ) -> HouseholdFeatures:
     """Derive the given features, reading only the answers that they need.
 
-    The survey is cleaned with its own quantiles, unless the ``statistics`` of another are given.
+    The survey is cleaned with its own quantiles, unless the ``statistics`` of another are given. If no wanted
+    feature is cleaned, none are learned.
     """
+    if {"costo_vivienda", "tasa_dependencia"}.isdisjoint(columns):
+        statistics = statistics or CleaningStatistics(None, None, None, None)
     raw = with_raw_features(roll_up(*survey, HOUSEHOLD_KEYS, member_aggregates(survey.persons)))
     working = (*HOUSEHOLD_KEYS, "p5090", "heads", "joined_rows", "raw_cost", "raw_dependency")
     households = materialize(select_present(raw, [*working, *columns]))

@@ -15,6 +15,7 @@ from hearthlens.plans.model_data import (
     DEFAULT_SEED,
     PREDICTOR_SETS,
     PREDICTORS,
+    TEST,
     by_id_order,
     labelled_households,
     prepare_model_data,
@@ -62,7 +63,7 @@ def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-zero S16 terms of all complete households; a term means the same in both splits."""
-    data = prepare_model_data(spark, data_dir, ["S16"], unlabelled=read_survey(spark, data_dir, "test"))
+    data = prepare_model_data(spark, data_dir, ["S16"], unlabelled=TEST)
     rows = stack_tables({"train": data.train, "test": data.test}, "split").where(is_complete(_S16.predictors))
     return sparse_terms(rows, data.design("S16"), keep=["split", "id"])
 
@@ -75,7 +76,7 @@ def ordinal_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric S16 predictors of both splits, centred and scaled by the S16 training rows alone."""
-    data = prepare_model_data(spark, data_dir, ["S16"], unlabelled=read_survey(spark, data_dir, "test"))
+    data = prepare_model_data(spark, data_dir, ["S16"], unlabelled=TEST)
     rows = stack_tables({"train": data.train, "test": data.test}, "split").select("split", "id", *_S16_NUMBERS)
     return standardize(rows, data.train.where(_S16.trains_on), _S16_NUMBERS)
 

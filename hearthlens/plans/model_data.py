@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,13 +12,9 @@ from hearthlens.operators.columns import derive, is_complete
 from hearthlens.operators.encoding import Design
 from hearthlens.operators.folds import assign_ordered_folds, assign_stratified_folds
 from hearthlens.operators.levels import Levels, as_levels, keep_listed, learn_levels, list_levels
-from hearthlens.plans.features import (
-    CATEGORIES,
-    FEATURE_COLUMNS,
-    CleaningStatistics,
-    HouseholdFeatures,
-    household_features,
-)
+from hearthlens.plans.features import CATEGORIES, FEATURE_COLUMNS, CleaningStatistics, household_features
+from hearthlens.settings import FEATURE_DIR
+from hearthlens.sources.feature_store import TEST_FEATURES, TRAIN_FEATURES, load_features
 from hearthlens.sources.schemas import LABEL
 from hearthlens.sources.tables import Survey, read_survey, read_table
 from hearthlens.workspace import concurrently, materialize, spread
@@ -28,6 +24,9 @@ STRATIFIED_FOLDS = 5
 ALTERNATING_FOLDS = 3
 BLOCK_FOLDS = 10
 
+# Stands for the test tables of the data folder where a survey to be scored is expected.
+TEST = "test"
+
 
 class PredictorSet(NamedTuple):
     """Predictors, and the condition on the labelled households that may train a model on them."""
@@ -64,6 +63,11 @@ PREDICTOR_SETS = {
     "HEALTH": PredictorSet(("vulnerabilidad",)),
 }
 
+
+def _resolve(predictor_set: str | PredictorSet) -> PredictorSet:
+    return PREDICTOR_SETS[predictor_set] if isinstance(predictor_set, str) else predictor_set
+
+
 # An unknown activity counts as "other". A worker count that training never saw is a very large one.
 _TRAIN_FILLS = {"actividad_jefe": "6"}
 _TEST_FILLS = _TRAIN_FILLS | {"num_ocupados": "mas_de_8"}
@@ -129,67 +133,79 @@ class ModelData:
     folds: int
     statistics: CleaningStatistics | None = None
 
-    def design(self, predictor_set: str) -> Design:
+    def design(self, predictor_set: str | PredictorSet) -> Design:
         """The terms of a predictor set."""
-        return Design.of(PREDICTOR_SETS[predictor_set].predictors, self.levels)
+        return Design.of(_resolve(predictor_set).predictors, self.levels)
 
-    def all_rows(self, predictor_set: str) -> Dataset:
+    def all_rows(self, predictor_set: str | PredictorSet) -> Dataset:
         """Every row, encoded for a model that copes with missing predictors."""
         design = self.design(predictor_set)
         rows = self.train.selectExpr("id", f"{LABEL} AS label", "fold", f"{design.vector} AS x")
         rows = rows if self.test is None else rows.union(encode_unlabelled(self.test, design))
         return Dataset(rows, design, self.folds)
 
-    def dataset(self, predictor_set: str) -> Dataset:
+    def dataset(self, predictor_set: str | PredictorSet) -> Dataset:
         """The set's training rows and all test rows, encoded and materialized for an iterative fit."""
-        data = replace(self, train=self.train.where(PREDICTOR_SETS[predictor_set].trains_on)).all_rows(predictor_set)
+        data = replace(self, train=self.train.where(_resolve(predictor_set).trains_on)).all_rows(predictor_set)
         return replace(data, rows=spread(data.rows, "id"))
 
 
 def prepare_model_data(
     spark: SparkSession,
     data_dir: str,
-    predictor_sets: Sequence[str],
+    predictor_sets: Sequence[str | PredictorSet],
     folding: Folding | None = None,
-    unlabelled: Survey | None = None,
+    unlabelled: Survey | Literal["test"] | None = None,
+    feature_dir: str | None = None,
 ) -> ModelData:
     """Derive just the features of the given predictor sets, for the training survey and one to be scored.
 
-    Without ``folding``, all training rows are in fold 1.
+    Without ``folding``, all training rows are in fold 1. Given ``feature_dir`` or the setting
+    ``spark.hearthlens.featureDir``, the features of the training and test tables are read from there instead.
     """
-    predictors = list(dict.fromkeys(name for key in predictor_sets for name in PREDICTOR_SETS[key].predictors))
+    predictors = list(dict.fromkeys(name for key in predictor_sets for name in _resolve(key).predictors))
     categories = [category for category in CATEGORIES if category.name in predictors]
     columns = ["id", "dominio", LABEL, *predictors]
+    names, store = [category.name for category in categories], feature_dir or FEATURE_DIR.of(spark)
 
-    def training_side() -> tuple[HouseholdFeatures, Levels]:
+    def training_side() -> tuple[DataFrame, Levels, CleaningStatistics]:
+        if store:
+            stored = load_features(spark, f"{store}/{TRAIN_FEATURES}")
+            statistics = CleaningStatistics(*stored.statistics.first())
+            return stored.one_per_household(), list_levels(stored.levels, names), statistics
         prepared = household_features(read_survey(spark, data_dir, "train"), columns)
-        return prepared, list_levels(learn_levels(prepared.head_rows, categories), [c.name for c in categories])
+        levels = list_levels(learn_levels(prepared.head_rows, categories), names) if categories else {}
+        return as_levels(prepared.first_heads, categories), levels, prepared.statistics
+
+    def scored_side() -> DataFrame:
+        if store and unlabelled == TEST:
+            return load_features(spark, f"{store}/{TEST_FEATURES}").one_per_household()
+        survey = read_survey(spark, data_dir, TEST) if unlabelled == TEST else unlabelled
+        return as_levels(household_features(survey, columns).first_heads, categories)
 
-    (prepared, levels), scored, folds = concurrently(
+    (train, levels, statistics), scored, folds = concurrently(
         spark,
         training_side,
-        lambda: unlabelled and household_features(unlabelled, columns),
+        lambda: unlabelled and scored_side(),
         lambda: folding and materialize(folding.assign(labelled_households(spark, data_dir)).select("id", "fold")),
     )
-    train = train_input(as_levels(prepared.first_heads, categories))
     return ModelData(
-        train=train.join(folds, "id") if folding else derive(train, {"fold": "1"}),
-        test=on_training_levels(scored.first_heads, levels) if unlabelled else None,
+        train=train_input(train).join(folds, "id") if folding else derive(train_input(train), {"fold": "1"}),
+        test=scoring_input(keep_listed(scored, levels)) if unlabelled else None,
         levels=levels,
         folds=folding.folds if folding else 1,
-        statistics=prepared.statistics,
+        statistics=statistics,
     )
 
 
-def validation_dataset(spark: SparkSession, data_dir: str, predictor_set: str, seed: int) -> Dataset:
+def validation_dataset(spark: SparkSession, data_dir: str, predictor_set: str | PredictorSet, seed: int) -> Dataset:
     """A set's training rows in the five stratified folds."""
     return prepare_model_data(spark, data_dir, [predictor_set], stratified(seed)).dataset(predictor_set)
 
 
-def prediction_dataset(spark: SparkSession, data_dir: str, predictor_set: str, seed: int) -> Dataset:
+def prediction_dataset(spark: SparkSession, data_dir: str, predictor_set: str | PredictorSet, seed: int) -> Dataset:
     """A set's training rows in the five stratified folds, and the test households."""
-    test = read_survey(spark, data_dir, "test")
-    return prepare_model_data(spark, data_dir, [predictor_set], stratified(seed), test).dataset(predictor_set)
+    return prepare_model_data(spark, data_dir, [predictor_set], stratified(seed), TEST).dataset(predictor_set)
 
 
 def by_split(scores: DataFrame, *columns: str, labelled: str = "heldout") -> DataFrame:

@@ -5,12 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthlens.operators.joins import lookup_table
 from hearthlens.operators.levels import align_levels, as_levels, learn_levels, unlisted_values
 from hearthlens.plans.features import CATEGORIES, LEARNED_CATEGORIES, HouseholdFeatures, household_features
-from hearthlens.sources.feature_store import FeatureTable, load_features, save_features
+from hearthlens.sources.feature_store import TEST_FEATURES, TRAIN_FEATURES, FeatureTable, load_features, save_features
 from hearthlens.sources.tables import read_survey
-from hearthlens.workspace import concurrently, output_folder
-
-TRAIN_FEATURES = "train_features"
-TEST_FEATURES = "test_features"
+from hearthlens.workspace import concurrently, output_folder, small_frame
 
 
 def split_features(spark: SparkSession, data_dir: str, split: str) -> HouseholdFeatures:
@@ -29,16 +26,18 @@ def feature_table(prepared: HouseholdFeatures, train_levels: DataFrame | None =
     """Turn categories into levels: their own, or ``train_levels``, in which case unseen values become null."""
     chosen = prepared.first_heads.where("heads > 1").drop("heads")
     features, chosen = as_levels(prepared.head_rows, CATEGORIES), as_levels(chosen, CATEGORIES)
+    schema = ", ".join(f"{name} double" for name in prepared.statistics._fields)
+    statistics = small_frame(features.sparkSession, [prepared.statistics], schema)
     if train_levels is None:
-        return FeatureTable(features, learn_levels(prepared.head_rows, CATEGORIES), chosen)
+        return FeatureTable(features, learn_levels(prepared.head_rows, CATEGORIES), chosen, statistics)
     features, chosen = align_levels([features, chosen], train_levels, LEARNED_CATEGORIES)
-    return FeatureTable(features, train_levels, chosen)
+    return FeatureTable(features, train_levels, chosen, statistics)
 
 
 def prepare_train_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the labelled feature table, one row per household head, and store it with its category levels."""
     table = feature_table(split_features(spark, data_dir, "train"))
-    return save_features(table, output_folder(spark, output_dir, TRAIN_FEATURES)).features
+    return save_features(table, output_folder(spark, data_dir, output_dir, TRAIN_FEATURES)).features
 
 
 def prepare_test_features(
@@ -48,15 +47,17 @@ def prepare_test_features(
 
     Without ``train_store``, the training table is built and stored too.
     """
+    output_dir = output_dir or output_folder(spark, data_dir, None, "both_splits")
 
     def stored_train() -> FeatureTable:
         if train_store:
             return load_features(spark, train_store)
         table = feature_table(split_features(spark, data_dir, "train"))
-        return save_features(table, output_folder(spark, output_dir, TRAIN_FEATURES))
+        return save_features(table, output_folder(spark, data_dir, output_dir, TRAIN_FEATURES))
 
     train, test = concurrently(spark, stored_train, lambda: split_features(spark, data_dir, "test"))
-    return save_features(feature_table(test, train.levels), output_folder(spark, output_dir, TEST_FEATURES)).features
+    table = feature_table(test, train.levels)
+    return save_features(table, output_folder(spark, data_dir, output_dir, TEST_FEATURES)).features
 
 
 def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,32 +4,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthlens.operators.levels import list_levels
 from hearthlens.plans import reports
-from hearthlens.plans.features import CATEGORIES
 from hearthlens.plans.linear_models import ELASTIC_NET, TUNED_PREDICTIONS, predict_with_elastic_net
-from hearthlens.plans.model_data import (
-    DEFAULT_SEED,
-    PREDICTOR_SETS,
-    ModelData,
-    labelled_households,
-    scoring_input,
-    stratified,
-    train_input,
-)
-from hearthlens.plans.preparation import TEST_FEATURES, TRAIN_FEATURES, prepare_test_features
-from hearthlens.sources.feature_store import FeatureTable, load_features
-from hearthlens.sources.schemas import HOUSEHOLDS, LABEL, PERSONS
+from hearthlens.plans.model_data import DEFAULT_SEED, TEST, prepare_model_data, stratified
+from hearthlens.plans.outputs import JobOutputs
+from hearthlens.plans.preparation import prepare_test_features
+from hearthlens.sources.feature_store import TEST_FEATURES, TRAIN_FEATURES, load_features
 from hearthlens.sources.sinks import count_csv_rows, write_table
-from hearthlens.sources.tables import SPLITS, require_columns, table_path
+from hearthlens.sources.tables import SPLITS, read_table, table_path
 from hearthlens.workspace import concurrently, fingerprint, is_committed, output_folder, small_frame
 
-_NEEDED_COLUMNS = {
-    "train_households": (*HOUSEHOLDS, LABEL),
-    "train_persons": tuple(PERSONS),
-    "test_households": tuple(HOUSEHOLDS),
-    "test_persons": tuple(PERSONS),
-}
+_TABLES = ("train_households", "train_persons", "test_households", "test_persons")
 
 
 def _run_stage(spark: SparkSession, marker: str, inputs: str, stage: Callable[[], object]) -> None:
@@ -46,16 +31,6 @@ def _run_stage(spark: SparkSession, marker: str, inputs: str, stage: Callable[[]
     mark(inputs)
 
 
-def _stored_model_data(train: FeatureTable, test: FeatureTable, households: DataFrame, seed: int) -> ModelData:
-    folding, predictors = stratified(seed), PREDICTOR_SETS["S16"].predictors
-    return ModelData(
-        train=train_input(train.one_per_household()).join(folding.assign(households).select("id", "fold"), "id"),
-        test=scoring_input(test.one_per_household()),
-        levels=list_levels(train.levels, [category.name for category in CATEGORIES if category.name in predictors]),
-        folds=folding.folds,
-    )
-
-
 def survey_to_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -64,10 +39,10 @@ def survey_to_predictions(
     A second run into the same folder skips every stage that finished, unless its input or seed has changed.
     Nothing is written if a table lacks a needed column.
     """
-    for table, columns in _NEEDED_COLUMNS.items():
-        require_columns(spark, data_dir, table, columns)
-    folder = output_dir or output_folder(spark, None, "survey")
-    inputs = fingerprint(spark, [table_path(spark, data_dir, table) for table in _NEEDED_COLUMNS])
+    for table in _TABLES:
+        read_table(spark, data_dir, table)
+    folder = output_dir or output_folder(spark, data_dir, None, "survey")
+    inputs = fingerprint(spark, [table_path(spark, data_dir, table) for table in _TABLES])
 
     def run(job: Callable[[SparkSession, str, str], DataFrame]) -> None:
         _run_stage(spark, f"{folder}/_stages/{job.__name__}", inputs, lambda: job(spark, data_dir, folder))
@@ -81,8 +56,8 @@ def survey_to_predictions(
         train, test = (load_features(spark, f"{folder}/{name}") for name in (TRAIN_FEATURES, TEST_FEATURES))
 
         def model() -> None:
-            data = _stored_model_data(train, test, labelled_households(spark, data_dir), seed)
-            predict_with_elastic_net(data.dataset("S16"), folder)
+            data = prepare_model_data(spark, data_dir, ["S16"], stratified(seed), TEST, feature_dir=folder)
+            predict_with_elastic_net(data.dataset("S16"), JobOutputs(spark, data_dir, folder, ELASTIC_NET))
 
         _run_stage(spark, f"{folder}/_stages/elastic_net_predictions", f"{inputs}; seed {seed}", model)
         return {
