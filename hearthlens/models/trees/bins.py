@@ -4,15 +4,18 @@ from dataclasses import dataclass
 from itertools import compress
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from hearthlens.models.dataset import ROW_COLUMNS, Dataset
 from hearthlens.operators.arrays import Batch, to_matrix, with_matrix
-from hearthlens.operators.encoding import Design
+from hearthlens.operators.encoding import DESIGN_SCHEMA, Design
 from hearthlens.operators.quantiles import Histogram, histograms
 from hearthlens.workspace import materialize
 
 DEFAULT_BINS = 256
+MOST_BINS = np.iinfo(np.int16).max
+
+BINS_SCHEMA = f"{DESIGN_SCHEMA}, edges array<array<double>>, typical array<int>"
 
 
 @dataclass(frozen=True)
@@ -37,6 +40,19 @@ class Bins:
         codes = [np.where(np.isnan(x), typical, np.searchsorted(edges, x)) for x, edges, typical in columns]
         return np.column_stack(codes).astype(np.int16)
 
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Compact rows with ``codes`` in place of ``x``, and a ``key`` that seeds their random draws."""
+        return with_matrix(rows, ROW_COLUMNS, "codes", self.encode, "smallint").selectExpr("*", "xxhash64(id) AS key")
+
+    def as_row(self) -> tuple:
+        """The values of ``BINS_SCHEMA``."""
+        return *self.design.as_row(), [edges.tolist() for edges in self.edges], self.typical
+
+    @classmethod
+    def from_row(cls, row: Row) -> "Bins":
+        """Stored bins."""
+        return cls(Design.from_row(row), tuple(map(np.array, row.edges)), tuple(row.typical))
+
     def condition(self, predictor: int, chosen: np.ndarray) -> str:
         """A readable SQL condition for the rows whose bin is marked in ``chosen``."""
         name, edges = self.design.predictors[predictor], self.edges[predictor]
@@ -72,7 +88,12 @@ def _edges(histogram: Histogram, max_bins: int) -> np.ndarray:
 
 
 def bin_rows(data: Dataset, max_bins: int = DEFAULT_BINS) -> BinnedData:
-    """Learn the bins from an exact count of the labelled rows, so that they do not depend on the layout."""
+    """Learn the bins from an exact count of the labelled rows, so that they do not depend on the layout.
+
+    A number with more than ``max_bins`` distinct values gets that many bins, of about equal weight.
+    """
+    if not 2 <= max_bins <= MOST_BINS:
+        raise ValueError(f"max_bins must be from 2 to {MOST_BINS}.")
     design = data.design
     counts = histograms(data.labelled, [f"x[{index}]" for index in range(len(design.predictors))])
     edges, typical = [], []
@@ -85,5 +106,5 @@ def bin_rows(data: Dataset, max_bins: int = DEFAULT_BINS) -> BinnedData:
             usual = 2 * np.cumsum(histogram.weight) >= histogram.weight.sum()
         typical.append(int(np.searchsorted(edges[-1], histogram.low[usual].min(initial=np.inf))))
     bins = Bins(design, tuple(edges), tuple(typical))
-    rows = with_matrix(data.rows, ROW_COLUMNS, "codes", bins.encode, "smallint").selectExpr("*", "xxhash64(id) AS key")
-    return BinnedData(materialize(rows), bins, max(int(histogram.weight.sum()) for histogram in counts))
+    rows = materialize(bins.apply(data.rows))
+    return BinnedData(rows, bins, max(int(histogram.weight.sum()) for histogram in counts))

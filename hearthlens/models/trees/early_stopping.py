@@ -6,9 +6,6 @@ from hearthlens.models.trees.bins import BinnedData
 from hearthlens.models.trees.boosting import Boosting, BoostingSetting
 from hearthlens.models.validation import best_candidate, compare_candidates
 
-# On a small table, validating costs as much as growing dozens of trees, so trees are validated in lots.
-SMALL_TABLE_LOT = 50
-
 Curve = list[float | None]
 
 
@@ -19,12 +16,17 @@ def stopping_point(curve: Curve, patience: int) -> int | None:
 
 
 def validation_curve(
-    data: BinnedData, setting: BoostingSetting, folds: Sequence[int], rounds: int, patience: int, seed: int
+    data: BinnedData,
+    setting: BoostingSetting,
+    folds: Sequence[int],
+    rounds: int,
+    patience: int,
+    seed: int,
+    trees_per_step: int,
 ) -> Curve:
     """The mean held-out AUC after every tree, up to the one at which boosting stops."""
-    run, curve = Boosting(data, [setting], folds, seed), []
-    lot = SMALL_TABLE_LOT if run.fits_in_task else patience
+    run, curve = Boosting(data, [setting], folds, seed, trees_per_step=trees_per_step), []
     while len(curve) < rounds and not stopping_point(curve, patience):
-        stages = range(len(curve) + 1, min(len(curve) + lot, rounds) + 1)
+        stages = range(len(curve) + 1, min(len(curve) + trees_per_step, rounds) + 1)
         curve += compare_candidates(run.grow_to(stages[-1]).score(stages), len(stages))["auc"]
     return curve[: stopping_point(curve, patience)]

@@ -7,7 +7,7 @@ complex number, weight + target * i, so that it takes one addition.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
@@ -80,6 +80,12 @@ class Nodes:
             goes_right[threshold < 0] = ~self.subsets[~threshold[threshold < 0], code[threshold < 0]]
         return self.left.take(nodes) + goes_right
 
+    def descend(self, codes: np.ndarray, starts: np.ndarray, nodes: np.ndarray, levels: int) -> np.ndarray:
+        """Move rows a number of levels down. Those that reach a leaf stay there."""
+        for _ in range(levels):
+            nodes = self.step(codes, starts, nodes)
+        return nodes
+
     def leaves(self, codes: np.ndarray, rows: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
         """The leaves that the given rows of ``codes`` reach from the given nodes."""
         reached = np.broadcast_to(nodes, rows.shape).astype(np.intp)
@@ -136,12 +142,6 @@ class Trees(Nodes):
     def _arrays(self) -> dict[str, np.ndarray]:
         return {name: values for name, values in vars(self).items() if name != "subsets"}
 
-    def only(self, tree: int) -> "Trees":
-        """One of the trees, which must split by thresholds alone."""
-        own = self.tree == tree
-        alone = Trees(**{name: values[own] for name, values in self._arrays().items()})
-        return replace(alone, left=(np.cumsum(own) - 1)[alone.left], tree=np.zeros_like(alone.tree))
-
     def may_split(self, nodes: np.ndarray, rule: GrowthRule) -> np.ndarray:
         """For which of the nodes a split is worth looking for."""
         tree, weight = self.tree[nodes], self.sums.real[nodes]

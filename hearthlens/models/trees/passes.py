@@ -1,0 +1,119 @@
+"""Growing many trees side by side across the cluster, with one pass over the rows for each level.
+
+Rows never move. Each task sums its own rows into histograms, a group of nodes at a time, and sends the occupied
+bins to the task that owns the group, which adds them up and picks the splits. Only splits are collected.
+"""
+
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple, Protocol
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from hearthlens.models.trees.histograms import Histograms
+from hearthlens.models.trees.nodes import GrowthRule, Nodes, Splits, Trees
+from hearthlens.operators.arrays import Batch, run_starts, to_vector, unpacked
+from hearthlens.workspace import parallelism, short_lived_shuffles
+
+# A group holds whole trees up to about the first number of bins; a wider tree is cut at the second.
+GROUP_BINS = 2**17
+MAX_GROUP_BINS = 2**23
+
+_PACKETS = "group int, cells binary, sums binary"
+_SPLITS = "node long, weight double, target double, predictor long, threshold long, left double, left_target double"
+
+
+class Samples(Protocol):
+    """One batch of rows, as the trees see it."""
+
+    codes: np.ndarray
+
+    def of(self, trees: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """In parts of bounded size: a tree, a row that it sees, and that row's weight + target * i."""
+
+
+class _Level(NamedTuple):
+    """What the tasks of one pass need to know."""
+
+    nodes: Nodes
+    depth: int
+    open_nodes: np.ndarray
+    open_trees: np.ndarray
+    groups: list[slice]
+    candidates: np.ndarray
+    widths: np.ndarray
+    rule: GrowthRule
+
+    def empty_histograms(self, group: slice) -> Histograms:
+        return Histograms.empty(self.open_nodes[group], self.candidates[self.open_trees[group]], self.widths)
+
+    def count(self, blocks: list[Samples]) -> Iterator[pa.RecordBatch]:
+        places = np.full(len(self.nodes.left), -1)
+        places[self.open_nodes] = np.arange(len(self.open_nodes))
+        for number, group in enumerate(self.groups):
+            histograms = self.empty_histograms(group)
+            for block in blocks:
+                for node, row, values in block.of(np.unique(self.open_trees[group])):
+                    starts = row * len(self.widths)
+                    place = places.take(self.nodes.descend(block.codes, starts, node, self.depth))
+                    own = np.flatnonzero((place >= group.start) & (place < group.stop))
+                    histograms.add(block.codes, starts.take(own), place.take(own) - group.start, values.take(own))
+            cells = np.flatnonzero(histograms.sums.real > 0).astype(np.int32)
+            packet = {"cells": [cells.tobytes()], "sums": [histograms.sums.take(cells).tobytes()]}
+            yield pa.record_batch({"group": pa.array([number], pa.int32())} | packet)
+
+    def choose(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every open node's sums and best split, whose predictor is -1 if there is none."""
+        groups, packets = self.groups, (packet for batch in batches for packet in batch.to_pylist())
+        for number, own in groupby(packets, itemgetter("group")):
+            histograms = self.empty_histograms(groups[number])
+            for packet in own:
+                np.add.at(histograms.sums, np.frombuffer(packet["cells"], np.int32), np.frombuffer(packet["sums"], "D"))
+            totals = np.add.reduceat(histograms.sums, histograms.starts.ravel())[:: histograms.starts.shape[1]]
+            least = self.rule.min_child_weight[self.open_trees[groups[number]]]
+            best = histograms.best_splits(totals, least, self.rule)
+            predictor, threshold, left = np.full(len(totals), -1), np.zeros(len(totals), int), np.zeros_like(totals)
+            found = np.searchsorted(histograms.nodes, best.node)
+            predictor[found], threshold[found], left[found] = best.predictor, best.threshold, best.left_sum
+            columns = [histograms.nodes, totals.real, totals.imag, predictor, threshold, left.real, left.imag]
+            yield pa.record_batch(columns, [field.split()[0] for field in _SPLITS.split(", ")])
+
+
+def _groups(open_trees: np.ndarray, bins: int) -> list[slice]:
+    count, firsts = len(open_trees), run_starts(open_trees)
+    cuts = np.union1d(firsts[run_starts(firsts * bins // GROUP_BINS)], range(0, count, MAX_GROUP_BINS // bins + 1))
+    return list(map(slice, cuts, [*cuts[1:], count]))
+
+
+def _one_pass(rows: DataFrame, samples: Callable[[Batch], Samples], level: _Level) -> pa.Table:
+    shared = rows.sparkSession.sparkContext.broadcast(level)
+    packets = rows.mapInArrow(lambda batches: shared.value.count(list(map(samples, unpacked(batches)))), _PACKETS)
+    owned = packets.repartitionById(min(len(level.groups), parallelism(rows)), "group").sortWithinPartitions("group")
+    with short_lived_shuffles(rows.sparkSession):
+        chosen = owned.mapInArrow(lambda batches: shared.value.choose(batches), _SPLITS).toArrow()
+    shared.destroy()
+    return chosen.sort_by("node")
+
+
+def grow_side_by_side(
+    rows: DataFrame, samples: Callable[[Batch], Samples], widths: np.ndarray, rule: GrowthRule, keys: np.ndarray
+) -> Trees:
+    """Grow one tree per key, each on its own sample of the rows and of the predictors."""
+    trees, depth = Trees.of_roots(keys, np.zeros(len(keys), complex)), 0
+    open_nodes = np.arange(len(keys))
+    candidates = trees.candidates(open_nodes, rule, len(widths))
+    while open_nodes.size:
+        nodes, open_trees = Nodes(trees.predictor, trees.threshold, trees.left), trees.tree[open_nodes]
+        groups = _groups(open_trees, widths.sum())
+        level = _Level(nodes, depth, open_nodes, open_trees, groups, candidates, widths, rule)
+        chosen = _one_pass(rows, samples, level)
+        node, weight, target, predictor, threshold, left, left_target = (to_vector(chosen, n) for n in range(7))
+        trees.sums[node] = weight + 1j * target
+        made = (predictor >= 0) & trees.may_split(node, rule)
+        splits = Splits(node[made], predictor[made], threshold[made], (left + 1j * left_target)[made])
+        children = trees.split(splits, rule)
+        open_nodes, depth = children[trees.may_split(children, rule)], depth + 1
+    return trees

@@ -6,7 +6,7 @@ from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from hearthlens.functions.expressions import literal, literals, named
 from hearthlens.operators.columns import derive
@@ -15,6 +15,11 @@ from hearthlens.operators.profiling import summarise_columns
 
 INTERCEPT = "(intercept)"
 
+DESIGN_SCHEMA = (
+    "predictors array<string>, levels map<string, array<string>>, "
+    "terms array<struct<name: string, predictor: int, position: int>>"
+)
+
 
 class Term(NamedTuple):
     """A number, or the indicator of one level of a category."""
@@ -49,6 +54,15 @@ class Design:
                 terms.append(Term(name, index, 0))
         return cls(tuple(predictors), {name: levels[name] for name in predictors if name in levels}, tuple(terms))
 
+    def as_row(self) -> tuple:
+        """The values of ``DESIGN_SCHEMA``."""
+        return self.predictors, dict(self.levels), [term._asdict() for term in self.terms]
+
+    @classmethod
+    def from_row(cls, row: Row) -> "Design":
+        """A stored design."""
+        return cls(tuple(row.predictors), row.levels, tuple(Term(*term) for term in row.terms))
+
     @property
     def term_names(self) -> list[str]:
         """Names such as ``hacinamiento`` or ``nper=3``."""

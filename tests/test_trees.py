@@ -1,4 +1,4 @@
-"""Trees against exhaustive search, and the in-task ways of growing them against the cluster-wide ones."""
+"""Trees against exhaustive search, and ensembles against themselves under other divisions of the work."""
 
 from dataclasses import replace
 from itertools import combinations
@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from hearthlens.models.dataset import FINAL
-from hearthlens.models.trees import boosting, ensembles, forest, growth
+from hearthlens.models.trees import boosting, ensembles, forest, growth, passes
 from hearthlens.models.trees.adaboost import by_round, fit_adaboost
 from hearthlens.models.trees.bins import bin_rows
 from hearthlens.models.trees.boosting import Boosting, BoostingSetting
@@ -108,64 +108,85 @@ def test_adaboost_lowers_the_training_error(binned):
     assert errors[6] < errors[1]
 
 
-def test_forest_is_the_same_when_its_nodes_do_not_fit_in_a_task(crowded, monkeypatch):
-    def run():
-        return forest.forest_votes(crowded, [3], 5, seed=3).toArrow(), forest.impurity_importance(crowded, 3, 5, seed=3)
+def test_more_values_than_max_bins_share_bins_of_about_equal_weight(sample):
+    data = bin_rows(sample.data, max_bins=8)
+    assert data.bins.widths[:2].tolist() == [8, 7]
+    sizes = np.bincount([row.codes[0] for row in data.labelled.collect()])
+    assert sizes == pytest.approx(data.labelled_rows / 8, abs=3)
 
-    votes, importance = run()
-    monkeypatch.setattr(forest, "TASK_ROWS", 120)
-    shuffled_votes, shuffled_importance = run()
-    assert_same_rows(shuffled_votes, votes)
-    assert shuffled_importance == pytest.approx(importance)
-    assert sum(importance.values()) == pytest.approx(1)
-    assert importance["constant"] == 0
-
-
-def test_forest_shares_out_many_unlabelled_rows(sample, monkeypatch):
-    data = bin_rows(replace(sample.data, rows=sample.data.rows.where("fold = 0 OR id < 'r00040'")))
-    expected = forest.forest_votes(data, [2, 4], 8, seed=1).toArrow()
-    monkeypatch.setattr(forest, "TASK_ROWS", data.labelled_rows)
-    assert data.rows.count() >= 2 * data.labelled_rows
-    assert_same_rows(forest.forest_votes(data, [2, 4], 8, seed=1).toArrow(), expected)
 
-
-def test_no_tree_votes_on_a_row_that_it_sampled(binned):
+def test_no_task_of_a_forest_grows_from_more_than_its_share_of_the_rows(crowded, monkeypatch):
+    monkeypatch.setattr(forest, "TASK_ROWS", 120)
+    grown = forest.grow_forest(crowded, 5, trees=12, seed=3, trees_per_crown=5)
+    codes = np.stack(crowded.labelled.toPandas().codes)
+    for root in range(grown.crowns):
+        leaves = grown.top.leaves(codes, np.arange(len(codes)), root)
+        assert all(len(np.unique(codes[leaves == leaf], axis=0)) < 160 for leaf in set(leaves))
+    votes, importance = grown.votes(crowded.rows).toPandas(), grown.importance()
+    shares = 12 * votes.score[votes.fold == 0]
+    assert len(votes) == 900 and np.allclose(shares, shares.round())
+    assert sum(importance.values()) == pytest.approx(1) and importance["constant"] == 0
+
+
+def test_reloaded_forest_votes_the_same_however_rows_are_shared_out(spark, sample, binned, tmp_path, monkeypatch):
+    grown = forest.grow_forest(binned, 2, trees=30, seed=1)
+    expected = grown.votes(binned.rows).toArrow()
+    grown.save(str(tmp_path))
+    loaded = forest.Forest.load(spark, str(tmp_path))
+    monkeypatch.setattr(forest, "TASK_ROWS", 25)
+    assert_same_rows(loaded.votes(loaded.bins.apply(sample.data.rows)).toArrow(), expected)
+
+
+def test_no_tree_votes_on_a_row_that_it_sampled_and_every_row_is_returned(binned):
     rows = binned.rows.toPandas()
-    is_sampled = (rows.fold > 0) & (bootstrap_counts(rows.key.to_numpy(), tree_keys(5, 0)) > 0)
-    judged = forest.forest_votes(binned, [2], trees=1, seed=5).toPandas()
-    assert set(judged.id) == set(rows.id[~is_sampled])
+    is_sampled = (rows.fold > 1) & (bootstrap_counts(rows.key.to_numpy(), tree_keys(5, 0)) > 0)
+    judged = forest.grow_forest(binned, 2, trees=1, seed=5, held_out=1).votes(binned.rows).toPandas()
+    assert len(judged) == len(rows)
+    assert set(judged.id[judged.score.isna()]) == set(rows.id[is_sampled])
 
 
 @pytest.mark.parametrize("newton", [True, False])
-def test_boosting_is_the_same_when_its_rows_do_not_fit_in_a_task(crowded, monkeypatch, newton):
+def test_boosting_is_the_same_however_rows_trees_and_nodes_are_divided(crowded, monkeypatch, newton):
     settings = [BoostingSetting(0.3, 3, 2.0, subsample=0.5, gamma=0.2), BoostingSetting(0.5, 2, 0.0)]
 
-    def scores():
-        run = Boosting(crowded, settings, [FINAL, 1], seed=2, newton=newton, column_share=0.7)
+    def scores(data):
+        run = Boosting(data, settings, [FINAL, 1], seed=2, newton=newton, column_share=0.7, trees_per_step=2)
         return score_matrix(run.grow_to(4).score([1, 4]))
 
-    in_tasks = scores()
-    monkeypatch.setattr(boosting, "TASK_CELLS", 0)
-    monkeypatch.setattr(boosting, "STEPS_PER_CHECKPOINT", 2)
+    together = scores(replace(crowded, rows=crowded.rows.coalesce(1)))
+    monkeypatch.setattr(boosting, "WAVE_NODES", 60)
+    monkeypatch.setattr(passes, "MAX_GROUP_BINS", 1)
     monkeypatch.setattr(ensembles, "NODES_PER_PASS", 60)
-    np.testing.assert_allclose(scores(), in_tasks, rtol=1e-12)
-
-
-def test_first_boosted_stump_is_the_best_newton_step(sample, binned):
-    run = Boosting(binned, [BoostingSetting(0.1, 1, 5.0)], [FINAL], seed=0)
-    prior, *leaves = run.grow_to(1).leaf_rules(0, 1).orderBy("round", "leaf").collect()
-    x, p = sample.x[sample.fitted(FINAL)], 1 / (1 + np.exp(-prior.value))
-    slope, curvature = sample.label[sample.fitted(FINAL)] - p, p * (1 - p)
-    sides = [column <= value for column in x.T for value in np.unique(column)]
-    sides = [(side, ~side) for side in sides if min(side.sum(), (~side).sum()) * curvature >= 5]
-    best = max(sides, key=lambda pair: sum(slope[side].sum() ** 2 / (side.sum() * curvature + 1) for side in pair))
-    expected = [0.1 * slope[side].sum() / (side.sum() * curvature + 1) for side in best]
+    np.testing.assert_allclose(scores(crowded), together, rtol=1e-12)
+
+
+def test_a_level_of_boosting_takes_two_spark_jobs_for_all_fits_and_trees(spark, crowded):
+    def jobs(depth):
+        spark.sparkContext.setJobGroup(group := f"depth {depth}", "boosting")
+        Boosting(crowded, [BoostingSetting(0.01, depth, 1.0, subsample=0.5)] * 2, [FINAL, 1, 2], seed=0).grow_to(50)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert 0 < jobs(5) - jobs(1) <= 4 * 2
+
+
+def test_with_one_tree_per_step_each_stump_is_the_best_newton_step_after_those_before_it(sample, binned):
+    run = Boosting(binned, [BoostingSetting(0.5, 1, 5.0)], [FINAL], seed=0, trees_per_step=1)
+    prior, *leaves = run.grow_to(3).leaf_rules(0, 3).orderBy("round", "leaf").collect()
+    x, label, expected = sample.x[sample.fitted(FINAL)], sample.label[sample.fitted(FINAL)], []
+    margin, sides = np.full(len(x), prior.value), [column <= value for column in x.T for value in np.unique(column)]
+    for _ in range(3):
+        p = 1 / (1 + np.exp(-margin))
+        slope, curvature = label - p, p * (1 - p)
+        allowed = [(side, ~side) for side in sides if min(curvature[side].sum(), curvature[~side].sum()) >= 5]
+        for side in max(allowed, key=lambda pair: sum(slope[s].sum() ** 2 / (curvature[s].sum() + 1) for s in pair)):
+            expected.append(0.5 * slope[side].sum() / (curvature[side].sum() + 1))
+            margin[side] += expected[-1]
     assert [leaf.value for leaf in leaves] == pytest.approx(expected, rel=1e-4)
 
 
 def test_continued_boosting_equals_one_run_and_its_rules_give_its_scores(sample, binned):
     def start():
-        return Boosting(binned, [BoostingSetting(0.2, 2, 1.0, subsample=0.8)], [FINAL], seed=4)
+        return Boosting(binned, [BoostingSetting(0.2, 2, 1.0, subsample=0.8)], [FINAL], seed=4, trees_per_step=5)
 
     continued = start()
     continued.grow_to(4)
