@@ -14,6 +14,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM only interprets longer methods, so wide projections are better off in several smaller ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams keep a row of state for every person, which must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.checkpoint.compress": "true",
     # Iterative fits checkpoint once per step; Spark removes a step when nothing refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

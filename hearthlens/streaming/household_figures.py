@@ -10,7 +10,7 @@ from hearthlens.functions.expressions import as_columns
 from hearthlens.operators.revisions import REVISION_COLUMNS, apply_revisions, latest_revisions
 from hearthlens.sources.schemas import MEMBER_KEYS
 from hearthlens.sources.tables import read_table, stream_table
-from hearthlens.streaming.tables import FILES_PER_BATCH, KeyedTable, run_available
+from hearthlens.streaming.tables import FILES_PER_BATCH, HouseholdLookup, KeyedTable, run_available
 from hearthlens.workspace import output_folder
 
 _AGGREGATES = {
@@ -45,7 +45,7 @@ def stream_household_rollup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Build household figures from training persons as they arrive; a redelivered person counts once."""
-    folder = output_folder(spark, output_dir, "household_rollup")
+    folder = output_folder(spark, data_dir, output_dir, "household_rollup")
     persons = stream_table(spark, data_dir, "train_persons", files_per_batch).select(*_ARRIVAL_ANSWERS)
     figures = _per_household(_first_deliveries(persons), _ARRIVAL_FIGURES)
     households = KeyedTable.like(figures, f"{folder}/households", ["id"])
@@ -62,11 +62,12 @@ def stream_revised_rollups(
     Streaming state holds each member's latest revision. A maximum cannot be corrected by subtraction, so each
     batch recomputes the households that it touches from their members.
     """
-    folder = output_folder(spark, output_dir, "revised_rollups")
+    folder = output_folder(spark, data_dir, output_dir, "revised_rollups")
     persons = read_table(spark, data_dir, "test_persons").select(*_REVISED_ANSWERS)
     revisions = stream_table(spark, data_dir, "person_revisions", files_per_batch)
     latest = latest_revisions(revisions.select(*_REVISED_ANSWERS, *REVISION_COLUMNS), MEMBER_KEYS)
-    unrevised = _per_household(persons.distinct(), _REVISED_FIGURES)
+    members = HouseholdLookup.of(spark, f"{folder}/base_members", persons.distinct)
+    unrevised = _per_household(members.all_rows(), _REVISED_FIGURES)
 
     revised_members = KeyedTable.like(latest, f"{folder}/revised_members", MEMBER_KEYS)
     households = KeyedTable.like(unrevised, f"{folder}/households", ["id"])
@@ -75,7 +76,7 @@ def stream_revised_rollups(
 
     def refresh(changed: DataFrame, batch: int) -> None:
         touched = revised_members.update(batch, changed).select("id").distinct()
-        base, revised = (table.join(touched, "id", "left_semi") for table in (persons, revised_members.current()))
+        base, revised = members.rows_of(touched), revised_members.current().join(touched, "id", "left_semi")
         figures = _per_household(apply_revisions(base, revised, MEMBER_KEYS), _REVISED_FIGURES)
         households.update(batch + 1, touched.join(figures, "id", "left"), removed="members IS NULL")
 

@@ -17,7 +17,7 @@ def stream_numeric_profile(
     """Keep the range, mean and missing rate of every numeric column current while test persons arrive."""
     persons = nan_as_null(stream_table(spark, data_dir, "test_persons", files_per_batch))
     profile = numeric_profile(persons, numeric_columns(persons))
-    return keep_summary(profile, output_folder(spark, output_dir, "person_profile"))
+    return keep_summary(profile, output_folder(spark, data_dir, output_dir, "person_profile"))
 
 
 def stream_confusion_matrix(
@@ -26,4 +26,4 @@ def stream_confusion_matrix(
     """Keep every model run's confusion matrix current while validation scores arrive."""
     scores = usable_scores(stream_table(spark, data_dir, "holdout_scores", files_per_batch), LABEL, "score")
     matrix = confusion_matrix(confusion_counts(scores, ["run_id"]), ["run_id"])
-    return keep_summary(matrix, output_folder(spark, output_dir, "confusion_matrix"))
+    return keep_summary(matrix, output_folder(spark, data_dir, output_dir, "confusion_matrix"))

@@ -15,8 +15,8 @@ from hearthlens.plans.model_data import PREDICTOR_SETS, encode_unlabelled, on_tr
 from hearthlens.sources.schemas import HOUSEHOLD_KEYS, ddl
 from hearthlens.sources.sinks import write_table
 from hearthlens.sources.tables import read_survey, stream_table
-from hearthlens.streaming.tables import FILES_PER_BATCH, run_available
-from hearthlens.workspace import concurrently, is_committed, materialize, output_folder, small_frame
+from hearthlens.streaming.tables import FILES_PER_BATCH, HouseholdLookup, run_available
+from hearthlens.workspace import committed_folders, concurrently, is_committed, output_folder, small_frame
 
 _PREDICTOR_SET = "S13"
 
@@ -51,17 +51,29 @@ def stream_score_households(
     A stream has no quantiles of its own, so housing costs are cleaned with those of the training survey. A
     household's result therefore does not depend on any other arrival.
     """
-    folder = output_folder(spark, output_dir, "household_scores")
+    folder = output_folder(spark, data_dir, output_dir, "household_scores")
 
     def member_figures() -> DataFrame:
         persons = read_survey(spark, data_dir, "test").persons
         figures = persons.groupBy(*HOUSEHOLD_KEYS).agg(*as_columns(member_aggregates(persons)))
-        return materialize(figures.where("heads > 0"))
-
-    model, members = concurrently(spark, lambda: stored_model(spark, data_dir, f"{folder}/model"), member_figures)
-    households = nan_as_null(stream_table(spark, data_dir, "test_households", files_per_batch))
-    raw = with_raw_features(join_on_keys(households, members, HOUSEHOLD_KEYS))
-    rows = on_training_levels(with_cleaned_features(raw, model.cleaning), model.design.levels)
-    scored = classify_by_odds(encode_unlabelled(rows, model.design), model.log_odds).drop("label", "fold")
-    run_available(scored.writeStream.format("parquet").option("path", f"{folder}/predictions"), folder)
-    return spark.read.schema(scored.schema).parquet(f"{folder}/predictions")
+        return figures.where("heads > 0")
+
+    arriving = nan_as_null(stream_table(spark, data_dir, "test_households", files_per_batch))
+    model, members = concurrently(
+        spark,
+        lambda: stored_model(spark, data_dir, f"{folder}/model"),
+        lambda: HouseholdLookup.of(spark, f"{folder}/member_figures", member_figures),
+    )
+
+    def classified(households: DataFrame, figures: DataFrame) -> DataFrame:
+        raw = with_raw_features(join_on_keys(households, figures, HOUSEHOLD_KEYS))
+        rows = on_training_levels(with_cleaned_features(raw, model.cleaning), model.design.levels)
+        return classify_by_odds(encode_unlabelled(rows, model.design), model.log_odds).drop("label", "fold")
+
+    def append(households: DataFrame, batch: int) -> None:
+        write_table(classified(households, members.rows_of(households)), f"{folder}/predictions/{batch}")
+
+    run_available(arriving.writeStream.foreachBatch(append), folder)
+    if batches := committed_folders(spark, f"{folder}/predictions"):
+        return spark.read.parquet(*(f"{folder}/predictions/{batch}" for batch in batches))
+    return small_frame(spark, [], ddl(dict(classified(arriving, members.all_rows()).dtypes)))

@@ -4,19 +4,23 @@ A job processes the files that have arrived and stops. Run into the same folder
 checkpoint. No job has a watermark, because a survey record is never too late to count.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from hearthlens.functions.expressions import is_in
 from hearthlens.operators.joins import first_per_key
 from hearthlens.sources.schemas import ddl
 from hearthlens.sources.sinks import write_table
-from hearthlens.workspace import committed_folders, is_committed, small_frame
+from hearthlens.workspace import committed_folders, is_committed, materialize, small_frame
 
 FILES_PER_BATCH = 1_000
 
+# About how many rows of a static table lie in one bucket.
+BUCKET_ROWS = 250_000
+
 # Every so many versions a keyed table is stored whole, which bounds the versions that a reader merges.
 VERSIONS_PER_SNAPSHOT = 10
 
@@ -26,14 +30,47 @@ def run_available(writer: DataStreamWriter, folder: str) -> None:
     writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination()
 
 
+def current_summary(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The last version of a summary that was written to its end. It can be read while the next is being written."""
+    if versions := committed_folders(spark, f"{folder}/versions"):
+        return spark.read.schema(schema).parquet(f"{folder}/versions/{max(versions, key=int)}")
+    return small_frame(spark, [], schema)
+
+
 def keep_summary(summary: DataFrame, folder: str) -> DataFrame:
-    """Store a small streaming aggregate anew after each batch, and return the stored table."""
-    spark, path = summary.sparkSession, f"{folder}/current"
-    writer = summary.writeStream.outputMode("complete").foreachBatch(lambda batch, _: write_table(batch, path))
-    run_available(writer, folder)
-    if not is_committed(spark, path):
-        return small_frame(spark, [], ddl(dict(summary.dtypes)))
-    return spark.read.schema(summary.schema).parquet(path)
+    """Store a new version of a small streaming aggregate after each batch, and return the last."""
+    writer = summary.writeStream.outputMode("complete")
+    run_available(writer.foreachBatch(lambda rows, batch: write_table(rows, f"{folder}/versions/{batch}")), folder)
+    return current_summary(summary.sparkSession, folder, ddl(dict(summary.dtypes)))
+
+
+@dataclass(frozen=True)
+class HouseholdLookup:
+    """The static side of a stream's join, stored once in buckets of ``id``. A batch reads only those it touches."""
+
+    stored: DataFrame
+
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> "HouseholdLookup":
+        """The table in ``folder``, which is first built if an earlier run has not done so."""
+        if not is_committed(spark, f"{folder}/layout"):
+            rows = materialize(build())
+            buckets = rows.count() // BUCKET_ROWS + 1
+            placed = rows.selectExpr("*", f"{buckets}L AS buckets", f"pmod(xxhash64(id), {buckets}) AS bucket")
+            write_table(placed.repartition("bucket"), f"{folder}/rows", partition_by=["bucket"])
+            write_table(placed.limit(1), f"{folder}/layout")
+        return cls(spark.read.schema(spark.read.parquet(f"{folder}/layout").schema).parquet(f"{folder}/rows"))
+
+    def all_rows(self) -> DataFrame:
+        """The whole table."""
+        return self.stored.drop("buckets", "bucket")
+
+    def rows_of(self, households: DataFrame) -> DataFrame:
+        """The rows with the ``id`` of any of the households."""
+        (buckets,) = self.stored.select("buckets").first() or (1,)
+        touched = households.selectExpr(f"pmod(xxhash64(id), {buckets})").distinct().collect()
+        near = self.stored.where(is_in("bucket", [bucket for (bucket,) in touched])).drop("buckets", "bucket")
+        return near.join(households.select("id"), "id", "left_semi")
 
 
 @dataclass(frozen=True)
