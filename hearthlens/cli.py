@@ -10,13 +10,16 @@ from hearthlens.plans import (
     deliveries,
     evaluation,
     exploration,
+    findings,
     linear_models,
     matrices,
+    model_choice,
     neighbour_models,
     preparation,
     quality,
     reports,
     rollups,
+    stored_model,
     tree_models,
     workflow,
 )
@@ -102,6 +105,15 @@ JOBS = (
     boosted_models.gradient_boosting_grid_search,
     boosted_models.boosting_early_stopping,
     boosted_models.boosting_bayesian_search,
+    stored_model.store_elastic_net,
+    stored_model.score_with_stored_model,
+    stored_model.rescore_after_revisions,
+    model_choice.select_best_model,
+    model_choice.tune_custom_model,
+    findings.estimate_area_poverty,
+    findings.logistic_coefficients,
+    findings.predictor_correlations,
+    evaluation.score_calibration,
     evaluation.class_metrics,
     evaluation.log_loss,
     evaluation.roc_curve,
@@ -133,8 +145,10 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder of the survey tables")
         command.add_argument("--result", help="a new folder to store the result in, instead of printing its start")
         for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
-            kind = str if parameter.default is None else type(parameter.default)
-            command.add_argument(f"--{name.replace('_', '-')}", type=kind, default=parameter.default)
+            default = parameter.default
+            example, count = (default[0], "+") if isinstance(default, tuple) else (default, None)
+            kind = str if example is None else type(example)
+            command.add_argument(f"--{name.replace('_', '-')}", type=kind, nargs=count, default=default)
     return parser
 
 

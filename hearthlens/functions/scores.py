@@ -25,7 +25,8 @@ CLASS_METRICS = {
 }
 
 # Likelihoods are clipped so that a wrong score of exactly 0 or 1 has a finite loss.
-ROW_LOG_LOSS = "-ln(least(greatest(IF(label = 1, score, 1 - score), 1e-15), 1 - 1e-15))"
+LEAST_LIKELIHOOD = 1e-15
+ROW_LOG_LOSS = f"-ln(least(greatest(IF(label = 1, score, 1 - score), {LEAST_LIKELIHOOD}), 1 - {LEAST_LIKELIHOOD}))"
 
 
 def exact_mean(metric: str) -> str:

@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame
 
 from hearthlens.models.dataset import Dataset, is_fitted
 from hearthlens.operators.arrays import Batch, sum_batches, to_matrix, to_vector
-
-# Matrices of terms by terms are held in memory, several for each fold.
-MAX_TERMS = 1_000
+from hearthlens.settings import MAX_TERMS
 
 # Variance below this share of the mean square is rounding noise.
 _NOISE = 1e-12
@@ -90,11 +88,36 @@ def with_constant(terms: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(terms)), terms])
 
 
+def _check_width(data: Dataset) -> None:
+    if len(data.design.terms) > (limit := MAX_TERMS.of(data.rows.sparkSession)):
+        raise ValueError(f"The predictors make more than {limit} terms; see {MAX_TERMS.name}.")
+
+
+def correlation_matrix(data: Dataset) -> tuple[int, np.ndarray]:
+    """The number of labelled rows, and the correlations of their terms and then the label; 0 with a constant."""
+    _check_width(data)
+    design, width = data.design, len(data.design.terms) + 2
+
+    def columns(batch: Batch) -> np.ndarray:
+        return np.column_stack([design.expand(to_matrix(batch, "x")), to_vector(batch, "label")])
+
+    # Measuring from one of the rows keeps a large mean from drowning a small variance.
+    first = data.labelled.orderBy("id").limit(1).toArrow()
+    origin = columns(first) if first.num_rows else 0
+
+    def add(batch: Batch, products: np.ndarray) -> None:
+        shifted = with_constant(columns(batch) - origin)
+        products += shifted.T @ shifted
+
+    moments = Moments(sum_batches(data.labelled.drop("id"), (width, width), add))
+    norms = reciprocal(np.sqrt(np.diag(moments.scatter)))
+    return int(moments.count), (moments.scatter * np.outer(norms, norms)).clip(-1, 1)
+
+
 def fold_moments(data: Dataset, rows: DataFrame | None = None) -> FoldMoments:
     """Sum the products of the labelled rows' terms by fold and class. ``rows`` may be a packed copy of those."""
     design, folds = data.design, np.arange(-1 - data.folds, data.folds + 1)
-    if len(design.terms) > MAX_TERMS:
-        raise ValueError(f"The predictors make more than {MAX_TERMS} terms.")
+    _check_width(data)
 
     def add(batch: Batch, products: np.ndarray) -> None:
         terms = with_constant(design.expand(to_matrix(batch, "x")))

@@ -5,7 +5,7 @@ candidate. Searches have hundreds of candidates, so scores are sorted and shuffl
 never become one row each.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
 import numpy as np
@@ -13,9 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hearthlens.functions.expressions import as_columns
-from hearthlens.functions.scores import CLASS_METRICS, exact_mean
+from hearthlens.functions.scores import CLASS_METRICS, LEAST_LIKELIHOOD, ROWS, exact_mean
 from hearthlens.operators.arrays import flatten, run_starts, to_arrays, to_matrix, to_vector
+from hearthlens.operators.columns import derive
+from hearthlens.operators.joins import lookup_table
 from hearthlens.operators.metrics import merge_score_ranges, with_class_metrics
+from hearthlens.operators.ordering import over
 from hearthlens.workspace import collect_bounded, materialize, parallelism
 
 # About the most scores of one candidate that are sorted together.
@@ -23,11 +26,14 @@ SLICE_ROWS = 1_000_000
 SAMPLES_PER_SLICE = 8
 MAX_SLICES = 10_000
 
-METRICS = ("auc", *CLASS_METRICS)
+METRICS = ("auc", "pr_auc", "log_loss", *CLASS_METRICS)
 
 _PACKET_KEYS = ("candidate", "fold", "slice")
 _PACKETS = "candidate int, fold int, slice int, score array<double>, positives array<int>, negatives array<int>"
-_SUMMARIES = "candidate int, fold int, slice int, tp bigint, fp bigint, fn bigint, tn bigint, pairs double"
+_SUMMARIES = (
+    "candidate int, fold int, slice int, tp bigint, fp bigint, fn bigint, tn bigint, "
+    "pairs double, precisions double, loss double"
+)
 
 
 def _slice_bounds(scores: DataFrame) -> np.ndarray | None:
@@ -58,30 +64,54 @@ def _pack(batches: Iterator[pa.RecordBatch], bounds: np.ndarray | None) -> Itera
             yield pa.record_batch(keys + packed, [*_PACKET_KEYS, "score", "positives", "negatives"])
 
 
+def _with_higher_slices(packets: DataFrame) -> DataFrame:
+    """Add the rows of each class that lie in the higher slices of the packet's candidate and fold."""
+    classes, fit = ("positives", "negatives"), _PACKET_KEYS[:2]
+    totals = {name: f"sum(aggregate({name}, 0L, (total, count) -> total + count))" for name in classes}
+    higher = (f"sum({name}) {over(fit)} - sum({name}) {over(fit, ['slice'])} AS higher_{name}" for name in classes)
+    slices = packets.groupBy(*_PACKET_KEYS).agg(*as_columns(totals)).selectExpr(*_PACKET_KEYS, *higher)
+    return packets.join(lookup_table(slices), list(_PACKET_KEYS))
+
+
 def _summarise(packets: pa.Table, cut: float) -> pa.Table:
-    """The confusion counts and correctly ordered pairs within one slice."""
+    """Within one slice: the confusion counts, the correctly ordered pairs, and the sums of precision and loss."""
     score, tie = np.unique(flatten(packets, "score"), return_inverse=True)
     positives, negatives = (np.bincount(tie, flatten(packets, name)) for name in ("positives", "negatives"))
+    likelihoods = np.clip([score, 1 - score], LEAST_LIKELIHOOD, 1 - LEAST_LIKELIHOOD)
+    hits, alarms = (
+        packets[f"higher_{name}"][0].as_py() + np.append(0, np.cumsum(counts[::-1]))
+        for name, counts in (("positives", positives), ("negatives", negatives))
+    )
+    # The curve starts at the highest score, so no trapezoid lies before that.
+    precision = hits / np.maximum(hits + alarms, 1)
+    trapezoids = positives[::-1] * (precision[1:] + precision[:-1]) / 2 * ((hits + alarms)[:-1] > 0)
     above = score > cut
     cells = {"tp": positives[above], "fp": negatives[above], "fn": positives[~above], "tn": negatives[~above]}
     return pa.table(
         {name: packets[name][:1] for name in _PACKET_KEYS}
         | {name: [int(counts.sum())] for name, counts in cells.items()}
-        | {"pairs": [positives @ (np.cumsum(negatives) - negatives / 2)]}
+        | {"pairs": [positives @ (np.cumsum(negatives) - negatives / 2)], "precisions": [trapezoids.sum()]}
+        | {"loss": [-np.sum([positives, negatives] * np.log(likelihoods))]}
     )
 
 
 def fold_results(scores: DataFrame, cut: float = 0.5) -> DataFrame:
-    """The exact AUC, confusion counts and class metrics of each ``candidate``, from 0, in each ``fold``."""
+    """The confusion counts and all ``METRICS``, exactly, of each ``candidate``, from 0, in each ``fold``."""
     held_out = materialize(scores.where("fold > 0").select("fold", "label", "scores"))
     bounds = _slice_bounds(held_out)
+    packets = held_out.mapInArrow(lambda batches: _pack(batches, bounds), _PACKETS)
+    if bounds is None:
+        packets = derive(packets, {"higher_positives": "0L", "higher_negatives": "0L"})
+    else:
+        packets = _with_higher_slices(packets)
     summaries = (
-        held_out.mapInArrow(lambda batches: _pack(batches, bounds), _PACKETS)
-        .repartition(max(held_out.rdd.getNumPartitions(), parallelism(scores)), *_PACKET_KEYS)
+        packets.repartition(max(held_out.rdd.getNumPartitions(), parallelism(scores)), *_PACKET_KEYS)
         .groupBy(*_PACKET_KEYS)
         .applyInArrow(lambda packets: _summarise(packets, cut), _SUMMARIES)
     )
-    return with_class_metrics(merge_score_ranges(summaries, ["candidate", "fold"], "slice").drop("pairs"))
+    merged = merge_score_ranges(summaries, ["candidate", "fold"], "slice", also=["precisions", "loss"])
+    areas = derive(merged, {"pr_auc": "try_divide(precisions, tp + fn)", "log_loss": f"loss / {ROWS}"})
+    return with_class_metrics(areas.drop("pairs", "precisions", "loss"))
 
 
 def mean_results(scores: DataFrame, cut: float = 0.5) -> DataFrame:
@@ -98,3 +128,9 @@ def compare_candidates(scores: DataFrame, candidates: int) -> dict[str, list[flo
 def best_candidate(values: Sequence[float | None], tie_break: Callable[[int], Any] = int) -> int:
     """The index of the highest value, undefined ones last; on a tie, that with the lowest ``tie_break``."""
     return min(range(len(values)), key=lambda index: (values[index] is None, -(values[index] or 0), tie_break(index)))
+
+
+def best_by_metric(means: Mapping[str, Sequence[float | None]], metric: str) -> int:
+    """The first candidate with the best mean of ``metric``, which for log loss is the lowest."""
+    sign = -1 if metric == "log_loss" else 1
+    return best_candidate([None if value is None else sign * value for value in means[metric]])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hearthlens.functions.expressions import as_columns, is_in, literal, literals
 from hearthlens.operators.columns import derive, unpivot, unpivot_by_index
+from hearthlens.settings import MAX_LEVELS
 from hearthlens.workspace import collect_bounded, small_frame
 
 # The most levels that are written into a plan as literals.
@@ -81,7 +82,8 @@ def _by_feature(rows: Sequence[Row], features: Sequence[str]) -> Levels:
 
 def list_levels(levels: DataFrame, features: Sequence[str]) -> Levels:
     """The ordered levels of the features that a model is to encode."""
-    rows = collect_bounded(levels.where(is_in("feature", features)), MAX_LISTED_LEVELS, "levels among the predictors")
+    limit, what = MAX_LEVELS.of(levels.sparkSession), f"levels among the predictors; see {MAX_LEVELS.name}"
+    rows = collect_bounded(levels.where(is_in("feature", features)), limit, what)
     return _by_feature(rows, features)
 
 

@@ -51,19 +51,40 @@ def mean_log_loss(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     return scores.groupBy(*by).agg(*as_columns({"n": "count(*)", "log_loss": f"avg({ROW_LOG_LOSS})"}))
 
 
+def calibration_bins(scores: DataFrame, by: Sequence[str], bins: int = 10) -> DataFrame:
+    """Per group and right-closed ``bin`` of the score, empty ones too: ``n``, ``mean_score`` and ``positive_rate``.
+
+    Every row also has its group's ``calibration_error``, the mean gap between the two, and its ``brier`` score.
+    """
+    bin_of_score = " + ".join(["1", *(f"int(score > {edge / bins!r}D)" for edge in range(1, bins))])
+    sums = {"n": "count(*)", "expected": "sum(score)", "observed": "sum(label)", "error": "sum(pow(score - label, 2))"}
+    filled = derive(scores, {"own": bin_of_score}).groupBy(*by, "own").agg(*as_columns(sums))
+    every = filled.selectExpr("*", f"explode(sequence(1, {bins})) AS bin").groupBy(*by, "bin")
+    figures = {
+        "mean_score": "try_divide(expected, n)",
+        "positive_rate": "try_divide(observed, n)",
+        "calibration_error": f"sum(abs(expected - observed)) {over(by)} / sum(n) {over(by)}",
+        "brier": f"sum(error) {over(by)} / sum(n) {over(by)}",
+    }
+    totals = every.agg(*as_columns({name: f"sum(IF(own = bin, {name}, 0))" for name in sums}))
+    return totals.selectExpr(*by, "bin", "n", *named(figures))
+
+
 def score_counts(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """``positives`` and ``negatives`` per group and distinct score."""
     return scores.groupBy(*by, "score").agg(*as_columns(CLASS_COUNTS))
 
 
-def merge_score_ranges(ranges: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+def merge_score_ranges(ranges: DataFrame, by: Sequence[str], order: str, also: Sequence[str] = ()) -> DataFrame:
     """Merge summaries of disjoint score ranges, which rise with the column ``order``, into one per group.
 
     A summary is the confusion counts and ``pairs``: in how many pairs of a positive and a negative row the
     positive scores higher, ties counting half. Every positive outranks all negatives of lower ranges.
+    The columns ``also`` are added up.
     """
     placed = derive(ranges, {"_lower": f"sum(fp + tn) {over(by, [order])} - (fp + tn)"})
-    sums = {cell: f"sum({cell})" for cell in CONFUSION_CELLS} | {"pairs": "sum(pairs + double(tp + fn) * _lower)"}
+    sums = {name: f"sum({name})" for name in (*CONFUSION_CELLS, *also)}
+    sums["pairs"] = "sum(pairs + double(tp + fn) * _lower)"
     merged = placed.groupBy(*by).agg(*as_columns(sums))
     return derive(merged, {"auc": "try_divide(pairs, double(tp + fn) * (fp + tn))"})
 

@@ -27,6 +27,11 @@ def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.mean_log_loss(_scores(spark, data_dir), RUN_AND_FOLD)
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every run's probabilities match the observed share of poor households, in ten bins of the score."""
+    return metrics.calibration_bins(_scores(spark, data_dir), RUN).withColumnRenamed("positive_rate", "poverty_rate")
+
+
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's sensitivity and specificity at each possible cut."""
     return curves.roc_points(_scores(spark, data_dir), RUN).select(*RUN, "step", "cut", "sensitivity", "specificity")

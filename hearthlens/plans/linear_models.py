@@ -42,11 +42,12 @@ ELIMINATION_FOLDS = 10
 _IS_TEST = "split = 'test'"
 
 
-def _one_score(scores: DataFrame, candidate: int = 0) -> DataFrame:
+def one_score(scores: DataFrame, candidate: int = 0) -> DataFrame:
+    """The rows with one candidate's ``score``."""
     return scores.selectExpr(*ROW_COLUMNS, f"nanvl(scores[{candidate}], NULL) AS score")
 
 
-def _tune_cut(scores: DataFrame, outputs: JobOutputs) -> str:
+def tune_cut(scores: DataFrame, outputs: JobOutputs) -> float:
     """The cut with the best held-out F1, or 0.5 if F1 is undefined. Reports the sweep and the ROC corner's cut."""
     held_out = scores.where(f"fold != {FINAL}")
 
@@ -58,7 +59,7 @@ def _tune_cut(scores: DataFrame, outputs: JobOutputs) -> str:
 
     cut, corner = concurrently(scores.sparkSession, best_threshold, lambda: closest_to_corner(held_out, []))
     outputs.report("closest_to_corner", corner)
-    return literal(cut)
+    return cut
 
 
 def logistic_predictions(
@@ -68,21 +69,21 @@ def logistic_predictions(
     data = prediction_dataset(spark, data_dir, "S13", seed)
     models = fit_logistic(data)
     scores = materialize(models.score(data.rows))
-    result = by_split(_one_score(scores), "score AS probability", f"{classify('score', 0.5)} AS prediction")
-    with JobOutputs(spark, output_dir, "logistic") as outputs:
+    result = by_split(one_score(scores), "score AS probability", f"{classify('score', 0.5)} AS prediction")
+    with JobOutputs(spark, data_dir, output_dir, "logistic") as outputs:
         outputs.report("mean_fold_metrics", mean_results(scores).drop("candidate"))
         outputs.report("coefficients", models.effects(spark))
         outputs.predictions("predictions", result.where(_IS_TEST), "pobre")
     return result
 
 
-def predict_with_elastic_net(data: Dataset, output_dir: str | None) -> DataFrame:
+def predict_with_elastic_net(data: Dataset, outputs: JobOutputs) -> DataFrame:
     """Fit the chosen elastic net, tune its cut on the held-out scores, and write predictions at both cuts."""
     spark = data.rows.sparkSession
     models = fit_logistic(data, [CHOSEN_ELASTIC_NET])
-    scores = materialize(_one_score(models.score(data.rows)))
-    with JobOutputs(spark, output_dir, ELASTIC_NET) as outputs:
-        cut = _tune_cut(scores, outputs)
+    scores = materialize(one_score(models.score(data.rows)))
+    with outputs:
+        cut = literal(tune_cut(scores, outputs))
         columns = {
             "probability": "score",
             "prediction": classify("score", 0.5),
@@ -100,7 +101,8 @@ def elastic_net_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Held-out and test probabilities of the chosen elastic net on S16, classified at 0.5 and at a tuned cut."""
-    return predict_with_elastic_net(prediction_dataset(spark, data_dir, "S16", seed), output_dir)
+    data = prediction_dataset(spark, data_dir, "S16", seed)
+    return predict_with_elastic_net(data, JobOutputs(spark, data_dir, output_dir, ELASTIC_NET))
 
 
 def smote_elastic_net_predictions(
@@ -112,9 +114,9 @@ def smote_elastic_net_predictions(
     all_scores = materialize(models.score(balanced.rows))
     f1 = compare_candidates(all_scores, len(REBALANCED_GRID))["f1"]
     best = best_candidate(f1)
-    scores = _one_score(all_scores, best)
-    with JobOutputs(spark, output_dir, "smote_elastic_net") as outputs:
-        cut = _tune_cut(scores, outputs)
+    scores = one_score(all_scores, best)
+    with JobOutputs(spark, data_dir, output_dir, "smote_elastic_net") as outputs:
+        cut = literal(tune_cut(scores, outputs))
         columns = {
             "alpha": literal(REBALANCED_GRID[best].alpha),
             "lambda": literal(REBALANCED_GRID[best].penalty),
@@ -152,11 +154,10 @@ def elastic_net_grid_search(
     steps = list(product(range(len(GRID_ALPHAS)), range(len(GRID_PENALTIES))))
     grid = [LogisticSetting(GRID_ALPHAS[alpha], GRID_PENALTIES[penalty]) for alpha, penalty in steps]
     data = validation_dataset(spark, data_dir, "S16", seed)
-    models = fit_logistic(data, grid)
-    means = compare_candidates(models.score(data.rows), len(grid))
+    means = compare_candidates(fit_logistic(data, grid, data.validation_folds).score(data.rows), len(grid))
     best = best_candidate(means["f1"], lambda index: (-grid[index].penalty, grid[index].alpha))
-    with JobOutputs(spark, output_dir, "elastic_net_search") as outputs:
-        outputs.report("coefficients", models.effects(spark, best))
+    with JobOutputs(spark, data_dir, output_dir, "elastic_net_search") as outputs:
+        outputs.report("coefficients", fit_logistic(data, [grid[best]], [FINAL]).effects(spark))
     rows = [
         (*steps[index], alpha, penalty, *(means[name][index] for name in ("auc", "accuracy", "f1")), index == best)
         for index, (alpha, penalty, _) in enumerate(grid)
@@ -174,7 +175,7 @@ def logistic_feature_elimination(
     ranking, models = eliminate_terms(data, ELIMINATION_SIZES)
     f1 = compare_candidates(models.score(data.rows), len(ELIMINATION_SIZES))["f1"]
     best = best_candidate(f1)
-    with JobOutputs(spark, output_dir, "logistic_elimination") as outputs:
+    with JobOutputs(spark, data_dir, output_dir, "logistic_elimination") as outputs:
         outputs.report("coefficients", models.effects(spark, best).where("coefficient != 0"))
     rows = [(size, f1[index], "|".join(ranking[:size]), index == best) for index, size in enumerate(ELIMINATION_SIZES)]
     return small_frame(spark, rows, "size int, f1 double, terms string, is_best boolean")
@@ -185,7 +186,7 @@ def _validate_discriminant(data: Dataset, score: Callable[[Dataset], DataFrame],
     with outputs:
         outputs.report("mean_fold_metrics", mean_results(scores).drop("candidate"))
     columns = {"pobre": "label", "probability": "score", "prediction": classify("score", 0.5)}
-    return _one_score(scores).selectExpr("id", "fold", *named(columns))
+    return one_score(scores).selectExpr("id", "fold", *named(columns))
 
 
 def linear_discriminant_cv(
@@ -193,7 +194,7 @@ def linear_discriminant_cv(
 ) -> DataFrame:
     """Every held-out prediction of linear discriminant analysis on ALL2; reports the mean fold metrics."""
     data = validation_dataset(spark, data_dir, "ALL2", seed)
-    return _validate_discriminant(data, linear_discriminant_scores, JobOutputs(spark, output_dir, "lda"))
+    return _validate_discriminant(data, linear_discriminant_scores, JobOutputs(spark, data_dir, output_dir, "lda"))
 
 
 def quadratic_discriminant_cv(
@@ -201,4 +202,4 @@ def quadratic_discriminant_cv(
 ) -> DataFrame:
     """Every held-out prediction of quadratic discriminant analysis on ALL2; reports the mean fold metrics."""
     data = validation_dataset(spark, data_dir, "ALL2", seed)
-    return _validate_discriminant(data, quadratic_discriminant_scores, JobOutputs(spark, output_dir, "qda"))
+    return _validate_discriminant(data, quadratic_discriminant_scores, JobOutputs(spark, data_dir, output_dir, "qda"))

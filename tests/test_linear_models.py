@@ -12,12 +12,14 @@ from hearthlens.models import validation
 from hearthlens.models.bayesian_search import propose_points, spread_points
 from hearthlens.models.dataset import FINAL
 from hearthlens.models.discriminant import linear_discriminant_scores, quadratic_discriminant_scores
-from hearthlens.models.logistic import LogisticSetting, fit_logistic
+from hearthlens.models.logistic import ConvergenceWarning, LogisticSetting, fit_logistic
 from hearthlens.models.selection import eliminate_terms
 from hearthlens.operators import arrays
 from hearthlens.operators.columns import derive
+from hearthlens.settings import MAX_NEWTON_PASSES, MAX_TERMS
 from hearthlens.workspace import small_frame
-from tests.builders import Sample, f1_of, pairwise_auc, score_matrix
+from tests.builders import Sample, configured, score_matrix
+from tests.exact import metrics_of
 
 INDEPENDENT_TERMS = 5
 
@@ -42,6 +44,13 @@ def test_plain_fit_has_the_coefficients_and_z_statistics_of_mllib(spark, sample)
     assert models.z_statistics[FINAL][0, 1:] == pytest.approx([*expected.summary.tValues[:-1], 0, 0], rel=1e-3)
 
 
+def test_an_unconverged_fit_and_too_many_terms_are_reported(spark, sample):
+    with configured(spark, MAX_NEWTON_PASSES, 2), pytest.warns(ConvergenceWarning):
+        assert not fit_logistic(sample.data).effects(spark).first().converged
+    with configured(spark, MAX_TERMS, 3), pytest.raises(ValueError, match=MAX_TERMS.name):
+        fit_logistic(sample.data)
+
+
 def test_elastic_nets_that_share_passes_each_match_mllib(spark, sample):
     settings = [LogisticSetting(0.1, 0.02), LogisticSetting(1.0, 0.02), LogisticSetting(0.45, 1e-4)]
     scores = score_matrix(fit_logistic(sample.data, settings).score(sample.data.rows))[sample.fold == 2]
@@ -114,7 +123,8 @@ def test_fold_results_equal_pairwise_counting_however_scores_are_sliced(sample,
     for row in results:
         label, score = sample.label[sample.fold == row.fold], matrix[sample.fold == row.fold, row.candidate]
         assert row.n == len(label)
-        assert (row.auc, row.f1) == pytest.approx((pairwise_auc(label, score), f1_of(label, score > 0.5)))
+        expected = metrics_of(label, score)
+        assert {name: row[name] for name in expected} == pytest.approx(expected)
 
 
 def test_best_candidate_puts_undefined_values_last_and_breaks_ties():

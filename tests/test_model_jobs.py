@@ -1,16 +1,85 @@
 """The modelling jobs with their full settings, judged by held-out accuracy and by what they write."""
 
+import inspect
+from functools import cache
+
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
-from hearthlens.plans import boosted_models, exploration, linear_models, matrices, neighbour_models, tree_models
+from hearthlens.models.validation import METRICS
+from hearthlens.plans import (
+    boosted_models,
+    exploration,
+    linear_models,
+    matrices,
+    model_choice,
+    neighbour_models,
+    tree_models,
+)
 from hearthlens.plans.matrices_sql import COMPLETE_CASES, MODEL_INPUT
+from hearthlens.plans.model_data import PREDICTOR_SETS, PredictorSet
 from tests.builders import f1_of, pairwise_auc
 from tests.compare import csv_lines, run_sql
+from tests.exact import encoded, folds_of, metrics_of, squared_distances, validate_elastic_net
 
 pytestmark = pytest.mark.slow
 
+COEFFICIENTS = {"coefficients": "term,coefficient,converged"}
+MEAN_METRICS = {"mean_fold_metrics": ",".join(METRICS)}
+CUTS = {
+    "threshold_sweep": "step,threshold,tp,fp,fn,precision,recall,f1",
+    "closest_to_corner": "cut,sensitivity,specificity,distance",
+}
+SEGMENTS = {"segments": "leaf,rule,households,poor,poverty_rate,prediction"}
+LEAF_RULES = {"leaf_rules": "round,leaf,rule,value"}
+HELD_OUT = {"held_out": "id,fold,pobre,probability"}
+CLASSES = {"predictions": "id,pobre"}
+BOOSTING = LEAF_RULES | {"candidates": "rounds,gamma,auc", "predictions": "id,Pobre"}
+FOREST = {
+    "out_of_bag_metrics": f"mtry,is_best,n,tp,fp,fn,tn,{','.join(METRICS[3:])},oob_error",
+    "out_of_bag_confusion": "mtry,predicted,actual,n,share_of_actual",
+    "model/subtrees": "fit,round,depth,predictor,threshold,left,value,gains",
+    "predictions": "id,Pobre",
+}
+WRITTEN = {
+    linear_models.logistic_predictions: CLASSES | COEFFICIENTS | MEAN_METRICS,
+    linear_models.elastic_net_predictions: CLASSES | COEFFICIENTS | CUTS | {"tuned_predictions": "id,pobre"},
+    linear_models.smote_elastic_net_predictions: CLASSES | COEFFICIENTS | CUTS | {"candidates": "alpha,lambda,f1"},
+    linear_models.elastic_net_grid_search: COEFFICIENTS,
+    linear_models.logistic_feature_elimination: COEFFICIENTS,
+    linear_models.linear_discriminant_cv: MEAN_METRICS,
+    linear_models.quadratic_discriminant_cv: MEAN_METRICS,
+    tree_models.tree_depth_search: SEGMENTS,
+    tree_models.tree_pruning_search: SEGMENTS,
+    tree_models.forest_predictions: FOREST,
+    tree_models.forest_wide_predictions: FOREST,
+    boosted_models.boosting_full_predictions: BOOSTING,
+    boosted_models.boosting_compact_predictions: BOOSTING,
+    boosted_models.gradient_boosting_grid_search: HELD_OUT | LEAF_RULES,
+    model_choice.tune_custom_model: CLASSES | COEFFICIENTS | HELD_OUT,
+    model_choice.select_best_model: CLASSES
+    | {"held_out": "family,id,fold,pobre,probability", "fold_metrics": f"family,fold,{','.join(METRICS)}"},
+}
+
+
+@pytest.fixture(scope="module")
+def outputs(tmp_path_factory):
+    return tmp_path_factory.mktemp("outputs")
+
+
+@pytest.fixture(scope="module")
+def run(spark, medium_dir, outputs):
+    """Runs each job once, into a folder with its name."""
+
+    @cache
+    def result_of(job):
+        writes = "output_dir" in inspect.signature(job).parameters
+        return job(spark, medium_dir, *[str(outputs / job.__name__)] * writes).toPandas()
+
+    return result_of
+
 
 @pytest.fixture(scope="module")
 def set_sizes(medium_dir):
@@ -28,26 +97,25 @@ def _best(results):
 
 
 @pytest.mark.parametrize(
-    "job, folder, predictor_set, least_auc",
+    "job, predictor_set, least_auc",
     [
-        (linear_models.logistic_predictions, "logistic", "S13", 0.85),
-        (linear_models.elastic_net_predictions, "elastic_net", "S16", 0.85),
-        (linear_models.smote_elastic_net_predictions, "smote_elastic_net", "S16", 0.85),
-        (tree_models.forest_predictions, "forest", "S7", 0.8),
-        (tree_models.forest_wide_predictions, "forest_wide", "S12", 0.8),
-        (boosted_models.boosting_full_predictions, "boosting_full", "ALL2", 0.85),
-        (boosted_models.boosting_compact_predictions, "boosting_compact", "X7", 0.8),
+        (linear_models.logistic_predictions, "S13", 0.85),
+        (linear_models.elastic_net_predictions, "S16", 0.85),
+        (linear_models.smote_elastic_net_predictions, "S16", 0.85),
+        (tree_models.forest_predictions, "S7", 0.8),
+        (tree_models.forest_wide_predictions, "S12", 0.8),
+        (boosted_models.boosting_full_predictions, "ALL2", 0.85),
+        (boosted_models.boosting_compact_predictions, "X7", 0.8),
     ],
 )
-def test_prediction_job(spark, medium_dir, tmp_path, set_sizes, households, job, folder, predictor_set, least_auc):
-    result = job(spark, medium_dir, str(tmp_path)).toPandas().rename(columns={"vote_share": "probability"})
+def test_prediction_job(run, outputs, set_sizes, households, job, predictor_set, least_auc):
+    result = run(job).rename(columns={"vote_share": "probability"})
     test, held_out = result[result.split == "test"], result[result.split != "test"]
     assert result.probability.between(0, 1).all()
     assert len(held_out) == set_sizes.training_rows[predictor_set]
     assert sorted(test.id) == sorted(households.id[households.split == "test"])
     assert least_auc < pairwise_auc(held_out.pobre, held_out.probability) < 0.95
-    header, *lines = csv_lines(tmp_path / folder / "predictions")
-    assert header.lower() == "id,pobre"
+    _, *lines = csv_lines(*outputs.glob(f"{job.__name__}/*/predictions"))
     assert sorted(lines) == sorted(test.id + "," + test.prediction.astype(str))
     if "cut" in result:
         f1 = [f1_of(held_out.pobre, held_out.probability >= step / 99) for step in range(100)]
@@ -59,8 +127,8 @@ def test_prediction_job(spark, medium_dir, tmp_path, set_sizes, households, job,
 @pytest.mark.parametrize(
     "job, least_auc", [(linear_models.linear_discriminant_cv, 0.85), (linear_models.quadratic_discriminant_cv, 0.7)]
 )
-def test_discriminants_use_the_shared_folds(spark, medium_dir, job, least_auc):
-    result = job(spark, medium_dir).toPandas()
+def test_discriminants_use_the_shared_folds(spark, medium_dir, run, job, least_auc):
+    result = run(job)
     assert len(result.merge(matrices.stratified_folds(spark, medium_dir).toPandas())) == len(result)
     assert pairwise_auc(result.pobre, result.probability) > least_auc
 
@@ -75,10 +143,12 @@ def test_discriminants_use_the_shared_folds(spark, medium_dir, job, least_auc):
         (neighbour_models.knn_k_search, 7, "accuracy", 0.8),
         (boosted_models.gradient_boosting_grid_search, 54, "accuracy", 0.82),
         (boosted_models.boosting_bayesian_search, 8, "auc", 0.8),
+        (model_choice.tune_custom_model, 50, "f1", 0.45),
+        (model_choice.select_best_model, 5, "f1", 0.55),
     ],
 )
-def test_search_marks_its_best_candidate(spark, medium_dir, job, candidates, metric, least):
-    results = job(spark, medium_dir).toPandas()
+def test_search_marks_its_best_candidate(run, job, candidates, metric, least):
+    results = run(job)
     assert len(results) == candidates
     assert least < getattr(_best(results), metric) == results[metric].max() < 0.95
     if "leaves" in results:
@@ -89,12 +159,54 @@ def test_logistic_comparison_covers_each_sets_training_rows(spark, medium_dir, s
     results = linear_models.logistic_model_comparison(spark, medium_dir).toPandas().set_index("predictor_set")
     assert results.training_rows.to_dict() == set_sizes.training_rows[["ALL", "S13", "S16"]].to_dict()
     assert (results.auc > 0.85).all()
+    for name in results.index:
+        expected = validate_elastic_net(spark, medium_dir, PREDICTOR_SETS[name], 0, 0)[["auc", "accuracy", "f1"]]
+        assert results.loc[name, expected.index].tolist() == pytest.approx(expected.tolist(), abs=0.015)
+
+
+@pytest.mark.parametrize("job", WRITTEN)
+def test_job_writes_its_files_with_their_exact_headers(run, outputs, job):
+    run(job)
+    for name, header in WRITTEN[job].items():
+        (path,) = outputs.glob(f"{job.__name__}/*/{name}")
+        if any(path.glob("*.csv")):
+            found, *rows = csv_lines(path)
+        else:
+            found = ",".join((rows := pq.read_table(path)).column_names)
+        assert found == header and len(rows) > 0, name
+
+
+@pytest.mark.parametrize(
+    "job, chosen",
+    [
+        (linear_models.elastic_net_grid_search, PREDICTOR_SETS["S16"]),
+        (model_choice.tune_custom_model, PredictorSet(model_choice.CUSTOM_PREDICTORS)),
+    ],
+)
+def test_both_ends_of_a_grid_validate_like_independent_fits(spark, medium_dir, run, job, chosen):
+    for _, row in run(job).iloc[[0, -1]].iterrows():
+        expected = validate_elastic_net(spark, medium_dir, chosen, row["alpha"], row["lambda"]).filter(row.index)
+        assert row[expected.index].tolist() == pytest.approx(expected.tolist(), abs=0.01)
+
+
+def test_families_validate_like_independent_fits_or_rank_well(spark, medium_dir, run):
+    families = run(model_choice.select_best_model).set_index("family")
+    expected = validate_elastic_net(spark, medium_dir, PREDICTOR_SETS["S16"], 0.45, 1e-4)
+    assert families.loc["elastic_net", expected.index].tolist() == pytest.approx(expected.tolist(), abs=0.015)
+    ensembles = families.loc[["forest", "boosting"]]
+    assert (ensembles.auc.between(0.8, 0.96) & (ensembles.pr_auc > 0.5) & (ensembles.log_loss < 0.8)).all()
+
+
+@pytest.mark.parametrize("options", [{"predictors": ["income"]}, {"metric": "luck"}, {"alphas": []}])
+def test_custom_tuning_checks_its_arguments_before_reading(spark, options):
+    with pytest.raises(ValueError):
+        model_choice.tune_custom_model(spark, "no such folder", **options)
 
 
 def test_every_training_row_meets_the_rule_of_its_leaf_alone(spark, medium_dir, set_sizes):
     leaves = tree_models.decision_tree_leaves(spark, medium_dir).toPandas()
     counts = ", ".join(f"count(*) FILTER ({rule})" for rule in leaves.rule)
-    training = f"({MODEL_INPUT}) WHERE split = 'train' AND {matrices.PREDICTOR_SETS['S16'].trains_on}"
+    training = f"({MODEL_INPUT}) WHERE split = 'train' AND {PREDICTOR_SETS['S16'].trains_on}"
     assert run_sql(f"SELECT [{counts}] AS n FROM {training}", medium_dir)["n"][0].as_py() == leaves.households.tolist()
     assert leaves.households.sum() == set_sizes.training_rows["S16"]
     assert np.minimum(leaves.poor, leaves.households - leaves.poor).sum() < 0.95 * set_sizes.poor_rows["S16"]
@@ -113,11 +225,21 @@ def test_boosting_stops_five_trees_after_its_best(spark, medium_dir):
     assert _best(curve).auc == curve.auc.max() > 0.8
 
 
-def test_slack_misses_few_true_neighbours(spark, medium_dir):
-    found = neighbour_models.knn_classify(spark, medium_dir).toPandas()
-    exact = neighbour_models.knn_classify(spark, medium_dir, slack=1).toPandas()
-    assert (found.groupby("id").neighbour_id.nunique() == 15).all()
-    assert (found.distance <= found.id.map(exact.groupby("id").distance.max())).mean() > 0.97
+def test_search_misses_few_true_neighbours(run, medium_dir):
+    (known, _), (asked, _) = (encoded(medium_dir, PREDICTOR_SETS["ALL2"], split) for split in ("train", "test"))
+    reach = pd.Series(np.sort(squared_distances(asked, known))[:, 14], asked.index)
+    found = run(neighbour_models.knn_classify)
+    assert found.groupby("id").neighbour_id.nunique().to_dict() == dict.fromkeys(asked.index, 15)
+    assert (found.distance**2 <= found.id.map(reach) + 1e-6).mean() > 0.97
+
+
+def test_choice_of_k_validates_like_brute_force(spark, run, medium_dir):
+    (terms, label), by_fold = encoded(medium_dir, PREDICTOR_SETS["ALL2"]), []
+    for out in (folds_of(spark, medium_dir)[terms.index].to_numpy() == fold for fold in range(1, 6)):
+        votes = label[~out][np.argsort(squared_distances(terms[out], terms[~out]), kind="stable")]
+        by_fold += [{"k": k} | metrics_of(label[out], votes[:, :k].mean(axis=1)) for k in range(3, 16, 2)]
+    gaps = (run(neighbour_models.knn_k_search).set_index("k") - pd.DataFrame(by_fold).groupby("k").mean()).abs().max()
+    assert gaps.accuracy <= 0.01 and gaps.f1 <= 0.03
 
 
 def test_smote_keeps_the_real_rows_and_balances_the_classes(spark, medium_dir, set_sizes):
@@ -128,7 +250,9 @@ def test_smote_keeps_the_real_rows_and_balances_the_classes(spark, medium_dir, s
 
 def test_sketched_area_quantiles_are_within_their_rank_error(spark, medium_dir):
     households = pd.read_parquet(f"{medium_dir}/train_households.parquet").fillna({"dominio": "?"})
-    for row in exploration.approx_area_quantiles(spark, medium_dir).fillna("?").collect():
+    rows = exploration.approx_area_quantiles(spark, medium_dir).fillna("?").collect()
+    assert {row.dominio for row in rows} == set(households.dominio)
+    for row in rows:
         values = households.loc[households.dominio == row.dominio, row.variable].dropna()
         assert row.n == len(values)
         assert (values < row.estimate).sum() <= (row.percent / 100 + 0.001) * row.n + 1
