@@ -121,7 +121,7 @@ def _link_tile(tile: pa.Table, scheme: MinHash) -> Columns:
 
 def _links(tiles: DataFrame, scheme: MinHash) -> DataFrame:
     needed = tiles.select("tile", "posted", "probing", "component_id", "signature", "shingles")
-    return map_groups(needed, ["tile"], partial(_link_tile, scheme=scheme), "left long, right long")
+    return materialize(map_groups(needed, ["tile"], partial(_link_tile, scheme=scheme), "left long, right long"))
 
 
 def _home_tiles(housed: DataFrame) -> DataFrame:
@@ -195,7 +195,7 @@ def near_duplicate_components(
     )
     housed = _housed_sets(texts, sets, scheme, tile_rows)
     components = connected_components(_links(_home_tiles(housed), scheme))
-    bridges = materialize(_links(_visiting_tiles(housed, components, tile_rows), scheme))
+    bridges = _links(_visiting_tiles(housed, components, tile_rows), scheme)
     if bridges.count():
         components = connected_components(components.union(bridges))
 
