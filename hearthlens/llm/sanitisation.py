@@ -6,7 +6,7 @@ them. A term that reveals IC(c) / strictness or more is replaced by its closest
 or removed if there is none. Each probability is a share of all documents.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlens.llm.arrays import count_distinct, number_distinct
-from hearthlens.llm.corpus import Columns, map_chunks, texts_of
+from hearthlens.llm.corpus import Columns, chunks_of, map_chunks, texts_of
 from hearthlens.llm.entities import PERSONAL_DATA, EntityKind, Mention, find_mentions
 from hearthlens.llm.sieve import Sieve
 from hearthlens.llm.words import ALPHANUMERIC, Words, hash_strings
@@ -28,6 +28,9 @@ from hearthlens.workspace import materialize
 # The kind of the spans that co-occurrence adds.
 TERM = "term"
 
+# A task hands its counts over when it has this many terms.
+_HELD_TERMS = 500_000
+
 _SPANS = "array<struct<kind: string, start: long, end: long, replacement: string>>"
 
 # Maps lower-case words to a broader term each, or to null where a word has none.
@@ -120,7 +123,7 @@ def _contexts(chunk: pa.RecordBatch, policy: Policy) -> Columns:
     }
 
 
-def _document_counts(chunk: pa.RecordBatch, policy: Policy, wanted: Sieve) -> Columns:
+def _document_counts(chunk: pa.RecordBatch, policy: Policy, wanted: Sieve) -> pa.Table:
     """In how many of the chunk's texts each wanted term occurs."""
     words, numbers, levels = policy.terms_of(chunk["text"])
     present, owners = np.divmod(count_distinct(numbers * len(chunk) + words.owners)[0], len(chunk))
@@ -133,7 +136,20 @@ def _document_counts(chunk: pa.RecordBatch, policy: Policy, wanted: Sieve) -> Co
         found, documents = count_distinct(pairs // len(chunk))
         terms.append(level.take(examples[found]))
         counts.append(documents)
-    return {"term": pa.concat_arrays(terms), "documents": np.concatenate(counts)}
+    return pa.table({"term": pa.concat_arrays(terms), "documents": np.concatenate(counts)})
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch], policy: Policy, wanted: Sieve) -> Iterator[pa.RecordBatch]:
+    """The document counts of a task. Its chunks mostly hold the same terms, so they are added up before they leave."""
+    held: list[pa.Table] = []
+    for chunk in (chunk for batch in batches for chunk in chunks_of(batch)):
+        both = pa.concat_tables([*held, _document_counts(chunk, policy, wanted)])
+        sums = both.group_by("term", use_threads=False).aggregate([("documents", "sum")])
+        held = [sums.rename_columns({"documents_sum": "documents"})]
+        if len(sums) > _HELD_TERMS:
+            yield from held.pop().to_batches()
+    for rest in held:
+        yield from rest.to_batches()
 
 
 def _disclosures(texts: DataFrame, contexts: DataFrame, policy: Policy) -> DataFrame:
@@ -145,8 +161,8 @@ def _disclosures(texts: DataFrame, contexts: DataFrame, policy: Policy) -> DataF
     pairs = contexts.selectExpr("entity", "explode(terms) AS term").groupBy("entity", "term")
     pairs = materialize(pairs.agg(F.count("*").alias("both")).where(F.col("both") >= policy.min_support))
     wanted = Sieve(pairs, F.arrow_udf(term_hashes, "long")("term"))
-    count_terms = partial(_document_counts, policy=policy, wanted=wanted)
-    terms = map_chunks(texts.select("text"), count_terms, "term string, documents long")
+    count_terms = partial(_count_terms, policy=policy, wanted=wanted)
+    terms = texts.select("text").mapInArrow(count_terms, "term string, documents long")
     terms = materialize(terms.groupBy("term").agg(F.sum("documents").alias("with_term")))
     entities = materialize(contexts.groupBy("entity").agg(F.count("*").alias("with_entity")))
     measured = (
