@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hearthlens.llm.arrays import offsets_of
 from hearthlens.workspace import materialize
 
 # A task works on about this much text at a time. A longer text is a chunk of its own and is never cut.
 CHUNK_BYTES = 4 * 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = Mapping[str, Any]
 
 
@@ -37,21 +40,34 @@ def arrow_schema(ddl: str) -> pa.Schema:
 
 def chunks_of(batch: pa.RecordBatch, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Runs of whole rows with about ``chunk_bytes`` of ``text`` each."""
-    filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // chunk_bytes
+    filled = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1] // chunk_bytes
     for first, last in pairwise([*np.flatnonzero(np.diff(filled, prepend=-1)), len(batch)]):
         yield batch.slice(first, last - first)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Python workers are reused, and would each hold on to their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_chunks(
     texts: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
-    """Apply ``work`` to chunks of rows, whose size is bounded by their ``text`` rather than by their number."""
+    """Apply ``work`` to chunks of rows, whose size is bounded by their ``text`` rather than by their number.
+
+    Spark buffers each batch several times outside its heap. Unless the session limits their bytes itself, it is
+    told to send batches no larger than a chunk.
+    """
+    if texts.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        texts.sparkSession.conf.set(_BATCH_BYTES, CHUNK_BYTES)
     target = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks_of(batch, chunk_bytes):
                 yield pa.RecordBatch.from_pydict(work(chunk), target)
+        release_memory()
 
     return texts.mapInArrow(run, schema)
 

@@ -1,8 +1,8 @@
 """Turning texts into token ids, cut into pieces that fit a sequence."""
 
-import uuid
 from collections.abc import Sequence
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -78,10 +78,15 @@ class Encoder:
         return self._ids[ranges(starts, lengths)], np.diff(offsets_of(lengths)[words.offsets])
 
 
-@lru_cache(maxsize=1)
-def _encoder(_job: str, definition: str) -> Encoder:
-    """The encoder that a worker's tasks share for as long as they serve one job."""
-    return Encoder(definition)
+@dataclass
+class _SharedEncoder:
+    """An encoder inside a broadcast value, which a worker keeps between the tasks of one job and then lets go."""
+
+    definition: str
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        return Encoder(self.definition)
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int, end_id: int) -> Columns:
@@ -111,11 +116,10 @@ def token_pieces(
     """
     if capacity < 1:
         raise ValueError("The capacity must be 1 or more.")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-    job = uuid.uuid4().hex
+    shared = docs.sparkSession.sparkContext.broadcast(_SharedEncoder(Path(tokenizer_path).read_text(encoding="utf-8")))
 
     def encode(chunk: pa.RecordBatch) -> Columns:
-        return _cut(chunk["doc_id"], *_encoder(job, definition.value).encode(chunk["text"]), capacity, end_id)
+        return _cut(chunk["doc_id"], *shared.value.encoder.encode(chunk["text"]), capacity, end_id)
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return map_chunks(texts_of(docs, id_col, text_col), encode, schema)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlens.llm.arrays import count_distinct, number_distinct, unroll
-from hearthlens.llm.corpus import Columns, labelled_sample, labels_of, map_chunks, matrix_of, texts_of
+from hearthlens.llm.corpus import Columns, labelled_sample, labels_of, map_chunks, matrix_of, release_memory, texts_of
 from hearthlens.llm.minhash import MinHash
 from hearthlens.llm.recurrent import Adam, Pass, Weights, initial_weights, sigmoid
 from hearthlens.llm.windows import Spellings, Windows, character_grams, split_words
@@ -253,4 +253,5 @@ def fit_toxicity(
         _learn_windows(model, optimiser, _worst_passages(sample, model, by_evidence=not done), random)
     if passages := _worst_passages(sample, model):
         _learn_summary(model, passages)
+    release_memory()
     return model

@@ -41,7 +41,7 @@ def test_chunks_hold_whole_rows_and_bounded_text():
     texts = ["x" * size for size in (3, 0, 4, 50, 1, 2, 9, 0)]
     chunks = [chunk["text"].to_pylist() for chunk in chunks_of(pa.record_batch({"text": texts}), 10)]
     assert [text for chunk in chunks for text in chunk] == texts
-    assert all(len("".join(chunk[1:])) < 10 for chunk in chunks)
+    assert all(len("".join(chunk[:-1])) < 10 for chunk in chunks)
 
 
 def test_sieve_passes_all_its_keys_and_few_others(spark):
