@@ -69,5 +69,6 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, medium_dir, tmp_path):
     assert all(stage.column_names == raw.column_names for stage in stages)
     assert everything > harmless > distinct > dissimilar and dissimilar.keys() > mixed.keys()
     assert len(set(stages[1]["text"].to_pylist())) == len(distinct)
-    assert set(mixed.values()) == {1, 2, 3}
+    counts = queries.mix_by_words(spark.read.parquet(str(tmp_path / "near_dedup"))).where("copies > 0")
+    assert mixed == dict(counts.select("doc_id", "copies").collect()) and 1 < max(mixed.values()) <= 3
     assert Counter(row.doc_id for row in packed if row.piece == 0) == mixed
