@@ -1,5 +1,6 @@
 """What the operators share: their view of a table of texts, and ways to run NumPy code on bounded parts of it."""
 
+import gc
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import pairwise
 from typing import Any
@@ -7,7 +8,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -51,6 +52,12 @@ def release_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
+def release_finished_steps(spark: SparkSession) -> None:
+    """Let Spark drop the shuffles and broadcasts that nothing refers to. It finds them only by collecting garbage."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def map_chunks(
     texts: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:

@@ -5,6 +5,7 @@ the gaps, gives every piece the smallest gap that holds it and that no piece of
 gaps. About half the pieces are placed in each, and the longest always are.
 """
 
+import math
 from functools import reduce
 
 import numpy as np
@@ -13,25 +14,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlens.llm.arrays import offsets_of
+from hearthlens.llm.corpus import release_finished_steps
 from hearthlens.workspace import materialize
 
+# About how many pieces and gaps one task of a superstep sorts.
+RANGE_ROWS = 2**18
+
 # A waiting piece has its rank as id and its length as size; a gap has its sequence and the room left in it.
 _STATE = ("is_piece", "id", "size")
 
 
-def _sorted_with_totals(df: DataFrame, order: list[Column], runs: list[str], step: str) -> DataFrame:
-    """Range-sort ``df`` and add ``total``, the sum of ``step`` over all rows before each row.
+def _stored(df: DataFrame) -> DataFrame:
+    """Materialize ``df``. Stating its number of partitions lets Spark plan no shuffle for a table that has just one."""
+    stored = materialize(df)
+    return stored.coalesce(max(stored.rdd.getNumPartitions(), 1))
+
+
+def _with_totals(ranged: DataFrame, order: list[Column], runs: list[str], step: str) -> DataFrame:
+    """Sort rows that lie in ranges of ``order``, and add ``total``, the sum of ``step`` over all rows before each.
 
     Rows that are equal in the columns ``runs`` must be adjacent in the order and have one step. Only a summary of
     each run in each partition is collected; the rows stay where the sort put them.
     """
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered = materialize(ranged.withColumns({"part": F.spark_partition_id(), "row": F.monotonically_increasing_id()}))
+    places = {"part": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
+    ordered = _stored(ranged.sortWithinPartitions(*order).withColumns(places))
     summary = ordered.groupBy("part", *runs).agg(F.min("row").alias("first"), F.sum(F.expr(step)).alias("sum"))
     summary = summary.toArrow().sort_by("first")
     bases = summary.drop("sum").append_column("base", pa.array(offsets_of(summary["sum"].to_numpy())[:-1]))
-    based = ordered.join(F.broadcast(df.sparkSession.createDataFrame(bases)), ["part", *runs])
-    return based.select(*df.columns, F.expr(f"base + (row - first) * ({step})").alias("total"))
+    based = ordered.join(F.broadcast(ranged.sparkSession.createDataFrame(bases)), ["part", *runs])
+    return based.select(*ranged.columns, F.expr(f"base + (row - first) * ({step})").alias("total"))
 
 
 def _histograms(state: DataFrame, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +84,7 @@ def _slots(gaps: DataFrame, pieces: np.ndarray, gap_counts: np.ndarray) -> DataF
     return gaps.selectExpr("is_piece", "id", f"explode({sizes}) AS size")
 
 
-def _sweep(events: DataFrame) -> DataFrame:
+def _sweep(events: DataFrame, ranges: int) -> DataFrame:
     """Every piece with the ``sequence_id`` of its best free slot, or null.
 
     Going down the sizes, a slot is pushed on a stack and a piece pops the top one, its successor. Of pieces that
@@ -82,14 +93,14 @@ def _sweep(events: DataFrame) -> DataFrame:
     twice for each size, which bounds the groups.
     """
     order = [F.col("size").desc(), F.col("is_piece"), F.col("id")]
-    stacked = _sorted_with_totals(events, order, ["size", "is_piece"], "IF(is_piece, -1, 1)")
+    stacked = _with_totals(events.repartitionByRange(ranges, *order), order, ["size", "is_piece"], "IF(is_piece, -1, 1)")
     previous = "lag(IF(is_piece, NULL, id)) OVER (PARTITION BY total - int(is_piece) ORDER BY size DESC, is_piece)"
     return stacked.selectExpr(*_STATE, f"{previous} AS sequence_id").where("is_piece")
 
 
-def _superstep(waiting: DataFrame, gaps: DataFrame, slots: DataFrame, capacity: int) -> DataFrame:
+def _superstep(waiting: DataFrame, gaps: DataFrame, slots: DataFrame, capacity: int, ranges: int) -> DataFrame:
     """All pieces, those placed with a ``sequence_id`` and an ``offset``, and all gaps with the room now left."""
-    rows = _sweep(waiting.union(slots)).union(gaps.withColumn("sequence_id", F.col("id")))
+    rows = _sweep(waiting.union(slots), ranges).union(gaps.withColumn("sequence_id", F.col("id")))
     sequence = "PARTITION BY sequence_id IS NULL, nvl(sequence_id, id)"
     in_order = "ORDER BY is_piece, size DESC, id ROWS UNBOUNDED PRECEDING"
     change = "sum(IF(is_piece, -size, size))"
@@ -102,20 +113,25 @@ def _superstep(waiting: DataFrame, gaps: DataFrame, slots: DataFrame, capacity:
     )
 
 
-def pack_best_fit(pieces: DataFrame, capacity: int, order_cols: list[str], length_col: str = "length") -> DataFrame:
+def pack_best_fit(
+    pieces: DataFrame, capacity: int, order_cols: list[str], length_col: str = "length", range_rows: int = RANGE_ROWS
+) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to every row, so that each sequence holds at most ``capacity``, gaplessly.
 
     Among pieces of one length, ``order_cols`` decide the rank, so the result does not depend on partitioning. All
     columns travel with their rows, and columns named like the two new ones are replaced. Repeated rows are
     separate pieces. A length that is null, below 1 or above the capacity gets a null sequence and offset. An
     empty table gives an empty result.
+
+    A superstep sorts in one task for every ``range_rows`` pieces and gaps that are left, to the same result.
     """
     spark = pieces.sparkSession
     given = pieces.drop("sequence_id", "offset")
     boxed = given.select(
         F.struct(*order_cols).alias("key"), given[length_col].cast("long").alias("size"), F.struct("*").alias("piece")
     )
-    ranked = _sorted_with_totals(materialize(boxed), [F.col("key")], [], "1").withColumnRenamed("total", "id")
+    ranked = _with_totals(materialize(boxed).repartitionByRange("key"), [F.col("key")], [], "1")
+    ranked = ranked.withColumnRenamed("total", "id")
     state = ranked.where(f"size BETWEEN 1 AND {capacity}").selectExpr("true AS is_piece", "id", "size")
     placements, opened = [spark.range(0).selectExpr("id", "id AS sequence_id", "id AS offset")], 0
     while (counts := _histograms(state, capacity))[0].any():
@@ -124,9 +140,12 @@ def pack_best_fit(pieces: DataFrame, capacity: int, order_cols: list[str], lengt
         opened, gap_counts[capacity] = opened + needed, gap_counts[capacity] + needed
         gaps = state.where(f"NOT is_piece AND size >= {np.flatnonzero(piece_counts)[0]}")
         gaps = gaps.union(fresh.selectExpr("false", "id", f"{capacity}L"))
-        step = materialize(_superstep(state.where("is_piece"), gaps, _slots(gaps, piece_counts, gap_counts), capacity))
+        ranges = math.ceil((piece_counts.sum() + gap_counts.sum()) / range_rows)
+        slots = _slots(gaps, piece_counts, gap_counts)
+        step = _stored(_superstep(state.where("is_piece"), gaps, slots, capacity, ranges))
         placements.append(step.where("is_piece AND sequence_id IS NOT NULL").select("id", "sequence_id", "offset"))
         state = step.where("NOT is_piece OR sequence_id IS NULL").select(*_STATE)
+        release_finished_steps(spark)
     return ranked.join(reduce(DataFrame.union, placements), "id", "left").select("piece.*", "sequence_id", "offset")
 
 

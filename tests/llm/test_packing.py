@@ -88,6 +88,13 @@ def test_packing_is_about_as_tight_as_sequential_best_fit(spark):
     assert count <= 1.01 * sequential_best_fit(lengths, 2048)
 
 
+def test_the_size_of_the_ranges_changes_no_place(spark):
+    rng = random.Random(3)
+    pieces = small_frame(spark, enumerate(rng.choices(range(1, 17), k=400) + [5] * 200), "id long, length int")
+    whole, ranged = (sorted(pack_best_fit(pieces, 16, ["id"], range_rows=rows).collect()) for rows in (10_000, 100))
+    assert whole == ranged
+
+
 def test_lower_bound_counts_volume_and_number():
     def needed(pieces, gaps):
         return sequences_needed(*(np.bincount(np.array(sizes, int), minlength=11) for sizes in (pieces, gaps)))
