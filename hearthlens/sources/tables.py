@@ -1,12 +1,13 @@
 """Readers of the survey tables. A table is ``<name>.parquet`` or ``<name>.csv``, a file or a folder."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlens.operators.columns import nan_as_null, select_like
 from hearthlens.sources.schemas import FREE_TEXT, HOUSEHOLDS, LABEL, PERSONS, TABLES, Schema, ddl
-from hearthlens.workspace import path_exists
+from hearthlens.workspace import concurrently, path_exists
 
 SPLITS = ("train", "test")
 
@@ -75,8 +76,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 def read_survey(spark: SparkSession, data_dir: str, split: str) -> Survey:
     """Read a split, keeping the label and only those columns that are known at scoring time."""
-    households = read_table(spark, data_dir, f"{split}_households")
-    persons = read_table(spark, data_dir, f"{split}_persons")
+    readers = (partial(read_table, spark, data_dir, f"{split}_{table}") for table in Survey._fields)
+    households, persons = concurrently(spark, *readers)
     return Survey(
         nan_as_null(select_like(households, HOUSEHOLDS, extra=[LABEL])),
         nan_as_null(select_like(persons, PERSONS)),
