@@ -76,7 +76,7 @@ def ordinal_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric S16 predictors of both splits, centred and scaled by the S16 training rows alone."""
-    data = prepare_model_data(spark, data_dir, ["S16"], unlabelled=TEST)
+    data = prepare_model_data(spark, data_dir, ["S16"], unlabelled=TEST, with_levels=False)
     rows = stack_tables({"train": data.train, "test": data.test}, "split").select("split", "id", *_S16_NUMBERS)
     return standardize(rows, data.train.where(_S16.trains_on), _S16_NUMBERS)
 

@@ -157,16 +157,18 @@ def prepare_model_data(
     folding: Folding | None = None,
     unlabelled: Survey | Literal["test"] | None = None,
     feature_dir: str | None = None,
+    with_levels: bool = True,
 ) -> ModelData:
     """Derive just the features of the given predictor sets, for the training survey and one to be scored.
 
     Without ``folding``, all training rows are in fold 1. Given ``feature_dir`` or the setting
     ``spark.hearthlens.featureDir``, the features of the training and test tables are read from there instead.
+    A job that encodes no category can turn ``with_levels`` off, and is then free of the limit on their number.
     """
     predictors = list(dict.fromkeys(name for key in predictor_sets for name in _resolve(key).predictors))
     categories = [category for category in CATEGORIES if category.name in predictors]
     columns = ["id", "dominio", LABEL, *predictors]
-    names, store = [category.name for category in categories], feature_dir or FEATURE_DIR.of(spark)
+    names, store = [category.name for category in categories if with_levels], feature_dir or FEATURE_DIR.of(spark)
 
     def training_side() -> tuple[DataFrame, Levels, CleaningStatistics]:
         if store:
@@ -174,7 +176,7 @@ def prepare_model_data(
             statistics = CleaningStatistics(*stored.statistics.first())
             return stored.one_per_household(), list_levels(stored.levels, names), statistics
         prepared = household_features(read_survey(spark, data_dir, "train"), columns)
-        levels = list_levels(learn_levels(prepared.head_rows, categories), names) if categories else {}
+        levels = list_levels(learn_levels(prepared.head_rows, categories), names) if names else {}
         return as_levels(prepared.first_heads, categories), levels, prepared.statistics
 
     def scored_side() -> DataFrame:

@@ -6,11 +6,11 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from hearthlens.plans import matrices, preparation, reports, rollups, stored_model
+from hearthlens.plans import bayes_models, matrices, matrices_sql, preparation, reports, rollups, stored_model
 from hearthlens.plans.linear_models import elastic_net_predictions
 from hearthlens.settings import FEATURE_DIR, MAX_LEVELS, OUTPUT_DIR
 from tests.builders import configured
-from tests.compare import assert_same_rows, csv_lines
+from tests.compare import assert_matches_sql, assert_same_rows, csv_lines
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +62,20 @@ def test_models_can_read_stored_features_instead_of_the_persons(spark, awkward_d
             matrices.design_matrix(spark, "no such folder")
 
 
+def test_scaling_numbers_is_free_of_the_limit_on_levels(spark, awkward_dir):
+    with configured(spark, MAX_LEVELS, 5):
+        scaled = matrices.standardize_features(spark, awkward_dir)
+    assert_matches_sql(scaled, matrices_sql.STANDARDIZED_FEATURES, awkward_dir)
+
+
+def test_naive_bayes_stores_one_prediction_file_for_each_set(spark, small_dir, tmp_path):
+    rows = bayes_models.naive_bayes_predictions(spark, small_dir, str(tmp_path)).collect()
+    for name in ("S13", "S12"):
+        header, *lines = csv_lines(tmp_path / "naive_bayes" / f"predictions_{name}")
+        assert header == "id,Pobre" and lines
+        assert sorted(lines) == sorted(f"{row.id},{row.prediction}" for row in rows if row.predictor_set == name)
+
+
 def test_a_second_run_without_an_output_folder_replaces_the_first(spark, small_dir, tmp_path):
     with configured(spark, OUTPUT_DIR, tmp_path):
         counts = [reports.job_type_report(spark, small_dir).count() for _ in range(2)]
