@@ -14,6 +14,11 @@ JOBS = [
     queries.source_mix,
     queries.packed_sequences,
     queries.language_model_scores,
+    queries.personal_data_report,
+    queries.quality_scores,
+    queries.toxicity_scores,
+    queries.license_report,
+    queries.near_duplicate_embeddings,
 ]
 
 
