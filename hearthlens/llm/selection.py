@@ -17,22 +17,17 @@ def _boxed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def keep_documents(docs: DataFrame, verdicts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, with all their columns, less those that ``verdicts`` (``doc_id``, ``kept``) drops.
 
-    Only documents that may be dropped are shuffled. An id with both verdicts, as repeated rows get, keeps
-    one row for each of its texts. Rows without an id are left out.
+    Only documents that may be dropped are shuffled. An id with several verdicts, as repeated rows get, keeps
+    one row for each of its texts if any verdict keeps it. Rows without an id are left out.
     """
-    verdicts = materialize(verdicts.select("doc_id", "kept"))
+    outcomes = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("verdicts"))
+    doubtful = materialize(outcomes.where("verdicts > 1 OR NOT kept").drop("verdicts"))
     identified = docs.where(docs[id_col].isNotNull())
-    dropped = Sieve(verdicts.where("NOT kept"), F.xxhash64("doc_id"))
-    at_risk = dropped.condition(F.xxhash64(identified[id_col].cast("long")))
-    outcomes = (
-        verdicts.where(dropped.condition(F.xxhash64("doc_id")))
-        .groupBy("doc_id")
-        .agg(F.bool_and("kept").alias("all_kept"), F.bool_or("kept").alias("any_kept"))
-    )
-    spared = _boxed(identified.where(at_risk), id_col, text_col).join(outcomes.where("any_kept"), "doc_id")
-    spared = materialize(spared)
-    once = spared.where("NOT all_kept").dropDuplicates(["doc_id", "digest"])
-    return identified.where(~at_risk).union(spared.where("all_kept").union(once).select("row.*"))
+    at_risk = Sieve(doubtful, F.xxhash64("doc_id")).condition(F.xxhash64(identified[id_col].cast("long")))
+    judged = _boxed(identified.where(at_risk), id_col, text_col).join(doubtful, "doc_id", "left")
+    spared = materialize(judged.where("kept IS NOT FALSE"))
+    once = spared.where("kept").dropDuplicates(["doc_id", "digest"])
+    return identified.where(~at_risk).union(spared.where("kept IS NULL").union(once).select("row.*"))
 
 
 def repeat_documents(docs: DataFrame, counts: DataFrame, id_col: str = "doc_id") -> DataFrame:
