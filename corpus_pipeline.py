@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences: drop toxic texts and copies, mix the sources, and pack.
 
-Each stage takes a session, the documents that the stage before it kept, and the folder of the tables.
+Each stage takes a session, the documents that the stage before it kept, and the folder of the tables. It reads texts
+of any length whole, and turns an empty table into an empty one. All but the last return every column that they are
+given, whatever its name and its nulls.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,28 +16,43 @@ from hearthlens.workspace import new_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a network trained on the folder's labels does not find toxic."""
-    scores = toxicity_model(spark, sf_dir).score(docs)
-    return keep_documents(docs, scores.withColumn("kept", F.col("score") < TOXICITY_CUT))
+    """The documents that a network trained on the folder's labels does not find toxic.
+
+    Each row is judged by its own text, with or without an id. Null and empty texts stay, and repeated rows stay or
+    go together.
+    """
+    return toxicity_model(spark, sf_dir).keep_clean(docs, TOXICITY_CUT)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of equal texts, the document with the smallest id."""
+    """Of each group of equal texts, the document with the smallest id.
+
+    Null and empty texts are one group. A repeated row stays once at most, and rows without an id go.
+    """
     return keep_documents(docs, exact_duplicate_groups(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id."""
+    """Of each group of near duplicates, the document with the smallest id.
+
+    Null and empty texts resemble nothing and stay. A repeated row stays once at most, and rows without an id go.
+    """
     return keep_documents(docs, near_duplicate_components(docs))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it, from never to three times. Its copies keep its id."""
+    """Each document as often as the mix takes it, from never to three times. Its copies keep its id.
+
+    Null is a source like any other, and a repeated row is a further document. Rows without words or an id go.
+    """
     return repeat_documents(docs, mix_by_words(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every copy, with its sequence and its place there."""
+    """Every piece of every copy, with its sequence and its place there.
+
+    A null or empty text is one piece that holds the end id. Repeated rows and rows without an id are all packed.
+    """
     return pack_documents(docs)
 
 

@@ -58,16 +58,20 @@ def release_finished_steps(spark: SparkSession) -> None:
     spark._jvm.System.gc()
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send Python no batch larger than a chunk, unless the session limits their bytes itself.
+
+    Spark buffers each batch several times outside its heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, CHUNK_BYTES)
+
+
 def map_chunks(
     texts: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
-    """Apply ``work`` to chunks of rows, whose size is bounded by their ``text`` rather than by their number.
-
-    Spark buffers each batch several times outside its heap. Unless the session limits their bytes itself, it is
-    told to send batches no larger than a chunk.
-    """
-    if texts.sparkSession.conf.get(_BATCH_BYTES, None) is None:
-        texts.sparkSession.conf.set(_BATCH_BYTES, CHUNK_BYTES)
+    """Apply ``work`` to chunks of rows, whose size is bounded by their ``text`` rather than by their number."""
+    bound_batches(texts.sparkSession)
     target = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ how far the other windows must bear it out.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,7 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlens.llm.arrays import count_distinct, number_distinct, unroll
-from hearthlens.llm.corpus import Columns, labelled_sample, labels_of, map_chunks, matrix_of, release_memory, texts_of
+from hearthlens.llm.corpus import (
+    Columns,
+    bound_batches,
+    chunks_of,
+    labelled_sample,
+    labels_of,
+    map_chunks,
+    matrix_of,
+    release_memory,
+    texts_of,
+)
 from hearthlens.llm.minhash import MinHash
 from hearthlens.llm.recurrent import Adam, Pass, Weights, initial_weights, sigmoid
 from hearthlens.llm.windows import Spellings, Windows, character_grams, split_words
@@ -137,6 +148,25 @@ class ToxicityModel:
         """
         return _judged(texts_of(docs, id_col, text_col), self, "doc_id").drop("summary")
 
+    def keep_clean(self, docs: DataFrame, cut: float, text_col: str = "text") -> DataFrame:
+        """The rows of ``docs``, with all their columns, whose text scores under ``cut``.
+
+        The table is read once and nothing is shuffled. Each row is judged by its own text, whatever its id, so
+        repeated rows stay or go together. A null text, or one without words, scores 0.
+        """
+        bound_batches(docs.sparkSession)
+        shared: Broadcast[ToxicityModel] = docs.sparkSession.sparkContext.broadcast(self)
+
+        def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                chunks = chunks_of(pa.record_batch({"text": texts}), _CHUNK_BYTES)
+                yield pa.array(np.concatenate([[], *(shared.value.judge(chunk["text"])["score"] for chunk in chunks)]))
+            release_memory()
+
+        # Otherwise Spark would move this costly filter ahead of a repartitioning that was made to spread it.
+        score = F.arrow_udf(scores, "double").asNondeterministic()
+        return docs.where(score(F.coalesce(docs[text_col], F.lit(""))) < cut)
+
 
 def _judged(texts: DataFrame, model: ToxicityModel, key: str, by_evidence: bool = False) -> DataFrame:
     shared: Broadcast[ToxicityModel] = texts.sparkSession.sparkContext.broadcast(model)
