@@ -67,9 +67,10 @@ def with_position(df: DataFrame, by: Sequence[str], order: Sequence[str], slices
 def with_random_position(df: DataFrame, by: Sequence[str], key: str, seed: int) -> DataFrame:
     """Like ``with_position``, in a pseudo-random order that depends only on the keys and the seed.
 
-    The order is that of a hash, which is uniform, so its leading bits make even slices.
+    The order is that of a hash, which is uniform, so its leading bits make even slices. Their number grows with
+    the rows, which keeps a slice at about ``SLICE_ROWS`` or fewer.
     """
-    slice_bits = (16 * parallelism(df)).bit_length()
+    slice_bits = max(df.count() // SLICE_ROWS, 16 * parallelism(df)).bit_length()
     shuffled = derive(df, {"_draw": f"xxhash64({seed}L, {key})"})
     return with_position(shuffled, by, ["_draw", key], slices=f"shiftright(_draw, {64 - slice_bits})").drop("_draw")
 
