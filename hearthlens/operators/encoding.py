@@ -8,10 +8,12 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame, Row
 
-from hearthlens.functions.expressions import literal, literals, named
-from hearthlens.operators.columns import derive
-from hearthlens.operators.levels import Levels
+from hearthlens.functions.expressions import is_in, literal, literals, named
+from hearthlens.operators.columns import derive, unpivot
+from hearthlens.operators.joins import broadcast_if_small
+from hearthlens.operators.levels import Levels, levels_if_few, look_up_levels
 from hearthlens.operators.profiling import summarise_columns
+from hearthlens.workspace import materialize
 
 INTERCEPT = "(intercept)"
 
@@ -109,6 +111,14 @@ def sparse_terms(df: DataFrame, design: Design, keep: Sequence[str], intercept:
     return df.selectExpr(*keep, stacked).where("term IS NOT NULL AND value != 0")
 
 
+def indicator_terms(df: DataFrame, categories: Sequence[str], levels: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The categories' part of ``sparse_terms``, by a join with a level table of any length."""
+    indicated = levels.where(f"position > 1 AND {is_in('feature', categories)}")
+    indicated = broadcast_if_small(indicated.selectExpr("feature AS variable", "level AS value"))
+    found = unpivot(df, categories, keep, "string").join(indicated, ["variable", "value"], "left_semi")
+    return found.selectExpr(*keep, "concat(variable, '=', value) AS term", "1D AS value")
+
+
 def ordinal_columns(df: DataFrame, design: Design, keep: Sequence[str]) -> DataFrame:
     """One double per predictor, without gaps.
 
@@ -125,6 +135,19 @@ def ordinal_columns(df: DataFrame, design: Design, keep: Sequence[str]) -> DataF
     return df.selectExpr(*keep, *named({predictor: column(predictor) for predictor in design.predictors}))
 
 
+def ordinal_table(
+    df: DataFrame, predictors: Sequence[str], categories: Sequence[str], levels: DataFrame, keep: Sequence[str]
+) -> DataFrame:
+    """``ordinal_columns`` for a level table of any length: a short one becomes literals, and a long one is joined."""
+    if (listed := levels_if_few(levels, categories)) is not None:
+        return ordinal_columns(df, Design.of(predictors, listed), keep)
+    stored = materialize(levels.where(is_in("feature", categories)))
+    zeros = stored.where("level = '0'").select("feature", "position").collect()
+    positions = look_up_levels(df, stored, categories, "position")
+    filled = derive(positions, {feature: f"coalesce({feature}, {position})" for feature, position in zeros})
+    return ordinal_columns(filled, Design.of(predictors, {}), keep)
+
+
 def standardize(df: DataFrame, training: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Centre and scale by the mean and sample deviation of ``training``. A constant column is only centred."""
     figures = {

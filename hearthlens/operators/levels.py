@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from hearthlens.functions.expressions import as_columns, is_in, literal, literals
 from hearthlens.operators.columns import derive, unpivot, unpivot_by_index
+from hearthlens.operators.joins import broadcast_if_small
 from hearthlens.settings import MAX_LEVELS
-from hearthlens.workspace import collect_bounded, small_frame
+from hearthlens.workspace import collect_bounded, materialize, small_frame
 
 # The most levels that are written into a plan as literals.
 MAX_LISTED_LEVELS = 10_000
@@ -92,10 +93,21 @@ def keep_listed(df: DataFrame, levels: Levels) -> DataFrame:
     return derive(df, {name: f"IF({is_in(name, listed)}, {name}, NULL)" for name, listed in levels.items()})
 
 
-def _keep_joined(df: DataFrame, levels: DataFrame, features: Sequence[str]) -> DataFrame:
+def levels_if_few(levels: DataFrame, features: Sequence[str]) -> Levels | None:
+    """The ordered levels of the features, or ``None`` if they are too many to be written into a plan."""
+    rows = levels.where(is_in("feature", features)).take(MAX_LISTED_LEVELS + 1)
+    return _by_feature(rows, features) if len(rows) <= MAX_LISTED_LEVELS else None
+
+
+def look_up_levels(df: DataFrame, levels: DataFrame, features: Sequence[str], column: str) -> DataFrame:
+    """Replace each feature with that ``column`` of its row in the level table, or null if it has none.
+
+    Only a feature whose own levels are too many to broadcast costs a shuffle. ``levels`` should be cheap to reread.
+    """
     for feature in features:
-        known = levels.where(f"feature = {literal(feature)}").selectExpr("level AS _known")
-        df = derive(df.join(known, F.expr(f"{feature} = _known"), "left"), {feature: "_known"}).drop("_known")
+        own = levels.where(f"feature = {literal(feature)}").selectExpr("level AS _level", f"{column} AS _found")
+        joined = df.join(broadcast_if_small(own), F.expr(f"{feature} = _level"), "left")
+        df = derive(joined, {feature: "_found"}).drop("_level", "_found")
     return df
 
 
@@ -104,10 +116,10 @@ def align_levels(tables: Sequence[DataFrame], levels: DataFrame, features: Seque
 
     A short level table becomes literals in the plan; a long one is joined, feature by feature.
     """
-    rows = levels.where(is_in("feature", features)).take(MAX_LISTED_LEVELS + 1)
-    if len(rows) <= MAX_LISTED_LEVELS:
-        return [keep_listed(table, _by_feature(rows, features)) for table in tables]
-    return [_keep_joined(table, levels, features) for table in tables]
+    if (listed := levels_if_few(levels, features)) is not None:
+        return [keep_listed(table, listed) for table in tables]
+    stored = materialize(levels)
+    return [look_up_levels(table, stored, features, "level") for table in tables]
 
 
 def unlisted_values(df: DataFrame, listed: DataFrame, columns: Sequence[str], key: str, kind: str) -> DataFrame:

@@ -8,7 +8,7 @@ from hearthlens.functions.households import LABEL_NAME
 from hearthlens.models.dataset import FINAL, Dataset
 from hearthlens.models.neighbours.smote import synthetic_rows
 from hearthlens.operators.columns import is_complete, stack_tables
-from hearthlens.operators.encoding import Design, ordinal_columns, sparse_terms, standardize
+from hearthlens.operators.encoding import Design, indicator_terms, ordinal_table, sparse_terms, standardize
 from hearthlens.operators.levels import align_levels, as_levels, learn_levels
 from hearthlens.plans.features import CATEGORIES, LEARNED_CATEGORIES, NUMERIC_FEATURES, household_features
 from hearthlens.plans.model_data import (
@@ -25,12 +25,13 @@ from hearthlens.plans.model_data import (
 )
 from hearthlens.plans.preparation import both_splits, split_features
 from hearthlens.sources.tables import read_survey
-from hearthlens.workspace import spread
+from hearthlens.workspace import materialize, spread
 
 COMPARED_SETS = ("S13", "S16", "S7", "S12", "X7", "ALL", "ALL2")
 
 _S16 = PREDICTOR_SETS["S16"]
 _S16_NUMBERS = tuple(name for name in _S16.predictors if name in NUMERIC_FEATURES)
+_S16_CATEGORIES = tuple(name for name in _S16.predictors if name not in NUMERIC_FEATURES)
 
 
 def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,15 +64,20 @@ def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-zero S16 terms of all complete households; a term means the same in both splits."""
-    data = prepare_model_data(spark, data_dir, ["S16"], unlabelled=TEST)
-    rows = stack_tables({"train": data.train, "test": data.test}, "split").where(is_complete(_S16.predictors))
-    return sparse_terms(rows, data.design("S16"), keep=["split", "id"])
+    data = prepare_model_data(spark, data_dir, ["S16"], unlabelled=TEST, with_levels=False)
+    levels, keys = materialize(data.level_table), ["split", "id"]
+    (test,) = align_levels([data.test], levels, _S16_CATEGORIES)
+    rows = stack_tables({"train": data.train, "test": scoring_input(test)}, "split").where(is_complete(_S16.predictors))
+    numbers = sparse_terms(rows, Design.of(_S16_NUMBERS, {}), keys)
+    return numbers.union(indicator_terms(rows, _S16_CATEGORIES, levels, keys))
 
 
 def ordinal_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training households as a numeric matrix without gaps, categories being their levels' positions."""
-    data = prepare_model_data(spark, data_dir, ["ALL2"])
-    return ordinal_columns(data.train, data.design("ALL2"), keep=["id", "pobre"])
+    data = prepare_model_data(spark, data_dir, ["ALL2"], with_levels=False)
+    predictors = PREDICTOR_SETS["ALL2"].predictors
+    categories = [name for name in predictors if name not in NUMERIC_FEATURES]
+    return ordinal_table(data.train, predictors, categories, data.level_table, keep=["id", "pobre"])
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:

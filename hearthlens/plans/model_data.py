@@ -132,6 +132,7 @@ class ModelData:
     levels: Levels
     folds: int
     statistics: CleaningStatistics | None = None
+    level_table: DataFrame | None = None
 
     def design(self, predictor_set: str | PredictorSet) -> Design:
         """The terms of a predictor set."""
@@ -163,21 +164,25 @@ def prepare_model_data(
 
     Without ``folding``, all training rows are in fold 1. Given ``feature_dir`` or the setting
     ``spark.hearthlens.featureDir``, the features of the training and test tables are read from there instead.
-    A job that encodes no category can turn ``with_levels`` off, and is then free of the limit on their number.
+    A job that needs no list of the levels can turn ``with_levels`` off, and is then free of the limit on their
+    number. Its test rows keep their unseen values until it aligns them with ``level_table``.
     """
     predictors = list(dict.fromkeys(name for key in predictor_sets for name in _resolve(key).predictors))
     categories = [category for category in CATEGORIES if category.name in predictors]
     columns = ["id", "dominio", LABEL, *predictors]
     names, store = [category.name for category in categories if with_levels], feature_dir or FEATURE_DIR.of(spark)
 
-    def training_side() -> tuple[DataFrame, Levels, CleaningStatistics]:
+    def training_tables() -> tuple[DataFrame, DataFrame | None, CleaningStatistics]:
         if store:
             stored = load_features(spark, f"{store}/{TRAIN_FEATURES}")
-            statistics = CleaningStatistics(*stored.statistics.first())
-            return stored.one_per_household(), list_levels(stored.levels, names), statistics
+            return stored.one_per_household(), stored.levels, CleaningStatistics(*stored.statistics.first())
         prepared = household_features(read_survey(spark, data_dir, "train"), columns)
-        levels = list_levels(learn_levels(prepared.head_rows, categories), names) if names else {}
-        return as_levels(prepared.first_heads, categories), levels, prepared.statistics
+        learned = learn_levels(prepared.head_rows, categories) if categories else None
+        return as_levels(prepared.first_heads, categories), learned, prepared.statistics
+
+    def training_side() -> tuple[DataFrame, DataFrame | None, Levels, CleaningStatistics]:
+        rows, learned, statistics = training_tables()
+        return rows, learned, list_levels(learned, names) if names else {}, statistics
 
     def scored_side() -> DataFrame:
         if store and unlabelled == TEST:
@@ -185,7 +190,7 @@ def prepare_model_data(
         survey = read_survey(spark, data_dir, TEST) if unlabelled == TEST else unlabelled
         return as_levels(household_features(survey, columns).first_heads, categories)
 
-    (train, levels, statistics), scored, folds = concurrently(
+    (train, level_table, levels, statistics), scored, folds = concurrently(
         spark,
         training_side,
         lambda: unlabelled and scored_side(),
@@ -197,6 +202,7 @@ def prepare_model_data(
         levels=levels,
         folds=folding.folds if folding else 1,
         statistics=statistics,
+        level_table=level_table,
     )
 
 

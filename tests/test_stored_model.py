@@ -6,8 +6,10 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from hearthlens.operators import levels
 from hearthlens.plans import bayes_models, matrices, matrices_sql, preparation, reports, rollups, stored_model
 from hearthlens.plans.linear_models import elastic_net_predictions
+from hearthlens.plans.model_data import prepare_model_data
 from hearthlens.settings import FEATURE_DIR, MAX_LEVELS, OUTPUT_DIR
 from tests.builders import configured
 from tests.compare import assert_matches_sql, assert_same_rows, csv_lines
@@ -59,13 +61,22 @@ def test_models_can_read_stored_features_instead_of_the_persons(spark, awkward_d
     with configured(spark, FEATURE_DIR, tmp_path):
         assert_same_rows(matrices.design_matrix(spark, "no such folder").toArrow(), expected)
         with configured(spark, MAX_LEVELS, 5), pytest.raises(ValueError, match=MAX_LEVELS.name):
-            matrices.design_matrix(spark, "no such folder")
-
-
-def test_scaling_numbers_is_free_of_the_limit_on_levels(spark, awkward_dir):
+            prepare_model_data(spark, "no such folder", ["S16"])
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (matrices.standardize_features, matrices_sql.STANDARDIZED_FEATURES),
+        (matrices.design_matrix, matrices_sql.DESIGN_MATRIX),
+        (matrices.ordinal_matrix, matrices_sql.ORDINAL_MATRIX),
+    ],
+    ids=["scaled", "design", "ordinal"],
+)
+def test_matrices_are_free_of_the_limit_on_levels(spark, awkward_dir, monkeypatch, job, sql):
+    monkeypatch.setattr(levels, "MAX_LISTED_LEVELS", 5)
     with configured(spark, MAX_LEVELS, 5):
-        scaled = matrices.standardize_features(spark, awkward_dir)
-    assert_matches_sql(scaled, matrices_sql.STANDARDIZED_FEATURES, awkward_dir)
+        assert_matches_sql(job(spark, awkward_dir), sql, awkward_dir)
 
 
 def test_naive_bayes_stores_one_prediction_file_for_each_set(spark, small_dir, tmp_path):
