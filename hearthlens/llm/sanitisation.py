@@ -23,6 +23,7 @@ from hearthlens.llm.corpus import Columns, chunks_of, map_chunks, texts_of
 from hearthlens.llm.entities import PERSONAL_DATA, EntityKind, Mention, find_mentions
 from hearthlens.llm.sieve import Sieve
 from hearthlens.llm.words import ALPHANUMERIC, Words, hash_strings
+from hearthlens.operators.joins import lookup_table
 from hearthlens.workspace import materialize
 
 # The kind of the spans that co-occurrence adds.
@@ -31,6 +32,9 @@ TERM = "term"
 # A task hands its counts over when it has this many terms.
 _HELD_TERMS = 500_000
 
+# More bits than rounding can take from a bound.
+_ROUNDING = 1e-9
+
 _SPANS = "array<struct<kind: string, start: long, end: long, replacement: string>>"
 
 # Maps lower-case words to a broader term each, or to null where a word has none.
@@ -57,14 +61,13 @@ def taxonomy(broader: Mapping[str, str]) -> Generalisation:
 class Policy:
     """What is protected, and how strictly.
 
-    A term co-occurs with an entity within ``window`` words of a mention. It takes ``min_support`` documents
+    A term co-occurs with an entity anywhere in a document, outside its mentions. It takes ``min_support`` documents
     to make a co-occurrence count. At a ``strictness`` of 1 only terms that imply the entity are hidden, at 2
     those that reveal half its bits. ``generalisations`` go from the most specific to the broadest.
     """
 
     kinds: Sequence[EntityKind] = PERSONAL_DATA
     strictness: float = 1.25
-    window: int = 10
     min_support: int = 2
     generalisations: Sequence[Generalisation] = (stem(5), stem(3))
 
@@ -80,9 +83,10 @@ class Policy:
 
 
 class _Reading(NamedTuple):
-    """A text's mentions, and the numbers and code-point spans of its words outside them."""
+    """A text's mentions, the numbers of the words in them, and the numbers and code-point spans of its other words."""
 
     mentions: list[Mention]
+    masked: np.ndarray
     numbers: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
@@ -103,24 +107,27 @@ def _read(texts: pa.Array, policy: Policy) -> tuple[list[_Reading], list[tuple[s
         free = np.ones(last - first, bool)
         for mention in mentions:
             free[np.searchsorted(own_ends, mention.start, "right") : np.searchsorted(own_starts, mention.end)] = False
-        readings.append(_Reading(mentions, numbers[first:last][free], own_starts[free], own_ends[free]))
+        own = numbers[first:last]
+        readings.append(_Reading(mentions, own[~free], own[free], own_starts[free], own_ends[free]))
     return readings, list(zip(*(level.to_pylist() for level in levels), strict=True))
 
 
-def _contexts(chunk: pa.RecordBatch, policy: Policy) -> Columns:
-    """For each document and entity in it, the distinct terms around its mentions."""
+def _contents(chunk: pa.RecordBatch, policy: Policy) -> Columns:
+    """For each document with a mention: its entities, its terms, and those that it has only inside mentions."""
     readings, terms = _read(chunk["text"], policy)
-    around: dict[tuple[int, str], set[str]] = {}
+
+    def distinct_terms(numbers: np.ndarray) -> set[str]:
+        return {term for number in set(numbers.tolist()) for term in terms[number] if term}
+
+    found: dict[str, list] = {"row_no": [], "entities": [], "terms": [], "masked": []}
     for row_no, reading in zip(chunk["row_no"].to_pylist(), readings, strict=True):
-        for mention in reading.mentions:
-            place = np.searchsorted(reading.starts, mention.start)
-            near = reading.numbers[max(place - policy.window, 0) : place + policy.window]
-            around.setdefault((row_no, mention.entity), set()).update(t for n in near for t in terms[n] if t)
-    return {
-        "row_no": [row_no for row_no, _ in around],
-        "entity": [entity for _, entity in around],
-        "terms": [list(each) for each in around.values()],
-    }
+        if reading.mentions:
+            in_clear = distinct_terms(reading.numbers)
+            found["row_no"].append(row_no)
+            found["entities"].append(list({mention.entity for mention in reading.mentions}))
+            found["terms"].append(list(in_clear))
+            found["masked"].append(list(distinct_terms(reading.masked) - in_clear))
+    return found
 
 
 def _document_counts(chunk: pa.RecordBatch, policy: Policy, wanted: Sieve) -> pa.Table:
@@ -152,26 +159,55 @@ def _count_terms(batches: Iterator[pa.RecordBatch], policy: Policy, wanted: Siev
         yield from rest.to_batches()
 
 
-def _disclosures(texts: DataFrame, contexts: DataFrame, policy: Policy) -> DataFrame:
-    """The pairs of ``entity`` and ``term`` over the threshold, with ``entity_bits`` and ``revealed_bits``."""
+def _term_counts(texts: DataFrame, contents: DataFrame, policy: Policy) -> DataFrame:
+    """For every ``term`` of ``contents``, ``with_term``: how many of all texts have it outside their mentions."""
 
     def term_hashes(terms: pa.Array) -> pa.Array:
         return pa.array(hash_strings(terms))
 
-    pairs = contexts.selectExpr("entity", "explode(terms) AS term").groupBy("entity", "term")
-    pairs = materialize(pairs.agg(F.count("*").alias("both")).where(F.col("both") >= policy.min_support))
-    wanted = Sieve(pairs, F.arrow_udf(term_hashes, "long")("term"))
+    wanted = Sieve(contents.selectExpr("explode(terms) AS term").distinct(), F.arrow_udf(term_hashes, "long")("term"))
     count_terms = partial(_count_terms, policy=policy, wanted=wanted)
-    terms = texts.select("text").mapInArrow(count_terms, "term string, documents long")
-    terms = materialize(terms.groupBy("term").agg(F.sum("documents").alias("with_term")))
-    entities = materialize(contexts.groupBy("entity").agg(F.count("*").alias("with_entity")))
-    measured = (
-        pairs.join(terms, "term")
-        .join(entities, "entity")
-        .selectExpr("entity", "term", "both", "with_term", f"log2({texts.count()} / with_entity) AS entity_bits")
-        .selectExpr("entity", "term", "entity_bits", "entity_bits + log2(both / with_term) AS revealed_bits")
+    counts = texts.select("text").mapInArrow(count_terms, "term string, documents long")
+    counts = counts.union(contents.selectExpr("explode(masked) AS term", "-1L AS documents"))
+    return counts.groupBy("term").agg(F.sum("documents").alias("with_term")).where("with_term > 0")
+
+
+class _Disclosures(NamedTuple):
+    """Entities that occur in the same documents, their ``doc_set``, are given away by the same terms.
+
+    Measuring them as one spares a long list of names and addresses the pairing of each name with each address.
+    """
+
+    entities: DataFrame
+    """Each ``entity`` with its ``doc_set``."""
+    pairs: DataFrame
+    """The pairs of ``doc_set`` and ``term`` over the threshold, with ``entity_bits`` and ``revealed_bits``."""
+    occurrences: DataFrame
+    """Each of those pairs with the ``row_no`` of every document that holds it."""
+
+
+def _disclosures(texts: DataFrame, contents: DataFrame, policy: Policy) -> _Disclosures:
+    total, mentions = texts.count(), contents.selectExpr("row_no", "explode(entities) AS entity")
+    about = [F.expr("bit_xor(xxhash64(row_no)) AS doc_set"), F.expr(f"log2({total} / count(*)) AS entity_bits")]
+    entities = lookup_table(mentions.groupBy("entity").agg(*about))
+    doc_sets = mentions.join(entities, "entity").drop("entity").distinct()
+
+    # No pair is in more documents than its entity, so no term reveals more than its own bits. That rules out the
+    # commonest terms for all entities before the joins, and others for the rarer entities before the counting.
+    reach = F.expr(f"log2(try_divide({total}, with_term))") * policy.strictness + _ROUNDING
+    fewest_bits = entities.agg(F.min("entity_bits")).first()[0] or 0.0
+    terms = lookup_table(_term_counts(texts, contents, policy).where(reach >= fewest_bits))
+    used = contents.selectExpr("row_no", "explode(terms) AS term").join(terms, "term")
+    candidates = materialize(used.join(doc_sets, "row_no").where(reach >= F.col("entity_bits")))
+
+    pairs = materialize(
+        candidates.groupBy("doc_set", "term", "entity_bits", "with_term")
+        .agg(F.count("*").alias("both"))
+        .where(F.col("both") >= policy.min_support)
+        .selectExpr("doc_set", "term", "entity_bits", "entity_bits + log2(both / with_term) AS revealed_bits")
+        .where(f"revealed_bits > 0 AND revealed_bits * {policy.strictness} >= entity_bits")
     )
-    return measured.where(f"revealed_bits > 0 AND revealed_bits * {policy.strictness} >= entity_bits")
+    return _Disclosures(entities.drop("entity_bits"), pairs, candidates.join(pairs, ["doc_set", "term"], "left_semi"))
 
 
 def _replace(text: str, spans: list[tuple[str, int, int, str]]) -> str:
@@ -199,11 +235,11 @@ def _rewrite(chunk: pa.RecordBatch, policy: Policy) -> Columns:
     return {"doc_id": chunk["doc_id"], "text": rewritten, "spans": all_spans}
 
 
-def _suspects_and_contexts(texts: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
+def _suspects_and_contents(texts: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
     suspects = texts.where(policy.may_apply(F.col("text"))).withColumn("row_no", F.monotonically_increasing_id())
     suspects = materialize(suspects)
-    schema = "row_no long, entity string, terms array<string>"
-    return suspects, materialize(map_chunks(suspects, partial(_contexts, policy=policy), schema))
+    schema = "row_no long, entities array<string>, terms array<string>, masked array<string>"
+    return suspects, materialize(map_chunks(suspects, partial(_contents, policy=policy), schema))
 
 
 def disclosing_terms(
@@ -211,7 +247,8 @@ def disclosing_terms(
 ) -> DataFrame:
     """What ``sanitise`` hides and why: ``entity``, ``term``, ``entity_bits`` and ``revealed_bits``."""
     policy, texts = policy or Policy(), texts_of(docs, id_col, text_col)
-    return _disclosures(texts, _suspects_and_contexts(texts, policy)[1], policy)
+    entities, pairs, _ = _disclosures(texts, _suspects_and_contents(texts, policy)[1], policy)
+    return pairs.join(entities, "doc_set").select("entity", "term", "entity_bits", "revealed_bits")
 
 
 def sanitise(
@@ -227,13 +264,9 @@ def sanitise(
     documents like any other. An empty table gives an empty result, and other columns are ignored.
     """
     policy, texts = policy or Policy(), texts_of(docs, id_col, text_col)
-    suspects, contexts = _suspects_and_contexts(texts, policy)
-    disclosing = (
-        contexts.selectExpr("row_no", "entity", "explode(terms) AS term")
-        .join(materialize(_disclosures(texts, contexts, policy)), ["entity", "term"], "left_semi")
-        .groupBy("row_no")
-        .agg(F.collect_set("term").alias("disclosing"))
-    )
+    suspects, contents = _suspects_and_contents(texts, policy)
+    occurrences = _disclosures(texts, contents, policy).occurrences
+    disclosing = occurrences.groupBy("row_no").agg(F.collect_set("term").alias("disclosing"))
     schema = f"doc_id long, text string, spans {_SPANS}"
     rewritten = map_chunks(suspects.join(disclosing, "row_no", "left"), partial(_rewrite, policy=policy), schema)
     untouched = texts.where(~policy.may_apply(F.col("text"))).withColumn("spans", F.array().cast(_SPANS))

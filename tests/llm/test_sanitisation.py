@@ -18,7 +18,7 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-POLICY = Policy(window=3, generalisations=(taxonomy({"oboist": "musician", "drummer": "musician"}), stem(4)))
+POLICY = Policy(generalisations=(taxonomy({"oboist": "musician", "drummer": "musician"}), stem(4)))
 FILLER = "the end " * 100_000
 ROWS = [
     (1, "the oboist Quixby ada@example.com of Northam"),
@@ -85,5 +85,23 @@ def test_disclosing_terms_are_generalised_or_removed_and_other_documents_are_unc
     ]
 
 
+def _sanitised(spark, texts):
+    """The texts as they come out of a corpus in which only "the" and "end" are common."""
+    docs = documents(spark, list(enumerate([*texts, *["the end"] * 60])))
+    rows = sanitise(docs, policy=Policy(generalisations=())).orderBy("doc_id").collect()
+    return [row.text for row in rows[: len(texts)]]
+
+
+def test_a_term_is_hidden_however_far_it_is_from_the_mention(spark):
+    gap = "the end " * 20
+    texts = [f"Northam ada@example.com {gap}Quixby"] * 2 + [f"ada@example.com {gap}Northam"]
+    assert _sanitised(spark, texts) == [f" [EMAIL] {gap}"] * 2 + [f"[EMAIL] {gap}"]
+
+
+def test_words_inside_mentions_do_not_make_a_term_look_common(spark):
+    texts = ["Ada ada@example.com"] * 2 + ["the ada@example.com"] * 8
+    assert _sanitised(spark, texts) == [" [EMAIL]"] * 2 + ["the [EMAIL]"] * 8
+
+
 def test_empty_table(spark):
     assert sanitise(documents(spark, [])).collect() == []
