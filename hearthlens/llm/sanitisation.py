@@ -61,14 +61,13 @@ def taxonomy(broader: Mapping[str, str]) -> Generalisation:
 class Policy:
     """What is protected, and how strictly.
 
-    A term co-occurs with an entity anywhere in a document, outside its mentions. It takes ``min_support`` documents
-    to make a co-occurrence count. At a ``strictness`` of 1 only terms that imply the entity are hidden, at 2
+    A term co-occurs with an entity anywhere in a document, outside its mentions. Every pair is measured, even
+    one from a single document. At a ``strictness`` of 1 only terms that imply the entity are hidden, at 2
     those that reveal half its bits. ``generalisations`` go from the most specific to the broadest.
     """
 
     kinds: Sequence[EntityKind] = PERSONAL_DATA
     strictness: float = 1.25
-    min_support: int = 2
     generalisations: Sequence[Generalisation] = (stem(5), stem(3))
 
     def may_apply(self, text: Column) -> Column:
@@ -203,7 +202,6 @@ def _disclosures(texts: DataFrame, contents: DataFrame, policy: Policy) -> _Disc
     pairs = materialize(
         candidates.groupBy("doc_set", "term", "entity_bits", "with_term")
         .agg(F.count("*").alias("both"))
-        .where(F.col("both") >= policy.min_support)
         .selectExpr("doc_set", "term", "entity_bits", "entity_bits + log2(both / with_term) AS revealed_bits")
         .where(f"revealed_bits > 0 AND revealed_bits * {policy.strictness} >= entity_bits")
     )

@@ -61,8 +61,11 @@ def test_very_long_runs_are_searched_in_linear_time():
 
 def test_disclosure_is_measured_on_all_documents(spark):
     found = {row.term: row for row in disclosing_terms(documents(spark, ROWS), policy=POLICY).collect()}
-    assert set(found) == {"oboist", "oboi*", "northam", "quixby", "quix*"}
-    assert found["quixby"].entity == "email:ada@example.com"
+    assert {term: row.entity for term, row in found.items()} == {
+        **dict.fromkeys(["oboist", "oboi*", "northam", "quixby", "quix*", "é😀", "end"], "email:ada@example.com"),
+        **dict.fromkeys(["zanzo", "zanz*", "host", "host*", "is"], "ip:192.0.2.7"),
+        **dict.fromkeys(["call", "call*", "not", "home", "home*"], "card:4111111111111111"),
+    }
     assert found["quixby"].entity_bits == pytest.approx(math.log2(len(ROWS) / 2))
     assert found["quixby"].revealed_bits == pytest.approx(math.log2(2 * len(ROWS) / (2 * 3)))
 
@@ -72,16 +75,16 @@ def test_disclosing_terms_are_generalised_or_removed_and_other_documents_are_unc
     assert len(rows) == len(ROWS)
     changed = {
         1: "the <musician>  [EMAIL] of nort*",
-        2: f"é😀 nort* <musician> [EMAIL]  the. {FILLER} ",
-        3: "the Zanzo host is [IP]",
-        6: "call +[CARD], not @home",
+        2: f" nort* <musician> [EMAIL]  the. {FILLER.replace('end', '')} ",
+        3: "the    [IP]",
+        6: " +[CARD],  @",
     }
     assert {row.doc_id: row.text for row in rows} == {doc_id: text or "" for doc_id, text in ROWS} | changed
     assert all(bool(row.spans) == (row.doc_id in changed) for row in rows)
     spans = next(row.spans for row in rows if row.doc_id == 2)
     assert [(span.kind, ROWS[1][1][span.start : span.end]) for span in spans] == [
         ("email", "ADA@example.com"),
-        *(("term", word) for word in ("Northam", "oboist", "quixby", "Quixby")),
+        *(("term", word) for word in ("é😀", "Northam", "oboist", "quixby", *["end"] * 100_000, "Quixby")),
     ]
 
 
@@ -103,5 +106,14 @@ def test_words_inside_mentions_do_not_make_a_term_look_common(spark):
     assert _sanitised(spark, texts) == [" [EMAIL]"] * 2 + ["the [EMAIL]"] * 8
 
 
+def test_an_entity_of_a_single_document_is_protected(spark):
+    assert _sanitised(spark, ["the Zanzo zed@example.com end"]) == ["the  [EMAIL] end"]
+
+
+def test_a_long_list_of_names_and_addresses_loses_every_name(spark):
+    listed = "".join(f"name{number} user{number}@example.com;" for number in range(20_000))
+    assert _sanitised(spark, [listed]) == [" [EMAIL];" * 20_000]
+
+
 def test_empty_table(spark):
     assert sanitise(documents(spark, [])).collect() == []
