@@ -27,6 +27,8 @@ def validation_curve(
     """The mean held-out AUC after every tree, up to the one at which boosting stops."""
     run, curve = Boosting(data, [setting], folds, seed, trees_per_step=trees_per_step), []
     while len(curve) < rounds and not stopping_point(curve, patience):
-        stages = range(len(curve) + 1, min(len(curve) + trees_per_step, rounds) + 1)
+        # The run cannot stop sooner than this, so the trees up to there are validated together.
+        soonest = (best_candidate(curve) if curve else 0) + 1 + patience
+        stages = range(len(curve) + 1, min(max(soonest, len(curve) + trees_per_step), rounds) + 1)
         curve += compare_candidates(run.grow_to(stages[-1]).score(stages), len(stages))["auc"]
     return curve[: stopping_point(curve, patience)]

@@ -160,17 +160,20 @@ def test_boosting_is_the_same_however_rows_trees_and_nodes_are_divided(crowded,
     np.testing.assert_allclose(scores(crowded), together, rtol=1e-12)
 
 
-def test_a_level_of_boosting_takes_two_spark_jobs_for_all_fits_and_trees(spark, crowded):
+@pytest.mark.parametrize("trees", [1, 50])
+def test_a_level_of_boosting_takes_two_spark_jobs_for_all_fits_and_trees(spark, crowded, trees):
     def jobs(depth):
-        spark.sparkContext.setJobGroup(group := f"depth {depth}", "boosting")
-        Boosting(crowded, [BoostingSetting(0.01, depth, 1.0, subsample=0.5)] * 2, [FINAL, 1, 2], seed=0).grow_to(50)
+        spark.sparkContext.setJobGroup(group := f"{trees} trees of depth {depth}", "boosting")
+        settings = [BoostingSetting(0.01, depth, 1.0, subsample=0.5)] * 2
+        Boosting(crowded, settings, [FINAL, 1, 2], seed=0, trees_per_step=trees).grow_to(trees)
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
 
     assert 0 < jobs(5) - jobs(1) <= 4 * 2
 
 
-def test_with_one_tree_per_step_each_stump_is_the_best_newton_step_after_those_before_it(sample, binned):
-    run = Boosting(binned, [BoostingSetting(0.5, 1, 5.0)], [FINAL], seed=0, trees_per_step=1)
+@pytest.mark.parametrize("options", [{}, {"trees_per_step": 1}], ids=["by default", "on request"])
+def test_with_one_tree_per_step_each_stump_is_the_best_newton_step_after_those_before_it(sample, binned, options):
+    run = Boosting(binned, [BoostingSetting(0.5, 1, 5.0)], [FINAL], seed=0, **options)
     prior, *leaves = run.grow_to(3).leaf_rules(0, 3).orderBy("round", "leaf").collect()
     x, label, expected = sample.x[sample.fitted(FINAL)], sample.label[sample.fitted(FINAL)], []
     margin, sides = np.full(len(x), prior.value), [column <= value for column in x.T for value in np.unique(column)]
