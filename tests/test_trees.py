@@ -145,6 +145,18 @@ def test_no_tree_votes_on_a_row_that_it_sampled_and_every_row_is_returned(binned
     assert set(judged.id[judged.score.isna()]) == set(rows.id[is_sampled])
 
 
+def test_a_tree_learns_nothing_from_its_out_of_bag_rows(binned):
+    rows = binned.rows.toPandas()
+    unseen = rows.id[bootstrap_counts(rows.key.to_numpy(), tree_keys(5, 1)) == 0]
+    flipped = binned.rows.selectExpr("* EXCEPT (label)", f"IF(id IN {tuple(unseen)}, 1 - label, label) AS label")
+
+    def second_tree(frame):
+        subtrees = forest.grow_forest(replace(binned, rows=frame), 5, trees=2, seed=5).subtrees
+        return sorted(subtrees.where("round = 1").drop("fit").collect())
+
+    assert second_tree(flipped) == second_tree(binned.rows)
+
+
 @pytest.mark.parametrize("newton", [True, False])
 def test_boosting_is_the_same_however_rows_trees_and_nodes_are_divided(crowded, monkeypatch, newton):
     settings = [BoostingSetting(0.3, 3, 2.0, subsample=0.5, gamma=0.2), BoostingSetting(0.5, 2, 0.0)]
