@@ -1,7 +1,7 @@
 """Each operator applied, with its production settings, to the whole of a table in a folder of Parquet tables.
 
 ``documents`` has ``doc_id``, ``text`` and ``source``; ``labels`` marks some of them with ``quality`` and ``toxic``;
-``embeddings`` has ``vec_id`` and ``embedding``.
+``benchmark`` has the ``text`` that a selection aims at; ``embeddings`` has ``vec_id`` and ``embedding``.
 """
 
 import os
@@ -21,10 +21,14 @@ from hearthlens.llm.mixing import mix_sources
 from hearthlens.llm.near_duplicates import near_duplicate_components
 from hearthlens.llm.packing import pack_best_fit
 from hearthlens.llm.quality import fit_quality_rules
+from hearthlens.llm.resampling import HashedFeatures, importance_resample
 from hearthlens.llm.sanitisation import TERM, sanitise
 from hearthlens.llm.tokens import token_pieces
 from hearthlens.llm.toxicity import ToxicityModel, fit_toxicity
-from hearthlens.workspace import widen
+from hearthlens.llm.vector_search import nearest_neighbours
+from hearthlens.llm.vectors import finite_vectors
+from hearthlens.llm.whitening import fit_whitening
+from hearthlens.workspace import materialize, widen
 
 QUALITY_CUT = 0.3
 TOXICITY_CUT = 0.7
@@ -35,6 +39,14 @@ END_OF_TEXT = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
 # The notices whose exact occurrences the licence report counts and locates.
 COUNTED_PHRASES = ("mit license", "apache license", "general public license")
+RESAMPLING_FEATURES = HashedFeatures(shortest=1, longest=1, buckets=10_000)
+RESAMPLED_PERCENT = 10
+RESAMPLING_MIN_WORDS = 20
+RESAMPLING_SEED = 2024
+QUERY_ID_STEP = 20
+NEIGHBOURS = 20
+GRID_STEPS_PER_UNIT = 256
+WHITENED_COMPONENTS = 4
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -167,3 +179,54 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group vectors whose cosine is 0.9 or more, directly or through others."""
     return embedding_duplicate_components(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by how much its words resemble the benchmark's, and draw a tenth of the longer ones."""
+    docs, target = read_corpus_table(spark, data_dir, "documents"), spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    options = {"features": RESAMPLING_FEATURES, "min_words": RESAMPLING_MIN_WORDS, "seed": RESAMPLING_SEED}
+    return importance_resample(docs, target, RESAMPLED_PERCENT, **options).drop("n_words")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is a multiple of 20, the 20 others of the table with the largest inner product."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return nearest_neighbours(embeddings.where(f"vec_id % {QUERY_ID_STEP} = 0"), embeddings, NEIGHBOURS)
+
+
+def _scaled_squared_distance(fitted: DataFrame, rows: int) -> str:
+    """Expression: a whole-numbered ``vector``'s squared distance from the mean of ``fitted``, times ``rows`` squared.
+
+    That is a whole number and is computed exactly. It is null if it does not fit in 64 bits.
+    """
+    entries = fitted.selectExpr("posexplode(vector)").groupBy("pos").agg(F.expr("try_sum(try_cast(col AS long))"))
+    sums = ", ".join("NULL" if total is None else f"{total}L" for _, total in sorted(entries.collect()))
+    gap = f"(x, total) -> try_subtract(try_multiply({rows}L, try_cast(x AS long)), total)"
+    gaps = f"zip_with(vector, CAST(array({sums}) AS array<long>), {gap})"
+    return f"aggregate({gaps}, 0L, (total, gap) -> try_add(total, try_multiply(gap, gap)))"
+
+
+def whiten_on_grid(embeddings: DataFrame) -> DataFrame:
+    """Round the vectors down to steps of 1/256, fit on each distinct one, and give each row's first four components."""
+    vectors = finite_vectors(embeddings, "vec_id", "embedding")
+    rounded = f"transform(vector, entry -> double(floor({GRID_STEPS_PER_UNIT}D * entry)))"
+    filling = f"array_repeat(0D, {vectors.selectExpr('nvl(max(size(vector)), 0)').first()[0]} - size(vector))"
+    on_grid = vectors.selectExpr("vec_id", f"{rounded} || {filling} AS embedding")
+    distinct = materialize(on_grid.select("embedding").distinct())
+    model = fit_whitening(distinct, WHITENED_COMPONENTS)
+    distance = _scaled_squared_distance(distinct.toDF("vector"), model.rows)
+    whitened = model.transform(on_grid).selectExpr("vec_id", f"{distance} AS deviation", "whitened")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.rows).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(model.identity_error(distinct)).alias("identity_error"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's coordinates on the four main components, at unit variance."""
+    return whiten_on_grid(read_corpus_table(spark, data_dir, "embeddings"))

@@ -41,6 +41,12 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
     return with_clashes(small_frame(spark, rows, "doc_id long, text string").repartition(3))
 
 
+def embeddings(spark: SparkSession, rows: Iterable[tuple[int | None, list | None]], kind: str = "double") -> DataFrame:
+    """A table of ids and vectors in several partitions, with extra columns whose names invite clashes."""
+    table = small_frame(spark, rows, f"vec_id long, embedding array<{kind}>").repartition(3)
+    return with_clashes(table).withColumns({name: F.lit("other") for name in ("vector", "rank", "tile", "whitened")})
+
+
 def smallest_connected(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
     parents = {node: node for node in nodes}
 

@@ -19,6 +19,9 @@ JOBS = [
     queries.toxicity_scores,
     queries.license_report,
     queries.near_duplicate_embeddings,
+    queries.resampled_documents,
+    queries.nearest_embeddings,
+    queries.whitened_embeddings,
 ]
 
 
