@@ -64,7 +64,7 @@ class Bidiagonalisation:
         return length
 
     def products(self, rows: np.ndarray) -> np.ndarray:
-        """What some rows of X add to the sums of a step: r'r, U'r and X'r, for r = X v less its part along the last u."""
+        """What some rows of X add to a step's sums: r'r, U'r and X'r, for r = X v less its part along the last u."""
         left = np.empty((len(self.right), len(rows)))
         for step, (vector, overlaps, alpha) in enumerate(zip(self.right, self.overlaps, [*self.alphas, 1.0])):
             left[step] = (rows @ vector - overlaps @ left[:step]) / (alpha or np.inf)
@@ -112,9 +112,9 @@ def largest_singular(
 ) -> Singular:
     """The ``count`` largest singular values of X, and their right vectors, to double precision.
 
-    ``matrix`` turns a batch of ``rows`` into its rows of X, whose Frobenius norm is ``norm``. From one start, a repeated
-    singular value shows only once. Two starts therefore share every pass: they agree unless a value is repeated, and
-    otherwise the steps go on until nothing large can be missing. There are never more steps than dimensions.
+    ``matrix`` turns a batch of ``rows`` into its rows of X, whose Frobenius norm is ``norm``. From one start, a
+    repeated singular value shows only once. Two starts therefore share every pass: they agree unless a value is
+    repeated, and otherwise the steps go on until nothing large can be missing. There is at most a step per dimension.
     """
     runs = [Bidiagonalisation(dimensions, norm, random) for random in np.random.default_rng(seed).spawn(2)]
     # Rows are taken few enough at a time to stay in the processor's cache while the steps are replayed.

@@ -64,7 +64,7 @@ def test_checksums_of_very_long_strings_equal_zlibs():
     assert crc32_of_strings(pa.array(strings)).tolist() == [zlib.crc32(s.encode()) for s in strings]
 
 
-@pytest.mark.parametrize("features", [HashedFeatures(1, 1, 10_000), HashedFeatures(1, 3, 97), HashedFeatures(2, 2, 500)])
+@pytest.mark.parametrize("features", [HashedFeatures(1, 1, 10_000), HashedFeatures(1, 3, 97), HashedFeatures(2, 2, 64)])
 def test_every_column_equals_the_definition_on_odd_rows(spark, monkeypatch, features):
     monkeypatch.setattr(ordering, "SLICE_ROWS", 8)
     rng = random.Random(1)

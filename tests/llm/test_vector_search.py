@@ -29,7 +29,8 @@ def brute_force(vectors, asking, count):
 
 def search(spark, vectors, count, step=1, **options):
     table = embeddings(spark, [(vec_id, list(vector)) for vec_id, vector in vectors.items()])
-    return sorted(map(tuple, nearest_neighbours(table.where(f"vec_id % {step} = 0"), table, count, **options).collect()))
+    found = nearest_neighbours(table.where(f"vec_id % {step} = 0"), table, count, **options)
+    return sorted(map(tuple, found.collect()))
 
 
 def recall(found, expected):

@@ -50,7 +50,7 @@ def test_singular_values_and_vectors_are_exact(passes, values, most_passes):
     found = largest_singular(np.array_split(matrix, 3), np.asarray, 60, np.linalg.norm(matrix), 4, seed=0)
     np.testing.assert_allclose(found.values, [*values, 0, 0][:4], rtol=1e-12, atol=1e-13)
     np.testing.assert_allclose(found.vectors @ found.vectors.T, np.eye(4), atol=1e-13)
-    np.testing.assert_allclose(found.vectors @ matrix.T @ matrix, found.values[:, None] ** 2 * found.vectors, atol=1e-10)
+    np.testing.assert_allclose(matrix.T @ matrix @ found.vectors.T, found.values**2 * found.vectors.T, atol=1e-10)
     assert len(passes) <= most_passes
 
 
