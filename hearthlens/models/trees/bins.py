@@ -6,7 +6,7 @@ from itertools import compress
 import numpy as np
 from pyspark.sql import DataFrame, Row
 
-from hearthlens.models.dataset import ROW_COLUMNS, Dataset
+from hearthlens.models.dataset import Dataset
 from hearthlens.operators.arrays import Batch, to_matrix, with_matrix
 from hearthlens.operators.encoding import DESIGN_SCHEMA, Design
 from hearthlens.operators.quantiles import Histogram, histograms
@@ -42,7 +42,8 @@ class Bins:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Compact rows with ``codes`` in place of ``x``, and a ``key`` that seeds their random draws."""
-        return with_matrix(rows, ROW_COLUMNS, "codes", self.encode, "smallint").selectExpr("*", "xxhash64(id) AS key")
+        coded = with_matrix(rows, rows.drop("x").columns, "codes", self.encode, "smallint")
+        return coded.selectExpr("*", "xxhash64(id) AS key")
 
     def as_row(self) -> tuple:
         """The values of ``BINS_SCHEMA``."""

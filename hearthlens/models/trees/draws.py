@@ -31,7 +31,5 @@ def tree_keys(seed: int, numbers: np.ndarray | int) -> np.ndarray:
 
 
 def choose_predictors(key: np.ndarray, predictors: int, count: int) -> np.ndarray:
-    """For each key, a row of ``count`` different predictors."""
-    if count >= predictors:
-        return np.broadcast_to(np.arange(predictors), (len(key), predictors))
+    """For each key, a row of ``count`` different predictors. A shorter row is the start of a longer one."""
     return np.argsort(mix(~key[:, None], np.arange(predictors)), axis=1, kind="stable")[:, :count]

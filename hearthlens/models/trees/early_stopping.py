@@ -1,9 +1,10 @@
 """Boosting for only as long as the cross-validated AUC keeps rising."""
 
 from collections.abc import Sequence
+from itertools import compress
 
 from hearthlens.models.trees.bins import BinnedData
-from hearthlens.models.trees.boosting import Boosting, BoostingSetting
+from hearthlens.models.trees.boosting import Boosting, BoostingMethod, BoostingSetting
 from hearthlens.models.validation import best_candidate, compare_candidates
 
 Curve = list[float | None]
@@ -15,20 +16,28 @@ def stopping_point(curve: Curve, patience: int) -> int | None:
     return next(stalled, None)
 
 
-def validation_curve(
+def validation_curves(
     data: BinnedData,
-    setting: BoostingSetting,
+    settings: Sequence[BoostingSetting],
     folds: Sequence[int],
     rounds: int,
     patience: int,
     seed: int,
-    trees_per_step: int,
-) -> Curve:
-    """The mean held-out AUC after every tree, up to the one at which boosting stops."""
-    run, curve = Boosting(data, [setting], folds, seed, trees_per_step=trees_per_step), []
-    while len(curve) < rounds and not stopping_point(curve, patience):
-        # The run cannot stop sooner than this, so the trees up to there are validated together.
-        soonest = (best_candidate(curve) if curve else 0) + 1 + patience
-        stages = range(len(curve) + 1, min(max(soonest, len(curve) + trees_per_step), rounds) + 1)
-        curve += compare_candidates(run.grow_to(stages[-1]).score(stages), len(stages))["auc"]
-    return curve[: stopping_point(curve, patience)]
+    method: BoostingMethod,
+) -> list[Curve]:
+    """For each setting, the mean held-out AUC after every tree, up to the one at which its boosting stops.
+
+    All settings are fits of one run, and each leaves it with the stretch in which it stops. The areas come from the
+    running margins of the held-out rows, so no tree is applied twice.
+    """
+    run, curves = Boosting(data, settings, folds, seed, method), [[] for _ in settings]
+    running = curves
+    while running and run.rounds < rounds:
+        stages = range(run.rounds + 1, min(run.rounds + method.stretch, rounds) + 1)
+        areas = compare_candidates(run.grow_to(stages), len(stages) * len(running))["auc"]
+        for place, curve in enumerate(running):
+            curve.extend(areas[place :: len(running)])
+        goes_on = [stopping_point(curve, patience) is None for curve in running]
+        run.keep_settings(goes_on)
+        running = list(compress(running, goes_on))
+    return [curve[: stopping_point(curve, patience)] for curve in curves]

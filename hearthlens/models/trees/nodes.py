@@ -37,7 +37,7 @@ class Splits(NamedTuple):
 
 @dataclass(frozen=True)
 class GrowthRule:
-    """When a node may split. The three arrays have one entry per tree."""
+    """When a node may split. The arrays have one entry per tree."""
 
     max_depth: np.ndarray
     min_child_weight: np.ndarray
@@ -46,9 +46,8 @@ class GrowthRule:
     min_node_weight: float = 0.0
     error_share: float | None = None
     """For class labels: a node with no more than this share of its root's errors stays a leaf."""
-    tried: int | None = None
-    """How many predictors a node may split on, drawn for each tree or, if ``draw_per_node``, each node."""
-    draw_per_node: bool = False
+    tried: np.ndarray | None = None
+    """How many predictors each node of a tree draws to split on. By default it tries them all."""
 
     def score(self, sums: np.ndarray) -> np.ndarray:
         """What a split raises."""
@@ -80,22 +79,17 @@ class Nodes:
             goes_right[threshold < 0] = ~self.subsets[~threshold[threshold < 0], code[threshold < 0]]
         return self.left.take(nodes) + goes_right
 
-    def descend(self, codes: np.ndarray, starts: np.ndarray, nodes: np.ndarray, levels: int) -> np.ndarray:
-        """Move rows a number of levels down. Those that reach a leaf stay there."""
-        for _ in range(levels):
-            nodes = self.step(codes, starts, nodes)
-        return nodes
-
     def leaves(self, codes: np.ndarray, rows: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
         """The leaves that the given rows of ``codes`` reach from the given nodes."""
         reached = np.broadcast_to(nodes, rows.shape).astype(np.intp)
-        moving, starts, nodes, is_inner = np.arange(len(rows)), rows * codes.shape[1], reached, ~self.is_leaf
-        while moving.size:
-            for _ in range(3):
-                nodes = self.step(codes, starts, nodes)
-            reached[moving] = nodes
-            going = np.flatnonzero(is_inner.take(nodes))
-            moving, starts, nodes = moving.take(going), starts.take(going), nodes.take(going)
+        moving, starts, nodes = np.arange(len(rows)), rows * codes.shape[1], reached
+        while going := np.count_nonzero(is_inner := self.left.take(nodes) != nodes):
+            # Rows stay in a leaf, so setting them aside can wait until it saves more than it costs.
+            if going < 0.7 * len(nodes):
+                reached[moving], inner = nodes, np.flatnonzero(is_inner)
+                moving, starts, nodes = moving.take(inner), starts.take(inner), nodes.take(inner)
+            nodes = self.step(codes, starts, self.step(codes, starts, nodes))
+        reached[moving] = nodes
         return reached
 
     def rules(self, root: int, bins: Bins, is_leaf: np.ndarray) -> Iterator[tuple[int, str]]:
@@ -152,8 +146,10 @@ class Trees(Nodes):
         return allowed
 
     def candidates(self, nodes: np.ndarray, rule: GrowthRule, predictors: int) -> np.ndarray:
-        """The predictors that each of the nodes may split on."""
-        return choose_predictors(self.key[nodes], predictors, rule.tried or predictors)
+        """The predictors that each of the nodes draws, in order, up to the most that any of the trees tries."""
+        if rule.tried is None:
+            return np.broadcast_to(np.arange(predictors), (len(nodes), predictors))
+        return choose_predictors(self.key[nodes], predictors, rule.tried.max())
 
     def split(self, splits: Splits, rule: GrowthRule) -> np.ndarray:
         """Make those splits that gain enough, and return the new nodes, left and right child by turns."""
@@ -169,7 +165,7 @@ class Trees(Nodes):
             self.subsets = np.concatenate([earlier, splits.subsets])
 
         parents = np.repeat(nodes, 2)
-        key = mix(self.key[parents], np.arange(len(parents)) % 2) if rule.draw_per_node else self.key[parents]
+        key = self.key[parents] if rule.tried is None else mix(self.key[parents], np.arange(len(parents)) % 2)
         children = Trees._of_leaves(self.tree[parents], self.depth[parents] + 1, key, sides[made].ravel())
         children.left += first
         for name, values in children._arrays().items():

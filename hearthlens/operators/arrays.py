@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,11 @@ def flatten(batch: Batch, column: str) -> np.ndarray:
     return arrays.flatten().to_numpy(zero_copy_only=False)
 
 
+def array_lengths(batch: Batch, column: str) -> np.ndarray:
+    """The number of elements in each row of an array column."""
+    return pc.list_value_length(batch[column]).to_numpy().astype(np.intp)
+
+
 def to_matrix(batch: Batch, column: str) -> np.ndarray:
     """An array column as a matrix with one row for each row of the batch."""
     values = flatten(batch, column)

@@ -1,22 +1,23 @@
 """Choosing a model by cross-validation: among the model families, or over the caller's own predictors and grid."""
 
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from dataclasses import replace
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthlens.functions.expressions import as_columns, is_in
+from hearthlens.functions.expressions import as_columns, is_in, literals
 from hearthlens.functions.scores import classify, exact_mean
 from hearthlens.models.dataset import FINAL, ROW_COLUMNS, Dataset
 from hearthlens.models.logistic import LogisticSetting, fit_logistic
 from hearthlens.models.trees.bins import DEFAULT_BINS, BinnedData, bin_rows
-from hearthlens.models.trees.boosting import Boosting
-from hearthlens.models.trees.forest import grow_forest
+from hearthlens.models.trees.boosting import MAX_TRAINING_ROWS, Boosting
+from hearthlens.models.trees.forest import Forests, ForestSetting
 from hearthlens.models.validation import METRICS, best_by_metric, compare_candidates, fold_results
 from hearthlens.operators.columns import stack_tables
 from hearthlens.plans.bayes_models import naive_bayes_scores
-from hearthlens.plans.boosted_models import REGULARISED, REGULARISED_COLUMN_SHARE
+from hearthlens.plans.boosted_models import REGULARISED, regularised_method
 from hearthlens.plans.linear_models import CHOSEN_ELASTIC_NET
 from hearthlens.plans.model_data import DEFAULT_SEED, PREDICTORS, PredictorSet, prediction_dataset
 from hearthlens.plans.outputs import JobOutputs
@@ -43,7 +44,7 @@ def _test_classes(scores: DataFrame) -> DataFrame:
     return scores.selectExpr("id", f"nvl({classify('scores[0]', 0.5)}, 0) AS prediction")
 
 
-def _families(data: Dataset, binned: BinnedData, trees: int, seed: int) -> dict[str, Family]:
+def _families(data: Dataset, binned: BinnedData, trees: int, seed: int, max_training_rows: int) -> dict[str, Family]:
     def linear(setting: LogisticSetting, folds: Sequence[int]) -> DataFrame:
         return fit_logistic(data, [setting], folds).score(data.rows)
 
@@ -52,15 +53,18 @@ def _families(data: Dataset, binned: BinnedData, trees: int, seed: int) -> dict[
         return scored.selectExpr(*ROW_COLUMNS, "array(1 / (1 + exp(-log_odds))) AS scores")
 
     def forest(folds: Sequence[int]) -> DataFrame:
-        def votes(fold: int) -> DataFrame:
-            return grow_forest(binned, FOREST_MTRY, trees, seed, fold).votes(binned.rows.where(f"fold = {fold}"))
-
-        by_fold = concurrently(data.rows.sparkSession, *(partial(votes, fold) for fold in folds))
-        return reduce(DataFrame.union, by_fold).selectExpr(*ROW_COLUMNS, "array(score) AS scores")
+        needed = replace(binned, rows=binned.rows.where(f"fold != {FINAL} OR {is_in('fold', folds)}"))
+        votes = Forests(needed, [ForestSetting(FOREST_MTRY, fold) for fold in folds], trees, seed).out_of_bag()
+        own = f"slice(scores, int(array_position(array({literals(folds)}), fold)), 1) AS scores"
+        return votes.where(is_in("fold", folds)).selectExpr(*ROW_COLUMNS, own)
 
     def boosting(folds: Sequence[int]) -> DataFrame:
-        run = Boosting(binned, [REGULARISED], folds, seed, column_share=REGULARISED_COLUMN_SHARE)
-        return run.grow_to(trees).score([trees])
+        run = Boosting(binned, [REGULARISED], folds, seed, regularised_method(max_training_rows))
+        held_out = run.grow_to([trees])
+        if FINAL not in folds:
+            return held_out
+        scored = run.final_model().score(binned.rows.where(f"fold = {FINAL}"))
+        return scored.selectExpr(*ROW_COLUMNS, "array(score) AS scores")
 
     return {
         "boosting": boosting,
@@ -78,13 +82,15 @@ def select_best_model(
     seed: int = DEFAULT_SEED,
     trees: int = 500,
     max_bins: int = DEFAULT_BINS,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Cross-validate five model families on the same S16 rows and folds, and write the predictions of the best by F1.
 
-    Forest and boosting have ``trees`` trees, and split a number between at most ``max_bins`` bins.
+    Forest and boosting have ``trees`` trees, and split a number between at most ``max_bins`` bins. Boosting chooses
+    its splits on at most ``max_training_rows`` households.
     """
     data = prediction_dataset(spark, data_dir, "S16", seed)
-    families = _families(data, bin_rows(data, max_bins), trees, seed)
+    families = _families(data, bin_rows(data, max_bins), trees, seed, max_training_rows)
 
     def validate(family: Family) -> tuple[DataFrame, DataFrame]:
         scores = materialize(family(list(data.validation_folds)))

@@ -23,18 +23,22 @@ class JobOutputs:
         if error_type is None:
             concurrently(self._spark, *self._writes)
 
+    def path(self, name: str) -> str:
+        """Where an output goes, for one that the job writes itself because it reads it back."""
+        return f"{self._folder}/{name}"
+
     def report(self, name: str, df: DataFrame, order: Sequence[str] = ()) -> None:
         """A small CSV report."""
-        self._writes.append(partial(write_report, df, f"{self._folder}/{name}", order))
+        self._writes.append(partial(write_report, df, self.path(name), order))
 
     def table(self, name: str, df: DataFrame) -> None:
         """A Parquet table."""
-        self._writes.append(partial(write_table, df, f"{self._folder}/{name}"))
+        self._writes.append(partial(write_table, df, self.path(name)))
 
     def folder(self, name: str, save: Callable[[str], object]) -> None:
         """Anything that can store itself in a folder."""
-        self._writes.append(partial(save, f"{self._folder}/{name}"))
+        self._writes.append(partial(save, self.path(name)))
 
     def predictions(self, name: str, df: DataFrame, header: str, column: str = "prediction") -> None:
         """A CSV file of ids and predicted classes."""
-        self._writes.append(partial(write_predictions, df, f"{self._folder}/{name}", header, column))
+        self._writes.append(partial(write_predictions, df, self.path(name), header, column))

@@ -122,6 +122,23 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+class Versions:
+    """A table that is rewritten step by step in the shared folder, of which only the latest version is kept."""
+
+    def __init__(self) -> None:
+        self._latest: str | None = None
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Store ``df``, which may read the version before it, and then remove that version."""
+        spark = df.sparkSession
+        df.write.parquet(path := new_folder(spark, "version"))
+        if self._latest:
+            file_system, location = _locate(spark, self._latest)
+            file_system.delete(location, True)
+        self._latest = path
+        return spark.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let Spark drop each action's shuffle files when it ends. For actions whose plans are not run again."""
@@ -168,6 +185,11 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def arrow_schema(ddl: str) -> pa.Schema:
+    """The Arrow form of a Spark schema."""
+    return to_arrow_schema(StructType.fromDDL(ddl))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A DataFrame of model-sized rows. Going through Arrow spares it a Python job at every use."""
     struct = StructType.fromDDL(schema)

@@ -1,10 +1,12 @@
 """Small tables that tests build. All of their rows are made up."""
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from hearthlens.models.dataset import Dataset
 from hearthlens.operators.arrays import to_matrix
@@ -52,6 +54,13 @@ class Sample:
         frame = small_frame(spark, records, "id string, label int, fold int, x array<double>")
         self.data = Dataset(materialize(frame.repartition(3)), self.design, folds)
 
+    @property
+    def by_name(self) -> DataFrame:
+        """The rows with a column for each predictor that varies."""
+        return self.data.rows.selectExpr(
+            "*", "x[0] AS amount", "x[1] AS ratio", "substr('abcd', int(x[2]), 1) AS kind", "x[4] AS twice"
+        )
+
     def fitted(self, held_out: int) -> np.ndarray:
         """Which rows the fit that holds out a fold learns from."""
         return (self.fold > 0) & (self.fold != held_out)
@@ -62,6 +71,43 @@ def score_matrix(scores: DataFrame) -> np.ndarray:
     return to_matrix(scores.toArrow().sort_by("id"), "scores")
 
 
+def score_vector(scores: DataFrame) -> np.ndarray:
+    """The ``score`` of a table's rows, in id order."""
+    return scores.toArrow().sort_by("id")["score"].to_numpy()
+
+
+def jobs_of(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """The Spark jobs that an action runs."""
+    spark.sparkContext.setJobGroup(group := uuid.uuid4().hex, "counted")
+    action()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    return spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+
+
+def shuffled_bytes(spark: SparkSession, jobs: list[int]) -> int:
+    """The bytes that some finished jobs wrote to shuffles."""
+    stages = {stage for job in jobs for stage in spark.sparkContext.statusTracker().getJobInfo(job).stageIds}
+    return sum(spark._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
+@contextmanager
+def refusing_collected_trees(monkeypatch) -> Iterator[None]:
+    """Fail if, within the block, a table with the nodes of trees is collected."""
+
+    def guarded(collect):
+        def unless_trees(table, *arguments):
+            assert "left" not in table.columns
+            return collect(table, *arguments)
+
+        return unless_trees
+
+    with monkeypatch.context() as patch:
+        for name in ("collect", "toArrow", "toPandas", "toLocalIterator"):
+            patch.setattr(ClassicDataFrame, name, guarded(getattr(ClassicDataFrame, name)))
+        yield
+
+
 def pairwise_auc(label: np.ndarray, score: np.ndarray) -> float:
     """The AUC by comparing every positive row with every negative one."""
     label, score = np.asarray(label), np.asarray(score)

@@ -33,14 +33,15 @@ CUTS = {
     "closest_to_corner": "cut,sensitivity,specificity,distance",
 }
 SEGMENTS = {"segments": "leaf,rule,households,poor,poverty_rate,prediction"}
-LEAF_RULES = {"leaf_rules": "round,leaf,rule,value"}
+BOOSTED_TREES = {"leaf_rules": "round,leaf,rule,value", "model/trees": "round,predictor,threshold,left,value"}
 HELD_OUT = {"held_out": "id,fold,pobre,probability"}
 CLASSES = {"predictions": "id,pobre"}
-BOOSTING = LEAF_RULES | {"candidates": "rounds,gamma,auc", "predictions": "id,Pobre"}
+BOOSTING = BOOSTED_TREES | {"candidates": "rounds,gamma,auc", "predictions": "id,Pobre"}
 FOREST = {
     "out_of_bag_metrics": f"mtry,is_best,n,tp,fp,fn,tn,{','.join(METRICS[3:])},oob_error",
     "out_of_bag_confusion": "mtry,predicted,actual,n,share_of_actual",
-    "model/subtrees": "fit,round,depth,predictor,threshold,left,value,gains",
+    "model/crowns": "wave,tree,predictor,threshold,left,value",
+    "model/subtrees": "lot,tree,low,high,predictor,threshold,left,value",
     "predictions": "id,Pobre",
 }
 WRITTEN = {
@@ -57,7 +58,7 @@ WRITTEN = {
     tree_models.forest_wide_predictions: FOREST,
     boosted_models.boosting_full_predictions: BOOSTING,
     boosted_models.boosting_compact_predictions: BOOSTING,
-    boosted_models.gradient_boosting_grid_search: HELD_OUT | LEAF_RULES,
+    boosted_models.gradient_boosting_grid_search: HELD_OUT | BOOSTED_TREES,
     model_choice.tune_custom_model: CLASSES | COEFFICIENTS | HELD_OUT,
     model_choice.select_best_model: CLASSES
     | {"held_out": "family,id,fold,pobre,probability", "fold_metrics": f"family,fold,{','.join(METRICS)}"},

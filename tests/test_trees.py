@@ -1,21 +1,17 @@
-"""Trees against exhaustive search, and ensembles against themselves under other divisions of the work."""
+"""Single trees against exhaustive search, and the bins and draws that all tree models share."""
 
-from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from hearthlens.models.dataset import FINAL
-from hearthlens.models.trees import boosting, ensembles, forest, growth, passes
+from hearthlens.models.trees import growth
 from hearthlens.models.trees.adaboost import by_round, fit_adaboost
 from hearthlens.models.trees.bins import bin_rows
-from hearthlens.models.trees.boosting import Boosting, BoostingSetting
 from hearthlens.models.trees.cart import grow_classification_trees
 from hearthlens.models.trees.draws import bootstrap_counts, choose_predictors, tree_keys
-from hearthlens.models.trees.early_stopping import stopping_point
-from tests.builders import Sample, pairwise_auc, score_matrix
-from tests.compare import assert_same_rows
+from tests.builders import Sample
 
 
 @pytest.fixture(scope="module")
@@ -28,12 +24,6 @@ def binned(sample):
     return bin_rows(sample.data)
 
 
-@pytest.fixture(scope="module")
-def crowded(spark):
-    """A third of the rows have the same predictors."""
-    return bin_rows(Sample(spark, rows=900, copies=300).data)
-
-
 @pytest.fixture(scope="module")
 def grown(binned):
     return grow_classification_trees(binned, [FINAL, 1], max_depth=50)
@@ -56,12 +46,6 @@ def _exhaustive_leaves(x, label):
     return _exhaustive_leaves(x[best], label[best]) + _exhaustive_leaves(x[~best], label[~best])
 
 
-def _named_columns(sample):
-    return sample.data.rows.selectExpr(
-        "*", "x[0] AS amount", "x[1] AS ratio", "substr('abcd', int(x[2]), 1) AS kind", "x[4] AS twice"
-    )
-
-
 def test_tree_has_the_leaves_of_an_exhaustive_search(sample, grown):
     leaves = grown.trees.sums[grown.final_leaves(grown.trees.is_leaf)]
     expected = _exhaustive_leaves(sample.x[sample.fitted(FINAL)], sample.label[sample.fitted(FINAL)])
@@ -92,7 +76,7 @@ def test_stopping_early_for_a_complexity_loses_nothing(binned, grown, monkeypatc
 def test_rules_select_exactly_the_rows_of_their_leaves(sample, grown):
     segments = grown.segments(grown.cut_at_depth(3)).collect()
     counts = [f"array(count_if({row.rule}), count_if({row.rule} AND label = 1))" for row in segments]
-    found = _named_columns(sample).where("fold > 0").selectExpr(*counts).first()
+    found = sample.by_name.where("fold > 0").selectExpr(*counts).first()
     assert list(found) == [[row.rows, row.positives] for row in segments]
     assert len(segments) <= 8
 
@@ -115,106 +99,6 @@ def test_more_values_than_max_bins_share_bins_of_about_equal_weight(sample):
     assert sizes == pytest.approx(data.labelled_rows / 8, abs=3)
 
 
-def test_no_task_of_a_forest_grows_from_more_than_its_share_of_the_rows(crowded, monkeypatch):
-    monkeypatch.setattr(forest, "TASK_ROWS", 120)
-    grown = forest.grow_forest(crowded, 5, trees=12, seed=3, trees_per_crown=5)
-    codes = np.stack(crowded.labelled.toPandas().codes)
-    for root in range(grown.crowns):
-        leaves = grown.top.leaves(codes, np.arange(len(codes)), root)
-        assert all(len(np.unique(codes[leaves == leaf], axis=0)) < 160 for leaf in set(leaves))
-    votes, importance = grown.votes(crowded.rows).toPandas(), grown.importance()
-    shares = 12 * votes.score[votes.fold == 0]
-    assert len(votes) == 900 and np.allclose(shares, shares.round())
-    assert sum(importance.values()) == pytest.approx(1) and importance["constant"] == 0
-
-
-def test_reloaded_forest_votes_the_same_however_rows_are_shared_out(spark, sample, binned, tmp_path, monkeypatch):
-    grown = forest.grow_forest(binned, 2, trees=30, seed=1)
-    expected = grown.votes(binned.rows).toArrow()
-    grown.save(str(tmp_path))
-    loaded = forest.Forest.load(spark, str(tmp_path))
-    monkeypatch.setattr(forest, "TASK_ROWS", 25)
-    assert_same_rows(loaded.votes(loaded.bins.apply(sample.data.rows)).toArrow(), expected)
-
-
-def test_no_tree_votes_on_a_row_that_it_sampled_and_every_row_is_returned(binned):
-    rows = binned.rows.toPandas()
-    is_sampled = (rows.fold > 1) & (bootstrap_counts(rows.key.to_numpy(), tree_keys(5, 0)) > 0)
-    judged = forest.grow_forest(binned, 2, trees=1, seed=5, held_out=1).votes(binned.rows).toPandas()
-    assert len(judged) == len(rows)
-    assert set(judged.id[judged.score.isna()]) == set(rows.id[is_sampled])
-
-
-def test_a_tree_learns_nothing_from_its_out_of_bag_rows(binned):
-    rows = binned.rows.toPandas()
-    unseen = rows.id[bootstrap_counts(rows.key.to_numpy(), tree_keys(5, 1)) == 0]
-    flipped = binned.rows.selectExpr("* EXCEPT (label)", f"IF(id IN {tuple(unseen)}, 1 - label, label) AS label")
-
-    def second_tree(frame):
-        subtrees = forest.grow_forest(replace(binned, rows=frame), 5, trees=2, seed=5).subtrees
-        return sorted(subtrees.where("round = 1").drop("fit").collect())
-
-    assert second_tree(flipped) == second_tree(binned.rows)
-
-
-@pytest.mark.parametrize("newton", [True, False])
-def test_boosting_is_the_same_however_rows_trees_and_nodes_are_divided(crowded, monkeypatch, newton):
-    settings = [BoostingSetting(0.3, 3, 2.0, subsample=0.5, gamma=0.2), BoostingSetting(0.5, 2, 0.0)]
-
-    def scores(data):
-        run = Boosting(data, settings, [FINAL, 1], seed=2, newton=newton, column_share=0.7, trees_per_step=2)
-        return score_matrix(run.grow_to(4).score([1, 4]))
-
-    together = scores(replace(crowded, rows=crowded.rows.coalesce(1)))
-    monkeypatch.setattr(boosting, "WAVE_NODES", 60)
-    monkeypatch.setattr(passes, "MAX_GROUP_BINS", 1)
-    monkeypatch.setattr(ensembles, "NODES_PER_PASS", 60)
-    np.testing.assert_allclose(scores(crowded), together, rtol=1e-12)
-
-
-@pytest.mark.parametrize("trees", [1, 50])
-def test_a_level_of_boosting_takes_two_spark_jobs_for_all_fits_and_trees(spark, crowded, trees):
-    def jobs(depth):
-        spark.sparkContext.setJobGroup(group := f"{trees} trees of depth {depth}", "boosting")
-        settings = [BoostingSetting(0.01, depth, 1.0, subsample=0.5)] * 2
-        Boosting(crowded, settings, [FINAL, 1, 2], seed=0, trees_per_step=trees).grow_to(trees)
-        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
-
-    assert 0 < jobs(5) - jobs(1) <= 4 * 2
-
-
-@pytest.mark.parametrize("options", [{}, {"trees_per_step": 1}], ids=["by default", "on request"])
-def test_with_one_tree_per_step_each_stump_is_the_best_newton_step_after_those_before_it(sample, binned, options):
-    run = Boosting(binned, [BoostingSetting(0.5, 1, 5.0)], [FINAL], seed=0, **options)
-    prior, *leaves = run.grow_to(3).leaf_rules(0, 3).orderBy("round", "leaf").collect()
-    x, label, expected = sample.x[sample.fitted(FINAL)], sample.label[sample.fitted(FINAL)], []
-    margin, sides = np.full(len(x), prior.value), [column <= value for column in x.T for value in np.unique(column)]
-    for _ in range(3):
-        p = 1 / (1 + np.exp(-margin))
-        slope, curvature = label - p, p * (1 - p)
-        allowed = [(side, ~side) for side in sides if min(curvature[side].sum(), curvature[~side].sum()) >= 5]
-        for side in max(allowed, key=lambda pair: sum(slope[s].sum() ** 2 / (curvature[s].sum() + 1) for s in pair)):
-            expected.append(0.5 * slope[side].sum() / (curvature[side].sum() + 1))
-            margin[side] += expected[-1]
-    assert [leaf.value for leaf in leaves] == pytest.approx(expected, rel=1e-4)
-
-
-def test_continued_boosting_equals_one_run_and_its_rules_give_its_scores(sample, binned):
-    def start():
-        return Boosting(binned, [BoostingSetting(0.2, 2, 1.0, subsample=0.8)], [FINAL], seed=4, trees_per_step=5)
-
-    continued = start()
-    continued.grow_to(4)
-    model = continued.grow_to(12)
-    scores = score_matrix(model.score([12]))[:, 0]
-    np.testing.assert_array_equal(scores, score_matrix(start().grow_to(12).score([12]))[:, 0])
-
-    log_odds = " + ".join(f"IF({row.rule}, {row.value}D, 0)" for row in model.leaf_rules(0, 12).collect())
-    by_rules = _named_columns(sample).where("fold = 0").selectExpr("id", f"array({log_odds}) AS scores")
-    np.testing.assert_allclose(score_matrix(by_rules)[:, 0], np.log(scores / (1 - scores)))
-    assert pairwise_auc(sample.label[sample.fold == 0], scores) > 0.7
-
-
 def test_draws_have_the_intended_distributions():
     keys = np.arange(50_000)
     counts = bootstrap_counts(keys, tree_keys(1, 0))
@@ -223,10 +107,3 @@ def test_draws_have_the_intended_distributions():
     chosen = choose_predictors(tree_keys(1, keys), 7, 2)
     assert (chosen[:, 0] != chosen[:, 1]).all()
     assert np.bincount(chosen.ravel()) / chosen.size == pytest.approx([1 / 7] * 7, abs=0.005)
-
-
-@pytest.mark.parametrize(
-    "curve, expected", [([1, 2, 3], None), ([1, 2, 2, 2], 4), ([3, 1, 4, 1, 2, 9], 5), ([None, None, None], 3)]
-)
-def test_stopping_needs_a_strictly_higher_value(curve, expected):
-    assert stopping_point(curve, patience=2) == expected
