@@ -14,6 +14,7 @@ import numpy as np
 
 from hearthlens.models.trees.bins import Bins
 from hearthlens.models.trees.draws import choose_predictors, mix
+from hearthlens.operators.arrays import gather
 
 # A gain below this is rounding noise.
 _NO_GAIN = 1e-9
@@ -73,21 +74,21 @@ class Nodes:
 
     def step(self, codes: np.ndarray, starts: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """Move rows one level down. ``starts`` are their offsets in the flattened ``codes``."""
-        code, threshold = codes.take(starts + self.predictor.take(nodes)), self.threshold.take(nodes)
+        code, threshold = gather(codes, starts + gather(self.predictor, nodes)), gather(self.threshold, nodes)
         goes_right = code > threshold
         if self.subsets is not None:
             goes_right[threshold < 0] = ~self.subsets[~threshold[threshold < 0], code[threshold < 0]]
-        return self.left.take(nodes) + goes_right
+        return gather(self.left, nodes) + goes_right
 
     def leaves(self, codes: np.ndarray, rows: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
         """The leaves that the given rows of ``codes`` reach from the given nodes."""
         reached = np.broadcast_to(nodes, rows.shape).astype(np.intp)
         moving, starts, nodes = np.arange(len(rows)), rows * codes.shape[1], reached
-        while going := np.count_nonzero(is_inner := self.left.take(nodes) != nodes):
+        while going := np.count_nonzero(is_inner := gather(self.left, nodes) != nodes):
             # Rows stay in a leaf, so setting them aside can wait until it saves more than it costs.
             if going < 0.7 * len(nodes):
                 reached[moving], inner = nodes, np.flatnonzero(is_inner)
-                moving, starts, nodes = moving.take(inner), starts.take(inner), nodes.take(inner)
+                moving, starts, nodes = (gather(each, inner) for each in (moving, starts, nodes))
             nodes = self.step(codes, starts, self.step(codes, starts, nodes))
         reached[moving] = nodes
         return reached

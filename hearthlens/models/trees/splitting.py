@@ -11,6 +11,7 @@ from typing import NamedTuple
 import numpy as np
 
 from hearthlens.models.trees.nodes import GrowthRule, Splits, Trees
+from hearthlens.operators.arrays import gather
 
 # About the most histogram bins that are handled at once. A wider level is grown half by half.
 BINS_AT_ONCE = 2**18
@@ -26,7 +27,7 @@ class Draws(NamedTuple):
     def where(self, chosen: np.ndarray) -> "Draws":
         """Those that a mask marks."""
         which = np.flatnonzero(chosen)
-        return Draws(*(column.take(which) for column in self))
+        return Draws(*(gather(column, which) for column in self))
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ class SplitSearch:
         """One histogram per node, for draws whose nodes are numbered from 0."""
         sums, firsts = np.zeros(nodes * self._starts[-1], complex), draws.node * self._starts[-1]
         for predictor, start in zip(self.tried.tolist(), self._starts.tolist()):
-            np.add.at(sums[start:], firsts + self.columns[predictor].take(draws.row), draws.value)
+            np.add.at(sums[start:], firsts + gather(self.columns[predictor], draws.row), draws.value)
         return sums.reshape(nodes, -1)
 
     def _best_splits(self, trees: Trees, nodes: np.ndarray, histograms: np.ndarray) -> Splits:
@@ -85,7 +86,7 @@ class SplitSearch:
             draws = draws._replace(node=trees.step(self.codes, draws.row * len(self.widths), draws.node))
             places = np.full(len(trees.left), -1)
             places[lighter] = np.arange(len(lighter))
-            place = places.take(draws.node)
+            place = gather(places, draws.node)
             counted = self._histograms(draws._replace(node=place).where(place >= 0), len(lighter))
             light, heavy = (trees.may_split(side, self.rule) for side in (lighter, heavier))
             nodes = np.concatenate([lighter[light], heavier[heavy]])

@@ -41,7 +41,3 @@ class LoadedTrees(NamedTuple):
         roots = np.cumsum(sizes) - sizes
         predictor, left = flatten(rows, "predictor").astype(np.intp), flatten(rows, "left") + np.repeat(roots, sizes)
         return cls(roots, Nodes(predictor, flatten(rows, "threshold").astype(np.int16), left), flatten(rows, "value"))
-
-    def outputs(self, codes: np.ndarray, rows: np.ndarray, trees: np.ndarray | int) -> np.ndarray:
-        """The value that each of the rows of ``codes`` gets from its tree."""
-        return self.value.take(self.nodes.leaves(codes, rows, self.roots.take(trees)))
