@@ -118,9 +118,9 @@ def on_training_levels(households: DataFrame, levels: Levels) -> DataFrame:
     return scoring_input(keep_listed(as_levels(households, CATEGORIES), levels))
 
 
-def encode_unlabelled(rows: DataFrame, design: Design) -> DataFrame:
-    """Rows to be scored, in the form that ``Dataset`` describes."""
-    return rows.selectExpr("id", "int(NULL) AS label", f"{FINAL} AS fold", f"{design.vector} AS x")
+def encode_unlabelled(rows: DataFrame, design: Design, *others: str) -> DataFrame:
+    """Rows to be scored, in the form that ``Dataset`` describes, and any other expressions."""
+    return rows.selectExpr("id", "int(NULL) AS label", f"{FINAL} AS fold", f"{design.vector} AS x", *others)
 
 
 @dataclass(frozen=True)
