@@ -1,4 +1,4 @@
-"""What the data and the models say about poverty: its correlates, their effects, and its rate by area."""
+"""What the data and the models say about poverty: its correlates, their effects, and its rates by place."""
 
 from itertools import combinations
 
@@ -6,12 +6,18 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthlens.functions.expressions import as_columns
-from hearthlens.models.logistic import regression_table
+from hearthlens.functions.expressions import as_columns, literal, named
+from hearthlens.functions.scores import F1
+from hearthlens.models.dataset import FINAL, class_sizes
+from hearthlens.models.logistic import fit_logistic, regression_table
 from hearthlens.models.moments import correlation_matrix
+from hearthlens.models.transfer import score_unseen_groups
 from hearthlens.operators.columns import stack_tables
-from hearthlens.plans.linear_models import elastic_net_predictions
-from hearthlens.plans.model_data import DEFAULT_SEED, prepare_model_data
+from hearthlens.operators.joins import join_on_keys
+from hearthlens.operators.metrics import ranking_summary
+from hearthlens.plans.linear_models import CHOSEN_ELASTIC_NET, elastic_net_predictions
+from hearthlens.plans.model_data import DEFAULT_SEED, TEST, prepare_model_data
+from hearthlens.plans.outputs import JobOutputs
 from hearthlens.sources.schemas import LABEL
 from hearthlens.sources.tables import read_table
 from hearthlens.workspace import output_folder, small_frame
@@ -35,6 +41,38 @@ def predictor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, rows, "term_a string, term_b string, n bigint, correlation double")
 
 
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the elastic net scores each test household as it does: its log-odds, split into a part for each predictor.
+
+    ``base`` is the mean log-odds of the training rows, and ``position`` orders a household's parts by their size.
+    Households that lack a predictor are left out, and all are if the training rows lack a class.
+    """
+    data = prepare_model_data(spark, data_dir, ["S16"], unlabelled=TEST).dataset("S16")
+    base, added = fit_logistic(data, [CHOSEN_ELASTIC_NET], [FINAL]).contributions()
+    has_both_classes = all(class_sizes(data.labelled, [FINAL])[FINAL])
+    explained = data.rows.where(f"{has_both_classes} AND fold = {FINAL} AND size(array_compact(x)) = size(x)")
+    parts = (f"struct(-abs({part}) AS size, {literal(name)} AS name, {part} AS part)" for name, part in added.items())
+    totals = {"base": literal(base), "log_odds": " + ".join([literal(base), *added.values()])}
+    by_size = explained.selectExpr("id", *named(totals), f"sort_array(array({', '.join(parts)})) AS parts")
+    columns = {"predictor": "col.name", "contribution": "col.part", "position": "pos + 1"}
+    return by_size.selectExpr("*", "posexplode(parts)").selectExpr("id", *named(columns), *totals)
+
+
+def validate_unseen_provinces(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Whether the elastic net carries over to new places: each province is predicted by a fit on all the others.
+
+    A province has no predictions if the others together lack a class. Saves every held-out probability.
+    """
+    data = prepare_model_data(spark, data_dir, ["S16"]).dataset("S16")
+    provinces = read_table(spark, data_dir, "train_households").select("id", "depto")
+    scores = score_unseen_groups(data, provinces, "depto", CHOSEN_ELASTIC_NET)
+    with JobOutputs(spark, data_dir, output_dir, "unseen_provinces") as outputs:
+        outputs.table("held_out", scores.selectExpr("id", "depto", f"label AS {LABEL}", "score AS probability"))
+    rates = {"households": "count(*)", "observed_rate": "avg(label)", "expected_rate": "avg(score)"}
+    ranking = ranking_summary(scores.where("score IS NOT NULL"), ["depto"]).selectExpr("depto", "auc", f"{F1} AS f1")
+    return join_on_keys(scores.groupBy("depto").agg(*as_columns(rates)), ranking, ["depto"], "left")
+
+
 def weighted_poverty_rates(predictions: DataFrame, households: DataFrame) -> DataFrame:
     """Per ``split``, overall and by area: the observed, expected and predicted shares of people in poverty.
 
