@@ -1,4 +1,4 @@
-"""The small problem behind each step of a penalised regression."""
+"""The small problems behind each step of a penalised regression, and behind a blend of models."""
 
 import numpy as np
 
@@ -56,3 +56,28 @@ def minimise_with_lasso(curvature: np.ndarray, linear: np.ndarray, lasso: np.nda
             break
         live, curvature, linear, lasso = live[unsolved], curvature[unsolved], linear[unsolved], lasso[unsolved]
     return points
+
+
+def minimise_on_simplex(products: np.ndarray) -> np.ndarray:
+    """The weights, none negative and together 1, that minimise ``w' products w``, by the method of Wolfe (1976).
+
+    The steepest slope bounds how much lower the minimum can be, and the search ends when that is next to nothing.
+    """
+    weights = np.eye(len(products))[np.diag(products).argmin()]
+    while True:
+        slopes, before = products @ weights, weights @ products @ weights
+        if before - slopes.min() <= NO_SLOPE:
+            return weights
+        used = (weights > 0) | (np.arange(len(weights)) == slopes.argmin())
+        while True:
+            target = np.zeros_like(weights)
+            target[used] = solve(products[np.ix_(used, used)] + 1 + 1e-14 * np.eye(used.sum()), np.ones(used.sum()))
+            target /= target.sum()
+            reach = np.divide(weights, weights - target, out=np.full_like(weights, np.inf), where=target < 0)
+            if reach.min() == np.inf:
+                break
+            used[reach.argmin()] = False
+            weights = np.maximum(weights + reach.min() * (target - weights), 0) * used
+        weights = target
+        if weights @ products @ weights >= before:
+            return weights

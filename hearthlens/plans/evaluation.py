@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthlens.functions.expressions import as_columns, named
 from hearthlens.functions.scores import F1, ROWS, classify, exact_mean
-from hearthlens.operators import curves, metrics, thresholds
+from hearthlens.models.blending import fit_blend
+from hearthlens.operators import curves, metrics, runs, thresholds
 from hearthlens.operators.joins import lookup_table
+from hearthlens.plans.outputs import JobOutputs
 from hearthlens.sources.schemas import LABEL
 from hearthlens.sources.tables import read_table
 
@@ -97,3 +99,16 @@ def metrics_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = [*RUN, "dominio"]
     figures = {"n": ROWS, "poverty_rate": f"(tp + fn) / {ROWS}", "predicted_rate": f"(tp + fp) / {ROWS}", "f1": F1}
     return metrics.ranking_summary(_scores(spark, data_dir), groups).selectExpr(*groups, *named(figures), "auc")
+
+
+def compare_model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell real differences from noise: every two runs' AUC on the households they share, with a 95% interval."""
+    return runs.compare_areas(_scores(spark, data_dir))
+
+
+def blend_model_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn the weights that best combine all runs into one probability, and save every household's blend."""
+    blend = fit_blend(_scores(spark, data_dir))
+    with JobOutputs(spark, data_dir, output_dir, "blend") as outputs:
+        outputs.table("households", blend.scores.withColumnRenamed("label", LABEL))
+    return blend.weights.withColumnRenamed("rows", "households")

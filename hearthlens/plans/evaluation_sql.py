@@ -96,3 +96,25 @@ FROM model_runs LEFT JOIN ({CLASS_METRICS}) USING (run_id) GROUP BY run_id, mode
 METRICS_BY_AREA = f"""{USABLE_SCORES}
 SELECT run_id, dominio, n, positives / n AS poverty_rate, (tp + fp) / n AS predicted_rate, {_F1} AS f1, auc
 FROM {_ranked("run_id, dominio")}"""
+
+
+def _placement(score: str) -> str:
+    """A row's mid-rank among all rows, less that in its own class, counts the rows of the other class below it."""
+    pair, own = (f"(PARTITION BY run_a, run_b{extra} ORDER BY {score})" for extra in ("", ", pobre"))
+    below = f"(rank() OVER {pair} + count(*) OVER {pair} - rank() OVER {own} - count(*) OVER {own}) / 2"
+    others = "count(*) OVER (PARTITION BY run_a, run_b) - count(*) OVER (PARTITION BY run_a, run_b, pobre)"
+    return f"1 - pobre + (2 * pobre - 1) * {below} / nullif({others}, 0)"
+
+
+PAIRED_AREAS = f"""{USABLE_SCORES},
+once AS (SELECT DISTINCT id, run_id, pobre, score FROM usable),
+shared AS (
+    SELECT a.run_id AS run_a, b.run_id AS run_b, pobre, a.score AS score_a, b.score AS score_b
+    FROM once a JOIN once b USING (id, pobre) WHERE a.run_id < b.run_id),
+placed AS (SELECT run_a, run_b, pobre, {_placement("score_a")} AS a, {_placement("score_b")} AS b FROM shared)
+SELECT run_a, run_b, count(*) FILTER (pobre = 1) AS positives, count(*) FILTER (pobre = 0) AS negatives,
+       avg(a) FILTER (pobre = 1) AS auc_a, avg(b) FILTER (pobre = 1) AS auc_b,
+       sqrt(var_samp(a - b) FILTER (pobre = 1) / positives + var_samp(a - b) FILTER (pobre = 0) / negatives)
+           AS std_error,
+       auc_a - auc_b - 1.96 * std_error AS low, auc_a - auc_b + 1.96 * std_error AS high
+FROM placed GROUP BY run_a, run_b"""

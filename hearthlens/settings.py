@@ -24,5 +24,7 @@ FEATURE_DIR = Setting("spark.hearthlens.featureDir", "")
 MAX_TERMS = Setting("spark.hearthlens.maxTerms", 1_000)
 # The most category levels that a model's predictors may have together. More are an error.
 MAX_LEVELS = Setting("spark.hearthlens.maxLevels", 10_000)
+# The most model runs that are compared or blended with each other. More are an error.
+MAX_RUNS = Setting("spark.hearthlens.maxRuns", 500)
 # The passes after which a logistic fit is given up and reported as not converged.
 MAX_NEWTON_PASSES = Setting("spark.hearthlens.maxNewtonPasses", 60)
