@@ -19,6 +19,7 @@ from hearthlens.plans import (
     quality,
     reports,
     rollups,
+    stored_ensembles,
     stored_model,
     tree_models,
     workflow,
@@ -108,11 +109,15 @@ JOBS = (
     stored_model.store_elastic_net,
     stored_model.score_with_stored_model,
     stored_model.rescore_after_revisions,
+    stored_ensembles.store_ensembles,
+    stored_ensembles.score_with_stored_ensembles,
     model_choice.select_best_model,
     model_choice.tune_custom_model,
     findings.estimate_area_poverty,
     findings.logistic_coefficients,
     findings.predictor_correlations,
+    findings.explain_predictions,
+    findings.validate_unseen_provinces,
     evaluation.score_calibration,
     evaluation.class_metrics,
     evaluation.log_loss,
@@ -126,6 +131,8 @@ JOBS = (
     evaluation.apply_threshold,
     evaluation.rank_model_runs,
     evaluation.metrics_by_area,
+    evaluation.compare_model_runs,
+    evaluation.blend_model_runs,
     monitors.stream_numeric_profile,
     monitors.stream_confusion_matrix,
     household_figures.stream_household_rollup,
@@ -140,7 +147,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in JOBS:
         description = inspect.getdoc(job)
-        command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(job.__name__, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of the survey tables")
         command.add_argument("--result", help="a new folder to store the result in, instead of printing its start")
