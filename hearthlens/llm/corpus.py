@@ -10,11 +10,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from hearthlens.llm.arrays import offsets_of
-from hearthlens.workspace import materialize
+from hearthlens.workspace import arrow_schema, materialize
 
 # A task works on about this much text at a time. A longer text is a chunk of its own and is never cut.
 CHUNK_BYTES = 4 * 2**20
@@ -34,11 +32,6 @@ def identified_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return texts_of(docs, id_col, text_col).where("doc_id IS NOT NULL")
 
 
-def arrow_schema(ddl: str) -> pa.Schema:
-    """The Arrow form of a Spark schema."""
-    return to_arrow_schema(StructType.fromDDL(ddl))
-
-
 def chunks_of(batch: pa.RecordBatch, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Runs of whole rows with about ``chunk_bytes`` of ``text`` each."""
     filled = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1] // chunk_bytes

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlens.llm.arrays import offsets_of
-from hearthlens.llm.corpus import Columns, arrow_schema
+from hearthlens.llm.corpus import Columns
+from hearthlens.workspace import arrow_schema
 
 BLOCKS = "shard int, block binary"
 

@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlens.llm.arrays import offsets_of, ranges, unroll
-from hearthlens.llm.corpus import Columns, arrow_schema, bound_batches, release_memory
+from hearthlens.llm.corpus import Columns, bound_batches, release_memory
 from hearthlens.llm.dimension_scan import DimensionScan, Nearest, exact_products
 from hearthlens.llm.inverted_lists import InvertedLists, fit_centres, nearest_centre, row_slices
 from hearthlens.llm.vectors import directions_of, finite_vectors, padded_matrix
 from hearthlens.operators.arrays import run_starts, sum_batches, to_arrays
-from hearthlens.workspace import materialize, parallelism, small_frame
+from hearthlens.workspace import arrow_schema, materialize, parallelism, small_frame
 
 _NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 _CANDIDATES = "query_id long, vec_id long, score double"
