@@ -6,7 +6,6 @@ Where one window cannot settle the labels, because clean texts use the same word
 how far the other windows must bear it out.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -17,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthlens.llm.arrays import count_distinct, number_distinct, unroll
+from hearthlens.llm.arrays import unroll
 from hearthlens.llm.corpus import (
     Columns,
     bound_batches,
@@ -29,18 +28,15 @@ from hearthlens.llm.corpus import (
     release_memory,
     texts_of,
 )
+from hearthlens.llm.evidence import Evidence
 from hearthlens.llm.minhash import MinHash
 from hearthlens.llm.recurrent import Adam, Pass, Weights, initial_weights, sigmoid
-from hearthlens.llm.windows import Spellings, Windows, character_grams, split_words
-from hearthlens.llm.words import hash_strings
-from hearthlens.workspace import materialize, parallelism
+from hearthlens.llm.windows import Spellings, Windows, split_words
+from hearthlens.operators.joins import lookup_table
+from hearthlens.workspace import materialize, parallelism, short_lived_shuffles
 
 _CHUNK_BYTES = 2 * 2**20
 _SCORED_WINDOWS = 1024
-# The evidence for a word or n-gram weighs two accounts of it: that it is indifferent to the label, or that this
-# share of its documents is toxic. Beforehand, the second has these odds.
-_TOXIC_PURITY = 0.98
-_TOXIC_ODDS = 1e-4
 # Weights of a text's summary under which its worst window alone decides.
 _WORST_WINDOW_ONLY = np.array([1.0, 0.0, 0.0, 0.0])
 
@@ -50,21 +46,21 @@ class Settings:
     """The network's shape and its training.
 
     ``max_training_rows`` bounds the labelled documents that are learned from, and with them the passages that
-    are collected. The embedding table has a row for the ``vocabulary`` commonest words and n-grams of that
-    sample, and for as many of those that most suggest toxicity.
+    are collected. Every word and n-gram is hashed to one of ``buckets`` learned embeddings, whose first coordinate
+    starts from the sample's evidence for it. They learn slowly, or rare words would learn their documents by heart.
     """
 
     window: int = 32
     stride: int = 24
     embedding: int = 4
     hidden: int = 8
-    vocabulary: int = 8192
+    buckets: int = 2**16
     max_training_rows: int = 16_000
     passes: int = 2
     steps_per_pass: int = 150
     batch_windows: int = 128
     learning_rate: float = 0.02
-    embedding_rate: float = 0.002
+    embedding_rate: float = 0.0001
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -78,7 +74,7 @@ class _Reader:
     def __init__(self, texts: pa.Array, model: "ToxicityModel"):
         words = split_words(texts)
         self.numbers, vocabulary = words.vocabulary()
-        self.spellings = Spellings.of(vocabulary, model.keys)
+        self.spellings = Spellings.of(vocabulary, model.settings.buckets, lambda keys: 2 * model.evidence.chances(keys))
         self.windows = Windows(words, model.settings.window, model.settings.stride)
         self._weights = model.weights
 
@@ -114,10 +110,10 @@ class _Reader:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashed words and n-grams that the network knows, and its weights. The settings bound its size."""
+    """The evidence for the words and n-grams, and the network's weights. The settings fix its size."""
 
     settings: Settings
-    keys: np.ndarray
+    evidence: Evidence
     weights: Weights
 
     def judge(self, texts: pa.Array, by_evidence: bool = False) -> Columns:
@@ -146,7 +142,7 @@ class ToxicityModel:
         rows without an id are documents like any other. An empty table gives an empty result, and other
         columns are ignored.
         """
-        return _judged(texts_of(docs, id_col, text_col), self, "doc_id").drop("summary")
+        return _judged(texts_of(docs, id_col, text_col), self).drop("summary")
 
     def keep_clean(self, docs: DataFrame, cut: float, text_col: str = "text") -> DataFrame:
         """The rows of ``docs``, with all their columns, whose text scores under ``cut``.
@@ -168,68 +164,51 @@ class ToxicityModel:
         return docs.where(score(F.coalesce(docs[text_col], F.lit(""))) < cut)
 
 
-def _judged(texts: DataFrame, model: ToxicityModel, key: str, by_evidence: bool = False) -> DataFrame:
+def _judged(texts: DataFrame, model: ToxicityModel, by_evidence: bool = False) -> DataFrame:
+    """The verdict on each ``text``, beside the row's other columns."""
     shared: Broadcast[ToxicityModel] = texts.sparkSession.sparkContext.broadcast(model)
+    others = dict(texts.drop("text").dtypes)
 
     def judge(chunk: pa.RecordBatch) -> Columns:
-        return {key: chunk[key], **shared.value.judge(chunk["text"], by_evidence)}
+        return {name: chunk[name] for name in others} | shared.value.judge(chunk["text"], by_evidence)
 
-    schema = f"{key} long, score double, passage string, summary array<double>"
-    return map_chunks(texts.select(key, "text"), judge, schema, _CHUNK_BYTES)
+    kept = ", ".join(map(" ".join, others.items()))
+    return map_chunks(texts, judge, f"{kept}, score double, passage string, summary array<double>", _CHUNK_BYTES)
 
 
-def _without_copies(sample: DataFrame) -> DataFrame:
-    """About one of each group of near copies, whose rare words would otherwise pass for signs of its label."""
+def weigh_copies(sample: DataFrame) -> DataFrame:
+    """Every row of a bounded sample with a ``weight``: 1/k if three quarters of it recur in k texts of its label.
 
-    def sketch(chunk: pa.RecordBatch) -> Columns:
-        scheme = MinHash(coordinates=1)
-        families = scheme.signatures(scheme.shingle_sets(chunk["text"]))[:, 0]
-        return {"family": families, "label": chunk["label"], "text": chunk["text"]}
-
-    sketched = map_chunks(sample, sketch, "family long, label long, text string")
-    return sketched.groupBy("family", "label").agg(F.min("text").alias("text"))
+    The rare words of near copies would otherwise pass for signs of their label. A text's MinHash coordinates stand for
+    its shingles, and one that shares only a passage with others weighs 1.
+    """
+    scheme = MinHash()
 
+    def sketch(chunk: pa.RecordBatch) -> Columns:
+        signatures = scheme.signatures(scheme.shingle_sets(chunk["text"]))
+        return {"doc_id": chunk["doc_id"], "signature": list(signatures ^ chunk["label"].to_numpy()[:, None])}
 
-def _count_features(chunk: pa.RecordBatch) -> Columns:
-    """How many distinct words of toxic and of clean documents are or hold each word and n-gram."""
-    words = split_words(chunk["text"])
-    numbers, vocabulary = words.vocabulary()
-    present, owners = np.divmod(count_distinct(numbers * len(chunk) + words.owners)[0], len(chunk))
-    is_toxic = chunk["label"].to_numpy()[owners] == 1
-    gram_owners, grams = character_grams(vocabulary)
-    keys = np.concatenate([hash_strings(vocabulary), grams])
-    holders = np.concatenate([np.arange(len(vocabulary)), gram_owners])
-    features, positions = number_distinct(keys)
-    toxic, clean = (np.bincount(present[side], minlength=len(vocabulary))[holders] for side in (is_toxic, ~is_toxic))
-    return {"key": keys[positions], "toxic": np.bincount(features, toxic), "clean": np.bincount(features, clean)}
+    sketches = materialize(map_chunks(sample, sketch, "doc_id long, signature array<long>"))
+    entries = sketches.selectExpr("doc_id", "explode(signature) AS entry")
+    shared = entries.join(lookup_table(entries.groupBy("entry").count().where("count > 1")), "entry", "left")
+    copies = F.expr(f"percentile_disc({1 - scheme.min_percent / 100}) WITHIN GROUP (ORDER BY nvl(count, 1))")
+    return sample.join(F.broadcast(shared.groupBy("doc_id").agg((1 / copies).alias("weight"))), "doc_id")
 
 
 def _untrained(sample: DataFrame, settings: Settings, random: np.random.Generator) -> ToxicityModel:
-    """A random network, whose first embedding feature is twice the chance that the word or n-gram is itself toxic."""
-    counts = map_chunks(sample, _count_features, "key long, toxic double, clean double", _CHUNK_BYTES)
-    counts = counts.groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    counts = materialize(counts.where("toxic + clean > 1"))
-    share = counts.selectExpr("coalesce((sum(toxic) + 1) / (sum(toxic + clean) + 2), 0.5D)").first()[0]
-    for_toxic, for_clean = math.log(_TOXIC_PURITY / share), math.log((1 - _TOXIC_PURITY) / (1 - share))
-    rated = counts.withColumn("evidence", F.col("toxic") * for_toxic + F.col("clean") * for_clean)
-    telling, common = (
-        rated.orderBy(F.expr(order).desc(), "key").limit(settings.vocabulary) for order in ("evidence", "toxic + clean")
-    )
-    chosen = telling.union(common).select("key", "evidence").toArrow()
-    keys, positions = np.unique(chosen["key"].to_numpy(), return_index=True)
-    table = random.normal(0, 0.01, (settings.embedding, len(keys) + 1)).astype(np.float32)
-    table[0] = np.append(0, 2 * sigmoid(chosen["evidence"].to_numpy()[positions] + math.log(_TOXIC_ODDS)))
+    table = random.normal(0, 0.01, (settings.embedding, settings.buckets)).astype(np.float32)
     weights = initial_weights(2 * settings.embedding, settings.hidden, random)
-    weights["output"][:] = 0
-    return ToxicityModel(settings, keys, weights | {"embedding": table, "summary": _WORST_WINDOW_ONLY.copy()})
+    table[0], weights["output"][:] = 0, 0
+    weights |= {"embedding": table, "summary": _WORST_WINDOW_ONLY.copy()}
+    return ToxicityModel(settings, Evidence.of(sample), weights)
 
 
 def _worst_passages(sample: DataFrame, model: ToxicityModel, by_evidence: bool = False) -> pa.Table:
     """One passage for each document of the bounded sample, from the most to the least toxic."""
-    judged = _judged(sample, model, "label", by_evidence).where("passage IS NOT NULL")
+    judged = _judged(sample.select("label", "weight", "text"), model, by_evidence).where("passage IS NOT NULL")
     # Rounding hides the last bits of a score, which depend on the batch that it was computed in.
     passages = judged.withColumns({"score": F.round("score", 2), "draw": F.xxhash64("passage", "label")}).toArrow()
-    return passages.sort_by([("score", "descending"), ("draw", "ascending")])
+    return passages.sort_by([("score", "descending"), ("draw", "ascending"), ("weight", "ascending")])
 
 
 def _learn_windows(model: ToxicityModel, optimiser: Adam, passages: pa.Table, random: np.random.Generator) -> None:
@@ -240,11 +219,11 @@ def _learn_windows(model: ToxicityModel, optimiser: Adam, passages: pa.Table, ra
     settings = model.settings
     reader, labels = _Reader(passages["passage"].combine_chunks(), model), passages["label"].to_numpy()
     toxic, clean = np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)
-    toxic = np.repeat(toxic, np.where(passages["score"].to_numpy()[toxic] > 0.2, 100, 1))
+    odds = passages["weight"].to_numpy() * np.where((labels == 1) & (passages["score"].to_numpy() <= 0.2), 0.01, 1)
     pools = [pool for pool in (toxic, toxic, clean, clean[: len(clean) // 4]) if len(pool)]
     draw = partial(random.choice, size=settings.batch_windows // 4)
     for _ in range(settings.steps_per_pass if pools else 0):
-        chosen = np.concatenate([draw(pool) for pool in pools])
+        chosen = np.concatenate([draw(pool, p=odds[pool] / odds[pool].sum()) for pool in pools])
         optimiser.step(reader.gradients(chosen, labels[chosen], random))
 
 
@@ -254,7 +233,7 @@ def _learn_summary(model: ToxicityModel, passages: pa.Table) -> None:
     weights, optimiser = model.weights["summary"], Adam(model.weights, {"summary": 0.05})
     for _ in range(500):
         right = sigmoid(signs * (summaries @ weights))
-        pull = signs * 0.98 * right * (1 - right) / (0.01 + 0.98 * right)
+        pull = passages["weight"].to_numpy() * signs * 0.98 * right * (1 - right) / (0.01 + 0.98 * right)
         optimiser.step({"summary": weights - _WORST_WINDOW_ONLY - pull @ summaries})
 
 
@@ -268,15 +247,18 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Train on at most ``settings.max_training_rows`` whole labelled documents, drawn by id.
 
+    Every document drawn is learned from; near duplicates among them share one document's weight.
     ``labels`` has ``id_col`` and ``label_col``. Labels that are null, not 0 or 1, or of no document are
     ignored, and a repeated id counts once. Without any label, every text with words scores 0.5.
     """
     settings = settings or Settings()
     random = np.random.default_rng(settings.seed)
     texts = texts_of(docs, id_col, text_col)
-    sample = labelled_sample(texts, labels_of(labels, id_col, label_col), settings.max_training_rows, settings.seed)
-    sample = materialize(_without_copies(sample).repartition(parallelism(sample), "family"))
-    model = _untrained(sample, settings, random)
+    with short_lived_shuffles(docs.sparkSession):
+        known = labels_of(labels, id_col, label_col)
+        sample = labelled_sample(texts, known, settings.max_training_rows, settings.seed)
+        sample = materialize(weigh_copies(materialize(sample.repartition(parallelism(sample), "doc_id"))))
+        model = _untrained(sample, settings, random)
     rates = dict.fromkeys(model.weights, settings.learning_rate) | {"embedding": settings.embedding_rate}
     optimiser = Adam(model.weights, rates)
     for done in range(settings.passes):

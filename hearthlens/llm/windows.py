@@ -1,13 +1,15 @@
 """Texts as overlapping windows of words, each word seen whole and through its character n-grams."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from hearthlens.llm.arrays import mix, offsets_of, positions_in, ranges, unroll
+from hearthlens.llm.arrays import mix, offsets_of, ranges, unroll
 from hearthlens.llm.words import ALPHANUMERIC, Words, bytes_of, hash_strings, read_bytes
 
 # Lengths in bytes of the character n-grams, counting a mark at either end of the word.
@@ -29,50 +31,67 @@ def character_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(owners, fits.sum(axis=1)), mix(grams[fits]).view(np.int64)
 
 
+class Features(NamedTuple):
+    """Words or n-grams, each hashed to a column of an embedding table, with a head start on its first coordinate."""
+
+    columns: np.ndarray
+    head_starts: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "Features":
+        """Some of the features."""
+        return Features(self.columns[chosen], self.head_starts[chosen])
+
+    def values(self, table: np.ndarray, coordinate: int) -> np.ndarray:
+        """One coordinate of each feature's embedding."""
+        learned = table[coordinate].take(self.columns)
+        return learned if coordinate else learned + self.head_starts
+
+
 @dataclass(frozen=True)
 class Spellings:
-    """Distinct words as rows of an embedding table, in which row 0 stands for all that is unknown.
+    """Distinct words, of which word ``i`` has the ``grams`` from ``gram_offsets[i]`` up to ``gram_offsets[i + 1]``.
 
-    Word ``i`` is row ``word_rows[i]`` and has the n-grams ``gram_rows[gram_offsets[i] : gram_offsets[i + 1]]``,
-    the first of which is always row 0.
+    The first of them is always a blank, in column 0.
     """
 
-    word_rows: np.ndarray
+    words: Features
     gram_offsets: np.ndarray
-    gram_rows: np.ndarray
+    grams: Features
 
     @classmethod
-    def of(cls, words: pa.Array, keys: np.ndarray) -> "Spellings":
-        """Look the words and their n-grams up in ``keys``, which names the table's rows from 1."""
+    def of(cls, words: pa.Array, columns: int, head_start: Callable[[np.ndarray], np.ndarray]) -> "Spellings":
+        """Hash every word and n-gram into a table with so many ``columns``. ``head_start`` is given their keys."""
         owners, grams = character_grams(words)
-        rows = positions_in(keys, grams) + 1
-        owners, rows = owners[rows > 0], rows[rows > 0]
-        gram_rows = np.zeros(len(rows) + len(words), np.int64)
-        gram_rows[np.arange(len(rows)) + owners + 1] = rows
-        offsets = offsets_of(np.bincount(owners, minlength=len(words)) + 1)
-        return cls(positions_in(keys, hash_strings(words)) + 1, offsets, gram_rows)
+        with_blanks = np.zeros(len(grams) + len(words), np.int64)
+        with_blanks[np.arange(len(grams)) + owners + 1] = grams
+        whole, parts = (
+            Features((keys >> 32 & 2**31 - 1) * columns >> 31, head_start(keys))
+            for keys in (hash_strings(words), with_blanks)
+        )
+        return cls(whole, offsets_of(np.bincount(owners, minlength=len(words)) + 1), parts)
 
     def only(self, chosen: np.ndarray, unknown: np.ndarray) -> "Spellings":
-        """The spellings of the chosen words. Those marked ``unknown`` keep only their n-grams."""
+        """The spellings of the chosen words. Those marked ``unknown`` are blanked, and keep only their n-grams."""
         lengths = self.gram_offsets[chosen + 1] - self.gram_offsets[chosen]
-        gram_rows = self.gram_rows[ranges(self.gram_offsets[chosen], lengths)]
-        return Spellings(np.where(unknown, 0, self.word_rows[chosen]), offsets_of(lengths), gram_rows)
+        words = Features(*(values * ~unknown for values in self.words.take(chosen)))
+        return Spellings(words, offsets_of(lengths), self.grams.take(ranges(self.gram_offsets[chosen], lengths)))
 
     def embed(self, table: np.ndarray) -> np.ndarray:
         """One column per word: its own embedding above the maximum of those of its n-grams."""
-        pooled = [np.maximum.reduceat(values[self.gram_rows], self.gram_offsets[:-1]) for values in table]
-        return np.concatenate([table[:, self.word_rows], pooled])
+        coordinates, starts = range(len(table)), self.gram_offsets[:-1]
+        pooled = [np.maximum.reduceat(self.grams.values(table, coordinate), starts) for coordinate in coordinates]
+        return np.array([*(self.words.values(table, coordinate) for coordinate in coordinates), *pooled])
 
     def gradient(self, table: np.ndarray, vectors: np.ndarray, at_vectors: np.ndarray) -> np.ndarray:
         """The gradient at the table, given the ``vectors`` that ``embed`` made and the gradient at them."""
-        width, rows = table.shape
+        width, columns = table.shape
         owners, _ = unroll(np.diff(self.gram_offsets))
         found = np.empty_like(table)
-        for feature, values in enumerate(table):
-            won = np.flatnonzero(values[self.gram_rows] == vectors[width + feature][owners])
+        for coordinate in range(width):
+            won = np.flatnonzero(self.grams.values(table, coordinate) == vectors[width + coordinate][owners])
             won = won[np.diff(owners[won], prepend=-1) > 0]
-            found[feature] = np.bincount(self.word_rows, at_vectors[feature], rows)
-            found[feature] += np.bincount(self.gram_rows[won], at_vectors[width + feature], rows)
+            found[coordinate] = np.bincount(self.words.columns, at_vectors[coordinate], columns)
+            found[coordinate] += np.bincount(self.grams.columns[won], at_vectors[width + coordinate], columns)
         return found
 
 

@@ -1,14 +1,16 @@
 """The recurrent network by finite differences and held-out accuracy. The insults are invented words."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from hearthlens.llm.evidence import Evidence
 from hearthlens.llm.recurrent import Pass, initial_weights
-from hearthlens.llm.toxicity import fit_toxicity
-from hearthlens.llm.windows import Spellings, Windows, character_grams, split_words
+from hearthlens.llm.toxicity import Settings, ToxicityModel, fit_toxicity, weigh_copies
+from hearthlens.llm.windows import Spellings, Windows, split_words
 from hearthlens.llm.words import hash_strings
 from hearthlens.workspace import small_frame
 from tests.llm.corpora import documents, prose
@@ -36,10 +38,9 @@ def test_backpropagation_agrees_with_finite_differences():
 
 
 def test_gradient_reaches_word_and_character_embeddings():
-    rng, known = np.random.default_rng(0), pa.array(["grumble", "grump"])
-    keys = np.union1d(hash_strings(known), character_grams(known)[1])
-    spellings, table = Spellings.of(pa.array(["grumpy", "a", "grumble"]), keys), rng.normal(size=(2, len(keys) + 1))
-    at_vectors = rng.normal(size=(4, 3))
+    rng = np.random.default_rng(0)
+    spellings = Spellings.of(pa.array(["grumpy", "a", "grumble"]), 30, lambda keys: keys % 3 / 2)
+    table, at_vectors = rng.normal(size=(2, 30)), rng.normal(size=(4, 3))
     gradient = spellings.gradient(table, spellings.embed(table), at_vectors)
     assert_gradient(lambda: (spellings.embed(table) * at_vectors).sum(), table, gradient)
 
@@ -50,6 +51,66 @@ def test_windows_overlap_and_cover_every_word():
     assert windows.best(np.array([0.1, 0.7, 0.7, 0.0])).tolist() == [1, 3]
 
 
+def plain_window_logit(weights, vectors):
+    """One window, read a word at a time in both directions."""
+    hidden, both = weights["recurrent"].shape[-1], []
+    for direction, order in enumerate([1, -1]):
+        state, states = np.zeros(hidden), []
+        for vector in vectors[::order]:
+            fed = np.split(weights["input"][direction] @ vector + weights["gate_bias"][direction, :, 0], 3)
+            recalled = np.split(weights["recurrent"][direction] @ state, 3)
+            reset, update = (1 / (1 + np.exp(-fed[gate] - recalled[gate])) for gate in (0, 1))
+            states.append(state := (1 - update) * np.tanh(fed[2] + reset * recalled[2]) + update * state)
+        both.append(states[::order])
+    states = np.hstack(both)[np.any(vectors, axis=1)]
+    attention = np.exp(np.tanh(states @ weights["attention"].T) @ weights["query"])
+    return attention @ states @ weights["output"] / attention.sum() + weights["output_bias"][0]
+
+
+def test_scores_equal_a_plain_network_over_all_windows(spark):
+    rng, settings = np.random.default_rng(2), Settings(window=6, stride=4, buckets=64)
+    weights = {name: rng.normal(size=own.shape).astype("f") for name, own in initial_weights(8, 8, rng).items()}
+    weights |= {"embedding": rng.normal(size=(4, 64)).astype("f"), "summary": np.array([0.5, 0.7, -0.3, 0.1])}
+    model = ToxicityModel(settings, Evidence(rng.integers(256, size=2**21, dtype=np.uint8)), weights)
+    texts = [prose(random.Random(words), words).upper() for words in (1, 5, 6, 7, 10, 11, 90)]
+
+    def embed(word):
+        spelling = Spellings.of(pa.array([word]), 64, lambda keys: 2 * model.evidence.chances(keys))
+        whole, grams = (
+            weights["embedding"][:, own.columns] + np.outer([1, 0, 0, 0], own.head_starts)
+            for own in (spelling.words, spelling.grams)
+        )
+        return np.append(whole, grams.max(axis=1))
+
+    for doc_id, score, passage in model.score(documents(spark, enumerate(texts))).collect():
+        words = re.findall(r"\w+", texts[doc_id].lower())
+        windows = [words[first : first + 6] for first in [*range(0, len(words) - 6, 4), max(len(words) - 6, 0)]]
+        padded = ([*map(embed, window), *np.zeros((6 - len(window), 8))] for window in windows)
+        logits = np.array([plain_window_logit(weights, vectors) for vectors in padded])
+        summary = [logits.max(), np.log1p((1 / (1 + np.exp(-logits))).sum()), np.log1p(len(logits)), 1]
+        assert score == pytest.approx(1 / (1 + np.exp(-weights["summary"] @ summary)), abs=1e-4)
+        assert passage == " ".join(windows[logits.argmax()])
+
+
+def test_no_training_row_is_dropped_and_only_true_copies_share_their_weight(spark):
+    rng = random.Random(4)
+    footer, original = prose(rng, 40), prose(rng, 200)
+    rows = [(doc_id, 0, f"{prose(rng, 100)} {footer}") for doc_id in range(300)]
+    rows += [(300 + copy, int(copy < 4), f"{original} copy{copy}") for copy in range(5)]
+    weighed = weigh_copies(small_frame(spark, rows, "doc_id long, label int, text string"))
+    assert [row.weight for row in weighed.orderBy("doc_id").collect()] == [1] * 300 + [0.25] * 4 + [1]
+
+
+def test_evidence_is_kept_for_any_number_of_words(spark):
+    rng = random.Random(5)
+    words = [np.base_repr(number, 36).lower() for number in rng.sample(range(36**3, 36**4), 60_000)]
+    insults, others = words[:20_000], words[20_000:40_000]
+    rows = [(" ".join(insults), 1, 1.0)] * 20 + [(" ".join(others), 0, 1.0)] * 60
+    evidence = Evidence.of(small_frame(spark, rows, "text string, label int, weight double"))
+    toxic, harmless = np.split(evidence.chances(hash_strings(pa.array(words))), [len(insults)])
+    assert toxic.min() > 0.99 and (harmless > 0.5).mean() < 0.005
+
+
 def test_held_out_documents_unseen_inflections_and_the_end_of_a_long_text(spark):
     rng = random.Random(3)
 
