@@ -106,11 +106,11 @@ def exact_products(left: np.ndarray, rows: np.ndarray, right: np.ndarray, partne
 
 
 class Nearest:
-    """The best ``count`` candidates offered so far to each of some queries, the smaller id first on a tie."""
+    """For each query, the best ``count`` candidates so far that reach its floor, the smaller id first on a tie."""
 
-    def __init__(self, queries: int, count: int) -> None:
-        self.scores, self.ids = np.full((queries, count), -np.inf), np.zeros((queries, count), np.int64)
-        self.filled = np.zeros((queries, count), bool)
+    def __init__(self, floors: np.ndarray, count: int) -> None:
+        self.scores = np.repeat(floors[:, None], count, axis=1)
+        self.ids, self.filled = np.zeros(self.scores.shape, np.int64), np.zeros(self.scores.shape, bool)
 
     @property
     def bars(self) -> np.ndarray:

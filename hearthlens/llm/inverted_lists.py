@@ -95,10 +95,10 @@ class InvertedLists:
         """For each direction, all lists from the closest on."""
         return np.argsort(-_closeness(directions, self.centres), axis=1, kind="stable")
 
-    def probe(self, directions: np.ndarray, probes: int, least_rows: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a query and a list: its ``probes`` closest lists, and more until they hold ``least_rows`` rows."""
-        ranking = self.ranking(directions)
+    def is_probed(self, ranking: np.ndarray, probes: int, least_rows: int) -> np.ndarray:
+        """By query and list: whether it is among the first ``probes``, or needed after them to hold ``least_rows``."""
         rows_before = np.cumsum(self.sizes[ranking], axis=1) - self.sizes[ranking]
-        is_probed = np.empty(ranking.shape, bool)
-        np.put_along_axis(is_probed, ranking, (np.arange(len(self.sizes)) < probes) | (rows_before < least_rows), 1)
-        return np.nonzero(is_probed & (self.sizes > 0))
+        by_place = (np.arange(len(self.sizes)) < probes) | (rows_before < (least_rows if probes else 0))
+        by_list = np.empty_like(by_place)
+        np.put_along_axis(by_list, ranking, by_place, axis=1)
+        return by_list & (self.sizes > 0)

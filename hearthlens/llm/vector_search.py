@@ -23,7 +23,7 @@ from hearthlens.llm.dimension_scan import DimensionScan, Nearest, exact_products
 from hearthlens.llm.inverted_lists import InvertedLists, fit_centres, nearest_centre, row_slices
 from hearthlens.llm.vectors import directions_of, finite_vectors, padded_matrix
 from hearthlens.operators.arrays import run_starts, sum_batches, to_arrays
-from hearthlens.workspace import arrow_schema, materialize, parallelism, small_frame
+from hearthlens.workspace import arrow_schema, materialize, short_lived_shuffles, small_frame
 
 _NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 _CANDIDATES = "query_id long, vec_id long, score double"
@@ -31,6 +31,9 @@ _CANDIDATES = "query_id long, vec_id long, score double"
 # A table is dealt into at least about this many shards, however small it is.
 _LEAST_SHARDS = 12
 
+# This share of a query's lists is scanned ahead of the rest.
+_FIRST_SHARE = 1 / 8
+
 # A list is scanned this many members and queries at a time. The queries' bars rise from one step to the next.
 _MEMBERS_AT_ONCE = 256
 _QUERIES_AT_ONCE = 512
@@ -118,7 +121,8 @@ class VectorIndex:
         Copies of a vector tie, and ties go to the smaller id. Its ``count`` + 1 smallest ids therefore give every
         query the same result as all of them would, and stand for the rest.
         """
-        rows = materialize(_first_of_each(_one_per_id(rows), "vector", "vec_id", count + 1).drop("rank"))
+        with short_lived_shuffles(rows.sparkSession):
+            rows = materialize(_first_of_each(_one_per_id(rows), "vector", "vec_id", count + 1).drop("rank"))
         total, dimensions = rows.selectExpr("count(*)", "max(size(vector))").first()
         if not total:
             return None
@@ -160,12 +164,14 @@ class VectorIndex:
         needed = places[true["query_id"].to_numpy(), true["list"].to_numpy()]
         return np.cumsum(np.bincount(needed, minlength=len(lists.sizes))) / max(len(needed), 1)
 
-    def _tiled_queries(self, queries: DataFrame, probes: int) -> tuple[DataFrame, np.ndarray]:
+    def _tiled_queries(self, queries: DataFrame, probes: range) -> tuple[DataFrame, np.ndarray]:
         """Each query once per shard that it probes, with its ``tile`` and ``lists`` there; and each shard's tiles."""
         lists, count, dimensions = self.lists, self.count, self.dimensions
 
         def visits(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-            query, probed = lists.probe(directions_of(padded_matrix(batch["vector"], dimensions)), probes, count + 1)
+            ranking = lists.ranking(directions_of(padded_matrix(batch["vector"], dimensions)))
+            done, due = (lists.is_probed(ranking, upto, count + 1) for upto in (probes.start, probes.stop))
+            query, probed = np.nonzero(due & ~done)
             first, shards = lists.shards_of(probed)
             query, probed, shard = np.repeat(query, shards), np.repeat(probed, shards), ranges(first, shards)
             starts = run_starts(query, shard)
@@ -178,12 +184,12 @@ class VectorIndex:
         def route(batch: pa.RecordBatch) -> Columns:
             query, shard, probed = visits(batch)
             tile = offsets_of(tiles)[shard] + batch["draw"].to_numpy()[query] % tiles[shard]
-            return {"tile": tile, "lists": probed} | {name: batch[name].take(query) for name in ("vec_id", "vector")}
+            return {"tile": tile, "lists": probed} | {name: batch[name].take(query) for name in carried}
 
-        partners = len(lists.sizes) + lists.shards * dimensions
+        partners, carried = len(lists.sizes) + lists.shards * dimensions, ("vec_id", "floor", "vector")
         visitors = sum_batches(queries.select("vector"), [lists.shards], count_visits)
         tiles = np.ceil(visitors / (self.settings.tile_numbers // dimensions + 1)).astype(np.int64)
-        schema = f"tile long, lists array<int>, vec_id long, vector {_vector_type(queries)}"
+        schema = f"tile int, lists array<int>, vec_id long, floor double, vector {_vector_type(queries)}"
         return _map_vectors(queries.withColumn("draw", F.xxhash64("vec_id")), partners, route, schema), tiles
 
     def _tiled_members(self, tiles: np.ndarray) -> DataFrame:
@@ -197,24 +203,37 @@ class VectorIndex:
             placed = {"tile": offsets_of(tiles)[shard[row]] + copy, "list": own[row]}
             return placed | {name: batch[name].take(row) for name in ("vec_id", "vector")}
 
-        schema = f"tile long, list long, vec_id long, vector {_vector_type(self.rows)}"
+        schema = f"tile int, list long, vec_id long, vector {_vector_type(self.rows)}"
         return _map_vectors(self.rows, int(tiles.max()) * dimensions, route, schema)
 
-    def search(self, queries: DataFrame, probes: int) -> DataFrame:
-        """The best neighbours of each ``vec_id`` and ``vector`` that the scan of its ``probes`` closest lists finds."""
+    def _scan(self, queries: DataFrame, probes: range) -> DataFrame:
+        """Each tile's best candidates that reach a query's ``floor``, from the lists at these places in its ranking."""
         count, dimensions, settings, target = self.count, self.dimensions, self.settings, arrow_schema(_CANDIDATES)
         scan = DimensionScan.draw(dimensions, settings.block_dimensions, settings.significance, settings.seed)
 
-        def search_tile(asking: pa.Table, held: pa.Table) -> pa.Table:
+        def scan_tile(asking: pa.Table, held: pa.Table) -> pa.Table:
             found = _scan_tile(scan, asking, held, count, dimensions) if len(asking) and len(held) else None
             release_memory()
             return pa.Table.from_pydict(found, target) if found else target.empty_table()
 
         tiled, tiles = self._tiled_queries(queries, probes)
-        tasks = max(int(tiles.sum()), parallelism(queries))
-        asking, held = (side.repartition(tasks, "tile").groupBy("tile") for side in (tiled, self._tiled_members(tiles)))
-        candidates = asking.cogroup(held).applyInArrow(search_tile, _CANDIDATES)
-        return _best(candidates, count).select("query_id", "rank", "vec_id", "score")
+        sides = tiled, self._tiled_members(tiles)
+        asking, held = (side.repartitionById(max(int(tiles.sum()), 1), "tile").groupBy("tile") for side in sides)
+        return asking.cogroup(held).applyInArrow(scan_tile, _CANDIDATES)
+
+    def search(self, queries: DataFrame, probes: int) -> DataFrame:
+        """The best neighbours of each ``vec_id`` and ``vector`` that the scan of its ``probes`` closest lists finds.
+
+        The very closest lists are scanned first. The worst neighbour kept from them is a floor for all the others, so
+        their candidates are abandoned early and few leave their tiles.
+        """
+        closest, no_floor = math.ceil(probes * _FIRST_SHARE), F.lit(-math.inf)
+        with short_lived_shuffles(queries.sparkSession):
+            first = materialize(_best(self._scan(queries.withColumn("floor", no_floor), range(closest)), self.count))
+        floors = first.where(f"rank = {self.count}").selectExpr("query_id AS vec_id", "score AS floor")
+        raised = materialize(queries.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", no_floor)))
+        candidates = first.drop("rank").union(self._scan(raised, range(closest, probes)))
+        return _best(candidates, self.count).select("query_id", "rank", "vec_id", "score")
 
 
 def _scan_tile(scan: DimensionScan, asking: pa.Table, held: pa.Table, count: int, dimensions: int) -> Columns:
@@ -225,7 +244,7 @@ def _scan_tile(scan: DimensionScan, asking: pa.Table, held: pa.Table, count: int
     )
     wanted = asking["lists"].combine_chunks()
     visitor, visited = np.asarray(pc.list_parent_indices(wanted)), np.asarray(wanted.flatten())
-    own, nearest = held["list"].to_numpy(), Nearest(len(asking), count)
+    own, nearest = held["list"].to_numpy(), Nearest(asking["floor"].to_numpy(), count)
     starts = np.flatnonzero(unroll(np.bincount(own))[1] % _MEMBERS_AT_ONCE == 0)
     for first, last in pairwise([*starts, len(own)]):
         listed, visitors = members.take(slice(first, last)), visitor[visited == own[first]]
