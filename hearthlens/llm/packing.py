@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hearthlens.llm.arrays import offsets_of
 from hearthlens.llm.corpus import release_finished_steps
-from hearthlens.workspace import materialize
+from hearthlens.workspace import materialize, new_folder
 
 # About how many pieces and gaps one task of a superstep sorts.
 RANGE_ROWS = 2**18
@@ -93,7 +93,8 @@ def _sweep(events: DataFrame, ranges: int) -> DataFrame:
     twice for each size, which bounds the groups.
     """
     order = [F.col("size").desc(), F.col("is_piece"), F.col("id")]
-    stacked = _with_totals(events.repartitionByRange(ranges, *order), order, ["size", "is_piece"], "IF(is_piece, -1, 1)")
+    ranged = events.repartitionByRange(ranges, *order)
+    stacked = _with_totals(ranged, order, ["size", "is_piece"], "IF(is_piece, -1, 1)")
     previous = "lag(IF(is_piece, NULL, id)) OVER (PARTITION BY total - int(is_piece) ORDER BY size DESC, is_piece)"
     return stacked.selectExpr(*_STATE, f"{previous} AS sequence_id").where("is_piece")
 
@@ -149,9 +150,29 @@ def pack_best_fit(
     return ranked.join(reduce(DataFrame.union, placements), "id", "left").select("piece.*", "sequence_id", "offset")
 
 
+def pack_bulky(pieces: DataFrame, capacity: int, order_cols: list[str], length_col: str = "length") -> DataFrame:
+    """``pack_best_fit``, with the same handling of odd rows, for pieces that carry much data such as their token ids.
+
+    The pieces wait in a compressed table while only their lengths are packed, so the data is shuffled only once.
+    """
+    given, folder = pieces.drop("sequence_id", "offset"), new_folder(pieces.sparkSession, "pieces")
+    light = [F.struct(*order_cols).alias("key"), given[length_col].alias("length")]
+    boxed = given.select(F.monotonically_increasing_id().alias("row"), *light, F.struct("*").alias("data"))
+    boxed.write.parquet(folder, compression="zstd")
+    stored = pieces.sparkSession.read.parquet(folder)
+    places = pack_best_fit(stored.drop("data"), capacity, ["key"]).select("row", "sequence_id", "offset")
+    return stored.join(places.hint("shuffle_hash"), "row").select("data.*", "sequence_id", "offset")
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id`` of packed token pieces: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
-    parts = packed.groupBy("sequence_id").agg(F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS parts"))
+    """One row per ``sequence_id`` of packed token pieces: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``.
+
+    The capacity bounds a group. Pieces without a sequence are left out, those without an id have null in ``doc_ids``,
+    and copies of a document each keep their own place. An empty table gives an empty result, and other columns are
+    ignored.
+    """
+    placed = packed.where("sequence_id IS NOT NULL")
+    parts = placed.groupBy("sequence_id").agg(F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS parts"))
     return parts.selectExpr(
         "sequence_id",
         "aggregate(parts.ids, binary(''), (joined, ids) -> concat(joined, ids)) AS ids",

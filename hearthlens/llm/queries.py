@@ -19,7 +19,7 @@ from hearthlens.llm.language_model import KatzModel
 from hearthlens.llm.licenses import find_notices
 from hearthlens.llm.mixing import mix_sources
 from hearthlens.llm.near_duplicates import near_duplicate_components
-from hearthlens.llm.packing import pack_best_fit
+from hearthlens.llm.packing import pack_best_fit, pack_bulky
 from hearthlens.llm.quality import fit_quality_rules
 from hearthlens.llm.resampling import HashedFeatures, importance_resample
 from hearthlens.llm.sanitisation import TERM, sanitise
@@ -37,6 +37,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
+PIECE_ORDER = ["doc_id", "piece", "ids_crc32"]
 # The notices whose exact occurrences the licence report counts and locates.
 COUNTED_PHRASES = ("mit license", "apache license", "general public license")
 RESAMPLING_FEATURES = HashedFeatures(shortest=1, longest=1, buckets=10_000)
@@ -163,17 +164,20 @@ def language_model_scores(spark: SparkSession, data_dir: str, order: int = LANGU
     )
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place and checksum of every piece of ``docs``. The tokenizers' folder defaults to ``TOKENIZER_DIR``."""
+def _checked_pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_TEXT)
-    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_best_fit(checked, SEQUENCE_TOKENS, ["doc_id", "piece", "ids_crc32"])
+    return token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_TEXT).withColumn("ids_crc32", F.crc32("ids"))
+
+
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids, checksum and place of every piece of ``docs``. The tokenizers default to ``TOKENIZER_DIR``."""
+    return pack_bulky(_checked_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS, PIECE_ORDER)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Tokenise all documents and pack them into few sequences of at most 2,048 tokens."""
-    return pack_documents(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    """Tokenise all documents, and give the place and checksum of each piece in few sequences of 2,048 tokens."""
+    pieces = _checked_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    return pack_best_fit(pieces.drop("ids"), SEQUENCE_TOKENS, PIECE_ORDER)
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

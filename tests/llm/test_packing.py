@@ -105,4 +105,5 @@ def test_lower_bound_counts_volume_and_number():
 
 
 def test_empty_table(spark):
-    assert pack_best_fit(token_pieces(documents(spark, []), tokenizer_path(), 8, 0), 8, ["doc_id"]).collect() == []
+    packed = pack_best_fit(token_pieces(documents(spark, []), tokenizer_path(), 8, 0), 8, ["doc_id"])
+    assert packed.collect() == assemble_sequences(packed).collect() == []

@@ -1,18 +1,23 @@
 """The ready-made queries and the pipeline on the sample tables."""
 
 import hashlib
+import os
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import partial
+from itertools import cycle
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from hearthlens.llm import queries, queries_sql
 from hearthlens.llm.entities import find_mentions
 from tests.compare import assert_matches_sql
-from tests.llm.corpora import ascii_lower
+from tests.llm.corpora import ascii_lower, words_of
 
 
 def column_by_id(data_dir, table, column):
@@ -61,14 +66,74 @@ def test_classifiers_are_right_on_held_out_labels(spark, medium_dir, query, labe
     assert sum(outcomes) >= 0.95 * len(outcomes) > 0
 
 
-def test_every_stage_of_the_pipeline_takes_effect(spark, medium_dir, tmp_path):
-    packed = corpus_pipeline.run(spark, medium_dir, str(tmp_path)).collect()
+def test_source_targets_follow_the_weights_up_to_three_times_their_size(spark, medium_dir):
+    texts, sources = (column_by_id(medium_dir, "documents", name) for name in ("text", "source"))
+    sizes = Counter()
+    for doc_id, text in texts.items():
+        sizes[sources[doc_id]] += len(words_of(text))
+    weights = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), cycle([5, 2, 1])))
+    low, high = 0, sizes.total()
+    for _ in range(80):
+        targets = {source: min(weight * (low + high) / 2, 3 * sizes[source]) for source, weight in weights.items()}
+        low, high = ((low + high) / 2, high) if sum(targets.values()) < sizes.total() else (low, (low + high) / 2)
+    for row in queries.source_mix(spark, medium_dir).collect():
+        source = sources[row.doc_id]
+        assert row[1:4] == pytest.approx((len(words_of(texts[row.doc_id])), sizes[source], targets[source]))
+
+
+def test_language_model_learns_from_six_sevenths_of_the_documents(spark, small_dir):
+    tokens = {key: len(words_of(text)) + 1 for key, text in column_by_id(small_dir, "documents", "text").items()}
+    held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in tokens}
+    learned = sum(count for doc_id, count in tokens.items() if not held_out[doc_id])
+    rows = queries.language_model_scores(spark, small_dir).select("doc_id", "held_out", "n_tokens", "train_tokens")
+    assert set(map(tuple, rows.collect())) == {(key, held_out[key], count, learned) for key, count in tokens.items()}
+
+
+@pytest.fixture(scope="module")
+def resumed(spark, medium_dir, tmp_path_factory):
+    """The pipeline's folder, its pieces and the stages run, when writing the mix fails once and it is started again."""
+    folder, started = tmp_path_factory.mktemp("pipeline"), []
+
+    def watched(name, stage, *arguments):
+        started.append(name)
+        is_failing = name == "mixing" and started.count(name) == 1
+        return arguments[1].selectExpr("string(raise_error('made-up failure'))") if is_failing else stage(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        stages = [(name, partial(watched, name, stage)) for name, stage in corpus_pipeline.STAGES]
+        patch.setattr(corpus_pipeline, "STAGES", stages)
+        with pytest.raises(Exception, match="made-up failure"):
+            corpus_pipeline.run(spark, medium_dir, str(folder))
+        return folder, corpus_pipeline.run(spark, medium_dir, str(folder)).collect(), started
+
+
+def test_pipeline_resumes_at_the_stage_that_failed_unless_the_inputs_differ(spark, small_dir, resumed):
+    folder, _, started = resumed
+    assert started == ["toxicity", "exact_dedup", "near_dedup", "mixing", "mixing", "packing"]
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, small_dir, str(folder))
+
+
+def test_pipeline_writes_the_tokens_of_whole_sequences(medium_dir, resumed):
+    folder, pieces, _ = resumed
+    texts, sequences = column_by_id(medium_dir, "documents", "text"), defaultdict(bytes)
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{queries.TOKENIZER_FILE}")
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        ids = [*tokenizer.encode(texts[piece.doc_id], add_special_tokens=False).ids, 0][piece.start :][:2048]
+        assert piece.ids_crc32 == zlib.crc32(encoded := np.array(ids, "<u4").tobytes())
+        sequences[piece.sequence_id] += encoded
+    written = pq.read_table(folder / "sequences").to_pydict()
+    assert dict(zip(written["sequence_id"], written["ids"], strict=True)) == sequences
+
+
+def test_every_stage_of_the_pipeline_takes_effect(spark, medium_dir, resumed):
+    folder, packed, _ = resumed
     raw = pq.read_table(f"{medium_dir}/documents.parquet")
-    stages = [pq.read_table(tmp_path / name) for name, _ in corpus_pipeline.STAGES[:-1]]
+    stages = [pq.read_table(max(folder.glob(f"{name}*"))) for name, _ in corpus_pipeline.STAGES[:-1]]
     everything, harmless, distinct, dissimilar, mixed = (Counter(t["doc_id"].to_pylist()) for t in (raw, *stages))
     assert all(stage.column_names == raw.column_names for stage in stages)
     assert everything > harmless > distinct > dissimilar and dissimilar.keys() > mixed.keys()
     assert len(set(stages[1]["text"].to_pylist())) == len(distinct)
-    counts = queries.mix_by_words(spark.read.parquet(str(tmp_path / "near_dedup"))).where("copies > 0")
+    counts = queries.mix_by_words(spark.read.parquet(str(folder / "near_dedup"))).where("copies > 0")
     assert mixed == dict(counts.select("doc_id", "copies").collect()) and 1 < max(mixed.values()) <= 3
     assert Counter(row.doc_id for row in packed if row.piece == 0) == mixed
