@@ -5,14 +5,18 @@ of any length whole, and turns an empty table into an empty one. All but the las
 given, whatever its name and its nulls.
 """
 
+from collections.abc import Callable
+from functools import partial
+from itertools import chain, count
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearthlens.llm.exact_duplicates import exact_duplicate_groups
 from hearthlens.llm.near_duplicates import near_duplicate_components
+from hearthlens.llm.packing import assemble_sequences
 from hearthlens.llm.queries import TOXICITY_CUT, mix_by_words, pack_documents, read_corpus_table, toxicity_model
 from hearthlens.llm.selection import keep_documents, repeat_documents
-from hearthlens.workspace import new_folder
+from hearthlens.workspace import fingerprint, is_committed, new_folder, path_exists, small_frame
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +53,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every copy, with its sequence and its place there.
+    """Every piece of every copy, with its token ids, its sequence and its place there.
 
     A null or empty text is one piece that holds the end id. Repeated rows and rows without an id are all packed.
     """
@@ -65,14 +69,31 @@ STAGES = [
 ]
 
 
+def _once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``, made only if no earlier run finished it.
+
+    What a failed write left behind is neither read nor removed. The next attempt goes to ``path.2``, and so on.
+    """
+    attempts = chain([path], (f"{path}.{number}" for number in count(2)))
+    path = next(attempt for attempt in attempts if is_committed(spark, attempt) or not path_exists(spark, attempt))
+    if not is_committed(spark, path):
+        make().write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, each reading the Parquet that the one before it wrote.
+    """Apply the stages to ``documents``, each reading the Parquet that the one before it wrote, and return the pieces.
 
-    The stages' folders go under ``output_dir``, which must not hold them yet, or else in the shared folder.
+    The stages' folders go under ``output_dir``, or else in the shared folder, followed by ``sequences``: the token ids
+    of each whole training sequence. A second run into the same folder resumes after the last stage that finished. It
+    refuses to if the input tables have changed.
     """
     folder = output_dir or new_folder(spark, "corpus")
+    inputs = fingerprint(spark, [f"{sf_dir}/{name}.parquet" for name in ("documents", "labels")])
+    if _once(spark, f"{folder}/inputs", lambda: small_frame(spark, [[inputs]], "files string")).first().files != inputs:
+        raise FileExistsError(f"{folder} holds the stages of other inputs.")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        docs = _once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
+    _once(spark, f"{folder}/sequences", partial(assemble_sequences, docs))
     return docs
