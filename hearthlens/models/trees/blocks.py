@@ -123,11 +123,10 @@ class Blocks:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Blocks":
-        """Pack binned rows where they lie. Blocks are numbered across the partitions first, which leaves few gaps."""
-        partition, index = "spark_partition_id()", f"monotonically_increasing_id() % {2**33}"
+        """Pack binned rows where they lie."""
         others = f"others array<{rows.drop('key', 'codes').schema.simpleString()}>"
         packed = rows.mapInArrow(_pack, PACKET_SCHEMA.replace("block long", others))
-        return cls(materialize(packed.selectExpr(f"{index} * {rows.rdd.getNumPartitions()} + {partition} block", "*")))
+        return cls(materialize(packed.selectExpr("monotonically_increasing_id() AS block", "*")))
 
     @property
     def packets(self) -> DataFrame:
@@ -143,7 +142,9 @@ class Blocks:
         """
         (rows,) = self.table.selectExpr("nvl(sum(size(place)), 0)").first()
         shares = max(-(-parallelism(trees) // lots), -(-rows // TASK_ROWS))
-        share, last = f"int(block % {shares})", lots * shares - 1
+        # Counting the blocks across the partitions first leaves few gaps, which makes the shares even.
+        number = f"block % {2**33} * {self.table.rdd.getNumPartitions()} + shiftright(block, 33)"
+        share, last = f"int(({number}) % {shares})", lots * shares - 1
         packets = self.packets.withColumn("tile", F.expr(f"explode(sequence({share}, {last}, {shares}))"))
         copies = trees.withColumn("tile", F.expr(f"explode(sequence(lot * {shares}, (lot + 1) * {shares} - 1))"))
         return judge_tiles(packets, copies, lots * shares, judge, schema)

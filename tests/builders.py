@@ -1,8 +1,10 @@
 """Small tables that tests build. All of their rows are made up."""
 
+import fnmatch
+import os
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -85,10 +87,15 @@ def jobs_of(spark: SparkSession, action: Callable[[], object]) -> list[int]:
     return spark.sparkContext.statusTracker().getJobIdsForGroup(group)
 
 
-def shuffled_bytes(spark: SparkSession, jobs: list[int]) -> int:
-    """The bytes that some finished jobs wrote to shuffles."""
-    stages = {stage for job in jobs for stage in spark.sparkContext.statusTracker().getJobInfo(job).stageIds}
-    return sum(spark._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+def shuffle_files(spark: SparkSession) -> dict[str, int]:
+    """The size of each shuffle file that the local session holds."""
+    files = spark._jsc.sc().env().blockManager().diskBlockManager().getAllFiles().mkString("\n").splitlines()
+    sizes = {}
+    for path in fnmatch.filter(files, "*shuffle_*.data"):
+        # Spark removes the files of finished jobs at any time.
+        with suppress(FileNotFoundError):
+            sizes[path] = os.path.getsize(path)
+    return sizes
 
 
 @contextmanager

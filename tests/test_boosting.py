@@ -11,6 +11,8 @@ from hearthlens.models.trees.bins import bin_rows
 from hearthlens.models.trees.boosting import Boosting, BoostingMethod, BoostingSetting
 from hearthlens.models.trees.early_stopping import stopping_point, validation_curves
 from hearthlens.models.trees.ensembles import BoostedTrees
+from hearthlens.models.trees.nodes import GrowthRule
+from hearthlens.models.trees.row_sets import RowSets
 from tests import plain_trees
 from tests.builders import Sample, jobs_of, pairwise_auc, refusing_collected_trees, score_matrix, score_vector
 
@@ -92,7 +94,7 @@ def test_a_fit_is_the_same_however_rows_fits_and_nodes_are_divided(binned, monke
 
 def test_a_wide_level_grown_in_halves_gives_the_same_trees(binned, table, monkeypatch):
     def leaf_sums():
-        rule = boosting.GrowthRule(np.array([9, 3]), np.ones(2), np.zeros(2))
+        rule = GrowthRule(np.array([9, 3]), np.ones(2), np.zeros(2))
         tree, row = np.divmod(np.arange(2 * len(table.codes)), len(table.codes))
         search = splitting.SplitSearch(table.codes, table.codes.T, binned.bins.widths, np.arange(5), rule)
         trees = search.grow(splitting.Draws(tree, row, 1 + 1j * table.label[row]))
@@ -103,6 +105,17 @@ def test_a_wide_level_grown_in_halves_gives_the_same_trees(binned, table, monkey
     np.testing.assert_array_equal(leaf_sums(), whole)
 
 
+@pytest.mark.parametrize("rows", [1, 63, 64, 65, 3000])
+def test_sets_of_rows_reach_the_leaves_that_single_rows_do(rows):
+    random, widths = np.random.default_rng(0), np.array([2, 300, 7])
+    codes, (tree, row) = random.integers(widths, size=(3000, 3), dtype=np.int16), np.divmod(np.arange(9000), 3000)
+    rule = GrowthRule(np.array([0, 3, 40]), np.ones(3), np.zeros(3))
+    draws = splitting.Draws(tree, row, 1 + 1j * random.integers(2, size=9000))
+    trees = splitting.SplitSearch(codes, codes.T, widths, np.arange(3), rule).grow(draws)
+    expected = trees.leaves(codes, row, tree).reshape(3, -1)[:, :rows]
+    np.testing.assert_array_equal(RowSets(codes[:rows], widths).leaves(trees, np.arange(3)), expected)
+
+
 def test_spark_jobs_grow_neither_with_depth_nor_with_fits_nor_with_the_rounds_of_a_stretch(spark, binned):
     def jobs(depth, settings, rounds):
         run = Boosting(binned, [BoostingSetting(0.01, depth, 0.5, subsample=0.5)] * settings, [FINAL, *FOLDS], seed=0)

@@ -6,7 +6,12 @@ from contextlib import contextmanager
 
 import pytest
 
+from hearthlens.models.trees.bins import bin_rows
+from hearthlens.models.trees.boosting import Boosting, BoostingMethod, BoostingSetting
+from hearthlens.models.trees.forest import Forests, ForestSetting
 from hearthlens.plans import evaluation, matrices, preparation
+from hearthlens.plans.linear_models import one_score
+from tests.builders import Sample
 from tests.compare import assert_same_rows
 
 # One fewer than the failed attempts after which Spark gives a stage up.
@@ -34,7 +39,20 @@ def losing_executors(spark, seconds):
         thread.join()
 
 
-@pytest.mark.parametrize("job", [evaluation.roc_curve, preparation.prepare_train_features, matrices.smote_balance])
+def boosted_scores(spark, _):
+    method = BoostingMethod(max_training_rows=200, stretch=5)
+    run = Boosting(bin_rows(Sample(spark).data), [BoostingSetting(0.05, 3, 1.0)], [1, 2, 3], 0, method)
+    return one_score(run.grow_to([10]))
+
+
+def forest_votes(spark, _):
+    return one_score(Forests(bin_rows(Sample(spark).data), [ForestSetting(5)], 8, 0, subtree_rows=300).out_of_bag())
+
+
+@pytest.mark.parametrize(
+    "job",
+    [evaluation.roc_curve, preparation.prepare_train_features, matrices.smote_balance, boosted_scores, forest_votes],
+)
 def test_job_survives_lost_shuffles_and_caches(spark, small_dir, job):
     start = time.monotonic()
     expected = job(spark, small_dir).toArrow()
