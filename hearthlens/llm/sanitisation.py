@@ -7,7 +7,7 @@ or removed if there is none. Each probability is a share of all documents.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -29,6 +29,13 @@ from hearthlens.workspace import materialize
 # The kind of the spans that co-occurrence adds.
 TERM = "term"
 
+# About the most pairs of one document's entities and terms that one task forms.
+TILE_PAIRS = 1_000_000
+
+# The largest table of entities or open terms that is broadcast, and what a row takes beside its text.
+MAX_BROADCAST_BYTES = 32 * 2**20
+_ROW_BYTES = 64
+
 # A task hands its counts over when it has this many terms.
 _HELD_TERMS = 500_000
 
@@ -74,6 +81,14 @@ class Policy:
         """False only for texts that mention no entity."""
         return text.rlike("|".join(f"(?:{kind.hint})" for kind in self.kinds))
 
+    def is_disclosed(self, entity_bits: str, revealed_bits: str) -> Column:
+        """Whether revealing so many of an entity's bits is too much."""
+        return F.expr(f"{revealed_bits} > 0 AND ({revealed_bits}) * {self.strictness} >= {entity_bits}")
+
+    def reach(self, documents: int) -> Column:
+        """The most bits of an entity that a term can give away, since no term reveals more than its own bits."""
+        return F.expr(f"log2(try_divide({documents}, with_term))") * self.strictness + _ROUNDING
+
     def terms_of(self, texts: pa.Array) -> tuple[Words, np.ndarray, list[pa.Array]]:
         """The words, their numbers, and by number the word itself and then each of its generalisations."""
         words = Words.of(pc.ascii_lower(texts), ALPHANUMERIC)
@@ -171,41 +186,81 @@ def _term_counts(texts: DataFrame, contents: DataFrame, policy: Policy) -> DataF
     return counts.groupBy("term").agg(F.sum("documents").alias("with_term")).where("with_term > 0")
 
 
-class _Disclosures(NamedTuple):
-    """Entities that occur in the same documents, their ``doc_set``, are given away by the same terms.
+def _lookup(table: DataFrame, text_col: str) -> DataFrame:
+    """Store a table of numbers and one text, and mark it for broadcast if its bytes are few enough."""
+    stored = materialize(table)
+    (size,) = stored.selectExpr(f"nvl(sum(octet_length({text_col}) + {_ROW_BYTES}), 0)").first()
+    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
 
-    Measuring them as one spares a long list of names and addresses the pairing of each name with each address.
+
+@dataclass(frozen=True)
+class _Occurrences:
+    """Which documents, by ``row_no``, hold which entities and terms.
+
+    Entities that occur in the same documents, their ``doc_set``, are given away by the same terms, and are measured as
+    one. The pairs of a document's sets and terms are formed in as many ``tiles`` as keep each of bounded size.
     """
 
+    total: int
+    policy: Policy
     entities: DataFrame
     """Each ``entity`` with its ``doc_set``."""
-    pairs: DataFrame
-    """The pairs of ``doc_set`` and ``term`` over the threshold, with ``entity_bits`` and ``revealed_bits``."""
-    occurrences: DataFrame
-    """Each of those pairs with the ``row_no`` of every document that holds it."""
-
-
-def _disclosures(texts: DataFrame, contents: DataFrame, policy: Policy) -> _Disclosures:
-    total, mentions = texts.count(), contents.selectExpr("row_no", "explode(entities) AS entity")
-    about = [F.expr("bit_xor(xxhash64(row_no)) AS doc_set"), F.expr(f"log2({total} / count(*)) AS entity_bits")]
-    entities = lookup_table(mentions.groupBy("entity").agg(*about))
-    doc_sets = mentions.join(entities, "entity").drop("entity").distinct()
-
-    # No pair is in more documents than its entity, so no term reveals more than its own bits. That rules out the
-    # commonest terms for all entities before the joins, and others for the rarer entities before the counting.
-    reach = F.expr(f"log2(try_divide({total}, with_term))") * policy.strictness + _ROUNDING
-    fewest_bits = entities.agg(F.min("entity_bits")).first()[0] or 0.0
-    terms = lookup_table(_term_counts(texts, contents, policy).where(reach >= fewest_bits))
-    used = contents.selectExpr("row_no", "explode(terms) AS term").join(terms, "term")
-    candidates = materialize(used.join(doc_sets, "row_no").where(reach >= F.col("entity_bits")))
-
-    pairs = materialize(
-        candidates.groupBy("doc_set", "term", "entity_bits", "with_term")
-        .agg(F.count("*").alias("both"))
-        .selectExpr("doc_set", "term", "entity_bits", "entity_bits + log2(both / with_term) AS revealed_bits")
-        .where(f"revealed_bits > 0 AND revealed_bits * {policy.strictness} >= entity_bits")
-    )
-    return _Disclosures(entities.drop("entity_bits"), pairs, candidates.join(pairs, ["doc_set", "term"], "left_semi"))
+    doc_sets: DataFrame
+    """Each document's sets, with their ``entity_bits`` and the number of documents ``with_entity``."""
+    terms: DataFrame
+    """Each document's terms with ``with_term``, the ``most_bits`` of its entities, and the ``fewest_shared_bits`` of
+    those that other documents mention too."""
+
+    @classmethod
+    def of(cls, texts: DataFrame, contents: DataFrame, policy: Policy) -> "_Occurrences":
+        total, mentions = texts.count(), contents.selectExpr("row_no", "size(terms) terms", "explode(entities) entity")
+        about = ("bit_xor(xxhash64(row_no)) doc_set", "count(*) with_entity", f"log2({total} / count(*)) entity_bits")
+        entities = _lookup(mentions.groupBy("entity").agg(*map(F.expr, about)), "entity")
+        doc_sets = mentions.join(entities, "entity").drop("entity").distinct()
+        extent = doc_sets.groupBy("row_no").agg(
+            F.expr("max(entity_bits) AS most_bits"),
+            F.expr("min(IF(with_entity > 1, entity_bits, NULL)) AS fewest_shared_bits"),
+            F.expr(f"int(sum(terms) DIV {TILE_PAIRS}) + 1 AS tiles"),
+        )
+        extent = lookup_table(extent)
+        fewest_bits = entities.agg(F.min("entity_bits")).first()[0] or 0.0
+        # The terms grow with the corpus, so they are never broadcast.
+        counts = _term_counts(texts, contents, policy).where(policy.reach(total) >= fewest_bits)
+        counts = materialize(counts).hint("merge")
+        terms = contents.select("row_no", "terms").join(extent, "row_no").withColumn("term", F.explode("terms"))
+        doc_sets = doc_sets.drop("terms").join(extent.select("row_no", "tiles"), "row_no")
+        counted = terms.drop("terms").join(counts, "term")
+        return cls(total, policy, entities.select("entity", "doc_set"), doc_sets, counted)
+
+    def candidates(self) -> DataFrame:
+        """Every document's pairs of a set and a term that is rare enough to give it away."""
+        sets = self.doc_sets.selectExpr("* EXCEPT (tiles)", "explode(sequence(0, tiles - 1)) AS tile")
+        terms = self.terms.selectExpr("row_no", "term", "with_term", "pmod(hash(term), tiles) AS tile")
+        pairs = terms.join(sets.hint("shuffle_hash"), ["row_no", "tile"]).drop("tile", "with_entity")
+        return pairs.where(self.policy.reach(self.total) >= F.col("entity_bits"))
+
+    def over_threshold(self, candidates: DataFrame) -> DataFrame:
+        """The disclosing pairs of ``doc_set`` and ``term``, with ``entity_bits`` and ``revealed_bits``."""
+        counted = candidates.groupBy("doc_set", "term", "entity_bits", "with_term").count()
+        revealed = counted.withColumn("revealed_bits", F.expr("entity_bits + log2(count / with_term)"))
+        return revealed.where(self.policy.is_disclosed("entity_bits", "revealed_bits")).drop("count", "with_term")
+
+    def disclosing(self) -> DataFrame:
+        """Each ``row_no`` with every ``term`` of it that gives away one of its entities, at least once.
+
+        Most are *settled* without forming any pair: meeting the document's rarest entity this once already reveals too
+        much. That also decides all entities of a single document. Only a term that is left open somewhere is paired,
+        and only with the entities that several documents mention.
+        """
+        settled = self.policy.is_disclosed("most_bits", "most_bits + log2(1 / with_term)")
+        may_pair = self.policy.reach(self.total) >= F.col("fewest_shared_bits")
+        terms = self.terms.where(settled | may_pair).withColumn("settled", settled)
+        terms = materialize(terms.drop("most_bits", "fewest_shared_bits"))
+        open_terms = _lookup(terms.where("NOT settled").select("term").distinct(), "term")
+        shared, unsettled = self.doc_sets.where("with_entity > 1"), terms.join(open_terms, "term", "semi")
+        candidates = materialize(replace(self, doc_sets=shared, terms=unsettled).candidates())
+        counted = candidates.join(self.over_threshold(candidates), ["doc_set", "term"], "semi")
+        return terms.where("settled").select("row_no", "term").union(counted.select("row_no", "term"))
 
 
 def _replace(text: str, spans: list[tuple[str, int, int, str]]) -> str:
@@ -245,8 +300,9 @@ def disclosing_terms(
 ) -> DataFrame:
     """What ``sanitise`` hides and why: ``entity``, ``term``, ``entity_bits`` and ``revealed_bits``."""
     policy, texts = policy or Policy(), texts_of(docs, id_col, text_col)
-    entities, pairs, _ = _disclosures(texts, _suspects_and_contents(texts, policy)[1], policy)
-    return pairs.join(entities, "doc_set").select("entity", "term", "entity_bits", "revealed_bits")
+    found = _Occurrences.of(texts, _suspects_and_contents(texts, policy)[1], policy)
+    pairs = found.over_threshold(found.candidates()).join(found.entities, "doc_set")
+    return pairs.select("entity", "term", "entity_bits", "revealed_bits")
 
 
 def sanitise(
@@ -263,7 +319,7 @@ def sanitise(
     """
     policy, texts = policy or Policy(), texts_of(docs, id_col, text_col)
     suspects, contents = _suspects_and_contents(texts, policy)
-    occurrences = _disclosures(texts, contents, policy).occurrences
+    occurrences = _Occurrences.of(texts, contents, policy).disclosing()
     disclosing = occurrences.groupBy("row_no").agg(F.collect_set("term").alias("disclosing"))
     schema = f"doc_id long, text string, spans {_SPANS}"
     rewritten = map_chunks(suspects.join(disclosing, "row_no", "left"), partial(_rewrite, policy=policy), schema)

@@ -1,16 +1,19 @@
 """Personal data and the terms that disclose it. All addresses and numbers here are made up for the tests."""
 
 import math
+import random
 import re
+from collections import Counter
 
 import pytest
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hearthlens.llm import sanitisation
 from hearthlens.llm.entities import PERSONAL_DATA, find_mentions
 from hearthlens.llm.sanitisation import Policy, disclosing_terms, sanitise, stem, taxonomy
-from tests.llm.corpora import documents
+from tests.llm.corpora import ascii_lower, documents, prose
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -115,5 +118,49 @@ def test_a_long_list_of_names_and_addresses_loses_every_name(spark):
     assert _sanitised(spark, [listed]) == [" [EMAIL];" * 20_000]
 
 
+def test_a_long_list_whose_entries_all_occur_elsewhere_takes_linear_time(spark):
+    entries = [f"name{number} user{number}@example.com the end;" for number in range(20_000)]
+    assert _sanitised(spark, ["".join(entries), *entries]) == [" [EMAIL] the end;" * n for n in [20_000] + [1] * 20_000]
+
+
+def plain_term_spans(texts, strictness):
+    """Each text's hidden words with their replacements, from counting every pair of an entity and a term."""
+    entities, words = [], []
+    for text in texts:
+        mentions = list(re.finditer(PLAIN_PATTERNS["email"], text))
+        entities.append({mention.group() for mention in mentions})
+        found = re.finditer(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
+        free = [word for word in found if not any(m.start() <= word.start() < m.end() for m in mentions)]
+        words.append({w.span(): [w[0], *(w[0][:n] + "*" for n in (5, 3) if len(w[0]) >= n)] for w in free})
+    terms = [{term for levels in own.values() for term in levels} for own in words]
+    with_entity, with_term = (Counter(item for own in sets for item in own) for sets in (entities, terms))
+    both = Counter((entity, term) for some, own in zip(entities, terms) for entity in some for term in own)
+
+    def discloses(entity, term):
+        bits = math.log2(len(texts) / with_entity[entity])
+        return bits + math.log2(both[entity, term] / with_term[term]) >= max(bits / strictness, 1e-12)
+
+    for some, own, places in zip(entities, terms, words):
+        risky = {term for term in own if any(discloses(entity, term) for entity in some)}
+        hidden = {span: levels for span, levels in places.items() if levels[0] in risky}
+        yield [(*span, next((term for term in levels if term not in risky), "")) for span, levels in hidden.items()]
+
+
+@pytest.mark.parametrize("is_divided", [False, True], ids=["whole", "in tiles, without broadcasts"])
+def test_all_term_spans_equal_a_plain_count_on_a_random_corpus(spark, monkeypatch, is_divided):
+    if is_divided:
+        monkeypatch.setattr(sanitisation, "TILE_PAIRS", 20)
+        monkeypatch.setattr(sanitisation, "MAX_BROADCAST_BYTES", 0)
+    rng, texts = random.Random(0), []
+    for _ in range(400):
+        people = [int(150 ** rng.random()) for _ in range(rng.randrange(3))]
+        hints = (f"user{person}@example.com {f'town{person % 40}' * (rng.random() < 0.7)}" for person in people)
+        texts.append(" ".join([prose(rng, rng.randrange(30)), *hints]))
+    rows = sanitise(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    expected = list(plain_term_spans(texts, Policy().strictness))
+    assert [[span[1:] for span in row.spans if span.kind == "term"] for row in rows] == expected
+    assert sum(map(len, expected)) > 500
+
+
 def test_empty_table(spark):
     assert sanitise(documents(spark, [])).collect() == []
