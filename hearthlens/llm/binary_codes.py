@@ -5,13 +5,10 @@ factor <b, o>, the ratio <b, q> / <b, o> estimates <o, q> without bias, and its
 """
 
 import math
-from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 
-from hearthlens.llm.arrays import mix
-
 # Vectors are padded to a multiple of this many dimensions, which keeps the bounds valid for short ones.
 _PADDING = 64
 
@@ -27,12 +24,6 @@ def _rotation(dimensions: int, seed: int) -> np.ndarray:
     return (basis * np.sign(np.diag(triangle))).T
 
 
-@lru_cache(maxsize=4)
-def _hyperplanes(dimensions: int, count: int, seed: int) -> np.ndarray:
-    """Random normals with whole coordinates, so that every task puts a code on exactly the same side."""
-    return np.rint(1024 * np.random.default_rng([seed, 1]).normal(size=(dimensions, count)))
-
-
 def code_layout(dimensions: int) -> np.dtype:
     """A code: the signs and their correction factor, and the vector in bytes of size ``step`` for use as a query."""
     width = _padded(dimensions)
@@ -66,30 +57,7 @@ def estimate_cosines(stored: np.ndarray, queries: np.ndarray) -> np.ndarray:
 
 def error_bounds(stored: np.ndarray, cosine: float, confidence: float) -> np.ndarray:
     """``confidence`` standard errors of each stored code's estimates, for pairs with this true cosine."""
-    factors, width = stored["factor"].astype(np.float64), stored["query"].shape[1]
+    factors, width = stored["factor"].astype(np.float64), 8 * stored["signs"].shape[1]
     from_signs = max(1 - cosine**2, 0) * np.maximum(1 - factors**2, 0) / (width - 1)
     from_rounding = (1 / 127) ** 2 / 12
     return confidence * np.sqrt(from_signs + from_rounding) / factors
-
-
-@dataclass(frozen=True)
-class Bands:
-    """Buckets that bring similar codes together: each of ``count`` bands cuts space with ``bits`` hyperplanes."""
-
-    bits: int
-    count: int
-    seed: int
-
-    @classmethod
-    def sized(cls, vectors: int, bucket_rows: int, cosine: float, recall: float, seed: int) -> "Bands":
-        """Enough bits for buckets of about ``bucket_rows``, and enough bands for ``recall`` at the given cosine."""
-        bits = max(4, math.ceil(math.log2(max(vectors, 1) / bucket_rows)))
-        together = (1 - math.acos(cosine) / math.pi) ** bits
-        return cls(bits, math.ceil(math.log1p(-recall) / math.log1p(-together)) if together < 1 else 1, seed)
-
-    def buckets(self, codes: np.ndarray) -> np.ndarray:
-        """The key of each code's bucket, by code and band."""
-        queries = codes["query"].astype(np.float64)
-        sides = queries @ _hyperplanes(queries.shape[1], self.bits * self.count, self.seed) > 0
-        cells = sides.reshape(len(codes), self.count, self.bits) @ (1 << np.arange(self.bits))
-        return mix(cells * self.count + np.arange(self.count))

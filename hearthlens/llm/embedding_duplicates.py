@@ -1,13 +1,15 @@
 """Near-duplicate vectors: short codes decide which pairs are worth an exact cosine.
 
 1. Equal vectors become one, which gets a binary code.
-2. Codes meet in buckets, and crowded buckets are split into tiles that cover all their pairs. A pair is in doubt
-   if its estimate plus its confidence bound reaches the threshold, in the first band that brings it together.
-3. Only vectors with a pair in doubt are fetched. Each tile recomputes those pairs in double precision, and
-   returns a count and one link for each vector, never the pairs themselves.
+2. Codes meet in k-means cells, and crowded cells are split into tiles that cover all their pairs. A pair is in doubt
+   if its estimate plus its confidence bound reaches the threshold. Each pair belongs to a single tile.
+3. Only vectors with a pair in doubt are fetched. Those pairs are recomputed in double precision, which gives a count
+   and one link for each vector, never the pairs themselves.
 """
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -16,12 +18,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthlens.llm.binary_codes import Bands, code_layout, encode, error_bounds, estimate_cosines, rescaled
+from hearthlens.llm.binary_codes import code_layout, encode, rescaled
+from hearthlens.llm.cells import RESIDENT, VISITOR, Cells, Tiles
 from hearthlens.llm.components import connected_components, smallest_reachable, with_component
 from hearthlens.llm.corpus import Columns, map_groups, matrix_of
-from hearthlens.workspace import materialize
+from hearthlens.llm.screening import PACKET_SCHEMA, PATCH_SCHEMA, Screen, read_records
+from hearthlens.llm.vectors import directions_of, sample_rows
+from hearthlens.operators.arrays import sum_batches
+from hearthlens.workspace import arrow_schema, materialize, parallelism, short_lived_shuffles, small_frame
+
+# The recall is measured on this many pairs.
+TRIAL_PAIRS = 2**13
+
+# A task screens about this many records at most, in up to this many tiles.
+LOT_RECORDS = 2**20
+_LOT_TILES = 2**10
 
 _USABLE = "forall(vector, x -> nvl(abs(x) < double('inf'), false)) AND exists(vector, x -> x <> 0)"
+_CONFIRMED = "vector_no long, links long, vec_id long, reached long"
 
 
 def _by_length(lengths: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -30,10 +44,6 @@ def _by_length(lengths: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     return ((int(length), np.flatnonzero(values == length)) for length in np.unique(values))
 
 
-def _read_codes(codes: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    return np.frombuffer(b"".join(codes.to_pylist()), code_layout(dimensions))
-
-
 def _coded_vectors(rows: DataFrame, seed: int) -> DataFrame:
     """One row per distinct usable vector: its ``vector_no``, smallest ``vec_id``, ``copies`` and ``code``."""
 
@@ -54,74 +64,81 @@ def _coded_vectors(rows: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _tiles(coded: DataFrame, bands: Bands, tile_rows: int) -> DataFrame:
-    """Each code in its tiles. A bucket is cut into blocks, and every two blocks, or one alone, make a tile."""
-
-    def buckets_of(codes: pa.Array, dimensions: pa.Array) -> pa.Array:
-        buckets = np.empty((len(codes), bands.count), np.int64)
-        for length, chosen in _by_length(dimensions):
-            buckets[chosen] = bands.buckets(_read_codes(codes.take(chosen), length)) ^ length
-        return pa.array(list(buckets), pa.list_(pa.int64()))
-
-    buckets = F.arrow_udf(buckets_of, "array<long>")("code", "dimensions")
-    postings = coded.select("vector_no", "vec_id", "dimensions", "code", F.posexplode(buckets).alias("band", "bucket"))
-    sizes = postings.groupBy("bucket").count().where("count > 1")
-    blocks = materialize(sizes.selectExpr("bucket", f"ceil(count / {tile_rows}) AS blocks"))
-    return (
-        postings.join(blocks, "bucket")
-        .selectExpr("*", "pmod(xxhash64(vec_id, code), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other")
-        .selectExpr(
-            "xxhash64(bucket, least(own, other), greatest(own, other)) AS tile",
-            "own <= other AS is_stored",
-            "own >= other AS is_query",
-            "band",
-            "vector_no",
-            "vec_id",
-            "dimensions",
-            "code",
-        )
-    )
-
-
-def _screen(tile: pa.Table, bands: Bands, threshold: float, confidence: float) -> Columns:
-    """The tile's vectors that have a pair in doubt, each with a ``place`` and a bit for the place of each partner."""
-    tile = tile.sort_by("vec_id")
-    codes = _read_codes(tile["code"], tile["dimensions"][0].as_py())
-    stored, queries = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_stored", "is_query"))
-    lowest = threshold - error_bounds(codes[stored], threshold, confidence)
-    doubts = estimate_cosines(codes[stored], codes[queries]) >= lowest[:, None]
-    left, right = np.nonzero(np.triu(doubts, 1) if np.array_equal(stored, queries) else doubts)
-    pairs = np.stack([stored[left], queries[right]])
-    if pairs.size:
-        for earlier in bands.buckets(codes).T[: tile["band"][0].as_py()]:
-            pairs = pairs[:, earlier[pairs[0]] != earlier[pairs[1]]]
-    involved, places = np.unique(pairs, return_inverse=True)
-    partners = np.zeros((len(involved), len(involved)), bool)
-    partners[*places.reshape(pairs.shape)] = True
-    return {
-        "tile": tile["tile"].take(involved),
-        "vector_no": tile["vector_no"].take(involved),
-        "place": np.arange(len(involved)),
-        "partners": [row.tobytes() for row in np.packbits(partners, axis=1)],
-    }
-
-
-def _confirm(tile: pa.Table, threshold: float) -> Columns:
-    """For each vector, how many rows the tile links it with, and the smallest id that it reaches in the tile."""
-    tile = tile.sort_by("place")
-    bits = np.frombuffer(b"".join(tile["partners"].to_pylist()), np.uint8).reshape(len(tile), -1)
-    left, right = np.nonzero(np.unpackbits(bits, axis=1))
-    vectors = rescaled(matrix_of(tile["vector"]))
-    products = vectors @ vectors.T
-    linked = products[left, right] / np.sqrt(products[left, left] * products[right, right]) >= threshold
-    left, right, copies = left[linked], right[linked], tile["copies"].to_numpy()
-    links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
-    return {
-        "vector_no": tile["vector_no"],
-        "links": links.astype(np.int64),
-        "vec_id": tile["vec_id"],
-        "reached": tile["vec_id"].take(smallest_reachable(len(tile), left, right)),
-    }
+def _confirm(patch: pa.Table, threshold: float) -> Columns:
+    """For each vector, how many rows the patch links it with, and the smallest id that it reaches in the patch."""
+    patch = patch.sort_by("vector_no")
+    is_visitor = patch["partners"].is_valid().to_numpy()
+    visitors, residents = np.flatnonzero(is_visitor), np.flatnonzero(~is_visitor)
+    bits = read_records(patch["partners"].drop_null(), np.dtype(np.uint8)).reshape(len(visitors), -1)
+    visitor, resident = np.nonzero(np.unpackbits(bits, axis=1))
+    vectors = rescaled(matrix_of(patch["vector"]))
+    products, squares = (vectors[visitors] @ vectors[residents].T)[visitor, resident], np.vecdot(vectors, vectors)
+    left, right = visitors[visitor], residents[resident]
+    linked = products / np.sqrt(squares[left] * squares[right]) >= threshold
+    left, right, copies, ids = left[linked], right[linked], patch["copies"].to_numpy(), patch["vec_id"].to_numpy()
+    links = np.bincount(left, copies[right], len(patch)) + np.bincount(right, copies[left], len(patch))
+    roots, least = smallest_reachable(len(patch), left, right), ids.copy()
+    np.minimum.at(least, roots, ids)
+    return {"vector_no": patch["vector_no"], "links": links.astype(np.int64), "vec_id": ids, "reached": least[roots]}
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The search among the ``total`` rows of ``coded``, whose vectors all have the same number of ``dimensions``."""
+
+    coded: DataFrame
+    total: int
+    dimensions: int
+    threshold: float
+    tile_rows: int
+
+    def fit_cells(self, recall: float, max_fit_rows: int, seed: int) -> Cells:
+        """Fit cells on three quarters of a sample. The rest get partners at the threshold, which set the probes."""
+        sample = sample_rows(self.coded.select("digest", "vector"), "digest", self.total, max_fit_rows, seed)
+        held_out, fitted = np.split(directions_of(matrix_of(sample["vector"])), [-(-len(sample) // 4)])
+        # Cells are half as large as tiles on average, so that only crowded ones are cut.
+        cells = Cells.fit(encode(fitted, seed)["query"], math.ceil(2 * self.total / self.tile_rows), seed)
+        ones = held_out[np.arange(TRIAL_PAIRS) % len(held_out)]
+        noise = np.random.default_rng([seed, 1]).normal(size=ones.shape)
+        across = directions_of(noise - ones * np.vecdot(noise, ones)[:, None])
+        others = self.threshold * ones + math.sqrt(1 - self.threshold**2) * across
+        return cells.reaching(recall, encode(ones, seed)["query"], encode(others, seed)["query"])
+
+    def plan_screen(self, cells: Cells, confidence: float) -> Screen:
+        """Count every cell's residents and visitors, cut it into tiles, and deal those out to tasks."""
+        layout, block_rows = code_layout(self.dimensions), (self.tile_rows, self.tile_rows * cells.probes)
+
+        def count(batch: pa.RecordBatch, sizes: np.ndarray) -> None:
+            visited = cells.visited(read_records(batch["code"], layout)["query"])
+            np.add.at(sizes[RESIDENT], visited[:, 0], 1.0)
+            np.add.at(sizes[VISITOR], visited.ravel(), 1.0)
+
+        tiles = Tiles(sum_batches(self.coded.select("code"), (2, cells.count), count), block_rows)
+        lot_tiles = min(LOT_RECORDS // sum(block_rows) + 1, _LOT_TILES)
+        lots = max(math.ceil(tiles.count / lot_tiles), min(tiles.count, parallelism(self.coded)))
+        return Screen(self.dimensions, cells, tiles, lots, self.threshold, confidence, self.tile_rows // 2 + 1)
+
+    def patches(self, screen: Screen) -> DataFrame:
+        """The pairs in doubt, as a stored table of ``PATCH_SCHEMA``."""
+        shared = self.coded.sparkSession.sparkContext.broadcast(screen)
+        packet, patch = arrow_schema(PACKET_SCHEMA), arrow_schema(PATCH_SCHEMA)
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pa.RecordBatch.from_pydict(own, packet) for batch in batches for own in shared.value.route(batch))
+
+        def compare(packets: pa.Table) -> pa.Table:
+            found = [pa.RecordBatch.from_pydict(own, patch) for own in shared.value.patches(packets)]
+            return pa.Table.from_batches(found, patch)
+
+        routed = self.coded.select("vector_no", "code").mapInArrow(route, PACKET_SCHEMA)
+        by_lot = routed.repartitionById(screen.lots, "lot").groupBy("lot")
+        return materialize(by_lot.applyInArrow(compare, PATCH_SCHEMA))
+
+    def confirm(self, patches: DataFrame) -> DataFrame:
+        """A stored table of ``_CONFIRMED``, with a row for each vector and patch in which it has a link."""
+        fetched = patches.join(self.coded.select("vector_no", "vec_id", "copies", "vector").hint("merge"), "vector_no")
+        confirmed = map_groups(fetched, ["tile", "patch"], partial(_confirm, threshold=self.threshold), _CONFIRMED)
+        return materialize(confirmed.where("links > 0"))
 
 
 def embedding_duplicate_components(
@@ -131,15 +148,17 @@ def embedding_duplicate_components(
     threshold: float = 0.9,
     recall: float = 0.999,
     confidence: float = 4.0,
-    tile_rows: int = 256,
+    tile_rows: int = 1024,
     seed: int = 0,
+    max_fit_rows: int = 32_768,
 ) -> DataFrame:
     """For every row: ``vec_id``, ``n_links``, ``component_id`` and whether it is ``kept`` as the smallest id.
 
-    Rows are linked if their cosine is ``threshold`` or more, and never otherwise. A pair exactly at the threshold
-    shares a bucket with probability ``recall``, at any size of table, and is then recomputed unless its estimate
-    is over ``confidence`` standard errors too low. Closer pairs are found more surely. ``tile_rows`` is about the
-    most vectors on each side of a comparison task.
+    Rows are linked if their cosine is ``threshold`` or more, and never otherwise. Cells are fitted on at most
+    ``max_fit_rows`` vectors and hold all of them. Each vector visits as many cells as it takes for the share ``recall``
+    of trial pairs right at the threshold to meet; a recall too high for ``TRIAL_PAIRS`` to measure makes it visit all.
+    A pair that meets is recomputed unless its estimate is over ``confidence`` standard errors too low. Closer pairs are
+    found more surely. ``tile_rows`` is about the most residents of a tile.
 
     A vector that is null, empty or zero, or has a null or non-finite component, is linked with nothing, and
     vectors of different lengths are not linked. Repeated rows are separate vectors that link with each other. Rows
@@ -147,27 +166,21 @@ def embedding_duplicate_components(
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("The threshold must be above 0 and at most 1, and the recall between 0 and 1.")
+    if min(tile_rows, max_fit_rows) < 2:
+        raise ValueError("Tiles and the sample need at least two rows.")
     rows = embeddings.select(embeddings[id_col].cast("long").alias("vec_id"), embeddings[vector_col].alias("vector"))
     if rows.dtypes[1][1] != "array<float>":
         rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
     digest = F.expr(f"IF({_USABLE}, struct(xxhash64(1, vector), xxhash64(2, vector)), NULL)")
     rows = rows.where("vec_id IS NOT NULL").withColumn("digest", digest)
 
-    coded = materialize(_coded_vectors(rows, seed))
-    bands = Bands.sized(coded.count(), tile_rows, threshold, recall, seed)
-    doubtful = map_groups(
-        _tiles(coded, bands, tile_rows),
-        ["tile"],
-        partial(_screen, bands=bands, threshold=threshold, confidence=confidence),
-        "tile long, vector_no long, place int, partners binary",
-    )
-    confirmed = map_groups(
-        doubtful.join(coded.select("vector_no", "vec_id", "copies", "vector"), "vector_no"),
-        ["tile"],
-        partial(_confirm, threshold=threshold),
-        "vector_no long, links long, vec_id long, reached long",
-    )
-    confirmed = materialize(confirmed.where("links > 0"))
+    confirmed = small_frame(embeddings.sparkSession, [], _CONFIRMED)
+    with short_lived_shuffles(embeddings.sparkSession):
+        coded = materialize(_coded_vectors(rows, seed))
+        for dimensions, total in coded.groupBy("dimensions").count().where("count > 1").collect():
+            search = _Search(coded.where(f"dimensions = {dimensions}"), total, dimensions, threshold, tile_rows)
+            screen = search.plan_screen(search.fit_cells(recall, max_fit_rows, seed), confidence)
+            confirmed = confirmed.union(search.confirm(search.patches(screen)))
 
     links = confirmed.groupBy("vector_no").agg(F.sum("links").alias("links"))
     classes = coded.select("digest", "vector_no", "vec_id", "copies").join(links, "vector_no", "left")

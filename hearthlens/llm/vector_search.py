@@ -21,7 +21,7 @@ from hearthlens.llm.arrays import offsets_of, ranges, unroll
 from hearthlens.llm.corpus import Columns, bound_batches, release_memory
 from hearthlens.llm.dimension_scan import DimensionScan, Nearest, exact_products
 from hearthlens.llm.inverted_lists import InvertedLists, fit_centres, nearest_centre, row_slices
-from hearthlens.llm.vectors import directions_of, finite_vectors, padded_matrix
+from hearthlens.llm.vectors import directions_of, finite_vectors, padded_matrix, sample_rows
 from hearthlens.operators.arrays import run_starts, sum_batches, to_arrays
 from hearthlens.workspace import arrow_schema, materialize, short_lived_shuffles, small_frame
 
@@ -82,13 +82,6 @@ def _best(candidates: DataFrame, count: int) -> DataFrame:
     return _first_of_each(candidates, "query_id", "score DESC, vec_id", count)
 
 
-def _sample(rows: DataFrame, total: int, bound: int, seed: int) -> pa.Table:
-    """At most ``bound`` rows, drawn by a hash of their ids. Only a few more than that are collected."""
-    share = (bound + 4 * math.sqrt(bound) + 10) / max(total, 1)
-    drawn = rows.withColumn("draw", F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(2**53)) / 2**53)
-    return drawn.where(F.col("draw") < share).toArrow().sort_by("draw").slice(0, bound)
-
-
 def _map_vectors(rows: DataFrame, partners: int, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """Apply ``work`` to runs of rows that are few enough to be compared with so many partners."""
     target = arrow_schema(schema)
@@ -126,7 +119,7 @@ class VectorIndex:
         total, dimensions = rows.selectExpr("count(*)", "max(size(vector))").first()
         if not total:
             return None
-        sample = _sample(rows, total, settings.max_fit_rows, settings.seed)["vector"]
+        sample = sample_rows(rows, "vec_id", total, settings.max_fit_rows, settings.seed)["vector"]
         wanted = min(2 * math.isqrt(total), settings.max_lists)
         centres = fit_centres(directions_of(padded_matrix(sample, dimensions)), wanted, settings.seed)
 
@@ -285,6 +278,6 @@ def nearest_neighbours(
     if index is None or not (total := asking.count()):
         return small_frame(spark, [], _NEIGHBOURS)
     if probes is None:
-        recalls = index.recall_by_probes(_sample(asking, total, settings.trial_queries, settings.seed + 1))
-        probes = int(np.searchsorted(recalls, settings.recall)) + 1
+        trials = sample_rows(asking, "vec_id", total, settings.trial_queries, settings.seed + 1)
+        probes = int(np.searchsorted(index.recall_by_probes(trials), settings.recall)) + 1
     return index.search(asking, probes)

@@ -1,9 +1,12 @@
 """What the operators on embeddings share: which vectors count, and how a column of them becomes a matrix."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthlens.llm.binary_codes import rescaled
 
@@ -27,6 +30,13 @@ def finite_vectors(embeddings: DataFrame, id_col: str | None, vector_col: str) -
     return rows.where(f"vector IS NOT NULL AND {_IS_FINITE}")
 
 
+def sample_rows(rows: DataFrame, key: str, total: int, bound: int, seed: int) -> pa.Table:
+    """At most ``bound`` of the ``total`` rows, by a hash of a unique ``key``. Only a few more are collected."""
+    share = (bound + 4 * math.sqrt(bound) + 10) / max(total, 1)
+    drawn = rows.withColumn("draw", F.pmod(F.xxhash64(F.lit(seed), key), F.lit(2**53)) / 2**53)
+    return drawn.where(F.col("draw") < share).toArrow().sort_by("draw").slice(0, bound)
+
+
 def padded_matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     """The vectors as rows of doubles. A shorter one is filled up with zeros, and a longer one loses its end."""
     lengths = np.asarray(pc.list_value_length(vectors))

@@ -2,13 +2,18 @@
 
 import math
 from collections import Counter
+from contextlib import nullcontext
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
+from hearthlens.llm import cells, embedding_duplicates
 from hearthlens.llm.binary_codes import encode, error_bounds, estimate_cosines
+from hearthlens.llm.cells import RESIDENT, VISITOR, Cells, Tiles
 from hearthlens.llm.embedding_duplicates import embedding_duplicate_components
 from hearthlens.workspace import small_frame
+from tests.builders import shuffle_files
 from tests.llm.corpora import smallest_connected, with_clashes
 
 
@@ -39,12 +44,34 @@ def test_estimates_are_unbiased_and_spread_as_the_bound_says():
     assert standard.std() == pytest.approx(1, abs=0.07)
 
 
-def test_recall_of_pairs_just_above_the_threshold_and_none_below(spark):
+def test_a_point_visits_the_closest_of_all_combinations_of_centres(monkeypatch):
+    monkeypatch.setattr(cells, "MAX_CENTRES", 6)
+    points = encode(np.random.default_rng(0).normal(size=(300, 20)), 0)["query"]
+    fitted = replace(Cells.fit(points, 200, seed=0), probes=17)
+    first, second, third = (points @ centres.T for centres in fitted.codebooks)
+    closeness = (third[:, :, None, None] + second[:, None, :, None] + first[:, None, None, :]).reshape(300, -1)
+    assert np.array_equal(fitted.visited(points), np.argsort(-closeness, kind="stable")[:, :17])
+
+
+def test_a_resident_and_a_visitor_share_one_bounded_tile_if_their_cell_is_the_same():
+    homes, visits = np.repeat([0, 1], [500, 7]), np.repeat([0, 1, 2], [900, 40, 5])
+    tiles = Tiles(np.array([[500, 7, 0], [900, 40, 5]]), (50, 200))
+    inside = []
+    for side, own in [(RESIDENT, homes), (VISITOR, visits)]:
+        inside.append(np.zeros((len(own), tiles.count), int))
+        np.add.at(inside[-1], tiles.of(side, own, np.arange(len(own))), 1)
+    assert np.array_equal(inside[0] @ inside[1].T, homes[:, None] == visits)
+    assert inside[0].sum(axis=0).max() < 75 and inside[1].sum(axis=0).max() < 250
+
+
+@pytest.mark.parametrize(("tile_rows", "centres"), [(1024, 2048), (32, 2048), (32, 16)], ids=["few", "many", "pairs"])
+def test_recall_of_pairs_just_above_the_threshold_and_none_below(spark, monkeypatch, tile_rows, centres):
+    monkeypatch.setattr(cells, "MAX_CENTRES", centres)
     rng = np.random.default_rng(0)
     bases = unit(rng.normal(size=(1500, 64)))
     vectors = np.concatenate([bases, at_cosines(rng, bases, rng.uniform(0.895, 0.905, 1500))])
-    found = embedding_duplicate_components(table(spark, enumerate(vectors.tolist()))).toArrow().sort_by("vec_id")
-    links, expected = found["n_links"].to_numpy(), exact_links(vectors).sum(axis=1)
+    found = embedding_duplicate_components(table(spark, enumerate(vectors.tolist())), tile_rows=tile_rows)
+    links, expected = found.toArrow().sort_by("vec_id")["n_links"].to_numpy(), exact_links(vectors).sum(axis=1)
     assert (links <= expected).all()
     assert links.sum() >= 0.99 * expected.sum() > 1000
 
@@ -62,6 +89,22 @@ def test_crowded_buckets_are_tiled_without_losing_or_doubling_a_link(spark):
     assert sorted(found.collect()) == [(n, links[n].sum(), root, root == n) for n, root in roots.items()]
 
 
+def test_the_bounds_decide_which_pairs_are_recomputed(spark):
+    rng = np.random.default_rng(2)
+    bases = unit(rng.normal(size=(400, 64)))
+    rows = table(spark, enumerate(np.concatenate([bases, at_cosines(rng, bases, np.full(400, 0.9001))]).tolist()))
+    # Without a margin, an unbiased estimate falls short for half the pairs at the threshold.
+    assert 160 < embedding_duplicate_components(rows, confidence=0).where("NOT kept").count() < 240
+
+
+def test_all_shuffles_together_are_a_few_times_the_vectors(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "short_lived_shuffles", nullcontext)
+    vectors = np.random.default_rng(3).normal(size=(8000, 64)).astype(np.float32)
+    rows, before = small_frame(spark, enumerate(vectors), "vec_id long, embedding array<float>"), shuffle_files(spark)
+    assert embedding_duplicate_components(rows, tile_rows=256).where("kept").count() == 8000
+    assert 0 < sum(size for path, size in shuffle_files(spark).items() if path not in before) < 4.5 * vectors.nbytes
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0, 0], [0, 0], [1, None], [1, math.nan], [1, math.nan], [math.inf, 1]]
     usable = [(10, [1, 2]), (10, [1, 2]), (11, [1e200, 2e200]), (12, [1e-200, 2e-200]), (13, [1, 2, 0]), (14, [-1, -2])]
