@@ -1,4 +1,4 @@
-"""A Katz backoff language model of any order, stored as one partitioned table for each order.
+"""A Katz backoff language model of any order, stored as a Parquet table with a row for each n-gram.
 
     P(w | h) = d(c) c / c(h)            if the n-gram hw was seen c times
              = backoff(h) P(w | h')     otherwise, h' being h without its first word
@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from hearthlens.llm.arrays import mix, number_distinct, positions_in
 from hearthlens.llm.corpus import Columns, identified_texts, map_chunks
+from hearthlens.llm.ngram_table import in_batches, rows_of, stored_blocks, table_schema, word_columns, write_ngrams
 from hearthlens.llm.ngrams import (
     BOUNDARY,
+    Backoffs,
     Contexts,
-    Entries,
     Level,
     Shard,
     discounted,
@@ -34,8 +35,8 @@ from hearthlens.llm.ngrams import (
     ngrams_of,
     summed,
 )
-from hearthlens.llm.shards import BLOCKS, Codec, Records, join_records, map_shards
-from hearthlens.workspace import materialize, new_folder, scratch_folder, short_lived_shuffles
+from hearthlens.llm.shards import BLOCKS, Codec, Records, Stored, join_records, map_shards
+from hearthlens.workspace import materialize, new_folder, scratch_folder, short_lived_shuffles, small_frame
 
 # Training text for each shard, which bounds the n-grams that a task holds.
 SHARD_BYTES = 12 * 2**20
@@ -48,9 +49,10 @@ _BUSY_PART = 1 / 16
 # Sums travel as whole multiples of this, so that they do not depend on the order of addition.
 _RESOLUTION = 2.0**-30
 
-_TABLE = """stored array<binary>, shards int, tokens long, ngrams long, discounts array<double>,
-    busy_sums array<struct<key: long, count: double, freed: double, covered: double>>,
-    frequent array<struct<key: long, context: long, word: long, count: long, word_count: long>>, shard int"""
+_TOTALS = f"""{BLOCKS}, tokens long, ngrams long, tallies array<long>,
+    busy_sums array<struct<key: long, discount_no: long, count: double, covered: double>>"""
+_SUMMARY = """shards int, tokens long, ngrams long, discounts array<double>,
+    busy_contexts array<long>, busy_backoffs array<double>"""
 
 
 def _collected_count(tokens: int) -> float:
@@ -66,8 +68,8 @@ def _values(*rows: np.ndarray) -> Records:
     return Records(np.empty((0, len(rows[0])), np.int64), np.stack([row.view(np.int64) for row in rows]))
 
 
-def _structs(*fields: np.ndarray) -> list[list[tuple]]:
-    return [list(zip(*(field.tolist() for field in fields), strict=True))]
+def _structs(*fields: np.ndarray) -> list[tuple]:
+    return list(zip(*(field.tolist() for field in fields), strict=True))
 
 
 @dataclass(frozen=True)
@@ -95,39 +97,50 @@ class _Counting:
         keys = keys_of(counted.words)
         return self.codec.deal(counted, self.lower.route(counted.words[1:], keys) if self.lower else keys % self.shards)
 
-    def total(self, _: int, stored: list[bytes], blocks: Iterator[bytes]) -> Iterator[Columns]:
+    def _busy_sums(self, ngrams: np.ndarray, counts: np.ndarray, below: np.ndarray) -> list[tuple]:
+        """What these n-grams add to the busy contexts. Discounts are not known yet, so each gets its own sums."""
+        busy, discounts = self.busy_contexts, self.max_discounted + 2
+        own = np.flatnonzero((places := positions_in(busy, keys_of(ngrams[:-1]))) >= 0)
+        groups, numbers = np.unique(places[own] * discounts + counts[own].clip(max=discounts - 1), return_inverse=True)
+        sums = (np.bincount(numbers, amount[own]) for amount in (counts, below))
+        return _structs(busy[groups // discounts], groups % discounts, *sums)
+
+    def total(self, _: int, stored: Stored, blocks: Iterator[bytes]) -> Iterator[Columns]:
         """Add up the counts, attach what the lower order says of each suffix, and send the n-grams home."""
         ngrams, (counts,) = reduce(lambda *parts: summed(join_records(parts)), map(summed, self.codec.stream(blocks)))
         below, word_counts = Shard(self.lower, stored).look_up(ngrams[1:]) if self.lower else (counts * 0.0, counts)
         records = Records(ngrams, _values(counts, word_counts, below).values)
         dealt = self.codec.deal(records, home_shards(ngrams, self.busy_contexts, self.shards))
         tallies = np.bincount(counts[counts <= self.max_discounted + 1], minlength=self.max_discounted + 2)
-        others = [None] * (len(dealt["shard"]) - 1)
-        yield dealt | {"tokens": [counts.sum(), *others], "tallies": [tallies, *others]}
+        busy_sums, others = self._busy_sums(ngrams, counts, below), [None] * (len(dealt["shard"]) - 1)
+        sums = {"tokens": counts.sum(), "ngrams": len(counts), "tallies": tallies, "busy_sums": busy_sums}
+        yield dealt | {name: [value, *others] for name, value in sums.items()}
 
-    def normalise(self, discounts: np.ndarray, tokens: int, shard: int, blocks: Iterator[bytes]) -> Iterator[Columns]:
-        """One shard's row of the table. Busy contexts get partial sums, to be added up over all shards."""
+    def normalise(self, discounts: np.ndarray, busy: Contexts, shard: int, blocks: Iterator[bytes]) -> Columns:
+        """One shard's rows of the table, with those of a context together, from the rarest on."""
         ngrams, (counts, word_counts, below) = join_records(self.codec.stream(blocks))
-        context_keys = keys_of(ngrams[:-1])
-        numbers, positions = number_distinct(context_keys)
-        amounts = (counts, counts - discounted(counts, discounts), below.view(np.float64))
-        sums = [context_keys[positions], *(np.bincount(numbers, amount) for amount in amounts)]
-        weights = _values(*Contexts.of(*sums)[1:])
-        busy = positions_in(self.busy_contexts, sums[0]) >= 0
-        often = counts >= (_busy_count(tokens, self.shards) if self.lower else _collected_count(tokens))
-        frequent = (keys_of(ngrams), context_keys, ngrams[-1], counts, word_counts)
-        yield {
-            "stored": [[self.codec.pack(Records(ngrams, np.stack([counts, word_counts]))), self.codec.pack(weights)]],
-            "shards": [self.shards],
-            "tokens": [counts.sum()],
-            "ngrams": [len(counts)],
-            "discounts": [discounts],
-            "busy_sums": _structs(*(field[busy] for field in sums)),
-            "frequent": _structs(*(field[often] for field in frequent)),
-            "shard": [shard],
+        numbers, positions = number_distinct(keys := keys_of(ngrams[:-1]))
+        kept = discounted(counts, discounts)
+        sums = (np.bincount(numbers, amount) for amount in (counts, counts - kept, below.view(np.float64)))
+        contexts = Contexts.of(keys[positions], *sums).overruled_by(busy)
+        order = np.argsort(numbers << 32 | counts.clip(max=2**8 - 1) << 24 | word_counts.clip(max=2**24 - 1))
+        return dict(zip(word_columns(self.order), ngrams.take(order, axis=1), strict=True)) | {
+            "count": counts[order],
+            "word_count": word_counts[order],
+            "probability": kept[order] / contexts.divisors[numbers[order]],
+            "backoff": contexts.backoffs[numbers[order]],
+            "shard": np.full(len(order), shard, np.int32),
         }
 
 
+def _normalise_busy(totals: DataFrame, discounts: np.ndarray) -> Contexts:
+    """The busy contexts, from their sums over all shards."""
+    freed = F.col("count") * (1 - F.lit(discounts.tolist())[F.col("discount_no")])
+    parts = totals.selectExpr("inline(busy_sums)").withColumn("freed", freed)
+    sums = parts.groupBy("key").sum("count", "freed", "covered").toArrow()
+    return Contexts.of(*(column.to_numpy() for column in sums.columns))
+
+
 def _ask(chunk: pa.RecordBatch, shared: Broadcast[Level]) -> Columns:
     """Send every token, with its context and its document, to the highest order."""
     level = shared.value
@@ -137,7 +150,7 @@ def _ask(chunk: pa.RecordBatch, shared: Broadcast[Level]) -> Columns:
 
 
 def _answer(
-    levels: list[Broadcast[Level]], unseen_words: int, _: int, stored: list[bytes], blocks: Iterator[bytes]
+    levels: list[Broadcast[Level]], unseen_words: int, _: int, stored: Stored, blocks: Iterator[bytes]
 ) -> Iterator[Columns]:
     """One step of the recursion, at the last of ``levels``: sums by document, and the tokens that back off."""
     level, lower = levels[-1].value, levels[-2].value if len(levels) > 1 else None
@@ -166,7 +179,7 @@ def _add_by_document(*parts: Records) -> Records:
     return _values(ids[positions], *sums)
 
 
-def _document_totals(_: int, __: list[bytes], blocks: Iterator[bytes]) -> Iterator[Columns]:
+def _document_totals(_: int, __: Stored, blocks: Iterator[bytes]) -> Iterator[Columns]:
     totals = reduce(_add_by_document, map(_add_by_document, Codec().stream(blocks)))
     ids, known, unknown, log_counts, scores = totals.values
     yield {
@@ -179,7 +192,7 @@ def _document_totals(_: int, __: list[bytes], blocks: Iterator[bytes]) -> Iterat
 
 
 class KatzModel:
-    """A model stored under ``path``, in the folders ``order=<n>/shard=<i>``.
+    """A model stored under ``path``, in the tables ``ngrams`` and ``summary``, both partitioned by ``order``.
 
     ``tokens`` and ``vocabulary`` count the training tokens and the distinct ones among them.
     """
@@ -194,44 +207,52 @@ class KatzModel:
         for _ in range(order):
             self._open_next()
 
+    def ngrams(self, order: int) -> DataFrame:
+        """The n-grams of one order, with the columns that ``ngram_table`` describes. Scoring reads these rows."""
+        if not 1 <= order <= len(self._tables):
+            raise ValueError(f"The model has the orders 1 to {len(self._tables)}.")
+        return self._tables[order - 1]
+
+    def _stored(self, order: int) -> DataFrame:
+        return stored_blocks(self.ngrams(order), self._levels[order - 1])
+
     def _open_next(self) -> None:
         """Read the small part of the next order's table that every task needs."""
         order = len(self._levels) + 1
-        table = self.spark.read.schema(_TABLE).parquet(f"{self.path}/order={order}")
-        shards, tokens, ngrams, discounts = table.selectExpr(
-            "nvl(max(shards), 1)", "nvl(sum(tokens), 0)", "nvl(sum(ngrams), 0)", "nvl(max(discounts), array(1D))"
-        ).first()
-        sums = table.selectExpr("inline(busy_sums)").groupBy("key").sum("count", "freed", "covered").toArrow()
-        contexts = Contexts.of(*(column.to_numpy() for column in sums.columns))
-        frequent = table.selectExpr("inline(frequent)").toArrow()
-        frequent = frequent.sort_by([("count", "descending"), ("key", "ascending")])
-        keys, context_keys, words, counts, word_counts = (column.to_numpy() for column in frequent.columns)
-        busy, discounts = counts >= _busy_count(tokens, shards), np.array(discounts)
-        divisors = contexts.divisors[positions_in(contexts.keys, context_keys[busy])]
-        entries = Entries(keys[busy], discounted(counts[busy], discounts) / divisors, word_counts[busy])
-        level = Level(order, shards, self._codec, discounts, contexts, entries)
+        summary = self.spark.read.schema(_SUMMARY).parquet(f"{self.path}/summary/order={order}").first()
+        table = self.spark.read.schema(table_schema(order)).parquet(f"{self.path}/ngrams/order={order}")
+        busy = table.where(F.col("count") >= math.ceil(_busy_count(summary.tokens, summary.shards))).toArrow()
+        contexts = Backoffs(np.array(summary.busy_contexts, np.int64), np.array(summary.busy_backoffs))
+        level = Level(order, summary.shards, self._codec, contexts, rows_of(busy, order).entries())
         self._tables.append(table)
         self._levels.append(self.spark.sparkContext.broadcast(level))
         if order == 1:
-            self.tokens, self.vocabulary, self._codec = tokens, ngrams, Codec(words)
+            common = table.where(F.col("count") >= math.ceil(_collected_count(summary.tokens))).select("word", "count")
+            words = common.toArrow().sort_by([("count", "descending"), ("word", "ascending")])["word"].to_numpy()
+            self.tokens, self.vocabulary, self._codec = summary.tokens, summary.ngrams, Codec(words)
 
     def _learn_next(self, texts: DataFrame, shards: int, max_discounted: int) -> None:
-        """Count, discount, normalise and store the next order."""
-        lower, lower_table = (self._levels[-1].value, self._tables[-1]) if self._levels else (None, None)
+        """Count, discount, normalise and store the next order. Its summary comes last, and marks it as complete."""
+        order = len(self._levels) + 1
+        lower, lower_table = (self._levels[-1].value, self._stored(order - 1)) if self._levels else (None, None)
         steps = self.spark.sparkContext.broadcast(_Counting(lower, shards, self._codec, max_discounted))
-        schema = f"{BLOCKS}, tokens long, tallies array<long>"
+
+        def normalise(shard: int, _: Stored, blocks: Iterator[bytes]) -> Iterator[Columns]:
+            return in_batches(steps.value.normalise(discounts, busy, shard, blocks))
+
         with scratch_folder(self.spark) as folder, short_lived_shuffles(self.spark):
             counts = map_chunks(texts, lambda chunk: steps.value.count(chunk), BLOCKS)
-            totals = map_shards(counts, shards, lambda *shard: steps.value.total(*shard), schema, lower_table)
+            totals = map_shards(counts, shards, lambda *shard: steps.value.total(*shard), _TOTALS, lower_table)
             totals.write.parquet(f"{folder}/totals")
-            totals = self.spark.read.schema(schema).parquet(f"{folder}/totals")
-            tallied = (f"nvl(sum(tallies[{count}]), 0)" for count in range(max_discounted + 2))
-            tokens, *tallies = totals.selectExpr("nvl(sum(tokens), 0)", *tallied).first()
+            totals = self.spark.read.schema(_TOTALS).parquet(f"{folder}/totals")
+            amounts = ["tokens", "ngrams", *(f"tallies[{count}]" for count in range(max_discounted + 2))]
+            tokens, ngrams, *tallies = totals.selectExpr(*(f"nvl(sum({amount}), 0)" for amount in amounts)).first()
             discounts = good_turing_discounts(np.array(tallies, float))
-            table = map_shards(
-                totals, shards, lambda shard, _, blocks: steps.value.normalise(discounts, tokens, shard, blocks), _TABLE
-            )
-            table.write.partitionBy("shard").parquet(f"{self.path}/order={len(self._levels) + 1}")
+            busy = _normalise_busy(totals, discounts)
+            table = map_shards(totals, shards, normalise, table_schema(order))
+            write_ngrams(table, f"{self.path}/ngrams/order={order}")
+        summary = (shards, tokens, ngrams, discounts, busy.keys, busy.backoffs)
+        small_frame(self.spark, [summary], _SUMMARY).write.parquet(f"{self.path}/summary/order={order}")
         self._open_next()
 
     @classmethod
@@ -279,7 +300,7 @@ class KatzModel:
         with short_lived_shuffles(self.spark):
             for order in range(len(self._levels), 0, -1):
                 answer = partial(_answer, self._levels[:order][-2:], self.vocabulary + 1)
-                step = map_shards(pending, shards, answer, f"{BLOCKS}, settled boolean", self._tables[order - 1])
+                step = map_shards(pending, shards, answer, f"{BLOCKS}, settled boolean", self._stored(order))
                 step = materialize(step)
                 sums.append(step.where("settled"))
                 pending = step.where("NOT settled")

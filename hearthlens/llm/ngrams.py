@@ -12,8 +12,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from hearthlens.llm.arrays import mix, number_distinct, positions_in, unroll
-from hearthlens.llm.shards import Codec, Records
+from hearthlens.llm.shards import Codec, Records, Stored
 from hearthlens.llm.words import Words
+from hearthlens.operators.arrays import run_starts
 
 # Ends a text, and fills the places before its start.
 BOUNDARY = 0
@@ -73,6 +74,19 @@ class Contexts(NamedTuple):
         divisors = counts + spare
         return cls(keys, divisors, (freed + spare) / divisors / (1 - covered))
 
+    def overruled_by(self, others: "Contexts") -> "Contexts":
+        """These contexts, with the values of ``others`` for those that are among them."""
+        places = positions_in(others.keys, self.keys)
+        chosen = np.where(places < 0, len(others.keys) + np.arange(len(places)), places)
+        return self._make(np.concatenate(field)[chosen] for field in zip(others, self, strict=True))
+
+
+class Backoffs(NamedTuple):
+    """For each context, its backoff weight."""
+
+    keys: np.ndarray
+    weights: np.ndarray
+
 
 class Entries(NamedTuple):
     """For each n-gram, its probability and how often its last word occurs."""
@@ -82,6 +96,45 @@ class Entries(NamedTuple):
     word_counts: np.ndarray
 
 
+class Rows(NamedTuple):
+    """Some n-grams of a model, each with its last word's count, its probability and its context's backoff weight."""
+
+    ngrams: np.ndarray
+    word_counts: np.ndarray
+    probabilities: np.ndarray
+    backoffs: np.ndarray
+
+    @classmethod
+    def of(cls, *columns: np.ndarray) -> "Rows":
+        """Rows from a column for each of their words, followed by the other three."""
+        return cls(np.stack(columns[:-3]), *columns[-3:])
+
+    def pack(self, codec: Codec) -> list[bytes]:
+        """Two blocks. Neighbours mostly have the same probability and backoff weight, which are then packed once."""
+        starts = run_starts(self.probabilities, self.backoffs)
+        weights = np.stack([self.probabilities[starts], self.backoffs[starts]]).view(np.int64)
+        runs = Records(self.ngrams[:0, starts], np.vstack([np.diff(starts, append=len(self.backoffs)), weights]))
+        return [codec.pack(Records(self.ngrams, self.word_counts[None])), codec.pack(runs)]
+
+    @classmethod
+    def unpack(cls, codec: Codec, stored: Stored) -> "Rows":
+        """The rows of at least one result of ``pack``, end to end."""
+        parts = []
+        for blocks in stored:
+            (ngrams, (word_counts,)), (_, runs) = map(codec.unpack, blocks)
+            parts.append(cls(ngrams, word_counts, *runs[1:].view(np.float64).repeat(runs[0], axis=1)))
+        return cls._make(np.concatenate(field, axis=-1) for field in zip(*parts, strict=True))
+
+    def entries(self) -> Entries:
+        """The n-grams by their keys."""
+        return Entries(keys_of(self.ngrams), self.probabilities, self.word_counts)
+
+    def contexts(self) -> Backoffs:
+        """The distinct contexts by their keys."""
+        _, positions = number_distinct(keys := keys_of(self.ngrams[:-1]))
+        return Backoffs(keys[positions], self.backoffs[positions])
+
+
 def home_shards(ngrams: np.ndarray, busy_contexts: np.ndarray, shards: int) -> np.ndarray:
     """Where n-grams are stored: with their context, unless it is busy and so spread over all shards."""
     keys = keys_of(ngrams[:-1])
@@ -92,13 +145,12 @@ def home_shards(ngrams: np.ndarray, busy_contexts: np.ndarray, shards: int) -> n
 
 @dataclass(frozen=True)
 class Level:
-    """What every task knows of one order: its discounts, and its few contexts and n-grams that are busy."""
+    """What every task knows of one order: its few contexts and n-grams that are busy."""
 
     order: int
     shards: int
     codec: Codec
-    discounts: np.ndarray
-    busy_contexts: Contexts
+    busy_contexts: Backoffs
     busy_entries: Entries
 
     def route(self, ngrams: np.ndarray, salts: np.ndarray) -> np.ndarray:
@@ -115,24 +167,19 @@ def discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
 class Shard:
     """The stored n-grams and contexts of one shard, together with the busy ones of their order."""
 
-    def __init__(self, level: Level, stored: list[bytes]):
+    def __init__(self, level: Level, stored: Stored):
         entries, contexts = level.busy_entries, level.busy_contexts
         if stored:
-            ngrams, (counts, word_counts) = level.codec.unpack(stored[0])
-            context_keys = keys_of(ngrams[:-1])
-            weights = level.codec.unpack(stored[1]).values.view(np.float64)
-            contexts = self._completed(contexts, Contexts(pd.unique(context_keys), *weights))
-            divisors = contexts.divisors[positions_in(contexts.keys, context_keys)]
-            own = Entries(keys_of(ngrams), discounted(counts, level.discounts) / divisors, word_counts)
-            entries = self._completed(entries, own)
+            own = Rows.unpack(level.codec, stored)
+            entries, contexts = self._completed(entries, own.entries()), self._completed(contexts, own.contexts())
         self._entries, self._contexts = pd.Index(entries.keys), pd.Index(contexts.keys)
         # The last value of each array answers for position -1, which is that of anything unseen.
         self._probabilities = np.append(entries.probabilities, 0.0)
         self._word_counts = np.append(entries.word_counts, 0)
-        self._backoffs = np.append(contexts.backoffs, 1.0)
+        self._backoffs = np.append(contexts.weights, 1.0)
 
     @staticmethod
-    def _completed[Table: (Contexts, Entries)](busy: Table, own: Table) -> Table:
+    def _completed[Table: (Backoffs, Entries)](busy: Table, own: Table) -> Table:
         other = positions_in(busy.keys, own.keys) < 0
         return busy._make(np.concatenate([first, second[other]]) for first, second in zip(busy, own, strict=True))
 

@@ -23,6 +23,9 @@ from hearthlens.workspace import arrow_schema
 
 BLOCKS = "shard int, block binary"
 
+# A shard's share of a table: for each of its parts, the blocks of that part.
+Stored = list[list[bytes]]
+
 
 class Records(NamedTuple):
     """Two matrices of 64-bit integers with a column per record: its word hashes, and its other values."""
@@ -104,14 +107,14 @@ def join_records(parts: Iterable[Records]) -> Records:
 def map_shards(
     blocks: DataFrame,
     shards: int,
-    work: Callable[[int, list[bytes], Iterator[bytes]], Iterable[Columns]],
+    work: Callable[[int, Stored, Iterator[bytes]], Iterable[Columns]],
     schema: str,
     table: DataFrame | None = None,
 ) -> DataFrame:
     """Shuffle blocks to their shards and call ``work(shard, stored, blocks)`` for each shard that gets any.
 
-    ``table`` has at most one row for each ``shard``, whose array ``stored`` is handed over first. The blocks
-    follow as a stream, so a shard may get any number of them.
+    The arrays ``stored`` of the shard's rows in ``table`` are handed over first. The blocks follow as a stream, so a
+    shard may get any number of them.
     """
     target = arrow_schema(schema)
     rows = blocks.select("shard", "block", F.lit(None).cast("array<binary>").alias("stored"))
@@ -124,7 +127,7 @@ def map_shards(
             stored = []
             for is_table, part in groupby(group, lambda row: row[1] is None):
                 if is_table:
-                    stored = next(part)[2]
+                    stored = [row[2] for row in part]
                 else:
                     results = work(shard, stored, map(itemgetter(1), part))
                     yield from (pa.RecordBatch.from_pydict(result, target) for result in results)

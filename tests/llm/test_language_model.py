@@ -2,6 +2,7 @@
 
 import math
 import random
+import shutil
 from collections import Counter, defaultdict
 from functools import cache
 
@@ -9,6 +10,7 @@ import numpy as np
 import pytest
 
 from hearthlens.llm.language_model import KatzModel
+from hearthlens.llm.ngram_table import spellings
 from hearthlens.llm.shards import Codec, Records, join_records
 from tests.llm.corpora import documents, prose, words_of
 
@@ -94,7 +96,28 @@ def test_stored_model_scores_like_the_plain_one(spark, training, stored, order):
 
 
 def test_every_order_is_a_partitioned_table(stored):
-    assert len(list(stored.glob("order=*/shard=*"))) == 3 * 5
+    assert len(list(stored.glob("ngrams/order=*/*.parquet"))) == 3 * 5
+
+
+def test_spark_reads_every_ngram_with_its_count_probability_and_backoff(spark, training, stored):
+    plain, spelled = PlainKatz(training, 3), dict(spellings(documents(spark, enumerate(training))).collect())
+    expected = {(*context, word): n for context, counts in plain.following.items() for word, n in counts.items()}
+    for row in spark.read.parquet(str(stored / "ngrams"), mergeSchema=True).toArrow().to_pylist():
+        context = tuple(spelled.get(row[f"context_{place}"], START) for place in range(1, row["order"]))
+        word = spelled.get(row["word"], END)
+        assert (row["count"], row["word_count"]) == (expected.pop((*context, word)), plain.following[()][word])
+        assert math.isclose(row["probability"], plain.probability(context, word))
+        assert math.isclose(row["backoff"], plain.backoff(context))
+    assert not expected
+
+
+def test_scores_do_not_depend_on_how_the_rows_are_laid_out(spark, training, stored, tmp_path):
+    model, docs = KatzModel(spark, str(stored), 2), documents(spark, enumerate(["te unheard ba", *training[:20]]))
+    shutil.copytree(stored / "summary", tmp_path / "summary")
+    for order in (1, 2):
+        rewritten = model.ngrams(order).repartition(3, "word").sortWithinPartitions("shard", "word")
+        rewritten.write.parquet(str(tmp_path / f"ngrams/order={order}"))
+    assert sorted(KatzModel(spark, str(tmp_path), 2).score(docs).collect()) == sorted(model.score(docs).collect())
 
 
 def test_blocks_give_back_their_records():
