@@ -42,11 +42,17 @@ def best_cut(codes, weight, target, rows, predictors, least, l2):
     return best and (best[0] - score(rows), *best[1:])
 
 
+def sample_of(table, method, number):
+    """The rows on which a round's splits are chosen. Each stretch starts a sample's width further round the keys."""
+    keys, bound = table.key[table.fold > 0].tolist(), method.max_training_rows
+    start = (number - 1) // method.stretch * (2**64 * bound // len(keys)) - 2**63
+    return np.isin(table.key, sorted(keys, key=lambda key: (key - start) % 2**64)[:bound])
+
+
 def boost(table, setting, method, held_out, rounds, seed):
     """Every row's probability after each round."""
     codes, label, fold, key = table
     fitted = (fold > 0) & (fold != held_out)
-    in_sample = key <= np.sort(key[fold > 0])[: method.max_training_rows][-1]
     margin = np.full(len(codes), np.log((label[fitted].sum() + 0.5) / ((1 - label[fitted]).sum() + 0.5)))
 
     def leaves(node, depth):
@@ -61,7 +67,7 @@ def boost(table, setting, method, held_out, rounds, seed):
     history = []
     for number in range(1, rounds + 1):
         tree_key, tried = tree_keys(seed, number), max(1, int(method.column_share * codes.shape[1]))
-        drawn = fitted & (uniform(key, tree_key) < setting.subsample)
+        drawn, in_sample = fitted & (uniform(key, tree_key) < setting.subsample), sample_of(table, method, number)
         predictors = sorted(choose_predictors(tree_key, codes.shape[1], tried)[0])
         # Twenty binary places make sums exact, so that equally good cuts tie.
         p = np.round(2**20 / (1 + np.exp(-margin))) / 2**20
