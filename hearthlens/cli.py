@@ -8,6 +8,7 @@ from hearthlens.plans import (
     bayes_models,
     boosted_models,
     deliveries,
+    ensemble_reports,
     evaluation,
     exploration,
     findings,
@@ -101,6 +102,8 @@ JOBS = (
     tree_models.forest_predictions,
     tree_models.forest_wide_predictions,
     tree_models.forest_importance,
+    ensemble_reports.forest_error_curve,
+    ensemble_reports.ensemble_permutation_importance,
     boosted_models.boosting_full_predictions,
     boosted_models.boosting_compact_predictions,
     boosted_models.gradient_boosting_grid_search,
