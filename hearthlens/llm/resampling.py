@@ -9,13 +9,13 @@ Logarithms are held as whole thousandths, so every sum is exact and no result de
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlens.llm.arrays import number_distinct
@@ -24,7 +24,9 @@ from hearthlens.llm.corpus import Columns, bound_batches, chunks_of, map_chunks,
 from hearthlens.llm.words import ALPHANUMERIC, Words
 from hearthlens.operators.arrays import sum_batches
 from hearthlens.operators.ordering import with_position
-from hearthlens.workspace import materialize
+from hearthlens.sources.model_store import read_summary, storing_model
+from hearthlens.sources.sinks import write_table
+from hearthlens.workspace import materialize, small_frame
 
 # Logarithms are multiplied by this and rounded down.
 SCALE = 1000
@@ -101,6 +103,19 @@ class ImportanceModel:
         ratios = in_target * in_raw.sum() / (in_raw * in_target.sum())
         return cls(features, np.floor(SCALE * np.log(ratios)).astype(np.int64))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in place of an earlier one, so that later corpora are weighed on the same scale."""
+        summary = small_frame(spark, [astuple(self.features)], "shortest int, longest int, buckets int")
+        with storing_model(folder, summary):
+            gains = pa.table({"bucket": np.arange(len(self.gains)), "gain": self.gains})
+            write_table(spark.createDataFrame(gains), f"{folder}/gains")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ImportanceModel":
+        """A stored model."""
+        features = HashedFeatures(*read_summary(spark, folder))
+        return cls(features, spark.read.parquet(f"{folder}/gains").toArrow().sort_by("bucket")["gain"].to_numpy())
+
     def weigh(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """For every row: ``doc_id``, ``n_words``, ``n_features`` and their mean gain, rounded down, as ``weight``."""
         features, shared = self.features, docs.sparkSession.sparkContext.broadcast(self.gains)

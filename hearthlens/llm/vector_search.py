@@ -6,15 +6,16 @@ reach the wanted recall. Queries then go to the shards that hold their lists. A
 share of its queries, is one task's work, and only its best candidates for each query leave it.
 """
 
+import json
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlens.llm.arrays import offsets_of, ranges, unroll
@@ -22,7 +23,9 @@ from hearthlens.llm.corpus import Columns, bound_batches, release_memory
 from hearthlens.llm.dimension_scan import DimensionScan, Nearest, exact_products
 from hearthlens.llm.inverted_lists import InvertedLists, fit_centres, nearest_centre, row_slices
 from hearthlens.llm.vectors import directions_of, finite_vectors, padded_matrix, sample_rows
-from hearthlens.operators.arrays import run_starts, sum_batches, to_arrays
+from hearthlens.operators.arrays import run_starts, sum_batches, to_arrays, to_matrix
+from hearthlens.sources.model_store import read_summary, storing_model
+from hearthlens.sources.sinks import write_table
 from hearthlens.workspace import arrow_schema, materialize, short_lived_shuffles, small_frame
 
 _NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
@@ -130,6 +133,23 @@ class VectorIndex:
         shard_rows = min(settings.tile_numbers // dimensions, total // _LEAST_SHARDS) + 1
         return cls(rows, InvertedLists(centres, sizes, shard_rows), count, settings)
 
+    def save(self, folder: str) -> None:
+        """Store the index in place of an earlier one, so that later queries need not build it again."""
+        spark, lists = self.rows.sparkSession, self.lists
+        summary = (self.count, lists.shard_rows, json.dumps(asdict(self.settings)))
+        with storing_model(folder, small_frame(spark, [summary], "neighbours int, shard_rows long, settings string")):
+            centres = {"list": np.arange(len(lists.sizes)), "size": lists.sizes, "centre": to_arrays(lists.centres)}
+            write_table(spark.createDataFrame(pa.table(centres)), f"{folder}/lists")
+            write_table(self.rows, f"{folder}/rows")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "VectorIndex":
+        """A stored index. Only its centres are collected."""
+        count, shard_rows, settings = read_summary(spark, folder)
+        centres = spark.read.parquet(f"{folder}/lists").toArrow().sort_by("list")
+        lists = InvertedLists(to_matrix(centres, "centre"), centres["size"].to_numpy(), shard_rows)
+        return cls(spark.read.parquet(f"{folder}/rows"), lists, count, Settings(**json.loads(settings)))
+
     @property
     def dimensions(self) -> int:
         """The length of the longest indexed vector."""
@@ -228,6 +248,19 @@ class VectorIndex:
         candidates = first.drop("rank").union(self._scan(raised, range(closest, probes)))
         return _best(candidates, self.count).select("query_id", "rank", "vec_id", "score")
 
+    def neighbours(
+        self, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", probes: int | None = None
+    ) -> DataFrame:
+        """``nearest_neighbours`` among the indexed rows."""
+        bound_batches(queries.sparkSession)
+        asking, settings = materialize(_one_per_id(_searchable(queries, id_col, vector_col))), self.settings
+        if not (total := asking.count()):
+            return small_frame(queries.sparkSession, [], _NEIGHBOURS)
+        if probes is None:
+            trials = sample_rows(asking, "vec_id", total, settings.trial_queries, settings.seed + 1)
+            probes = int(np.searchsorted(self.recall_by_probes(trials), settings.recall)) + 1
+        return self.search(asking, probes)
+
 
 def _scan_tile(scan: DimensionScan, asking: pa.Table, held: pa.Table, count: int, dimensions: int) -> Columns:
     """Scan each list of a shard for the queries that probe it, and return every query's best candidates."""
@@ -250,6 +283,20 @@ def _scan_tile(scan: DimensionScan, asking: pa.Table, held: pa.Table, count: int
     return {"query_id": queries.ids[found[0]], "vec_id": nearest.ids[found], "score": nearest.scores[found]}
 
 
+def build_index(
+    candidates: DataFrame,
+    count: int,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+    settings: Settings | None = None,
+) -> VectorIndex | None:
+    """The index that ``nearest_neighbours`` searches, to be stored or asked many times; none if no row takes part."""
+    if count < 1:
+        raise ValueError("Ask for at least one neighbour.")
+    bound_batches(candidates.sparkSession)
+    return VectorIndex.build(_searchable(candidates, id_col, vector_col), count, settings or Settings())
+
+
 def nearest_neighbours(
     queries: DataFrame,
     candidates: DataFrame,
@@ -269,15 +316,6 @@ def nearest_neighbours(
     component. A shorter vector counts as filled up with zeros. An id that comes several times counts once, with its
     greatest vector. If either table is empty so is the result, and other columns are ignored.
     """
-    if count < 1:
-        raise ValueError("Ask for at least one neighbour.")
-    settings, spark = settings or Settings(), queries.sparkSession
-    bound_batches(spark)
-    index = VectorIndex.build(_searchable(candidates, id_col, vector_col), count, settings)
-    asking = materialize(_one_per_id(_searchable(queries, id_col, vector_col)))
-    if index is None or not (total := asking.count()):
-        return small_frame(spark, [], _NEIGHBOURS)
-    if probes is None:
-        trials = sample_rows(asking, "vec_id", total, settings.trial_queries, settings.seed + 1)
-        probes = int(np.searchsorted(index.recall_by_probes(trials), settings.recall)) + 1
-    return index.search(asking, probes)
+    if (index := build_index(candidates, count, id_col, vector_col, settings)) is None:
+        return small_frame(queries.sparkSession, [], _NEIGHBOURS)
+    return index.neighbours(queries, id_col, vector_col, probes)

@@ -9,17 +9,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hearthlens.llm.bidiagonal import NEGLIGIBLE, largest_singular
 from hearthlens.llm.corpus import bound_batches
 from hearthlens.llm.vectors import finite_vectors, padded_matrix
 from hearthlens.operators.arrays import packed, sum_batches, with_matrix
-from hearthlens.workspace import parallelism
+from hearthlens.sources.model_store import read_summary
+from hearthlens.sources.sinks import write_table
+from hearthlens.workspace import parallelism, small_frame
 
 # A task of a pass reads about this many vector components, or fewer if cores would be idle.
 TASK_NUMBERS = 2**24
 
+_SUMMARY = "rows long, mean array<double>, components array<double>, deviations array<double>, explained array<double>"
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -35,6 +39,18 @@ class Whitening:
     deviations: np.ndarray
     explained: np.ndarray
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in place of an earlier one, so that later vectors are whitened into the same space."""
+        summary = (self.rows, self.mean, self.components.ravel(), self.deviations, self.explained)
+        write_table(small_frame(spark, [summary], _SUMMARY), f"{folder}/summary")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Whitening":
+        """A stored model."""
+        rows, *arrays = read_summary(spark, folder)
+        mean, components, deviations, explained = map(np.array, arrays)
+        return cls(rows, mean, components.reshape(len(deviations), len(mean)), deviations, explained)
+
     def apply(self, batch: pa.RecordBatch) -> np.ndarray:
         """The whitened form of each ``vector``."""
         centred = padded_matrix(batch["vector"], len(self.mean)) - self.mean

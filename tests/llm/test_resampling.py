@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hearthlens.llm import queries
 from hearthlens.llm.checksums import crc32_of_strings
-from hearthlens.llm.resampling import HashedFeatures, draw_by_weight, importance_resample
+from hearthlens.llm.resampling import HashedFeatures, ImportanceModel, draw_by_weight, importance_resample
 from hearthlens.operators import ordering
 from hearthlens.workspace import small_frame
 from tests.llm.corpora import ascii_lower, documents, prose
@@ -93,6 +93,15 @@ def test_texts_like_the_target_are_drawn_in_proportion_to_their_weight(spark):
     assert expected > 0.5 and is_like[rows["rank"].notna()].mean() == pytest.approx(expected, abs=0.07)
 
 
+def test_a_stored_model_weighs_later_texts_like_the_fitted_one(spark, tmp_path):
+    rng = random.Random(3)
+    raw, target, later = (documents(spark, [(n, prose(rng, 50)) for n in range(20)]) for _ in range(3))
+    model = ImportanceModel.fit(raw, target, HashedFeatures(1, 2, 997))
+    model.save(spark, str(tmp_path))
+    weighed = sorted(ImportanceModel.load(spark, str(tmp_path)).weigh(later).collect())
+    assert weighed == sorted(model.weigh(later).collect()) and len({row.weight for row in weighed}) > 1
+
+
 def test_empty_tables(spark):
     empty, docs = documents(spark, []), [(1, "ba te ba"), (2, None)]
     assert importance_resample(empty, documents(spark, docs), 50).collect() == []

@@ -9,7 +9,7 @@ import pytest
 from hearthlens.llm import queries
 from hearthlens.llm.dimension_scan import DimensionScan, share_quantile
 from hearthlens.llm.inverted_lists import InvertedLists, fit_centres, nearest_centre
-from hearthlens.llm.vector_search import Settings, VectorIndex, nearest_neighbours
+from hearthlens.llm.vector_search import Settings, VectorIndex, build_index, nearest_neighbours
 from hearthlens.llm.vectors import directions_of
 from tests.llm.corpora import embeddings
 
@@ -70,6 +70,16 @@ def test_clustered_vectors_need_few_probes(spark):
     assert index.lists.sizes.sum() == 3000 and recalls[-1] == 1 and recalls[len(recalls) // 10] > 0.96
 
 
+def test_a_stored_index_answers_new_queries_like_brute_force(spark, tmp_path):
+    matrix, settings = np.random.default_rng(7).normal(size=(320, 12)), Settings(significance=0, seed=3)
+    rows, indexed = list(enumerate(matrix.tolist())), dict(enumerate(matrix[:300]))
+    build_index(embeddings(spark, rows[:300]), 4, settings=settings).save(str(tmp_path))
+    index = VectorIndex.load(spark, str(tmp_path))
+    found = sorted(map(tuple, index.neighbours(embeddings(spark, rows[300:]), probes=10**6).collect()))
+    assert found == [row for query, vector in rows[300:] for row in brute_force(indexed | {query: vector}, [query], 4)]
+    assert index.settings == settings
+
+
 def test_one_probe_still_gives_every_query_its_full_count(spark):
     vectors = dict(enumerate(np.random.default_rng(3).normal(size=(200, 8))))
     assert len(search(spark, vectors, 30, probes=1)) == 200 * 30

@@ -8,7 +8,7 @@ import pytest
 
 from hearthlens.llm import bidiagonal, queries
 from hearthlens.llm.bidiagonal import Bidiagonalisation, largest_singular
-from hearthlens.llm.whitening import fit_whitening
+from hearthlens.llm.whitening import Whitening, fit_whitening
 from tests.llm.corpora import embeddings
 
 
@@ -65,6 +65,15 @@ def test_steps_leave_both_bases_orthonormal_and_the_matrix_bidiagonal():
     np.testing.assert_allclose(right @ matrix.T @ matrix @ right.T, small.T @ small, atol=1e-14)
 
 
+@pytest.mark.parametrize("rows", [0, 40])
+def test_a_stored_model_whitens_later_vectors_like_the_fitted_one(spark, tmp_path, rows):
+    vectors = list(enumerate(np.random.default_rng(0).normal(size=(50, 3)).tolist()))
+    model, later = fit_whitening(embeddings(spark, vectors[:rows]), 2), embeddings(spark, vectors[40:])
+    model.save(spark, str(tmp_path))
+    whitened = sorted(Whitening.load(spark, str(tmp_path)).transform(later).collect())
+    assert whitened == sorted(model.transform(later).collect()) and len(whitened[0].whitened) == min(rows, 2)
+
+
 @pytest.mark.parametrize(("scale", "offset"), [(1, 1e6), (1e200, 0)])
 def test_whitened_rows_have_unit_covariance_however_far_out_or_large(spark, scale, offset):
     matrix = with_spectrum(0.5 ** np.arange(10), dimensions=10) + offset
