@@ -73,6 +73,12 @@ class BinnedData:
     bins: Bins
     labelled_rows: int
 
+    @classmethod
+    def of(cls, data: Dataset, bins: Bins) -> "BinnedData":
+        """A dataset in the bins of an earlier model."""
+        rows = materialize(bins.apply(data.rows))
+        return cls(rows, bins, rows.where("fold > 0").count())
+
     @property
     def labelled(self) -> DataFrame:
         """What growing a tree needs to know of the labelled rows."""

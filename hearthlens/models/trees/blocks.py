@@ -134,14 +134,20 @@ class Blocks:
         return self.table.drop("others")
 
     def meet(
-        self, trees: DataFrame, lots: int, judge: Callable[[Rows, pa.Table], Iterator[pa.RecordBatch]], schema: str
+        self,
+        trees: DataFrame,
+        lots: int,
+        judge: Callable[[Rows, pa.Table], Iterator[pa.RecordBatch]],
+        schema: str,
+        row_cost: int = 1,
     ) -> DataFrame:
         """Let ``judge`` see each ``lot`` of a table of trees, numbered from 0, with each bounded share of the blocks.
 
-        Both sides are shuffled, so neither the trees nor the rows need to fit in one place.
+        Both sides are shuffled, so neither the trees nor the rows need to fit in one place. A row with wide results
+        counts as ``row_cost`` rows.
         """
         (rows,) = self.table.selectExpr("nvl(sum(size(place)), 0)").first()
-        shares = max(-(-parallelism(trees) // lots), -(-rows // TASK_ROWS))
+        shares = max(-(-parallelism(trees) // lots), -(-rows * row_cost // TASK_ROWS))
         # Counting the blocks across the partitions first leaves few gaps, which makes the shares even.
         number = f"block % {2**33} * {self.table.rdd.getNumPartitions()} + shiftright(block, 33)"
         share, last = f"int(({number}) % {shares})", lots * shares - 1

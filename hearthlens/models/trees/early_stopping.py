@@ -1,14 +1,23 @@
 """Boosting for only as long as the cross-validated AUC keeps rising."""
 
+import hashlib
 from collections.abc import Sequence
 from itertools import compress
 
 from hearthlens.models.trees.bins import BinnedData
 from hearthlens.models.trees.boosting import Boosting, BoostingMethod, BoostingSetting
 from hearthlens.models.validation import best_candidate, compare_candidates
+from hearthlens.workspace import collect_bounded, path_exists, small_frame
 
 Curve = list[float | None]
 
+MAX_LOGGED_TRIALS = 10_000
+
+_LOG = (
+    "learning_rate double, max_depth int, min_child_weight double, subsample double, gamma double, "
+    "curve array<double>, conditions string"
+)
+
 
 def stopping_point(curve: Curve, patience: int) -> int | None:
     """The first length at which the last ``patience`` values brought nothing strictly higher than all before."""
@@ -41,3 +50,31 @@ def validation_curves(
         run.keep_settings(goes_on)
         running = list(compress(running, goes_on))
     return [curve[: stopping_point(curve, patience)] for curve in curves]
+
+
+def logged_curves(
+    folder: str,
+    data: BinnedData,
+    settings: Sequence[BoostingSetting],
+    folds: Sequence[int],
+    rounds: int,
+    patience: int,
+    seed: int,
+    method: BoostingMethod,
+) -> list[Curve]:
+    """``validation_curves``, running only the settings that a table of trials in ``folder`` lacks, and adding those.
+
+    A logged trial counts only if it saw the very same rows and options. Others stay in the table and are ignored.
+    """
+    spark, options = data.rows.sparkSession, (list(folds), rounds, patience, seed, method)
+    contents = data.labelled.selectExpr("count(*)", "bit_xor(xxhash64(key, label, fold, codes))").first()
+    conditions = hashlib.sha256(repr((*contents, *options)).encode()).hexdigest()
+    known: dict[BoostingSetting, Curve] = {}
+    if path_exists(spark, folder):
+        log = spark.read.schema(_LOG).parquet(folder).where(f"conditions = '{conditions}'")
+        known = {BoostingSetting(*row[:-2]): row.curve for row in collect_bounded(log, MAX_LOGGED_TRIALS, "trials")}
+    if missing := [setting for setting in dict.fromkeys(settings) if setting not in known]:
+        known.update(zip(missing, validation_curves(data, missing, *options)))
+        trials = [(*setting, known[setting], conditions) for setting in missing]
+        small_frame(spark, trials, _LOG).coalesce(1).write.parquet(folder, mode="append")
+    return [known[setting] for setting in settings]

@@ -49,11 +49,20 @@ def sample_of(table, method, number):
     return np.isin(table.key, sorted(keys, key=lambda key: (key - start) % 2**64)[:bound])
 
 
-def boost(table, setting, method, held_out, rounds, seed):
+class Start(NamedTuple):
+    """The rounds that are done, and every row's log-odds after them."""
+
+    rounds: int
+    margin: np.ndarray
+
+
+def boost(table, setting, method, held_out, rounds, seed, start=None):
     """Every row's probability after each round."""
     codes, label, fold, key = table
     fitted = (fold > 0) & (fold != held_out)
-    margin = np.full(len(codes), np.log((label[fitted].sum() + 0.5) / ((1 - label[fitted]).sum() + 0.5)))
+    prior = np.log((label[fitted].sum() + 0.5) / ((1 - label[fitted]).sum() + 0.5))
+    start = start or Start(0, np.full(len(codes), prior))
+    margin = start.margin.copy()
 
     def leaves(node, depth):
         cut = depth < setting.max_depth and best_cut(
@@ -65,7 +74,7 @@ def boost(table, setting, method, held_out, rounds, seed):
         return leaves(node & goes_left, depth + 1) + leaves(node & ~goes_left, depth + 1)
 
     history = []
-    for number in range(1, rounds + 1):
+    for number in range(start.rounds + 1, rounds + 1):
         tree_key, tried = tree_keys(seed, number), max(1, int(method.column_share * codes.shape[1]))
         drawn, in_sample = fitted & (uniform(key, tree_key) < setting.subsample), sample_of(table, method, number)
         predictors = sorted(choose_predictors(tree_key, codes.shape[1], tried)[0])
@@ -80,9 +89,9 @@ def boost(table, setting, method, held_out, rounds, seed):
     return np.array(history)
 
 
-def held_out_scores(table, setting, method, folds, rounds, seed):
+def held_out_scores(table, setting, method, folds, rounds, seed, start=None):
     """After each round, every labelled row's probability from the booster that held its fold out."""
-    scores = sum(boost(table, setting, method, fold, rounds, seed) * (table.fold == fold) for fold in folds)
+    scores = sum(boost(table, setting, method, fold, rounds, seed, start) * (table.fold == fold) for fold in folds)
     return scores[:, table.fold > 0]
 
 

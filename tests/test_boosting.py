@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 
 from hearthlens.models.dataset import FINAL
-from hearthlens.models.trees import blocks, boosting, ensembles, splitting
-from hearthlens.models.trees.bins import bin_rows
+from hearthlens.models.trees import blocks, boosting, early_stopping, ensembles, splitting
+from hearthlens.models.trees.bins import BinnedData, bin_rows
 from hearthlens.models.trees.boosting import Boosting, BoostingMethod, BoostingSetting
-from hearthlens.models.trees.early_stopping import stopping_point, validation_curves
+from hearthlens.models.trees.early_stopping import logged_curves, stopping_point, validation_curves
 from hearthlens.models.trees.ensembles import BoostedTrees
 from hearthlens.models.trees.nodes import GrowthRule
 from hearthlens.models.trees.row_sets import RowSets
@@ -144,6 +144,30 @@ def test_reloaded_model_scores_the_same_in_any_lots_and_collects_no_tree(spark,
     assert loaded.score(loaded.bins.apply(rows.limit(0))).count() == 0
 
 
+def test_a_stored_run_goes_on_as_if_it_had_never_stopped_and_can_replace_its_start(spark, binned, tmp_path):
+    method = BoostingMethod(column_share=0.7, max_training_rows=300, stretch=2)
+    whole = Boosting(binned, SETTINGS[:1], [FINAL], 5, method)
+    whole.grow_to([4])
+    whole.final_model(rounds=2).save(str(tmp_path))
+    resumed = Boosting(binned, SETTINGS[:1], [FINAL], 5, method, start=BoostedTrees.load(spark, str(tmp_path)))
+    resumed.grow_to([4])
+    resumed.final_model().save(str(tmp_path))
+    stored, expected = BoostedTrees.load(spark, str(tmp_path)), whole.final_model()
+    assert stored.prior == expected.prior and sorted(stored.trees.collect()) == sorted(expected.trees.collect())
+
+
+def test_trees_added_on_other_rows_equal_a_plain_boosters_from_the_same_margins(spark, model):
+    later, method = Sample(spark, rows=300).data, BoostingMethod()
+    with pytest.raises(ValueError, match="bins"):
+        Boosting(bin_rows(later, max_bins=32), SETTINGS, FOLDS, 1, start=model)
+    table = plain_trees.Table.of(binned := BinnedData.of(later, model.bins))
+    before = score_vector(model.score(binned.rows))
+    start = plain_trees.Start(12, np.log(before / (1 - before)))
+    after = [plain_trees.held_out_scores(table, setting, method, FOLDS, 14, 1, start)[-1] for setting in SETTINGS]
+    scores = score_matrix(Boosting(binned, SETTINGS, [FINAL, *FOLDS], 1, method, model).grow_to([12, 14]))
+    np.testing.assert_allclose(scores.T, [before[table.fold > 0]] * 2 + after, atol=1e-5)
+
+
 def test_without_labelled_rows_every_row_scores_a_half(sample):
     unlabelled = bin_rows(replace(sample.data, rows=sample.data.rows.where("fold = 0")))
     run = Boosting(unlabelled, SETTINGS, [FINAL, *FOLDS], seed=0)
@@ -172,6 +196,25 @@ def test_curves_equal_a_plain_boosters_and_stopped_settings_leave_the_run(binned
     assert (running[0], running[-1]) == (2, 1)
 
 
+def test_logged_trials_run_again_only_on_other_rows_or_options(binned, tmp_path, monkeypatch):
+    tried, folder = [], str(tmp_path / "trials")
+
+    def made_up_curves(data, settings, *options):
+        tried.append(settings)
+        return [[setting.learning_rate, None] for setting in settings]
+
+    def curves(data, settings, seed=1):
+        return logged_curves(folder, data, settings, FOLDS, 9, 3, seed, BoostingMethod())
+
+    monkeypatch.setattr(early_stopping, "validation_curves", made_up_curves)
+    assert curves(binned, SETTINGS[1:] * 2) == [[0.1, None]] * 2
+    assert curves(replace(binned, rows=binned.rows.coalesce(1)), SETTINGS) == [[0.3, None], [0.1, None]]
+    curves(binned, SETTINGS, seed=2)
+    curves(replace(binned, rows=binned.rows.selectExpr("* EXCEPT (label)", "1 - label AS label")), SETTINGS)
+    assert curves(binned, SETTINGS[::-1]) == [[0.1, None], [0.3, None]]
+    assert tried == [SETTINGS[1:], SETTINGS[:1], SETTINGS, SETTINGS]
+
+
 @pytest.mark.parametrize(
     "curve, expected", [([1, 2, 3], None), ([1, 2, 2, 2], 4), ([3, 1, 4, 1, 2, 9], 5), ([None, None, None], 3)]
 )
