@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from hearthlens.plans import (
     bayes_models,
     boosted_models,
+    boosted_reports,
     deliveries,
     ensemble_reports,
     evaluation,
@@ -109,6 +110,10 @@ JOBS = (
     boosted_models.gradient_boosting_grid_search,
     boosted_models.boosting_early_stopping,
     boosted_models.boosting_bayesian_search,
+    boosted_reports.boosting_leaf_segments,
+    boosted_reports.boosting_importance,
+    boosted_reports.explain_boosted_predictions,
+    boosted_reports.adapt_boosting_to_area,
     stored_model.store_elastic_net,
     stored_model.score_with_stored_model,
     stored_model.rescore_after_revisions,

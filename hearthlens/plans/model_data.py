@@ -134,6 +134,11 @@ class ModelData:
     statistics: CleaningStatistics | None = None
     level_table: DataFrame | None = None
 
+    def on_levels(self, levels: Levels) -> "ModelData":
+        """The same households with their categories on the levels of an earlier model. Other values become null."""
+        test = None if self.test is None else scoring_input(keep_listed(self.test, levels))
+        return replace(self, train=keep_listed(self.train, levels), test=test, levels=levels)
+
     def design(self, predictor_set: str | PredictorSet) -> Design:
         """The terms of a predictor set."""
         return Design.of(_resolve(predictor_set).predictors, self.levels)
