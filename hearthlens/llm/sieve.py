@@ -1,34 +1,58 @@
 """A Bloom filter that keeps rows out of a shuffle when only a few keys matter.
 
-Its size is fixed, so it can be broadcast whatever the number of keys. It passes every key that it was given
-and some others; with very many keys it passes everything. It must therefore precede an exact step.
+It grows with its keys from 8 MB to a bound of 128 MB, so it can be broadcast whatever their number. It passes every
+key that it was given, and about 1% of others up to 80 million keys. With billions of keys it passes everything. It must
+therefore precede an exact step.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# 2**20 cells of 64 bits make 8 MB. A key sets three bits of one cell, named by these parts of its hash.
-_CELLS = 2**20
-_BIT_FIELDS = (20, 26, 32)
+# So many of a hash's lowest bits name its cell of 64 bits.
+LEAST_ADDRESS_BITS = 20
+MOST_ADDRESS_BITS = 24
+
+# A key sets three bits of its cell, named by these parts of its hash above the address.
+_BIT_FIELDS = (0, 6, 12)
+
+# A sieve with a greater share of its bits set is built again, larger.
+_MOST_FILL = 0.2
+
+
+def _mark_cells(hashes: DataFrame, address_bits: int) -> np.ndarray:
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {address_bits + field}) & 63))" for field in _BIT_FIELDS)
+    marks = hashes.selectExpr(f"int(hash & {2**address_bits - 1}) AS cell", f"{bits} AS bits")
+    filled = marks.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
+    cells = np.zeros(2**address_bits, np.int64)
+    for some in filled.to_batches():
+        cells[some["cell"].to_numpy()] = some["bits"].to_numpy()
+    return cells
+
+
+def _doublings_needed(cells: np.ndarray) -> float:
+    """How often the cells must double to be sparse enough. Their unset bits fall exponentially with the keys."""
+    unset = 1 - np.bitwise_count(cells.view(np.uint64)).mean() / 64
+    return math.log2(max(math.log(unset, 1 - _MOST_FILL), 1)) if unset else math.inf
 
 
 class Sieve:
     """The set of the values of a 64-bit hash column, with false positives."""
 
     def __init__(self, df: DataFrame, hashed: Column):
-        bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {field}) & 63))" for field in _BIT_FIELDS)
-        marks = df.select(hashed.alias("hash")).selectExpr(f"hash & {_CELLS - 1} AS cell", f"{bits} AS bits")
-        filled = marks.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
-        cells = np.zeros(_CELLS, np.int64)
-        cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+        cells = _mark_cells(hashes := df.select(hashed.alias("hash")), LEAST_ADDRESS_BITS)
+        self._address_bits = math.ceil(min(LEAST_ADDRESS_BITS + _doublings_needed(cells), MOST_ADDRESS_BITS))
+        if self._address_bits > LEAST_ADDRESS_BITS:
+            cells = _mark_cells(hashes, self._address_bits)
         self._cells = df.sparkSession.sparkContext.broadcast(cells)
 
     def passes(self, hashes: np.ndarray) -> np.ndarray:
         """Whether each hash may be in the set."""
-        cells = self._cells.value[hashes & (_CELLS - 1)]
-        return np.all([cells >> (hashes >> field & 63) & 1 for field in _BIT_FIELDS], axis=0)
+        cells, fields = self._cells.value[hashes & (2**self._address_bits - 1)], hashes >> self._address_bits
+        return np.all([cells >> (fields >> field & 63) & 1 for field in _BIT_FIELDS], axis=0)
 
     def condition(self, hashed: Column) -> Column:
         """``passes`` as a column. Only the hashes go to Python."""

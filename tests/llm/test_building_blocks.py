@@ -7,6 +7,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -51,6 +52,19 @@ def test_sieve_passes_all_its_keys_and_few_others(spark):
     assert len(passed) < 5010
 
 
+@pytest.mark.parametrize(
+    ("keys", "most_bits", "false_share"),
+    [(0, 12, (0, 0)), (1000, 12, (0.002, 0.02)), (15_000, 12, (0.002, 0.02)), (15_000, 6, (0.99, 1))],
+    ids=["empty", "crowded", "full", "at its bound"],
+)
+def test_sieve_grows_with_its_distinct_keys_up_to_a_bound(spark, monkeypatch, keys, most_bits, false_share):
+    monkeypatch.setattr("hearthlens.llm.sieve.LEAST_ADDRESS_BITS", 4)
+    monkeypatch.setattr("hearthlens.llm.sieve.MOST_ADDRESS_BITS", most_bits)
+    sieve = Sieve(spark.range(5 * keys), F.xxhash64(F.expr("id DIV 5")))
+    passed = sieve.passes(spark.range(keys + 20_000).select(F.xxhash64("id")).toArrow()[0].to_numpy())
+    assert passed[:keys].all() and false_share[0] <= passed[keys:].mean() <= false_share[1]
+
+
 def test_components_of_a_long_path_a_hub_and_loose_pairs(spark):
     nodes = random.Random(1).sample(range(-500, 500), 400)
     links = [*pairwise(nodes[:150]), *((nodes[150], node) for node in nodes[150:350]), *pairwise(nodes[350:352])]
