@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from hearthlens.llm.arrays import number_distinct
 from hearthlens.llm.checksums import crc32_of_strings
 from hearthlens.llm.corpus import Columns, bound_batches, chunks_of, map_chunks, texts_of
+from hearthlens.llm.selection import repeat_documents
+from hearthlens.llm.sieve import Sieve
 from hearthlens.llm.words import ALPHANUMERIC, Words
 from hearthlens.operators.arrays import sum_batches
 from hearthlens.operators.ordering import with_position
@@ -178,3 +180,14 @@ def importance_resample(
         raise ValueError("The percentage must be from 0 to 100.")
     model = ImportanceModel.fit(docs, target, features or HashedFeatures(), text_col)
     return draw_by_weight(model.weigh(docs, id_col, text_col), percent, min_words, seed)
+
+
+def drawn_documents(docs: DataFrame, ranked: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The rows of ``docs``, with all their columns, that its ``importance_resample`` result ``ranked`` draws.
+
+    Few texts but the drawn ones are shuffled. Of rows that share an id, as many are returned as were drawn. Null and
+    empty texts stay as they are, rows without an id are left out, and an empty table gives an empty result.
+    """
+    counts = materialize(ranked.selectExpr("doc_id", "int(rank IS NOT NULL) AS copies"))
+    drawn = Sieve(counts.where("copies > 0"), F.xxhash64("doc_id"))
+    return repeat_documents(docs.where(drawn.condition(F.xxhash64(docs[id_col].cast("long")))), counts, id_col)

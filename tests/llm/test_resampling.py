@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 
 from hearthlens.llm import queries
 from hearthlens.llm.checksums import crc32_of_strings
-from hearthlens.llm.resampling import HashedFeatures, ImportanceModel, draw_by_weight, importance_resample
+from hearthlens.llm.resampling import (
+    HashedFeatures,
+    ImportanceModel,
+    draw_by_weight,
+    drawn_documents,
+    importance_resample,
+)
 from hearthlens.operators import ordering
 from hearthlens.workspace import small_frame
 from tests.llm.corpora import ascii_lower, documents, prose
@@ -102,6 +108,18 @@ def test_a_stored_model_weighs_later_texts_like_the_fitted_one(spark, tmp_path):
     assert weighed == sorted(model.weigh(later).collect()) and len({row.weight for row in weighed}) > 1
 
 
+def test_drawn_documents_are_the_whole_rows_that_have_a_rank(spark):
+    rng = random.Random(4)
+    texts = {doc_id: prose(rng, 20) for doc_id in range(30)} | {30: None, 31: "", 32: prose(rng, 30_000), None: "ba"}
+    docs = documents(spark, [*texts.items()] * 2).withColumn("rank", F.lit(0))
+    ranked = importance_resample(docs, docs.limit(5), 80)
+    ids = [row.doc_id for row in ranked.where("rank IS NOT NULL").collect()]
+    drawn = drawn_documents(docs, ranked)
+    assert drawn.dtypes == docs.dtypes and len(ids) == 52
+    assert Counter(row[:2] for row in drawn.collect()) == Counter((doc_id, texts[doc_id]) for doc_id in ids)
+    assert drawn_documents(docs.limit(0), ranked.limit(0)).collect() == []
+
+
 def test_empty_tables(spark):
     empty, docs = documents(spark, []), [(1, "ba te ba"), (2, None)]
     assert importance_resample(empty, documents(spark, docs), 50).collect() == []
