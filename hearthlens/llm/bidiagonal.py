@@ -24,6 +24,9 @@ NEGLIGIBLE = 1e-13
 # Singular vectors from two starts are the same if they differ by less than this.
 _AGREEMENT = 1e-7
 
+# Steps are replayed this many at a time. A last block is filled up with zeros, so that every pass rounds alike.
+_BLOCK_STEPS = 8
+
 
 class Singular(NamedTuple):
     """Falling singular values, their right vectors as rows, and how far each pair is from being exact."""
@@ -44,7 +47,7 @@ class Bidiagonalisation:
     """The steps taken from one random start.
 
     ``right`` holds the v as rows, the next one included. ``alphas`` and ``betas`` are the diagonal of B and the entries
-    above it. Row j of ``pulled`` is X' u_j, and ``overlaps[j]`` says how much of each earlier u was taken out of X v_j.
+    above it. Row j of ``pulled`` is X' u_j, and that of ``overlaps`` is how much of each earlier u X v_j lost.
     """
 
     def __init__(self, dimensions: int, norm: float, random: np.random.Generator) -> None:
@@ -52,7 +55,7 @@ class Bidiagonalisation:
         self.right, self.pulled = np.empty((2, 0, dimensions))
         self.alphas: list[float] = []
         self.betas: list[float] = []
-        self.overlaps = [np.empty(0)]
+        self.overlaps = np.zeros((_BLOCK_STEPS, _BLOCK_STEPS))
         self._extend(np.zeros(dimensions))
 
     def _extend(self, vector: np.ndarray) -> float:
@@ -65,21 +68,30 @@ class Bidiagonalisation:
 
     def products(self, rows: np.ndarray) -> np.ndarray:
         """What some rows of X add to a step's sums: r'r, U'r and X'r, for r = X v less its part along the last u."""
-        left = np.empty((len(self.right), len(rows)))
-        for step, (vector, overlaps, alpha) in enumerate(zip(self.right, self.overlaps, [*self.alphas, 1.0])):
-            left[step] = (rows @ vector - overlaps @ left[:step]) / (alpha or np.inf)
-        return np.concatenate([[left[-1] @ left[-1]], left[:-1] @ left[-1], left[-1] @ rows])
+        steps, columns = len(self.right), np.ascontiguousarray(rows.T)
+        right = np.vstack([self.right, np.zeros((-steps % _BLOCK_STEPS, len(columns)))])
+        left = np.empty((len(right), len(rows)))
+        for step, alpha in enumerate([*self.alphas, 1.0]):
+            if (first := step - step % _BLOCK_STEPS) == step:
+                block = slice(first, first + _BLOCK_STEPS)
+                np.subtract(right[block] @ columns, self.overlaps[block, :first] @ left[:first], out=left[block])
+            else:
+                left[step] -= self.overlaps[step, first:step].dot(left[first:step])
+            left[step] *= 1 / (alpha or np.inf)
+        last = left[steps - 1]
+        return np.concatenate([[last @ last], left[: steps - 1] @ last, columns @ last])
 
     def advance(self, sums: np.ndarray) -> None:
         """Finish a step, given ``products`` summed over all rows."""
         (square,), drift, pulled = np.split(sums, [1, len(self.right)])
         alpha = float(np.sqrt(max(square - drift @ drift, 0)))
         alpha = alpha if alpha > self._noise else 0.0
-        self.overlaps[-1] = self.overlaps[-1] + drift
+        self.overlaps[(step := len(drift)), :step] += drift
         self.pulled = np.vstack([self.pulled, (pulled - drift @ self.pulled) / (alpha or np.inf)])
         self.alphas.append(alpha)
         self.betas.append(self._extend(self.pulled[-1] - alpha * self.right[-1]))
-        self.overlaps.append(np.append(np.zeros(len(drift)), self.betas[-1]))
+        self.overlaps = np.pad(self.overlaps, (0, 1))
+        self.overlaps[step + 1, step] = self.betas[-1]
 
     def largest(self, count: int) -> Singular:
         """The best estimates so far, from the singular value decomposition of B."""
@@ -121,7 +133,7 @@ def largest_singular(
     at_once = 2**16 // dimensions + 1
 
     def add(batch: pa.RecordBatch, sums: np.ndarray) -> None:
-        for some in np.split(matrix(batch), range(at_once, len(batch), at_once)):
+        for some in map(np.asfortranarray, np.split(matrix(batch), range(at_once, len(batch), at_once))):
             sums += [run.products(some) for run in runs]
 
     for step in range(1, dimensions + 1):

@@ -219,7 +219,7 @@ def whiten_on_grid(embeddings: DataFrame) -> DataFrame:
     distinct = materialize(on_grid.select("embedding").distinct())
     model = fit_whitening(distinct, WHITENED_COMPONENTS)
     distance = _scaled_squared_distance(distinct.toDF("vector"), model.rows)
-    whitened = model.transform(on_grid).selectExpr("vec_id", f"{distance} AS deviation", "whitened")
+    whitened = model.with_whitened(on_grid.toDF("vec_id", "vector")).withColumn("deviation", F.expr(distance))
     return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
         "vec_id",
         (F.col("pos") + 1).alias("component"),

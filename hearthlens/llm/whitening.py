@@ -56,15 +56,18 @@ class Whitening:
         centred = padded_matrix(batch["vector"], len(self.mean)) - self.mean
         return np.einsum("rd,cd->rc", centred, self.components) / self.deviations
 
+    def with_whitened(self, rows: DataFrame) -> DataFrame:
+        """Add ``whitened`` to rows whose ``vector`` is known to be finite."""
+        bound_batches(rows.sparkSession)
+        return with_matrix(rows, rows.columns, "whitened", self.apply)
+
     def transform(self, embeddings: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
         """``vec_id``, ``vector`` and ``whitened``, an array with one number per component. Nothing is shuffled.
 
         Rows whose vector is null, or holds a null or non-finite entry, are dropped. All others are returned, repeated
         ones and those without an id too. An empty table gives an empty result, and other columns are ignored.
         """
-        bound_batches(embeddings.sparkSession)
-        rows = finite_vectors(embeddings, id_col, vector_col)
-        return with_matrix(rows, rows.columns, "whitened", self.apply)
+        return self.with_whitened(finite_vectors(embeddings, id_col, vector_col))
 
     def identity_error(self, embeddings: DataFrame, vector_col: str = "embedding") -> float:
         """The largest gap between the identity and the covariance of these rows, whitened; 0 if either is empty."""
