@@ -80,10 +80,9 @@ class InvertedLists:
         """The number of shards."""
         return int(self._piece_shards[-1]) + 1
 
-    def place(self, directions: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The list and the shard of each vector."""
-        lists = nearest_centre(directions, self.centres)
-        return lists, self._piece_shards[offsets_of(self._pieces)[lists] + mix(ids) % self._pieces[lists]]
+    def place(self, lists: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """The shard of each row, given its list and its id."""
+        return self._piece_shards[offsets_of(self._pieces)[lists] + mix(ids) % self._pieces[lists]]
 
     def shards_of(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first shard of each list, and the number of shards that it lies in."""

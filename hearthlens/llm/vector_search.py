@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthlens.functions.expressions import literals
 from hearthlens.llm.arrays import offsets_of, ranges, unroll
 from hearthlens.llm.corpus import Columns, bound_batches, release_memory
 from hearthlens.llm.dimension_scan import DimensionScan, Nearest, exact_products
@@ -26,7 +27,14 @@ from hearthlens.llm.vectors import directions_of, finite_vectors, padded_matrix,
 from hearthlens.operators.arrays import run_starts, sum_batches, to_arrays, to_matrix
 from hearthlens.sources.model_store import read_summary, storing_model
 from hearthlens.sources.sinks import write_table
-from hearthlens.workspace import arrow_schema, materialize, short_lived_shuffles, small_frame
+from hearthlens.workspace import (
+    arrow_schema,
+    materialize,
+    path_exists,
+    scratch_folder,
+    short_lived_shuffles,
+    small_frame,
+)
 
 _NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 _CANDIDATES = "query_id long, vec_id long, score double"
@@ -81,6 +89,15 @@ def _one_per_id(rows: DataFrame) -> DataFrame:
     return _first_of_each(rows, "vec_id", "vector DESC", 1).drop("rank")
 
 
+def _first_copies(rows: DataFrame, count: int) -> DataFrame:
+    """The rows that can be among a query's ``count`` neighbours.
+
+    Copies of a vector tie, and ties go to the smaller id. Its ``count`` + 1 smallest ids therefore give every query the
+    same result as all of them would, and stand for the rest.
+    """
+    return _first_of_each(_one_per_id(rows), "vector", "vec_id", count + 1).drop("rank")
+
+
 def _best(candidates: DataFrame, count: int) -> DataFrame:
     return _first_of_each(candidates, "query_id", "score DESC, vec_id", count)
 
@@ -101,9 +118,20 @@ def _vector_type(rows: DataFrame) -> str:
     return dict(rows.dtypes)["vector"]
 
 
+def _with_lists(rows: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Store the rows with the ``list`` of their closest centre, so that no search has to find it again."""
+
+    def assign(batch: pa.RecordBatch) -> Columns:
+        lists = nearest_centre(directions_of(padded_matrix(batch["vector"], centres.shape[1])), centres)
+        return {"vec_id": batch["vec_id"], "vector": batch["vector"], "list": lists}
+
+    with short_lived_shuffles(rows.sparkSession):
+        return materialize(_map_vectors(rows, 1, assign, f"vec_id long, vector {_vector_type(rows)}, list int"))
+
+
 @dataclass(frozen=True)
 class VectorIndex:
-    """All candidate rows, with the lists that they fall in, for searches of ``count`` neighbours."""
+    """All candidate rows, each with its ``list``, for searches of ``count`` neighbours."""
 
     rows: DataFrame
     lists: InvertedLists
@@ -111,36 +139,51 @@ class VectorIndex:
     settings: Settings
 
     @classmethod
-    def build(cls, rows: DataFrame, count: int, settings: Settings) -> "VectorIndex | None":
-        """Index ``vec_id`` and ``vector``, if there are any rows.
+    def _of(cls, rows: DataFrame, centres: np.ndarray, count: int, settings: Settings) -> "VectorIndex":
+        counted, sizes = rows.groupBy("list").count().toArrow(), np.zeros(len(centres), np.int64)
+        sizes[counted["list"].to_numpy()] = counted["count"].to_numpy()
+        shard_rows = min(settings.tile_numbers // centres.shape[1], int(sizes.sum()) // _LEAST_SHARDS) + 1
+        return cls(rows, InvertedLists(centres, sizes, shard_rows), count, settings)
 
-        Copies of a vector tie, and ties go to the smaller id. Its ``count`` + 1 smallest ids therefore give every
-        query the same result as all of them would, and stand for the rest.
+    @classmethod
+    def build(cls, rows: DataFrame, count: int, settings: Settings) -> "VectorIndex | None":
+        """Index ``vec_id`` and ``vector``, if there are any rows."""
+        with scratch_folder(rows.sparkSession) as folder:
+            with short_lived_shuffles(rows.sparkSession):
+                rows = write_table(_first_copies(rows, count), f"{folder}/rows")
+            total, dimensions = rows.selectExpr("count(*)", "max(size(vector))").first()
+            if not total:
+                return None
+            sample = sample_rows(rows, "vec_id", total, settings.max_fit_rows, settings.seed)["vector"]
+            wanted = min(2 * math.isqrt(total), settings.max_lists)
+            centres = fit_centres(directions_of(padded_matrix(sample, dimensions)), wanted, settings.seed)
+            return cls._of(_with_lists(rows, centres), centres, count, settings)
+
+    def extended(self, embeddings: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> "VectorIndex":
+        """The index with further rows in the lists of its present centres. Its own vectors are not read or moved.
+
+        An id that is already indexed keeps its vector, and odd rows fare as in ``nearest_neighbours``. Every search
+        measures its recall anew, so rows unlike the earlier ones cost more probes and no neighbours.
         """
-        with short_lived_shuffles(rows.sparkSession):
-            rows = materialize(_first_of_each(_one_per_id(rows), "vector", "vec_id", count + 1).drop("rank"))
-        total, dimensions = rows.selectExpr("count(*)", "max(size(vector))").first()
-        if not total:
-            return None
-        sample = sample_rows(rows, "vec_id", total, settings.max_fit_rows, settings.seed)["vector"]
-        wanted = min(2 * math.isqrt(total), settings.max_lists)
-        centres = fit_centres(directions_of(padded_matrix(sample, dimensions)), wanted, settings.seed)
-
-        def count_members(batch: pa.RecordBatch, sizes: np.ndarray) -> None:
-            np.add.at(sizes, nearest_centre(directions_of(padded_matrix(batch["vector"], dimensions)), centres), 1)
-
-        sizes = sum_batches(rows.select("vector"), [len(centres)], count_members).astype(np.int64)
-        shard_rows = min(settings.tile_numbers // dimensions, total // _LEAST_SHARDS) + 1
-        return cls(rows, InvertedLists(centres, sizes, shard_rows), count, settings)
+        bound_batches(embeddings.sparkSession)
+        offered = _searchable(embeddings, id_col, vector_col)
+        (dimensions,) = offered.selectExpr(f"greatest(max(size(vector)), {self.dimensions})").first()
+        centres = np.pad(self.lists.centres, ((0, 0), (0, dimensions - self.dimensions)))
+        new = _first_copies(offered.join(self.rows.select("vec_id"), "vec_id", "left_anti"), self.count)
+        return self._of(self.rows.union(_with_lists(new, centres)), centres, self.count, self.settings)
 
     def save(self, folder: str) -> None:
-        """Store the index in place of an earlier one, so that later queries need not build it again."""
+        """Store the index, sorted by list, so that a later search skips the parts that none of its queries probes.
+
+        It replaces an earlier index. The rows may have been loaded from that one, so they are then copied first.
+        """
         spark, lists = self.rows.sparkSession, self.lists
+        rows = materialize(self.rows) if path_exists(spark, f"{folder}/rows") else self.rows
         summary = (self.count, lists.shard_rows, json.dumps(asdict(self.settings)))
         with storing_model(folder, small_frame(spark, [summary], "neighbours int, shard_rows long, settings string")):
             centres = {"list": np.arange(len(lists.sizes)), "size": lists.sizes, "centre": to_arrays(lists.centres)}
             write_table(spark.createDataFrame(pa.table(centres)), f"{folder}/lists")
-            write_table(self.rows, f"{folder}/rows")
+            write_table(rows.orderBy("list", "vec_id"), f"{folder}/rows")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "VectorIndex":
@@ -169,16 +212,19 @@ class VectorIndex:
             scores = np.where(is_other, directions_of(asked) @ vectors.T, -np.inf)
             bars = np.sort(scores, axis=1)[:, -min(count, len(batch)), None]
             trial, row = np.nonzero(is_other & (scores >= bars))
-            found = {"query_id": trial, "vec_id": batch["vec_id"].take(row), "score": scores[trial, row]}
-            return found | {"list": nearest_centre(directions_of(vectors), lists.centres)[row]}
+            found = {name: batch[name].take(row) for name in ("vec_id", "list")}
+            return found | {"query_id": trial, "score": scores[trial, row]}
 
-        true = _best(_map_vectors(self.rows, len(ids), compare, f"{_CANDIDATES}, list long"), count).toArrow()
+        true = _best(_map_vectors(self.rows, len(ids), compare, f"{_CANDIDATES}, list int"), count).toArrow()
         places = np.argsort(lists.ranking(directions_of(asked)), axis=1)
         needed = places[true["query_id"].to_numpy(), true["list"].to_numpy()]
         return np.cumsum(np.bincount(needed, minlength=len(lists.sizes))) / max(len(needed), 1)
 
-    def _tiled_queries(self, queries: DataFrame, probes: range) -> tuple[DataFrame, np.ndarray]:
-        """Each query once per shard that it probes, with its ``tile`` and ``lists`` there; and each shard's tiles."""
+    def _tiled_queries(self, queries: DataFrame, probes: range) -> tuple[DataFrame, np.ndarray, list[int]]:
+        """Each query once per shard that it probes, with its ``tile`` and ``lists`` there.
+
+        Also gives each shard's number of tiles, and the lists that any query probes.
+        """
         lists, count, dimensions = self.lists, self.count, self.dimensions
 
         def visits(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -192,7 +238,8 @@ class VectorIndex:
 
         def count_visits(batch: pa.RecordBatch, visitors: np.ndarray) -> None:
             for some in row_slices(len(batch), partners):
-                np.add.at(visitors, visits(batch[some])[1], 1)
+                _, shard, probed = visits(batch[some])
+                np.add.at(visitors, np.append(shard, lists.shards + probed.values.to_numpy()), 1.0)
 
         def route(batch: pa.RecordBatch) -> Columns:
             query, shard, probed = visits(batch)
@@ -200,24 +247,26 @@ class VectorIndex:
             return {"tile": tile, "lists": probed} | {name: batch[name].take(query) for name in carried}
 
         partners, carried = len(lists.sizes) + lists.shards * dimensions, ("vec_id", "floor", "vector")
-        visitors = sum_batches(queries.select("vector"), [lists.shards], count_visits)
-        tiles = np.ceil(visitors / (self.settings.tile_numbers // dimensions + 1)).astype(np.int64)
+        visitors = sum_batches(queries.select("vector"), [lists.shards + len(lists.sizes)], count_visits)
+        by_shard, by_list = np.split(visitors, [lists.shards])
+        tiles = np.ceil(by_shard / (self.settings.tile_numbers // dimensions + 1)).astype(np.int64)
         schema = f"tile int, lists array<int>, vec_id long, floor double, vector {_vector_type(queries)}"
-        return _map_vectors(queries.withColumn("draw", F.xxhash64("vec_id")), partners, route, schema), tiles
+        tiled = _map_vectors(queries.withColumn("draw", F.xxhash64("vec_id")), partners, route, schema)
+        return tiled, tiles, np.flatnonzero(by_list).tolist()
 
-    def _tiled_members(self, tiles: np.ndarray) -> DataFrame:
-        """Each row, with its ``list``, once per ``tile`` of its shard."""
-        lists, dimensions = self.lists, self.dimensions
+    def _tiled_members(self, tiles: np.ndarray, probed: list[int]) -> DataFrame:
+        """Each row of the probed lists, once per ``tile`` of its shard."""
+        lists = self.lists
 
         def route(batch: pa.RecordBatch) -> Columns:
-            directions = directions_of(padded_matrix(batch["vector"], dimensions))
-            own, shard = lists.place(directions, batch["vec_id"].to_numpy())
+            shard = lists.place(batch["list"].to_numpy(), batch["vec_id"].to_numpy())
             row, copy = unroll(tiles[shard])
-            placed = {"tile": offsets_of(tiles)[shard[row]] + copy, "list": own[row]}
-            return placed | {name: batch[name].take(row) for name in ("vec_id", "vector")}
+            copied = {name: batch[name].take(row) for name in ("list", "vec_id", "vector")}
+            return copied | {"tile": offsets_of(tiles)[shard[row]] + copy}
 
-        schema = f"tile int, list long, vec_id long, vector {_vector_type(self.rows)}"
-        return _map_vectors(self.rows, int(tiles.max()) * dimensions, route, schema)
+        members = self.rows.where(f"list IN ({literals(probed or [None])})")
+        schema = f"tile int, list int, vec_id long, vector {_vector_type(members)}"
+        return _map_vectors(members, int(tiles.max()) * self.dimensions, route, schema)
 
     def _scan(self, queries: DataFrame, probes: range) -> DataFrame:
         """Each tile's best candidates that reach a query's ``floor``, from the lists at these places in its ranking."""
@@ -229,8 +278,8 @@ class VectorIndex:
             release_memory()
             return pa.Table.from_pydict(found, target) if found else target.empty_table()
 
-        tiled, tiles = self._tiled_queries(queries, probes)
-        sides = tiled, self._tiled_members(tiles)
+        tiled, tiles, probed = self._tiled_queries(queries, probes)
+        sides = tiled, self._tiled_members(tiles, probed)
         asking, held = (side.repartitionById(max(int(tiles.sum()), 1), "tile").groupBy("tile") for side in sides)
         return asking.cogroup(held).applyInArrow(scan_tile, _CANDIDATES)
 

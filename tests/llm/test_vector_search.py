@@ -80,6 +80,26 @@ def test_a_stored_index_answers_new_queries_like_brute_force(spark, tmp_path):
     assert index.settings == settings
 
 
+def test_an_extended_index_equals_brute_force_and_can_replace_its_stored_self(spark, tmp_path):
+    rng = np.random.default_rng(8)
+    first = dict(enumerate(rng.integers(-99, 99, size=(150, 6)).astype(float).tolist()))
+    later = dict(enumerate(rng.normal(5, size=(100, 7)).tolist(), 200)) | dict.fromkeys(range(-9, 0), first[3] + [0.0])
+    build_index(embeddings(spark, first.items(), "float"), 4, settings=EXACT["settings"]).save(str(tmp_path))
+    offered = embeddings(spark, [*later.items(), (200, later[200]), (5, [1e6]), (None, [1.0]), (400, None), (401, [])])
+    VectorIndex.load(spark, str(tmp_path)).extended(offered).extended(offered.limit(0)).save(str(tmp_path))
+    vectors = {vec_id: vector + [0.0] for vec_id, vector in first.items()} | later
+    found = VectorIndex.load(spark, str(tmp_path)).neighbours(embeddings(spark, vectors.items()), probes=10**6)
+    assert sorted(map(tuple, found.collect())) == brute_force(vectors, vectors, 4)
+
+
+def test_a_stored_index_reads_only_the_probed_lists(spark, tmp_path, capsys):
+    table = embeddings(spark, enumerate(clustered(np.random.default_rng(9), 600).tolist()))
+    build_index(table, 3).save(str(tmp_path))
+    VectorIndex.load(spark, str(tmp_path)).neighbours(table.where("vec_id = 0"), probes=6).explain("formatted")
+    assert "PushedFilters: [In(list, " in capsys.readouterr().out
+    assert (np.diff(pq.read_table(tmp_path / "rows")["list"]) >= 0).all()
+
+
 def test_one_probe_still_gives_every_query_its_full_count(spark):
     vectors = dict(enumerate(np.random.default_rng(3).normal(size=(200, 8))))
     assert len(search(spark, vectors, 30, probes=1)) == 200 * 30
@@ -109,7 +129,7 @@ def test_a_crowded_list_is_spread_over_shards():
     directions[:3000] = directions[0]
     centres = fit_centres(directions, 40, seed=0)
     lists = InvertedLists(centres, np.bincount(nearest_centre(directions, centres), minlength=40), shard_rows=400)
-    own, shard = lists.place(directions, np.arange(9000))
+    shard = lists.place(own := nearest_centre(directions, centres), np.arange(9000))
     first, count = lists.shards_of(own)
     assert np.bincount(shard).max() < 900 and ((first <= shard) & (shard < first + count)).all()
 
