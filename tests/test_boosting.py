@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hearthlens.models.dataset import FINAL
@@ -220,3 +221,21 @@ def test_logged_trials_run_again_only_on_other_rows_or_options(binned, tmp_path,
 )
 def test_stopping_needs_a_strictly_higher_value(curve, expected):
     assert stopping_point(curve, patience=2) == expected
+
+
+def test_rows_with_the_same_bins_pass_the_trees_as_one_and_give_the_same_sums(binned, monkeypatch):
+    rows = binned.rows.where("fold > 0").orderBy("codes").selectExpr("*", "array(0.5D, -1D) AS margins").toArrow()
+    settings = BoostingSetting(*np.array(SETTINGS, float).T)
+    fits = boosting._Fits(np.arange(2), np.arange(2), np.array([FINAL, 2]), settings)
+    stretch = boosting._Stretch(range(1, 4), fits, BoostingMethod(), 1, binned.bins.widths)
+    trees = boosting.LoadedTrees.of(pa.concat_batches(list(stretch.choose_splits(rows))))
+    sizes = []
+    monkeypatch.setattr(boosting, "RowSets", lambda codes, widths: sizes.append(len(codes)) or RowSets(codes, widths))
+
+    def leaf_sums(most_cells_per_row):
+        monkeypatch.setattr(boosting, "_MOST_CELLS_PER_ROW", most_cells_per_row)
+        stretch.add_leaf_sums(rows, trees, sums := np.zeros(len(trees.value), complex))
+        return sums
+
+    np.testing.assert_array_equal(leaf_sums(1), leaf_sums(0))
+    assert sizes == [binned.labelled.select("codes").distinct().count(), len(rows)] and sizes[0] < sizes[1]
