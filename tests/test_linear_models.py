@@ -8,7 +8,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 
-from hearthlens.models import validation
+from hearthlens.models import logistic, validation
 from hearthlens.models.bayesian_search import propose_points, spread_points
 from hearthlens.models.dataset import FINAL
 from hearthlens.models.discriminant import linear_discriminant_scores, quadratic_discriminant_scores
@@ -143,3 +143,15 @@ def test_adaptive_search_moves_towards_the_peak():
     for _ in range(4):
         tried = np.vstack([tried, propose_points(tried, height(tried), 2, random)])
     assert height(tried).max() > max(-0.005, height(tried[:4]).max())
+
+
+def test_a_large_search_starts_from_one_fit_per_fold_and_reaches_the_same_optima(sample, monkeypatch):
+    grid = [LogisticSetting(alpha, penalty) for alpha in (0.25, 0.5) for penalty in np.logspace(-6, -4, 10)]
+    measured, measure = [], logistic._measure
+    monkeypatch.setattr(logistic, "_measure", lambda *given: measured.append(len(given[-1])) or measure(*given))
+    expected, from_zero = score_matrix(fit_logistic(sample.data, grid).score(sample.data.rows)), sum(measured)
+    measured.clear()
+    monkeypatch.setattr(logistic, "PILOT_PAIRS", 1)
+    models = fit_logistic(sample.data, grid)
+    assert models.converged and sum(measured) < from_zero / 2
+    np.testing.assert_allclose(score_matrix(models.score(sample.data.rows)), expected, atol=1e-4)
