@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -155,3 +156,11 @@ def test_a_large_search_starts_from_one_fit_per_fold_and_reaches_the_same_optima
     models = fit_logistic(sample.data, grid)
     assert models.converged and sum(measured) < from_zero / 2
     np.testing.assert_allclose(score_matrix(models.score(sample.data.rows)), expected, atol=1e-4)
+
+
+def test_small_batches_of_scores_share_their_packets():
+    random = np.random.default_rng(0)
+    columns = {"fold": np.ones(100, np.int32), "label": np.arange(100, dtype=np.int32) % 2}
+    batches = [pa.record_batch(columns | {"scores": arrays.to_arrays(random.random((100, 3)))}) for _ in range(50)]
+    packets = pa.Table.from_batches(validation._pack(iter(batches), np.full((1, 3), 0.5)))
+    assert len(packets) == 3 * 2 * 2 and sum(packets["rows"].to_pylist()) == 3 * 100 * 50
