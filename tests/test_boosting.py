@@ -1,5 +1,6 @@
 """Boosting against a plain sequential booster, and against itself under other divisions of the work."""
 
+from contextlib import nullcontext
 from dataclasses import replace
 
 import numpy as np
@@ -239,3 +240,23 @@ def test_rows_with_the_same_bins_pass_the_trees_as_one_and_give_the_same_sums(bi
 
     np.testing.assert_array_equal(leaf_sums(1), leaf_sums(0))
     assert sizes == [binned.labelled.select("codes").distinct().count(), len(rows)] and sizes[0] < sizes[1]
+
+
+@pytest.mark.parametrize("most_cells_per_row", [0, 2], ids=["rows", "cells"])
+def test_all_passes_of_a_stretch_take_a_row_through_its_trees_once(spark, binned, monkeypatch, most_cells_per_row):
+    def scores():
+        method = BoostingMethod(max_training_rows=120, stretch=6)
+        return score_matrix(Boosting(binned, SETTINGS, FOLDS, 1, method).grow_to([2, 6]))
+
+    def counting(stretch, rows, trees):
+        taken.add(len(rows))
+        return paths(stretch, rows, trees)
+
+    taken, paths = spark.sparkContext.accumulator(0), boosting._Stretch._paths
+    monkeypatch.setattr(boosting, "_MOST_CELLS_PER_ROW", most_cells_per_row)
+    monkeypatch.setattr(boosting._Stretch, "_paths", counting)
+    kept = scores()
+    assert taken.value == binned.labelled_rows
+    monkeypatch.setattr(Boosting, "_traced", lambda run, *_: nullcontext(run._rows))
+    np.testing.assert_array_equal(scores(), kept)
+    assert taken.value > 3 * binned.labelled_rows
