@@ -260,3 +260,12 @@ def test_all_passes_of_a_stretch_take_a_row_through_its_trees_once(spark, binned
     monkeypatch.setattr(Boosting, "_traced", lambda run, *_: nullcontext(run._rows))
     np.testing.assert_array_equal(scores(), kept)
     assert taken.value > 3 * binned.labelled_rows
+
+
+def test_rewritten_rows_hold_their_bins_as_one_value_without_loss(binned):
+    run = Boosting(binned, SETTINGS[:1], [FINAL], seed=0)
+    run.grow_to([1])
+    stored, given = (rows.where("fold > 0").toArrow().sort_by("id") for rows in (run._rows, binned.rows))
+    assert stored["codes"].type == pa.binary()
+    for part in (slice(None), slice(7, 20)):
+        np.testing.assert_array_equal(boosting._codes(stored[part]), given["codes"][part].to_pylist())
