@@ -17,7 +17,15 @@ from hearthlens.plans.model_data import DEFAULT_SEED, on_training_levels, valida
 from hearthlens.plans.outputs import JobOutputs
 from hearthlens.sources.schemas import HOUSEHOLD_KEYS
 from hearthlens.sources.tables import Survey, read_survey, read_table
-from hearthlens.workspace import concurrently, is_committed, materialize, output_folder, small_frame
+from hearthlens.workspace import (
+    Versions,
+    concurrently,
+    is_committed,
+    materialize,
+    output_folder,
+    short_lived_shuffles,
+    small_frame,
+)
 
 STORED_MODEL = "stored_model"
 
@@ -120,6 +128,9 @@ def rescore_after_revisions(
     )
 
     def side(persons: DataFrame, name: str) -> DataFrame:
+        # Finding a side's members shuffles all their answers, and several steps each read a few of them.
+        with short_lived_shuffles(spark):
+            persons = Versions().replace(persons)
         members = roll_up(test.households, persons, HOUSEHOLD_KEYS).select("id", "members")
         scored = members.join(model.classify(test._replace(persons=persons), statistics), "id", "left")
         return scored.withColumnsRenamed({column: f"{column}_{name}" for column in scored.columns[1:]})
