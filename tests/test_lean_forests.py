@@ -1,7 +1,11 @@
 """Forests hold, send and store no more than their results need."""
 
+import numpy as np
 from pyspark.sql.classic.dataframe import DataFrame
 
+from hearthlens.models.trees import forest, histograms
+from hearthlens.models.trees.nodes import GrowthRule
+from hearthlens.models.trees.splitting import Draws
 from hearthlens.plans.ensemble_reports import forest_error_curve
 
 
@@ -10,3 +14,26 @@ def test_the_error_curve_stores_no_row_for_each_household_and_size(spark, small_
     monkeypatch.setattr(DataFrame, "checkpoint", lambda table: stored.append(checkpoint(table)) or stored[-1])
     curve = forest_error_curve(spark, small_dir, sizes=[10, 20, 30]).collect()
     assert len(curve) == 3 and stored[-1].count() <= max(row.households for row in curve)
+
+
+def test_small_nodes_hold_only_their_occupied_bins_and_split_alike(monkeypatch):
+    def grow():
+        sizes.clear()
+        rule = GrowthRule(np.array([99]), np.ones(1), np.zeros(1), error_share=0.0, tried=np.array([2]))
+        return forest._grow_subtrees(codes, draws, np.ones(1, np.uint64), widths, rule), max(sizes)
+
+    def measuring(own, *given):
+        sizes.append(own.sums.size)
+        return best_splits(own, *given)
+
+    random, widths = np.random.default_rng(0), np.array([250, 3, 200])
+    codes = random.integers(widths, size=(2000, 3), dtype=np.int16)
+    draws = Draws(np.zeros(2000, np.intp), np.arange(2000), 3 + 1j * random.integers(4, size=2000))
+    sizes, best_splits = [], histograms.Histograms.best_splits
+    monkeypatch.setattr(histograms.Histograms, "best_splits", measuring)
+    sparse, few = grow()
+    assert few <= 4 * len(codes)
+    monkeypatch.setattr(histograms, "_SPARSE_BINS", 10_000)
+    dense, many = grow()
+    assert many > 4 * few
+    np.testing.assert_equal(vars(sparse), vars(dense))
