@@ -1,12 +1,26 @@
 """Forests hold, send and store no more than their results need."""
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from hearthlens.models.trees import forest, histograms
+from hearthlens.models.trees.bins import bin_rows
+from hearthlens.models.trees.forest import Forests, ForestSetting
 from hearthlens.models.trees.nodes import GrowthRule
 from hearthlens.models.trees.splitting import Draws
+from hearthlens.models.trees.stored_forest import StoredForest
+from hearthlens.models.trees.tables import LoadedTrees
+from hearthlens.operators.arrays import to_arrays
 from hearthlens.plans.ensemble_reports import forest_error_curve
+from tests import plain_trees
+from tests.builders import Sample, score_vector
+
+
+@pytest.fixture(scope="module")
+def binned(spark):
+    return bin_rows(Sample(spark, rows=1500, copies=900).data, max_bins=8)
 
 
 def test_the_error_curve_stores_no_row_for_each_household_and_size(spark, small_dir, monkeypatch):
@@ -37,3 +51,19 @@ def test_small_nodes_hold_only_their_occupied_bins_and_split_alike(monkeypatch):
     dense, many = grow()
     assert many > 4 * few
     np.testing.assert_equal(vars(sparse), vars(dense))
+
+
+def test_stored_nodes_are_packed_and_a_forest_of_arrays_still_votes(spark, binned, tmp_path):
+    stored = Forests(binned, [ForestSetting(2)], 3, seed=3).store(str(tmp_path / "packed"))
+    trees = LoadedTrees.of(table := stored.subtrees.toArrow())
+    offsets = np.append(trees.roots, len(trees.value))
+    left = trees.nodes.left - trees.roots.repeat(np.diff(offsets))
+    nodes = {"predictor": trees.nodes.predictor, "threshold": trees.nodes.threshold, "left": left}
+    nodes = {name: own.astype(np.int32) for name, own in nodes.items()} | {"value": trees.value * 1.0}
+    for name, own in nodes.items():
+        assert table[name].type == pa.binary()
+        table = table.drop(name).append_column(name, to_arrays(own, offsets))
+    waves = [(stored.crowns, spark.createDataFrame(table))]
+    scores = score_vector(StoredForest.write(spark, str(tmp_path / "arrays"), binned.bins, waves).score(binned.rows))
+    plain = plain_trees.grow_forest(plain_trees.Table.of(binned), *ForestSetting(2), 3, seed=3)
+    np.testing.assert_array_equal(scores, plain.votes.mean(axis=0))
