@@ -15,7 +15,7 @@ from hearthlens.models.trees.tables import LoadedTrees
 from hearthlens.operators.arrays import to_arrays
 from hearthlens.plans.ensemble_reports import forest_error_curve
 from tests import plain_trees
-from tests.builders import Sample, score_vector
+from tests.builders import Sample, score_matrix, score_vector
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +67,14 @@ def test_stored_nodes_are_packed_and_a_forest_of_arrays_still_votes(spark, binne
     scores = score_vector(StoredForest.write(spark, str(tmp_path / "arrays"), binned.bins, waves).score(binned.rows))
     plain = plain_trees.grow_forest(plain_trees.Table.of(binned), *ForestSetting(2), 3, seed=3)
     np.testing.assert_array_equal(scores, plain.votes.mean(axis=0))
+
+
+@pytest.mark.parametrize("most_cells_per_row", [0, 1], ids=["crowns", "counts"])
+def test_held_out_votes_equal_those_of_each_folds_plain_forest(binned, monkeypatch, most_cells_per_row):
+    monkeypatch.setattr(forest, "_MOST_CELLS_PER_ROW", most_cells_per_row)
+    table, settings = plain_trees.Table.of(binned), [ForestSetting(3, fold) for fold in (0, 1, 3)]
+    expected = np.full((len(table.fold), 1), np.nan)
+    for setting in settings:
+        own = table.fold == setting.held_out
+        expected[own, 0] = plain_trees.grow_forest(table, *setting, 3, seed=3).votes.mean(axis=0)[own]
+    np.testing.assert_array_equal(score_matrix(Forests(binned, settings, 3, 3, subtree_rows=600).held_out()), expected)
