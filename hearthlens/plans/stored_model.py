@@ -11,7 +11,7 @@ from hearthlens.models.logistic import MODEL_SCHEMA, LogisticModels, fit_logisti
 from hearthlens.operators.columns import nan_as_null, stack_tables
 from hearthlens.operators.joins import roll_up
 from hearthlens.plans.deliveries import accepted_delivery, merge_person_revisions
-from hearthlens.plans.features import CleaningStatistics, household_features
+from hearthlens.plans.features import MEMBER_COLUMNS, CleaningStatistics, household_features
 from hearthlens.plans.linear_models import CHOSEN_ELASTIC_NET, one_score, tune_cut
 from hearthlens.plans.model_data import DEFAULT_SEED, on_training_levels, validation_dataset
 from hearthlens.plans.outputs import JobOutputs
@@ -120,7 +120,9 @@ def rescore_after_revisions(
     move its probability. ``model_dir`` is as in ``score_with_stored_model``.
     """
     output_dir = output_dir or output_folder(spark, data_dir, None, "rescoring")
-    test, corrected = read_survey(spark, data_dir, "test"), nan_as_null(merge_person_revisions(spark, data_dir))
+    test = read_survey(spark, data_dir, "test")
+    unread = [name for name in test.persons.columns if name not in MEMBER_COLUMNS]
+    corrected = nan_as_null(merge_person_revisions(spark, data_dir, unread))
     model, statistics = concurrently(
         spark,
         lambda: _model(spark, data_dir, output_dir, model_dir, seed),
@@ -128,7 +130,7 @@ def rescore_after_revisions(
     )
 
     def side(persons: DataFrame, name: str) -> DataFrame:
-        # Finding a side's members shuffles all their answers, and several steps each read a few of them.
+        # Finding a side's members shuffles their answers, and several steps each read a few of them.
         with short_lived_shuffles(spark):
             persons = Versions().replace(persons)
         members = roll_up(test.households, persons, HOUSEHOLD_KEYS).select("id", "members")
@@ -136,7 +138,7 @@ def rescore_after_revisions(
         return scored.withColumnsRenamed({column: f"{column}_{name}" for column in scored.columns[1:]})
 
     before, after = concurrently(
-        spark, lambda: side(test.persons.distinct(), "before"), lambda: side(corrected, "after")
+        spark, lambda: side(test.persons.distinct().drop(*unread), "before"), lambda: side(corrected, "after")
     )
     revised = read_table(spark, data_dir, "person_revisions").select("id").distinct().withColumn("revised", F.lit(True))
     status = "IF(probability_before IS NULL, 'added', IF(probability_after IS NULL, 'removed', 'kept'))"

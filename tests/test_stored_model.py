@@ -3,6 +3,7 @@
 import shutil
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -11,6 +12,7 @@ from hearthlens.plans import bayes_models, matrices, matrices_sql, preparation,
 from hearthlens.plans.linear_models import elastic_net_predictions
 from hearthlens.plans.model_data import prepare_model_data
 from hearthlens.settings import FEATURE_DIR, MAX_LEVELS, OUTPUT_DIR
+from hearthlens.sources.schemas import PERSONS
 from tests.builders import configured
 from tests.compare import assert_matches_sql, assert_same_rows, csv_lines
 
@@ -99,3 +101,15 @@ def test_any_job_fails_on_an_absent_column(spark, small_dir, tmp_path):
     pq.write_table(households, tmp_path / "train_households.parquet")
     with pytest.raises(ValueError, match="train_households lacks the columns p5140"):
         rollups.housing_cost_clean(spark, str(tmp_path))
+
+
+def test_rescoring_stores_only_the_answers_it_reads(spark, unlabelled_dir, model_dir, tmp_path, monkeypatch):
+    def rescored():
+        return stored_model.rescore_after_revisions(spark, unlabelled_dir, str(tmp_path), model_dir).toPandas()
+
+    stored, store = [], stored_model.Versions.replace
+    monkeypatch.setattr(stored_model.Versions, "replace", lambda own, table: stored.append(table) or store(own, table))
+    narrow = rescored().set_index("id").sort_index()
+    assert len(stored) == 2 and not any("oficio" in table.columns for table in stored)
+    monkeypatch.setattr(stored_model, "MEMBER_COLUMNS", PERSONS)
+    pd.testing.assert_frame_equal(narrow, rescored().set_index("id").sort_index(), rtol=1e-12, atol=1e-12)
